@@ -1,0 +1,114 @@
+"""Stored tables that are updated by key, at a cost that follows the size of the update.
+
+The first part of a keyed table is its base. An upsert adds one part that holds only the changed
+rows, and a reader prefers a key's newest row. Parts are folded together as they pile up.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockloom.functions.sql import none_null
+from stockloom.operators.joins import lookup, narrow_to_keys
+from stockloom.operators.relational import first_per_key, project
+from stockloom.sources.stored import WRITTEN, Progress, StoredTable
+
+_REMOVED = "_removed"
+
+# With this many parts, the next upsert folds them first.
+MAX_PARTS = 16
+# Folding rewrites the base only once the changes have grown to this share of it.
+_REWRITE_SHARE = 0.25
+
+
+class KeyedTable:
+    """A stored table with one row per key.
+
+    Null is a key value like any other, unless `null_keys_differ`: then rows with a null in
+    their key are only ever added.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], null_keys_differ: bool = False
+    ) -> None:
+        self.key = tuple(key)
+        self._null_keys_differ = null_keys_differ
+        self._table = StoredTable(spark, path)
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self._table.exists
+
+    @property
+    def progress(self) -> Progress:
+        """What the writer recorded along with its upserts."""
+        return self._table.state.progress
+
+    def read(self) -> DataFrame:
+        """The current rows. The base is only filtered, never grouped."""
+        return self._current().drop(WRITTEN, _REMOVED)
+
+    def read_matching(
+        self, wanted: DataFrame, wanted_count: int, on: Sequence[str] | None = None
+    ) -> DataFrame:
+        """At least the current rows that agree with `wanted` on the key, or on a part of it.
+
+        `wanted_count` is an upper bound on the rows of `wanted`.
+        """
+        versions = self._table.read_parts(self._table.state.parts)
+        candidates = narrow_to_keys(versions, wanted, on or self.key, wanted_count)
+        return self._newest(candidates).where(f"NOT {_REMOVED}").drop(WRITTEN, _REMOVED)
+
+    def last_changes(self) -> DataFrame:
+        """The rows of the latest upsert, removed ones included, until `compact` is called."""
+        return self._table.read_parts(self._table.state.parts[-1:]).drop(WRITTEN, _REMOVED)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        progress: Callable[[], Progress] = dict,
+        remove_when: str = "false",
+    ) -> None:
+        """Insert or replace rows, one per key, and remove the keys that meet `remove_when`.
+
+        `progress` is called once the rows are written, and its result is committed with them.
+        """
+        if len(self._table.state.parts) >= MAX_PARTS:
+            self._fold_parts()
+        rows = project(changes, "*", **{_REMOVED: f"coalesce({remove_when}, false)"})
+        part = self._table.write_part(rows)
+        self._table.commit(rows.schema, [*self._table.state.parts, part], progress())
+
+    def compact(self) -> None:
+        """Rewrite the table as a single part, which makes reading it a plain scan."""
+        if len(self._table.state.parts) > 1:
+            self._table.replace(self._current().drop(WRITTEN))
+
+    def _fold_parts(self) -> None:
+        base, *changes = self._table.state.parts
+        if self._table.size_of(changes) >= _REWRITE_SHARE * self._table.size_of([base]):
+            self.compact()
+        else:
+            folded = self._newest(self._table.read_parts(changes)).drop(WRITTEN)
+            self._table.commit(folded.schema, [base, self._table.write_part(folded)])
+
+    def _current(self) -> DataFrame:
+        parts = self._table.state.parts
+        rows = self._table.read_parts(parts[:1])
+        if len(parts) > 1:
+            changes = self._table.read_parts(parts[1:])
+            changed_keys = project(changes, *self.key)
+            untouched = lookup(
+                rows, changed_keys, self.key, "left_anti", nulls_match=not self._null_keys_differ
+            )
+            rows = untouched.unionByName(self._newest(changes))
+        return rows.where(f"NOT {_REMOVED}")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest_first = [f"{WRITTEN} DESC"]
+        if not self._null_keys_differ:
+            return first_per_key(versions, self.key, newest_first)
+        whole_key = none_null(self.key)
+        keyed = first_per_key(versions.where(whole_key), self.key, newest_first)
+        return keyed.unionByName(versions.where(f"NOT {whole_key}"))

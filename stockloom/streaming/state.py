@@ -1,0 +1,140 @@
+"""Stored state that is updated increment by increment.
+
+`LatestRows` keeps the winning row of each key. Its latest write says what changed, and other
+tables follow it from that. Each records the `step` it has reached, so whichever of them a
+crash left behind catches up, and none takes a step twice.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockloom.functions.decimals import total_or_zero
+from stockloom.functions.sql import listed
+from stockloom.operators.merge import BATCH, VERSION
+from stockloom.operators.relational import aggregate, first_per_key, project, stack
+from stockloom.sources.keyed import KeyedTable
+from stockloom.sources.stored import Progress
+
+# Rankings of a key's rows; the greatest wins.
+LAST_DELIVERED = (BATCH, VERSION)
+NEWEST_VERSION = (VERSION, f"-{BATCH}")
+
+
+def step_of(progress: Progress) -> int:
+    """The number of increments that a table has taken in."""
+    return progress.get("step", 0)
+
+
+class LatestRows:
+    """The highest-ranking row seen for each key, whatever the order of arrival.
+
+    Keys hold no nulls. Taking in the same rows again changes nothing.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], ranking: Sequence[str]
+    ) -> None:
+        self.table = KeyedTable(spark, path, key)
+        self._ranking = ranking
+
+    @property
+    def step(self) -> int:
+        """The number of increments taken in."""
+        return step_of(self.table.progress)
+
+    @property
+    def most_changes(self) -> int:
+        """An upper bound on the number of rows that the last increment changed."""
+        return self.table.progress["arrived"]
+
+    def absorb(self, increment: DataFrame, progress: Progress | None = None) -> None:
+        """Store the rows of an increment that outrank the stored row of their key."""
+        key, rank = self.table.key, f"struct({listed(self._ranking)})"
+        values = f"struct({listed(name for name in increment.columns if name not in key)})"
+        arrived = increment.count()
+        best = first_per_key(increment, key, [f"{part} DESC" for part in self._ranking])
+        if self.table.exists:
+            matches = self.table.read_matching(increment, arrived)
+            stored = project(matches, *key, replaced=values, replaced_rank=rank)
+            changes = (
+                best.join(stored, list(key), "left")
+                .where(f"replaced IS NULL OR {rank} > replaced_rank")
+                .select(*increment.columns, "replaced")
+            )
+        else:
+            changes = project(best, "*", replaced=f"if(false, {values}, NULL)")
+        reached = {"step": self.step + 1, "arrived": arrived, **(progress or {})}
+        self.table.upsert(changes, lambda: reached)
+
+    def gained(self) -> DataFrame:
+        """The rows that the last increment stored."""
+        return self.table.last_changes().drop("replaced")
+
+    def lost(self) -> DataFrame:
+        """The rows that the last increment replaced."""
+        replacing = self.table.last_changes().where("replaced IS NOT NULL")
+        return project(replacing, *self.table.key, "replaced.*")
+
+    def read(self) -> DataFrame:
+        """The winning row of every key."""
+        return self.table.read().drop("replaced")
+
+
+class RunningTotals:
+    """Counts and sums per group over `LatestRows`, adjusted by what each increment changed.
+
+    A replaced row takes its amounts back, also from another group, and a group that is left
+    without rows disappears.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        groups: Sequence[str],
+        count: str,
+        sums: Mapping[str, str],
+    ) -> None:
+        """`groups` are columns of the rows; `count` and `sums` name the results."""
+        self.table = KeyedTable(spark, path, groups)
+        self._groups, self._count, self._sums = groups, count, sums
+
+    def follow(self, source: LatestRows) -> None:
+        """Apply the source's last increment, unless that has been done."""
+        if step_of(self.table.progress) == source.step:
+            return
+        changes = stack([self._signed(source.gained(), "+"), self._signed(source.lost(), "-")])
+        parts = [changes]
+        if self.table.exists:
+            matches = self.table.read_matching(changes, 2 * source.most_changes)
+            parts.append(project(matches, "* EXCEPT (before)", is_change="false"))
+        before = listed(
+            f"{total_or_zero(f'if(is_change, NULL, {name})')} AS {name}" for name in self._sums
+        )
+        totals = aggregate(
+            stack(parts),
+            self._groups,
+            **{self._count: f"sum({self._count})"},
+            **{name: total_or_zero(name) for name in self._sums},
+            before=f"struct({before})",
+            touched="any(is_change)",
+        )
+        self.table.upsert(
+            totals.where("touched").drop("touched"),
+            lambda: source.table.progress,
+            remove_when=f"{self._count} = 0",
+        )
+
+    def last_changes(self) -> DataFrame:
+        """The groups that the last increment touched, with their earlier sums in `before`."""
+        return self.table.last_changes()
+
+    def read(self) -> DataFrame:
+        """The count and sums of every group that has rows."""
+        return self.table.read().drop("before")
+
+    def _signed(self, rows: DataFrame, sign: str) -> DataFrame:
+        amounts = {self._count: "1L", **self._sums}
+        signed = {name: f"{sign}({amount})" for name, amount in amounts.items()}
+        return project(rows, *self._groups, **signed, is_change="true")
