@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom import limits
 from stockloom.curated.entities import Entity
 from stockloom.curated.tables import stored_entity
 from stockloom.functions.sql import is_in, none_null
@@ -104,7 +105,8 @@ class Loader:
             stored = None
             if self.table.exists and rule.reads_stored_rows:
                 stored = self.table.read_matching(batch, staged)
-            changes = merge_changes(stored, batch, rule, last_key).observe(
+            small = staged <= limits.GROUP_ROWS.of(batch.sparkSession)
+            changes = merge_changes(stored, batch, rule, last_key, small).observe(
                 written,
                 F.expr("count(*) AS rows"),
                 F.expr(f"max({rule.surrogate_key or 0}) AS last_key"),

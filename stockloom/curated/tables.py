@@ -9,13 +9,17 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom import limits
 from stockloom.curated.entities import ENTITIES, Entity
 from stockloom.operators.merge import replay
 from stockloom.sources.keyed import KeyedTable
-from stockloom.sources.staging import read_staged
+from stockloom.sources.schemas import ITEM_CARD, ITEM_VARIANT, ORG_UNIT
+from stockloom.sources.staging import read_staged, staged_bytes
 
 Tables = Mapping[str, DataFrame]
 
+_MASTER_DATA = (ORG_UNIT, ITEM_CARD, ITEM_VARIANT)
+
 
 class _LazyTables(Mapping[str, DataFrame]):
     """Opens each curated table when it is first asked for."""
@@ -48,6 +52,10 @@ def from_staging(spark: SparkSession, staging_dir: str) -> Tables:
     """The curated tables as loading every staged batch would leave them, with nothing stored."""
 
     def replayed(entity: Entity) -> DataFrame:
-        return replay(entity.incoming(read_staged(spark, staging_dir, entity.source)), entity.rule)
+        source = entity.source
+        small = source in _MASTER_DATA and (
+            staged_bytes(spark, staging_dir, source) <= limits.SMALL_MASTER_BYTES.of(spark)
+        )
+        return replay(entity.incoming(read_staged(spark, staging_dir, source)), entity.rule, small)
 
     return _LazyTables(replayed)

@@ -11,10 +11,23 @@ from stockloom.operators.joins import lookup
 from stockloom.operators.relational import project
 from stockloom.pricing.in_force import current_prices
 
+ITEM_COLUMNS = (
+    "item_key",
+    "company",
+    "item_no",
+    "item_description",
+    "division",
+    "category",
+    "subcategory",
+    "unit_price",
+    "unit_cost",
+    "current_active_price",
+)
+
 
 def dim_item(item: DataFrame) -> DataFrame:
-    """The item master under its reporting names. Every column passes through, in order."""
-    return item.withColumnRenamed("description", "item_description")
+    """The item master with its leading columns named by position. The others pass through."""
+    return item.toDF(*ITEM_COLUMNS, *item.columns[len(ITEM_COLUMNS) :])
 
 
 def dim_item_variant(

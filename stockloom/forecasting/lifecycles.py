@@ -50,7 +50,8 @@ def cluster_item_lifecycles(pos_sale: DataFrame, as_of: date, clusters: int = 5)
     if not count:
         return derive(curves, cluster_no="0", distance="0D")
     gaps = f"array({listed(map(_squared_distance, _fit_centres(curves, count, clusters)))})"
-    assigned = derive(curves, gaps=gaps, cluster_no="int(array_position(gaps, array_min(gaps))) - 1")
+    nearest = "int(array_position(gaps, array_min(gaps))) - 1"
+    assigned = derive(curves, gaps=gaps, cluster_no=nearest)
     means = aggregate(assigned, ["cluster_no"], **{name: f"avg({name})" for name in _SHARES})
     to_own_mean = " ".join(
         f"WHEN {number} THEN {_squared_distance(mean)}" for number, *mean in means.collect()
@@ -62,7 +63,8 @@ def _fit_centres(curves: DataFrame, count: int, clusters: int) -> list[list[floa
     # Seeding samples each partition, so the layout is fixed by the data alone.
     laid_out = curves.repartition(count // _CURVES_PER_TASK + 1, *ITEM).sortWithinPartitions(*ITEM)
     points = project(laid_out, shares=f"array({listed(_SHARES)})")
-    model = KMeans(k=clusters, seed=_SEED, tol=1e-3).fit(
+    # Unlike the block solver, the row solver copes with fewer distinct curves than clusters.
+    model = KMeans(k=clusters, seed=_SEED, tol=1e-3, solver="row").fit(
         points.select(array_to_vector("shares").alias("features"))
     )
     return [centre.tolist() for centre in model.clusterCenters()]

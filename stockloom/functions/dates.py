@@ -101,6 +101,11 @@ def monday_of(day: date) -> date:
     return day - timedelta(days=day.weekday())
 
 
+def sunday_of(day: date) -> date:
+    """The Sunday on or after a Python date."""
+    return monday_of(day) + timedelta(days=6)
+
+
 def one_month_after(day: date) -> date:
     """The same day of the next month, or that month's last day if it is shorter."""
     year, month = day.year + day.month // 12, day.month % 12 + 1

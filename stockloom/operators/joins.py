@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom import limits
 from stockloom.functions.sql import all_of, listed
 from stockloom.operators.relational import project
 
-# Key hashes take eight bytes each, so this many stay well under 100 MB as a hash table.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def _key_hash(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> str:
     """The hash of a join key, which agrees between two frames only if their types do."""
@@ -48,7 +46,23 @@ def lookup(
     equals = "<=>" if nulls_match else "="
     same_key = [f"{name} {equals} {match}" for match, name in renamed.items()]
     condition = all_of(["_hash = _match_hash", *same_key, where])
-    return left.join(right, F.expr(condition), how).drop("_hash", "_match_hash", *renamed)
+    if how == "inner":
+        # A true inner join would let Spark broadcast `rows` when their files compress well.
+        joined = left.join(right, F.expr(condition), "left").where("_hash <=> _match_hash")
+    else:
+        joined = left.join(right, F.expr(condition), how)
+    return joined.drop("_hash", "_match_hash", *renamed)
+
+
+def join_aligned(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join two large frames that each have one row per `key`, so that no key can be hot.
+
+    Such frames have usually just been grouped by the key. Merging them where they lie then
+    moves no rows, whereas the broadcast that Spark might choose would move them all.
+    """
+    return rows.join(others.hint("merge"), list(key), how)
 
 
 def narrow_to_keys(
@@ -60,7 +74,7 @@ def narrow_to_keys(
     key hashes filter `rows` as they are scanned, so that few reach the shuffle; beyond it,
     `rows` come back whole. Every row with a wanted key is kept either way.
     """
-    if wanted_count > MAX_BROADCAST_KEYS:
+    if wanted_count > limits.BROADCAST_KEYS.of(rows.sparkSession):
         return rows
     key_hash = _key_hash(rows, wanted, on)
     hashes = F.broadcast(project(wanted, _wanted_hash=key_hash))

@@ -9,6 +9,12 @@ from stockloom.operators.relational import aggregate, derive, project
 
 UNKNOWN_KEY = -9
 
+# Three hexadecimal digits make 4096 buckets.
+_BUCKET_DIGITS = 3
+# One window partition, for rows whose number is bounded. Naming none would be the same plan,
+# with a warning logged at every planning step.
+_ALL_BUCKETS = ("length(_bucket)",)
+
 
 def key_or_unknown(key: str) -> str:
     """A looked-up surrogate key, with the unknown member's in place of a miss."""
@@ -31,30 +37,30 @@ def assign_surrogate_keys(
     column: str,
     identity: Sequence[str],
     *,
+    cohort: str,
     after: int = 0,
-    cohort: str = "0",
-    bucket_digits: int = 3,
+    split: bool = True,
 ) -> DataFrame:
     """Fill the nulls of `column` with consecutive numbers from `after` + 1.
 
     Rows are numbered by `cohort`, then by a hash bucket of `identity`, then by `identity`, so
-    the numbers depend on the data alone and a retried task hands out the same ones. Each of
-    the 16 ** `bucket_digits` buckets is numbered on its own and shifted by the sizes of those
-    before it; only the list of bucket sizes is summed in one place.
+    the numbers depend on the data alone and a retried task hands out the same ones.
+
+    With `split`, each bucket is numbered on its own and shifted by the sizes of those before it,
+    and only the list of bucket sizes is summed in one task. Rows that are known to be few can
+    do without, and get the same numbers.
     """
     digest = f"md5(concat_ws('|', {listed(identity)}))"
     bucket = ["_cohort", "_bucket"]
-    is_new = f"{column} IS NULL"
-    bucketed = project(rows, "*", _cohort=cohort, _bucket=f"left({digest}, {bucket_digits})")
-    sizes = aggregate(bucketed, bucket, _size=f"count_if({is_new})")
-    offsets = project(
-        sizes, *bucket, _offset=f"coalesce(sum(_size) {over([], bucket, ROWS_BEFORE)}, 0)"
-    )
-    placed = project(
-        bucketed, "*", _place=f"count_if({is_new}) {over(bucket, identity, ROWS_SO_FAR)}"
-    )
-    numbered = derive(
-        placed.join(offsets, bucket, "left"),
-        **{column: f"coalesce({column}, {after} + _offset + _place)"},
-    )
+    count_new = f"count_if({column} IS NULL)"
+    bucketed = project(rows, "*", _cohort=cohort, _bucket=f"left({digest}, {_BUCKET_DIGITS})")
+    if split:
+        sizes = aggregate(bucketed, bucket, _size=count_new)
+        earlier = f"coalesce(sum(_size) {over(_ALL_BUCKETS, bucket, ROWS_BEFORE)}, 0)"
+        placed = project(bucketed, "*", _place=f"{count_new} {over(bucket, identity, ROWS_SO_FAR)}")
+        bucketed = placed.join(project(sizes, *bucket, _offset=earlier), bucket, "left")
+        number = "_offset + _place"
+    else:
+        number = f"{count_new} {over(_ALL_BUCKETS, [*bucket, *identity], ROWS_SO_FAR)}"
+    numbered = derive(bucketed, **{column: f"coalesce({column}, {after} + {number})"})
     return numbered.drop(*bucket, "_offset", "_place")

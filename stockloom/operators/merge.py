@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from stockloom.functions.sql import any_of, listed, none_null, over, quoted
-from stockloom.operators.joins import lookup
+from stockloom.operators.joins import join_aligned, lookup
 from stockloom.operators.keys import assign_surrogate_keys
 from stockloom.operators.relational import derive, first_per_key, project, stack
 
@@ -141,25 +141,26 @@ class MergeRule:
 
 
 def merge_changes(
-    stored: DataFrame | None, batch: DataFrame, rule: MergeRule, last_key: int = 0
+    stored: DataFrame | None,
+    batch: DataFrame,
+    rule: MergeRule,
+    last_key: int = 0,
+    small: bool = False,
 ) -> DataFrame:
     """The rows that one batch inserts or updates, as they are to be stored.
 
     `stored` needs only the rows with the batch's keys, and is None for an empty table.
-    `last_key` is the greatest surrogate key handed out so far.
+    `last_key` is the greatest surrogate key handed out so far. A batch that is known to be
+    `small` has its new rows numbered in one step.
     """
     changes = _batch_winners(batch, rule, rule.key).drop(*rule.preserved)
     if stored is not None and rule.reads_stored_rows:
         compared = _compared_columns(rule)
         matches = project(stored, *rule.key, *rule.inherited, _stored=compared)
         accepted = rule.on_match.accepts("_incoming", "_stored", batch.schema)
-        changes = (
-            project(changes, "*", _incoming=compared)
-            .join(matches, list(rule.key), "left")
-            .where(f"_stored IS NULL OR {accepted}")
-            .drop("_incoming", "_stored")
-        )
-    return _as_stored(changes, batch, rule, inserted_in=BATCH, last_key=last_key)
+        paired = join_aligned(project(changes, "*", _incoming=compared), matches, rule.key)
+        changes = paired.where(f"_stored IS NULL OR {accepted}").drop("_incoming", "_stored")
+    return _as_stored(changes, batch, rule, BATCH, last_key, small)
 
 
 def upsert(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
@@ -171,8 +172,13 @@ def upsert(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     return lookup(target, changes, rule.key, "left_anti").unionByName(changes)
 
 
-def replay(staged: DataFrame, rule: MergeRule) -> DataFrame:
-    """The table that merging every batch in turn would leave, surrogate keys included."""
+def replay(staged: DataFrame, rule: MergeRule, small: bool = False) -> DataFrame:
+    """The table that merging every batch in turn would leave, surrogate keys included.
+
+    Rows that are known to be `small` stay in one partition, which spares every shuffle.
+    """
+    if small:
+        staged = staged.coalesce(1)
     precedence = rule.on_match.precedence
     if precedence and not rule.surrogate_key:
         final = first_per_key(_matchable(staged, rule), rule.key, [*precedence, *rule.tie_break])
@@ -180,7 +186,7 @@ def replay(staged: DataFrame, rule: MergeRule) -> DataFrame:
         written = _key_histories(staged, rule).where("action != 'unchanged'")
         final = first_per_key(written, rule.key, _NEWEST_FIRST)
     inserted_in = f"coalesce(_first_batch, {BATCH})"
-    return _as_stored(final.drop(*rule.preserved), staged, rule, inserted_in)
+    return _as_stored(final.drop(*rule.preserved), staged, rule, inserted_in, 0, small)
 
 
 def merge_actions(staged: DataFrame, rule: MergeRule) -> DataFrame:
@@ -235,7 +241,12 @@ def _key_histories(staged: DataFrame, rule: MergeRule) -> DataFrame:
 
 
 def _as_stored(
-    rows: DataFrame, staged: DataFrame, rule: MergeRule, inserted_in: str, last_key: int = 0
+    rows: DataFrame,
+    staged: DataFrame,
+    rule: MergeRule,
+    inserted_in: str,
+    last_key: int,
+    small: bool,
 ) -> DataFrame:
     """Complete merged rows: add those that cannot match, number new ones, order the columns."""
     if rule.nullable_key:
@@ -250,6 +261,6 @@ def _as_stored(
         # Rows without a whole key are told apart by their version.
         identity = [*rule.key, f"if({none_null(rule.key)}, NULL, {VERSION})"]
         rows = assign_surrogate_keys(
-            rows, rule.surrogate_key, identity, after=last_key, cohort=inserted_in
+            rows, rule.surrogate_key, identity, cohort=inserted_in, after=last_key, split=not small
         )
     return rows if rows.columns == list(types) else project(rows, *map(quoted, types))

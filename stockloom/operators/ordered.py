@@ -7,21 +7,14 @@ plan at all once one group holds a large share of the table. `look_back` has bot
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from stockloom import limits
 from stockloom.functions.sql import ROWS_BEFORE, listed, over
 from stockloom.operators.joins import lookup
 from stockloom.operators.relational import aggregate, derive, project
 from stockloom.sources.scratch import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.stockloom.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 100_000
-
-
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may be given."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-
 
 def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
     """The number of rows in the largest group. Runs a job."""
@@ -31,7 +24,7 @@ def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 
 def needs_split(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group is too large for one task. Runs a job."""
-    return largest_group(rows, keys) > max_group_rows(rows.sparkSession)
+    return largest_group(rows, keys) > limits.GROUP_ROWS.of(rows.sparkSession)
 
 
 def look_back(

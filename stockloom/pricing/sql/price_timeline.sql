@@ -19,4 +19,4 @@ SELECT company, item_no, variant_code, day AS valid_from,
        lead(day) OVER (PARTITION BY company, item_no, variant_code ORDER BY day) - 1 AS valid_to,
        unit_price
 FROM changes
-QUALIFY unit_price IS NOT NULL
+QUALIFY unit_price IS NOT NULL AND year(day) <= 9999

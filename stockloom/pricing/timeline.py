@@ -6,7 +6,7 @@ from stockloom.functions.dates import EARLIEST_REAL_DATE, month_start, parse_dat
 from stockloom.functions.decimals import as_total
 from stockloom.functions.sql import literal, none_null
 from stockloom.grains import ITEM, VARIANT
-from stockloom.operators.intervals import flatten_intervals, overlaps
+from stockloom.operators.intervals import covering, flatten_intervals, overlaps
 from stockloom.operators.joins import lookup
 from stockloom.operators.relational import aggregate, derive, project
 from stockloom.pricing.in_force import PRIORITY, public_prices
@@ -47,10 +47,9 @@ def price_at_sale(pos_sale: DataFrame, timeline: DataFrame) -> DataFrame:
         month=month_start("day"),
     )
     sold = [*ITEM, "sold_variant", "month"]
-    covers_day = "offer.valid_from <= day AND coalesce(offer.valid_to >= day, true)"
     matched = derive(
         lookup(lines, _monthly_offers(project(lines, *sold).distinct(), timeline), sold),
-        winner=f"array_max(filter(offers, offer -> {covers_day}))",
+        winner=f"array_max({covering('offers', 'day')})",
     )
     return project(
         matched,

@@ -11,6 +11,7 @@ from stockloom.functions.decimals import as_total, total_or_zero
 from stockloom.functions.labels import decode_escapes, recode
 from stockloom.functions.sql import ROWS_SO_FAR, is_in, literal, over
 from stockloom.grains import TILL_LINE, VARIANT
+from stockloom.operators.joins import join_aligned
 from stockloom.operators.merge import BATCH, merge_actions
 from stockloom.operators.relational import aggregate, derive, project, stack
 from stockloom.sales.till import POSTED
@@ -93,7 +94,7 @@ def pos_ledger_reconciliation(
     """The variants and months in which posted till lines and the ledger's till entries differ."""
     posted_statuses = pos_status.where(f"status = {literal(POSTED)}")
     till = project(
-        pos_sale.join(posted_statuses, list(TILL_LINE), "left_semi"),
+        join_aligned(pos_sale, posted_statuses, TILL_LINE, "left_semi"),
         *VARIANT,
         sale_month=month_start(parse_date("sale_date")),
         till_quantity="quantity",

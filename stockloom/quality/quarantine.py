@@ -39,7 +39,8 @@ def ingest_records(
     A record that could not be parsed is quarantined as 'malformed', with its text. One with a
     value too long is quarantined uncut, under the name of the first such column.
     """
-    accepted, rejected = screen(records, {"malformed": f"{UNPARSED} IS NOT NULL", **too_long(table)})
+    faults = {"malformed": f"{UNPARSED} IS NOT NULL", **too_long(table)}
+    accepted, rejected = screen(records, faults)
     quarantine.replace(rejected)
     staging.replace(accepted.drop(UNPARSED))
 

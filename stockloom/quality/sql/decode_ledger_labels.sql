@@ -8,7 +8,8 @@ WITH RECURSIVE decoding(raw, done, rest) AS (
                         WHEN code BETWEEN 55296 AND 57343 THEN rest[:7]
                         ELSE chr(code) END,
            rest[if(code IS NULL, 2, 8):]
-    FROM (SELECT *, try_cast('0x' || regexp_extract(rest, '^_x([[:xdigit:]]{4})_', 1) AS INT) AS code
+    FROM (SELECT *,
+                 try_cast('0x' || regexp_extract(rest, '^_x([[:xdigit:]]{4})_', 1) AS INT) AS code
           FROM decoding WHERE rest <> '')
 ), cleaned AS (
     SELECT raw, trim(done, ' ') AS plain FROM decoding WHERE rest = ''

@@ -23,7 +23,8 @@ WITH staged(job_name, batch_no) AS (
     UNION ALL
     SELECT 'load_sales_header', batch_no,
            if(batch_no = min(batch_no) OVER (
-               PARTITION BY company, document_type, document_no, row_version), 'inserted', 'updated')
+               PARTITION BY company, document_type, document_no, row_version),
+              'inserted', 'updated')
     FROM doc_header
     WHERE doc_family = 'sales'
     GROUP BY company, document_type, document_no, row_version, batch_no

@@ -3,12 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockloom.functions.dates import financial_year, month_start, parse_date
 from stockloom.functions.decimals import as_total, or_zero, ratio, total_or_zero
 from stockloom.functions.sql import ROWS_SO_FAR, over
-from stockloom.grains import ITEM, STORE
+from stockloom.grains import ITEM, RECEIPT, STORE
 from stockloom.operators.joins import lookup
 from stockloom.operators.ordered import look_back, needs_split
 from stockloom.operators.relational import aggregate, derive, project, top_per_key
@@ -16,6 +15,7 @@ from stockloom.sales.till import dated_lines, trailing_start
 from stockloom.sources.scratch import materialize
 
 PRODUCT_HIERARCHY = ("division", "category", "subcategory")
+_DEPTHS = {name: depth for depth, name in enumerate(PRODUCT_HIERARCHY, start=1)}
 
 # An item is in a class while the items ahead of it hold less than this share of net sales.
 _CLASS_A_SHARE = "0.80"
@@ -34,26 +34,48 @@ def sales_margin_rollup(pos_sale: DataFrame, item: DataFrame) -> DataFrame:
         project(item, *ITEM, *PRODUCT_HIERARCHY),
         ITEM,
     )
-    levels = [[*month, *PRODUCT_HIERARCHY[:depth]] for depth in range(len(PRODUCT_HIERARCHY) + 1)]
-    totals = lines.groupingSets(levels, *month, *PRODUCT_HIERARCHY).agg(
-        F.expr(f"{len(PRODUCT_HIERARCHY)} - bit_count(grouping_id()) AS depth"),
-        F.expr(f"{total_or_zero('-quantity')} AS qty_sold"),
-        F.expr(f"{total_or_zero('-net_amount')} AS net_sales"),
-        F.expr(f"{total_or_zero('discount_amount')} AS discount"),
-        F.expr(f"{total_or_zero('-cost_amount')} AS cost"),
-        F.expr("count(DISTINCT store_no, terminal_no, transaction_no) AS receipts"),
+    receipt_parts = aggregate(
+        lines,
+        [*RECEIPT, "sale_month", *PRODUCT_HIERARCHY],
+        qty_sold="sum(-quantity)",
+        net_sales="sum(-net_amount)",
+        discount="sum(discount_amount)",
+        cost="sum(-cost_amount)",
     )
-    return project(
-        totals,
-        *month,
-        "depth",
-        *PRODUCT_HIERARCHY,
-        "qty_sold",
-        "net_sales",
-        "discount",
-        margin=as_total("net_sales - cost"),
-        receipts="receipts",
+    sums = {name: total_or_zero(name) for name in ("qty_sold", "net_sales", "discount", "cost")}
+    leaves = aggregate(
+        derive(receipt_parts, counts_from=_first_uncounted_depth()),
+        [*month, *PRODUCT_HIERARCHY, "counts_from"],
+        **sums,
+        receipts="count(*)",
+    )
+    levels = derive(
+        project(leaves, "*", depth=f"explode(sequence(0, {len(PRODUCT_HIERARCHY)}))"),
+        **{name: f"if(depth >= {depth}, {name}, NULL)" for name, depth in _DEPTHS.items()},
+    )
+    return aggregate(
+        levels,
+        [*month, "depth", *PRODUCT_HIERARCHY],
+        qty_sold=sums["qty_sold"],
+        net_sales=sums["net_sales"],
+        discount=sums["discount"],
+        margin=total_or_zero("net_sales - cost"),
+        receipts="sum(if(depth >= counts_from, receipts, 0))",
+    )
+
+
+def _first_uncounted_depth() -> str:
+    """Window over a receipt's subcategories: the depth at which each leaves the one before.
+
+    From that depth down, the row is the receipt's first in its branch. Adding up such rows
+    counts distinct receipts at every depth, without shuffling the lines once per depth.
+    """
+    in_order = over([*RECEIPT, "sale_month"], PRODUCT_HIERARCHY)
+    departures = " ".join(
+        f"WHEN NOT {name} <=> lag({name}) {in_order} THEN {depth}"
+        for name, depth in _DEPTHS.items()
     )
+    return f"CASE WHEN row_number() {in_order} = 1 THEN 0 {departures} END"
 
 
 def sales_versus_last_year(pos_sale: DataFrame, year_start_month: int) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from stockloom.functions.dates import monday_of, week_start
+from stockloom.functions.dates import monday_of, sunday_of, week_start
 from stockloom.functions.decimals import to_two_places, total
 from stockloom.functions.sql import literal
 from stockloom.grains import STOCK_KEY, STORE
@@ -49,8 +49,7 @@ def weekly_sales(located: DataFrame, as_of: date, weeks_back: int = WEEKS_BACK)
 
     `located` holds till lines with a location. A week that spans New Year gives a row per year.
     """
-    monday = monday_of(as_of)
-    lines = dated_lines(located, monday - timedelta(weeks=weeks_back), monday + timedelta(days=6))
+    lines = dated_lines(located, monday_of(as_of) - timedelta(weeks=weeks_back), sunday_of(as_of))
     weeks = aggregate(
         derive(lines, week_start=week_start("day"), sales_year="year(day)"),
         [*STOCK_KEY, "week_start", "sales_year"],

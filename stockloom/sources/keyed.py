@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom import limits
 from stockloom.functions.sql import none_null
 from stockloom.operators.joins import lookup, narrow_to_keys
 from stockloom.operators.relational import first_per_key, project
@@ -56,9 +57,11 @@ class KeyedTable:
 
         `wanted_count` is an upper bound on the rows of `wanted`.
         """
-        versions = self._table.read_parts(self._table.state.parts)
-        candidates = narrow_to_keys(versions, wanted, on or self.key, wanted_count)
-        return self._newest(candidates).where(f"NOT {_REMOVED}").drop(WRITTEN, _REMOVED)
+        parts = self._table.state.parts
+        versions = self._table.read_parts(parts)
+        if self._table.size_of(parts) > limits.UNFILTERED_BYTES.of(wanted.sparkSession):
+            versions = narrow_to_keys(versions, wanted, on or self.key, wanted_count)
+        return self._newest(versions).where(f"NOT {_REMOVED}").drop(WRITTEN, _REMOVED)
 
     def last_changes(self) -> DataFrame:
         """The rows of the latest upsert, removed ones included, until `compact` is called."""

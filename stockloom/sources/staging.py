@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom.sources.folders import Folder
 from stockloom.sources.schemas import StagingTable
 
 
@@ -19,6 +20,11 @@ def read_staged(spark: SparkSession, staging_dir: str, table: StagingTable) -> D
     return spark.read.schema(table.ddl).parquet(staging_path(staging_dir, table))
 
 
+def staged_bytes(spark: SparkSession, staging_dir: str, table: StagingTable) -> int:
+    """The size of a table's staged files."""
+    return Folder(spark, staging_path(staging_dir, table)).size()
+
+
 def verify_schema(spark: SparkSession, staging_dir: str, table: StagingTable) -> None:
     """Raise `SchemaMismatchError` unless the files hold every declared column in its type.
 

@@ -103,6 +103,10 @@ class StoredTable:
         kept = [old for old in self.state.parts if old.rpartition("/")[2] not in replaced]
         self.commit(rows.schema, [*kept, *(f"{part}/{name}" for name in filled)])
 
+    def partition_values(self) -> list[str]:
+        """The sorted values, as text, of the partitions that `replace_partitions` has filled."""
+        return sorted(part.rpartition("=")[2] for part in self.state.parts)
+
     def unused_folders(self) -> list[str]:
         """Paths of superseded and abandoned writes, for a retention job to remove."""
         if not self._folder.exists("data"):

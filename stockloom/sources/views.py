@@ -1,12 +1,9 @@
 """Publishing results to SQL users of the session."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 
-def publish(rows: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Register rows as the temporary view `name`; `columns` renames them by position."""
-    view = rows.toDF(*columns) if columns else rows
-    view.createOrReplaceTempView(name)
-    return view
+def publish(rows: DataFrame, name: str) -> DataFrame:
+    """Register rows as the temporary view `name`, with their columns in order, and return them."""
+    rows.createOrReplaceTempView(name)
+    return rows

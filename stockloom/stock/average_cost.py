@@ -12,11 +12,13 @@ on until one is left.
 
 from pyspark.sql import DataFrame
 
+from stockloom import limits
 from stockloom.functions.dates import dated_between
 from stockloom.functions.decimals import as_total
 from stockloom.functions.sql import none_null
 from stockloom.grains import ENTRY, ITEM
-from stockloom.operators.ordered import largest_group, look_back, max_group_rows
+from stockloom.operators.joins import join_aligned
+from stockloom.operators.ordered import largest_group, look_back
 from stockloom.operators.relational import aggregate, derive, project
 from stockloom.stock.ledger import IS_PURCHASE, IS_SALE, costs_by_entry
 
@@ -41,7 +43,7 @@ def moving_average_cost(item_ledger: DataFrame, value_entry: DataFrame) -> DataF
     entries = item_ledger.where(
         f"{none_null(['item_no', 'quantity'])} AND {dated_between('posting_date')}"
     )
-    run_length = max(max_group_rows(entries.sparkSession), 2)
+    run_length = max(limits.GROUP_ROWS.of(entries.sparkSession), 2)
     longest = largest_group(entries, ITEM)
     steps = _fold_runs(_steps(entries, value_entry, split=longest > run_length), run_length)
     reach = run_length
@@ -59,7 +61,7 @@ def moving_average_cost(item_ledger: DataFrame, value_entry: DataFrame) -> DataF
 def _steps(entries: DataFrame, value_entry: DataFrame, split: bool) -> DataFrame:
     """Each movement's `step` and its `position` among those of its item, from 0."""
     movements = project(
-        entries.join(costs_by_entry(value_entry), list(ENTRY), "left"),
+        join_aligned(entries, costs_by_entry(value_entry), ENTRY),
         *ITEM,
         "posting_date",
         "entry_no",

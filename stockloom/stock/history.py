@@ -9,14 +9,21 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from stockloom.dimensions.conformed import Dimensions
-from stockloom.functions.dates import date_id, date_of_id, monday_of, week_start, weekly_dates
+from stockloom.functions.dates import (
+    date_id,
+    date_of_id,
+    monday_of,
+    sunday_of,
+    week_start,
+    weekly_dates,
+)
 from stockloom.functions.decimals import as_total, to_two_places, total, total_or_zero
 from stockloom.functions.sql import ROWS_SO_FAR, literal, over
 from stockloom.grains import ENTRY, ITEM, LOCATION, STOCK_KEY, VARIANT
-from stockloom.operators.joins import lookup
-from stockloom.operators.keys import key_or_unknown
+from stockloom.operators.joins import join_aligned, lookup
+from stockloom.operators.keys import UNKNOWN_KEY, key_or_unknown
 from stockloom.operators.relational import aggregate, derive, project
-from stockloom.pricing.weekly import weekly_item_pricing
+from stockloom.pricing.weekly import lowest_weekly_prices
 from stockloom.sales.velocity import recent_mondays
 from stockloom.stock.ledger import costs_by_entry, dated_entries
 
@@ -35,7 +42,7 @@ def closing_runs(
     history open its first week. The columns `flows` are summed over that week's own entries.
     """
     first_week, next_week = monday_of(history_start), monday_of(as_of) + timedelta(weeks=1)
-    entries = dated_entries(item_ledger, last=next_week - timedelta(days=1))
+    entries = dated_entries(item_ledger, last=sunday_of(as_of))
     weeks = aggregate(
         derive(entries, week=f"greatest({week_start('day')}, {literal(first_week)})"),
         [*STOCK_KEY, "week"],
@@ -63,27 +70,30 @@ def weekly_closing_stock(dimensions: Dimensions, history_start: date) -> DataFra
     """
     tables, as_of = dimensions.tables, dimensions.as_of
     flows = ("quantity", "cost_total", "cost_actual")
-    costed = tables["item_ledger"].join(costs_by_entry(tables["value_entry"]), list(ENTRY), "left")
+    costed = join_aligned(tables["item_ledger"], costs_by_entry(tables["value_entry"]), ENTRY)
     runs = closing_runs(costed, history_start, as_of, flows)
-    masters = {
-        "location_key": (dimensions.locations.dropDuplicates(list(LOCATION)), LOCATION),
-        "item_key": (tables["item"], ITEM),
-        "variant_key": (tables["item_variant"], VARIANT),
-    }
-    for key, (master, natural_key) in masters.items():
-        runs = lookup(runs, project(master, *natural_key, key), natural_key)
+    first_week, last_day = monday_of(history_start), sunday_of(as_of)
+    variants = lowest_weekly_prices(
+        tables["item_variant"], tables["item"], tables["sales_price"], first_week, last_day
+    )
+    locations = project(dimensions.locations, *LOCATION, "location_key").distinct()
+    runs = lookup(runs, locations, LOCATION)
+    runs = lookup(runs, project(tables["item"], *ITEM, "item_key"), ITEM)
+    runs = lookup(runs, variants, VARIANT)
     weeks = derive(
-        project(runs, "*", later="explode(sequence(0, weeks - 1))"), week="date_add(week, 7 * later)"
+        project(runs, "*", later="explode(sequence(0, weeks - 1))"),
+        monday="date_add(week, 7 * later)",
+        week_no=f"int(datediff(monday, {literal(first_week)}) div 7)",
     )
     return project(
-        lookup(weeks, _lowest_weekly_prices(dimensions, history_start), [*VARIANT, "week"]),
+        weeks,
         *STOCK_KEY,
-        date_id=date_id("week"),
-        **{key: key_or_unknown(key) for key in masters},
+        date_id=date_id("monday"),
+        **{key: key_or_unknown(key) for key in ("location_key", "item_key", "variant_key")},
         **{name: as_total(f"if(later = 0, {name}, 0)") for name in flows},
         closing_stock="closing_stock",
-        variant_price="variant_price",
-        item_price="item_price",
+        variant_price="variant_prices[week_no]",
+        item_price="item_prices[week_no]",
     )
 
 
@@ -95,12 +105,14 @@ def closing_stock_pivot(runs: DataFrame, dimensions: Dimensions) -> DataFrame:
     """
     columns = {
         f"closing_week_{ago}": total_or_zero(
-            f"if(datediff({literal(monday)}, week) BETWEEN 0 AND 7 * weeks - 1, closing_stock, NULL)"
+            f"if({literal(monday)} BETWEEN week AND last_week, closing_stock, NULL)"
         )
         for ago, monday in enumerate(recent_mondays(dimensions.as_of))
     }
+    spans = derive(runs, last_week="date_add(week, 7 * (weeks - 1))")
+    locations = dimensions.locations.where(f"location_key != {UNKNOWN_KEY}")
     pivoted = aggregate(
-        runs.join(project(dimensions.locations, *LOCATION), list(LOCATION)),
+        lookup(spans, project(locations, *LOCATION), LOCATION, "inner"),
         STOCK_KEY,
         **columns,
         closing_avg=to_two_places(f"{total('closing_stock * weeks')} / int(sum(weeks))"),
@@ -114,9 +126,8 @@ def closing_stock_pivot(runs: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def stockout_spells(item_ledger: DataFrame, as_of: date) -> DataFrame:
     """The runs of days up to `as_of` on which a stock key that had been in stock was not."""
-    days = aggregate(
-        dated_entries(item_ledger, last=as_of), [*STOCK_KEY, "day"], change=total_or_zero("quantity")
-    )
+    entries = dated_entries(item_ledger, last=as_of)
+    days = aggregate(entries, [*STOCK_KEY, "day"], change=total_or_zero("quantity"))
     so_far = over(STOCK_KEY, ["day"], ROWS_SO_FAR)
     balances = derive(
         days, balance=f"sum(change) {so_far}", next_day=f"lead(day) {over(STOCK_KEY, ['day'])}"
@@ -139,20 +150,3 @@ def stockout_spells(item_ledger: DataFrame, as_of: date) -> DataFrame:
         f"datediff(coalesce(restock_date, {day_after}), out_date) AS days_out",
         "lowest_balance",
     )
-
-
-def _lowest_weekly_prices(dimensions: Dimensions, history_start: date) -> DataFrame:
-    tables = dimensions.tables
-    prices = weekly_item_pricing(
-        tables["item_variant"],
-        tables["item"],
-        tables["sales_price"],
-        history_start,
-        monday_of(dimensions.as_of) + timedelta(days=6),
-    )
-    return aggregate(
-        derive(prices, week=week_start("price_date")),
-        [*VARIANT, "week"],
-        variant_price="min(variant_price)",
-        item_price="min(item_price)",
-    )

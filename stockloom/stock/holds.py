@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from stockloom.functions.decimals import total
 from stockloom.functions.sql import literal, none_null
 from stockloom.grains import LOCATION, STOCK_KEY, STORE, TILL_LINE
-from stockloom.operators.joins import exclude_not_in, lookup
+from stockloom.operators.joins import exclude_not_in, join_aligned, lookup
 from stockloom.operators.relational import aggregate, derive, project, stack
 from stockloom.sales.till import POSTED
 from stockloom.sales.velocity import at_default_location
@@ -80,5 +80,5 @@ def unposted_by_till_line(
 ) -> DataFrame:
     """The signed quantity of till lines not marked as posted, at each store's default location."""
     posted = pos_status.where(f"status = {literal(POSTED)}")
-    unposted = at_default_location(pos_sale.join(posted, list(TILL_LINE), "left_anti"), store)
+    unposted = at_default_location(join_aligned(pos_sale, posted, TILL_LINE, "left_anti"), store)
     return aggregate(unposted, STOCK_KEY, qty_unposted=total("quantity"))

@@ -11,6 +11,7 @@ from stockloom.functions.dates import dated_between, days_since, parse_date, wee
 from stockloom.functions.decimals import total
 from stockloom.functions.sql import any_of, is_in, listed, literal, none_null
 from stockloom.grains import STOCK_KEY
+from stockloom.operators.joins import join_aligned
 from stockloom.operators.relational import aggregate, derive, project
 
 _VALUE_COLUMNS = (
@@ -171,4 +172,4 @@ def _with_own_costs(entries: DataFrame, value_entry: DataFrame) -> DataFrame:
         cost_actual="sum(cost_actual)",
         cost_expected="sum(cost_expected)",
     )
-    return entries.join(costs, booked_to, "left")
+    return join_aligned(entries, costs, booked_to)

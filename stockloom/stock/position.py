@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.functions.decimals import as_total, or_zero
-from stockloom.functions.sql import any_of, none_null
+from stockloom.functions.sql import any_of, literal, none_null
 from stockloom.grains import STOCK_KEY
 from stockloom.operators.relational import derive, project, side_by_side
 from stockloom.stock import orders
@@ -27,9 +27,11 @@ _AVAILABILITY_SIGNS = {
 def active_position(measures: Measures, *attached: DataFrame) -> DataFrame:
     """All measures side by side for each active stock key, with `qty_available` and `has_stock`.
 
-    A key is listed when it has no null part and any measure but the unposted quantity has a row
-    for it. It is active when it has anything in transit, returning, reserved or unposted, even
-    zero, or when a balance or its availability is not zero. A missing measure stays null.
+    A key is listed when it has no null part and some measure has a row for it; the unposted
+    quantity lists keys only once corrected. A listed key is active when it has anything in
+    transit, returning, reserved or unposted, even zero, or when a balance or its availability
+    is not zero. A missing measure stays null.
+
     `attached` holds further measures that neither list a key nor make it active.
     """
     unshipped_keys = project(orders.unshipped_inbound_lines(measures.transfers), *STOCK_KEY)
@@ -47,11 +49,12 @@ def active_position(measures: Measures, *attached: DataFrame) -> DataFrame:
         measures.purchase_returns(),
         measures.reserved(),
     ]
+    unposted_lists = literal(measures.corrections.unposted_by_till_line)
     combined = side_by_side(
         [
             *(project(rows, "*", is_listed="true") for rows in listing),
             *(project(rows, "*", is_listed="true", is_open="true") for rows in activating),
-            project(measures.unposted(), "*", is_open="true"),
+            project(measures.unposted(), "*", is_listed=unposted_lists, is_open="true"),
             *attached,
         ],
         STOCK_KEY,

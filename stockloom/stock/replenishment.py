@@ -31,10 +31,11 @@ def weeks_of_cover(
         qty_on_hand=as_total(or_zero("qty_on_hand")),
         qty_inbound=as_total(f"{or_zero('qty_in_transit')} + {or_zero('qty_on_order')}"),
     )
+    period_weeks = TRAILING_DAYS // 7
     shortfall = "qty_sold_56_days - qty_on_hand - qty_inbound"
     return derive(
         selling,
-        weeks_of_cover=ratio(f"{TRAILING_DAYS // 7} * greatest(qty_on_hand, 0)", "qty_sold_56_days"),
+        weeks_of_cover=ratio(f"{period_weeks} * greatest(qty_on_hand, 0)", "qty_sold_56_days"),
         qty_to_order=f"CAST(greatest(ceil({shortfall}), 0) AS bigint)",
     )
 

@@ -6,7 +6,8 @@ WITH kinds AS (
            min(day) FILTER (quantity > 0) AS first_receipt_date,
            max(day) FILTER (kind IN ('Purchase/ ', 'Transfer/Transfer_x0020_Receipt')
                             OR entry_type = 'Positive_x0020_Adjmt_x002E_') AS last_receipt_date,
-           max(day) FILTER (kind IN ('Sale/_x0020_', 'Sale/Sales_x0020_Shipment')) AS last_sold_date,
+           max(day) FILTER (kind IN ('Sale/_x0020_', 'Sale/Sales_x0020_Shipment'))
+               AS last_sold_date,
            max(day) FILTER (kind = 'Transfer/Transfer_x0020_Shipment') AS last_transfer_date,
            (sum(quantity) FILTER (
                kind IN ('Transfer/Transfer_x0020_Receipt', 'Positive_x0020_Adjmt_x002E_/ ')

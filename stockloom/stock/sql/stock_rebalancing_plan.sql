@@ -14,7 +14,7 @@ WITH balances AS (
     FROM balances
 )
 SELECT company, item_no, variant_code, g.location_code AS from_code, t.location_code AS to_code,
-       (least(g.reach, t.reach) - greatest(g.reach - g.surplus, t.reach + t.surplus))::DECIMAL(28, 4)
-           AS quantity
+       (least(g.reach, t.reach) - greatest(g.reach - g.surplus, t.reach + t.surplus)
+       )::DECIMAL(28, 4) AS quantity
 FROM queued g JOIN queued t USING (company, item_no, variant_code)
 WHERE g.surplus > 0 AND t.surplus < 0 AND quantity > 0

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.functions.decimals import total_or_zero
 from stockloom.functions.sql import listed
+from stockloom.operators.joins import join_aligned
 from stockloom.operators.merge import BATCH, VERSION
 from stockloom.operators.relational import aggregate, first_per_key, project, stack
 from stockloom.sources.keyed import KeyedTable
@@ -58,9 +59,9 @@ class LatestRows:
             matches = self.table.read_matching(increment, arrived)
             stored = project(matches, *key, replaced=values, replaced_rank=rank)
             changes = (
-                best.join(stored, list(key), "left")
+                join_aligned(best, stored, key)
                 .where(f"replaced IS NULL OR {rank} > replaced_rank")
-                .select(*increment.columns, "replaced")
+                .selectExpr(*increment.columns, "replaced")
             )
         else:
             changes = project(best, "*", replaced=f"if(false, {values}, NULL)")
