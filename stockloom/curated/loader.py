@@ -105,7 +105,7 @@ class Loader:
             stored = None
             if self.table.exists and rule.reads_stored_rows:
                 stored = self.table.read_matching(batch, staged)
-            small = staged <= limits.GROUP_ROWS.of(batch.sparkSession)
+            small = staged <= limits.SMALL_BATCH_ROWS.of(batch.sparkSession)
             changes = merge_changes(stored, batch, rule, last_key, small).observe(
                 written,
                 F.expr("count(*) AS rows"),

@@ -54,7 +54,7 @@ def from_staging(spark: SparkSession, staging_dir: str) -> Tables:
     def replayed(entity: Entity) -> DataFrame:
         source = entity.source
         small = source in _MASTER_DATA and (
-            staged_bytes(spark, staging_dir, source) <= limits.SMALL_MASTER_BYTES.of(spark)
+            staged_bytes(spark, staging_dir, source) <= limits.SMALL_TABLE_BYTES.of(spark)
         )
         return replay(entity.incoming(read_staged(spark, staging_dir, source)), entity.rule, small)
 

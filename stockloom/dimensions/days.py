@@ -44,8 +44,10 @@ def dim_date(calendar: DataFrame, as_of: date) -> DataFrame:
     """Each day's place in its trading month, a today flag, and last year's month end.
 
     The month end of the financial year before is set only on days that end a month. Any
-    calendar with the columns of `calendar_days` will do.
+    calendar with the columns of `calendar_days` will do, also one that holds its days as text.
     """
+    if dict(calendar.dtypes)["date_day"] == "string":
+        calendar = derive(calendar, date_day=dates.parse_calendar_date("date_day"))
     trading_month = ["trading_year", "trading_month_id"]
     year_before = over(
         ["financial_month", "ends_month"],
@@ -71,3 +73,39 @@ def dim_date(calendar: DataFrame, as_of: date) -> DataFrame:
         leap_date="0",
         is_today=f"if(date_day = {literal(as_of)}, 1, 0)",
     )
+
+
+def calendar_periods(calendar: DataFrame) -> DataFrame:
+    """The names and numbers of each day's civil, financial and trading periods, for drill-down.
+
+    Financial weeks are runs of seven days from the first day of the financial year. A second
+    year with another start, such as a tax year, is this over a second `calendar_days`.
+    """
+    year_opening = "add_months(trunc(date_day, 'month'), 1 - financial_month)"
+    return project(
+        calendar,
+        "date_id",
+        "date_day",
+        "day_of_week_id",
+        day_name="dayname(date_day)",
+        is_weekend="int(day_of_week_id >= 6)",
+        day_of_month="day(date_day)",
+        day_of_quarter="datediff(date_day, trunc(date_day, 'quarter')) + 1",
+        day_of_year="dayofyear(date_day)",
+        week_of_month="int(ceil(day_of_month / 7))",
+        month_id="month_id",
+        month_of_quarter="(month(date_day) - 1) % 3 + 1",
+        month_label="concat(monthname(date_day), ' ', year(date_day))",
+        quarter_id="year(date_day) * 10 + quarter(date_day)",
+        quarter_label="concat('Q', quarter(date_day), ' ', year(date_day))",
+        civil_year="year(date_day)",
+        financial_week=f"int(datediff(date_day, {year_opening}) div 7) + 1",
+        financial_month_id="financial_year * 100 + financial_month",
+        financial_quarter="int(ceil(financial_month / 3))",
+        financial_quarter_label="concat('FY', financial_year, ' Q', financial_quarter)",
+        financial_year="financial_year",
+        trading_week_id="trading_year * 100 + weekofyear(date_day)",
+        trading_week_label="format_string('%d-W%02d', trading_year, weekofyear(date_day))",
+        trading_month_id="trading_month_id",
+        same_weekday_last_year="date_sub(date_day, 364)",
+    )

@@ -82,6 +82,14 @@ def dim_date(
     return publish(days.dim_date(calendar, as_of), "dim_date")
 
 
+def calendar_periods(
+    spark: SparkSession, staging_dir: str, year_start_month: int = FINANCIAL_YEAR_START_MONTH
+) -> DataFrame:
+    """The days of the ledger's years with their weeks, months and quarters, named and numbered."""
+    calendar = _ledger_calendar(spark, staging_dir, year_start_month)
+    return publish(days.calendar_periods(calendar), "calendar_periods")
+
+
 def _ledger_calendar(spark: SparkSession, staging_dir: str, year_start_month: int) -> DataFrame:
     staged = read_staged(spark, staging_dir, ITEM_LEDGER)
     return days.calendar_days(staged, "posting_date", year_start_month)

@@ -16,6 +16,7 @@ LEGACY_UNDATED = date(1753, 1, 1)
 EARLIEST_REAL_DATE = date(1900, 1, 1)
 
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DAY_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 _TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
@@ -27,6 +28,12 @@ def parse_date(text: str) -> str:
     return f"CASE WHEN {text} RLIKE {literal(_ISO_DATE)} THEN try_cast({text} AS date) END"
 
 
+def parse_calendar_date(text: str) -> str:
+    """The day that `text` spells as day/month/year or as yyyy-MM-dd, else null."""
+    day_first = f"try_cast(array_join(reverse(split({text}, '/')), '-') AS date)"
+    return f"if({text} RLIKE {literal(_DAY_FIRST_DATE)}, {day_first}, {parse_date(text)})"
+
+
 def dated_between(text: str, first: date | None = None, last: date | None = None) -> str:
     """True when `text` is a valid date within the inclusive bounds given.
 

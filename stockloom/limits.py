@@ -20,14 +20,12 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# The most rows that are sorted as one group in one task. Larger groups are split.
+# The most rows of one group that a single task is given. Larger groups are split.
 GROUP_ROWS = Limit("spark.stockloom.maxGroupRows", 100_000)
 
-# Master data whose staged files are no larger than this is merged without any shuffle.
-SMALL_MASTER_BYTES = Limit("spark.stockloom.smallMasterBytes", 256 * 1024)
-
 # The most key hashes that are broadcast to filter a scan. Each takes eight bytes.
 BROADCAST_KEYS = Limit("spark.stockloom.maxBroadcastKeys", 2_000_000)
 
-# A stored table no larger than this is shuffled whole, which is quicker than filtering it first.
-UNFILTERED_BYTES = Limit("spark.stockloom.maxUnfilteredBytes", 1024 * 1024)
+# Up to these sizes, one task merges a batch or a table sooner than a shuffle could be set up.
+SMALL_BATCH_ROWS = Limit("spark.stockloom.smallBatchRows", 20_000)
+SMALL_TABLE_BYTES = Limit("spark.stockloom.smallTableBytes", 256 * 1024)

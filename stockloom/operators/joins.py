@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockloom import limits
 from stockloom.functions.sql import all_of, listed
-from stockloom.operators.relational import project
+from stockloom.operators.relational import aggregate, project
 
 
 def _key_hash(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> str:
@@ -54,6 +54,29 @@ def lookup(
     return joined.drop("_hash", "_match_hash", *renamed)
 
 
+def join_many(
+    rows: DataFrame, lines: DataFrame, on: Sequence[str], line_id: Sequence[str]
+) -> DataFrame:
+    """Each row once for every one of `lines` with its key, or once with nulls.
+
+    Adaptive execution cannot split the right side of a left join. So the lines of a hot key are
+    dealt into shards by the columns `line_id`, and the key's row visits every shard.
+    """
+    shard_rows = limits.GROUP_ROWS.of(rows.sparkSession)
+    hot = aggregate(lines, on, _shards=f"int(ceil(count(*) / {shard_rows}))").where("_shards > 1")
+    visitors = project(
+        lookup(rows, hot, on), "*", _shard="explode(sequence(0, coalesce(_shards, 1) - 1))"
+    )
+    dealt = project(
+        lookup(lines, hot, on),
+        "* EXCEPT (_shards)",
+        _shard=f"pmod(hash({listed(line_id)}), coalesce(_shards, 1))",
+        _is_line="true",
+    )
+    joined = lookup(visitors, dealt, [*on, "_shard"]).where("_is_line OR _shards IS NULL")
+    return joined.drop("_shards", "_shard", "_is_line")
+
+
 def join_aligned(
     rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left"
 ) -> DataFrame:

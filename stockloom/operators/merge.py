@@ -151,8 +151,10 @@ def merge_changes(
 
     `stored` needs only the rows with the batch's keys, and is None for an empty table.
     `last_key` is the greatest surrogate key handed out so far. A batch that is known to be
-    `small` has its new rows numbered in one step.
+    `small` stays in one partition, which spares its shuffles.
     """
+    if small:
+        batch = batch.coalesce(1)
     changes = _batch_winners(batch, rule, rule.key).drop(*rule.preserved)
     if stored is not None and rule.reads_stored_rows:
         compared = _compared_columns(rule)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from stockloom.curated.entities import Entity
 from stockloom.curated.tables import Tables
 from stockloom.functions.dates import month_start, parse_date
-from stockloom.functions.decimals import as_total, total_or_zero
+from stockloom.functions.decimals import as_total, or_zero, total_or_zero
 from stockloom.functions.labels import decode_escapes, recode
-from stockloom.functions.sql import ROWS_SO_FAR, is_in, literal, over
-from stockloom.grains import TILL_LINE, VARIANT
-from stockloom.operators.joins import join_aligned
+from stockloom.functions.sql import ROWS_SO_FAR, all_of, is_in, listed, literal, over
+from stockloom.grains import ENTRY, STOCK_KEY, TILL_LINE, VARIANT
+from stockloom.operators.joins import join_aligned, lookup
 from stockloom.operators.merge import BATCH, merge_actions
 from stockloom.operators.relational import aggregate, derive, project, stack
 from stockloom.sales.till import POSTED
-from stockloom.stock.ledger import IS_SALE
+from stockloom.stock.ledger import IS_SALE, ledger_entry_costs
 
 # Each fact column that names a row of another table of its company, and the column it names.
 FOREIGN_KEYS = {
@@ -115,6 +115,31 @@ def pos_ledger_reconciliation(
     return compared.where("difference != 0")
 
 
+def stock_cost_reconciliation(item_ledger: DataFrame, value_entry: DataFrame) -> DataFrame:
+    """The whole cost of the value ledger per company, by what stock on hand does with it.
+
+    Only the 'counted' part is in the total cost of stock on hand. The rest is booked to an
+    'unknown_movement', to an 'other_stock_key' than its movement's (or one with a null part),
+    or is 'incomplete' for lack of an actual or an expected cost.
+    """
+    costs = derive(ledger_entry_costs(value_entry), entry_no="ledger_entry_no")
+    movements = project(item_ledger, *ENTRY, movement=f"struct({listed(STOCK_KEY)})")
+    same_key = all_of(f"{name} = movement.{name}" for name in STOCK_KEY)
+    judged = derive(
+        lookup(costs, movements, ENTRY),
+        outcome=f"""CASE WHEN movement IS NULL THEN 'unknown_movement'
+                         WHEN {same_key} IS NOT TRUE THEN 'other_stock_key'
+                         WHEN cost_actual + cost_expected IS NULL THEN 'incomplete'
+                         ELSE 'counted' END""",
+    )
+    return aggregate(
+        judged,
+        ["company", "outcome"],
+        bookings="count(*)",
+        cost_total=total_or_zero(f"{or_zero('cost_actual')} + {or_zero('cost_expected')}"),
+    )
+
+
 def plain_labels(item_ledger: DataFrame) -> DataFrame:
     """Rows with `entry_type` and `document_type` unescaped, trimmed and spelled out."""
     trimmed = derive(

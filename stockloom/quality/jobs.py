@@ -82,6 +82,12 @@ def pos_ledger_reconciliation(spark: SparkSession, staging_dir: str) -> DataFram
     )
 
 
+def stock_cost_reconciliation(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Why the cost of stock on hand differs from the total of the value ledger, per company."""
+    tables = from_staging(spark, staging_dir)
+    return audits.stock_cost_reconciliation(tables["item_ledger"], tables["value_entry"])
+
+
 def decode_ledger_labels(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The ledger's movements totalled under one spelling of each type label."""
     return audits.decode_ledger_labels(from_staging(spark, staging_dir)["item_ledger"])

@@ -34,6 +34,7 @@ class KeyedTable:
     ) -> None:
         self.key = tuple(key)
         self._null_keys_differ = null_keys_differ
+        self._small_bytes = limits.SMALL_TABLE_BYTES.of(spark)
         self._table = StoredTable(spark, path)
 
     @property
@@ -47,7 +48,7 @@ class KeyedTable:
         return self._table.state.progress
 
     def read(self) -> DataFrame:
-        """The current rows. The base is only filtered, never grouped."""
+        """The current rows. A large base is only filtered, never grouped."""
         return self._current().drop(WRITTEN, _REMOVED)
 
     def read_matching(
@@ -57,11 +58,11 @@ class KeyedTable:
 
         `wanted_count` is an upper bound on the rows of `wanted`.
         """
-        parts = self._table.state.parts
-        versions = self._table.read_parts(parts)
-        if self._table.size_of(parts) > limits.UNFILTERED_BYTES.of(wanted.sparkSession):
-            versions = narrow_to_keys(versions, wanted, on or self.key, wanted_count)
-        return self._newest(versions).where(f"NOT {_REMOVED}").drop(WRITTEN, _REMOVED)
+        if self._is_small():
+            return self.read()
+        versions = self._table.read_parts(self._table.state.parts)
+        candidates = narrow_to_keys(versions, wanted, on or self.key, wanted_count)
+        return self._newest(candidates).where(f"NOT {_REMOVED}").drop(WRITTEN, _REMOVED)
 
     def last_changes(self) -> DataFrame:
         """The rows of the latest upsert, removed ones included, until `compact` is called."""
@@ -96,14 +97,20 @@ class KeyedTable:
             folded = self._newest(self._table.read_parts(changes)).drop(WRITTEN)
             self._table.commit(folded.schema, [base, self._table.write_part(folded)])
 
+    def _is_small(self) -> bool:
+        return self._table.size_of(self._table.state.parts) <= self._small_bytes
+
     def _current(self) -> DataFrame:
         parts = self._table.state.parts
-        rows = self._table.read_parts(parts[:1])
-        if len(parts) > 1:
-            changes = self._table.read_parts(parts[1:])
+        if len(parts) <= 1:
+            rows = self._table.read_parts(parts)
+        elif self._is_small():
+            rows = self._newest(self._table.read_parts(parts).coalesce(1))
+        else:
+            base, changes = self._table.read_parts(parts[:1]), self._table.read_parts(parts[1:])
             changed_keys = project(changes, *self.key)
             untouched = lookup(
-                rows, changed_keys, self.key, "left_anti", nulls_match=not self._null_keys_differ
+                base, changed_keys, self.key, "left_anti", nulls_match=not self._null_keys_differ
             )
             rows = untouched.unionByName(self._newest(changes))
         return rows.where(f"NOT {_REMOVED}")

@@ -129,6 +129,14 @@ def on_order(spark: SparkSession, staging_dir: str) -> DataFrame:
     return orders.on_order(tables["purchase_header"], tables["purchase_line"])
 
 
+def overdue_purchases(
+    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """What each vendor should already have delivered, and how late the oldest order is."""
+    tables = from_staging(spark, staging_dir)
+    return orders.overdue_purchases(tables["purchase_header"], tables["purchase_line"], as_of)
+
+
 def quality_hold_quantity(spark: SparkSession, staging_dir: str) -> DataFrame:
     """The stock held for quality control, per location and variant."""
     return holds.quality_hold_quantity(from_staging(spark, staging_dir)["lot"])

@@ -1,9 +1,12 @@
 """Quantities on open transfer, sales and purchase documents, per stock key."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from stockloom.functions.dates import EARLIEST_REAL_DATE, days_since, parse_date
 from stockloom.functions.decimals import VALUE, to_whole_number, total
-from stockloom.functions.sql import is_in
+from stockloom.functions.sql import is_in, literal
 from stockloom.grains import DOCUMENT, STOCK_KEY, TYPED_DOCUMENT
 from stockloom.operators.joins import lookup
 from stockloom.operators.relational import aggregate, derive, first_per_key, project
@@ -108,12 +111,9 @@ def purchase_return_quantity(
 
 def on_order(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """What released purchase orders have yet to deliver, and its exact cost and retail value."""
-    awaited = headers.where(
-        f"{IS_RELEASED} AND document_type = 'Order' AND {is_in('retail_status', AWAITED_STATUSES)}"
-    )
     outstanding = lookup(
         lines.where("outstanding_quantity > 0"),
-        project(awaited, *TYPED_DOCUMENT),
+        project(_awaited(headers), *TYPED_DOCUMENT),
         TYPED_DOCUMENT,
         "left_semi",
     )
@@ -121,6 +121,41 @@ def on_order(headers: DataFrame, lines: DataFrame) -> DataFrame:
         outstanding,
         STOCK_KEY,
         qty_on_order=total("outstanding_quantity"),
-        cost_on_order=f"CAST(sum(outstanding_quantity * unit_cost) AS {VALUE})",
-        retail_on_order=f"CAST(sum(outstanding_quantity * unit_price) AS {VALUE})",
+        cost_on_order=_outstanding_value("unit_cost"),
+        retail_on_order=_outstanding_value("unit_price"),
+    )
+
+
+def overdue_purchases(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
+    """Per vendor, the part of `on_order` whose order was due before `as_of`.
+
+    Loads never delete, so an order that was removed at the source stays on order for good. This
+    is where such orders, and late vendors, show up.
+    """
+    due = project(
+        _awaited(headers), *TYPED_DOCUMENT, vendor_no="party_no", due=parse_date("due_date")
     )
+    late = lookup(
+        lines.where("outstanding_quantity > 0"),
+        due.where(f"due BETWEEN {literal(EARLIEST_REAL_DATE)} AND date_sub({literal(as_of)}, 1)"),
+        TYPED_DOCUMENT,
+        "inner",
+    )
+    return aggregate(
+        late,
+        ["company", "vendor_no"],
+        orders="count(DISTINCT document_no)",
+        qty_overdue=total("outstanding_quantity"),
+        cost_overdue=_outstanding_value("unit_cost"),
+        most_days_late=days_since("min(due)", as_of),
+    )
+
+
+def _awaited(purchase_header: DataFrame) -> DataFrame:
+    return purchase_header.where(
+        f"{IS_RELEASED} AND document_type = 'Order' AND {is_in('retail_status', AWAITED_STATUSES)}"
+    )
+
+
+def _outstanding_value(unit_amount: str) -> str:
+    return f"CAST(sum(outstanding_quantity * {unit_amount}) AS {VALUE})"

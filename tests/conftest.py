@@ -10,6 +10,9 @@ from stockloom.session import build_session
 from tests.support.extracts import Extracts
 from tests.support.sessions import AS_IF_LARGE, with_settings
 
+# Thousands of tiny jobs finish sooner without the optimizing compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,7 +21,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

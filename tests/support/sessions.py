@@ -6,8 +6,8 @@ from stockloom import limits
 
 AS_IF_LARGE = {
     limits.GROUP_ROWS.setting: "3",
-    limits.SMALL_MASTER_BYTES.setting: "0",
-    limits.UNFILTERED_BYTES.setting: "0",
+    limits.SMALL_BATCH_ROWS.setting: "0",
+    limits.SMALL_TABLE_BYTES.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

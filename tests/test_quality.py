@@ -12,6 +12,7 @@ from stockloom.sources.delimited import write_extracts
 from stockloom.sources.schemas import ITEM_CARD
 from stockloom.sources.staging import SchemaMismatchError, read_staged
 from stockloom.sources.stored import StoredTable
+from tests.support.compare import Expected
 from tests.support.frames import rows_of
 
 HEADER = ",".join(ITEM_CARD.columns)
@@ -110,6 +111,17 @@ def test_till_lines_are_stored_by_company_and_month_or_quarantined(spark, extrac
     ]
 
 
+def test_the_cost_reconciliation_bridges_value_ledger_and_stock_on_hand(spark, data_dir):
+    staging = f"{data_dir}/sf0.01"
+    both_ends = Expected(staging).query(
+        """SELECT (SELECT sum(cost_actual) + sum(cost_expected) FROM load_value_entry),
+                  (SELECT sum(cost_total) FROM stock_on_hand)"""
+    )
+    bridge = jobs.stock_cost_reconciliation(spark, staging)
+    counted = "sum(cost_total) FILTER (WHERE outcome = 'counted')"
+    assert rows_of(bridge, "sum(cost_total)", counted) == both_ends.fetchall()
+
+
 def test_constraints_are_listed_even_for_empty_tables(spark, extracts):
     extracts.add("lot_info", lot_no=None)
     extracts.add("lot_info", lot_no=None)
