@@ -3,12 +3,12 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from stockloom.curated.tables import Tables
 from stockloom.dimensions import organisation, products
+from stockloom.parallel import shared_property
 from stockloom.settings import COMPANY_ALIASES, REPORTING_DATE
 from stockloom.sources.scratch import materialize
 
@@ -26,17 +26,17 @@ class Dimensions:
     company_aliases: Mapping[str, str] = field(default_factory=COMPANY_ALIASES.copy)
     excluded_location_keys: Collection[int] = ()
 
-    @cached_property
+    @shared_property
     def companies(self) -> DataFrame:
         """The company dimension."""
         return organisation.dim_company(self.tables["company"], self.company_aliases)
 
-    @cached_property
+    @shared_property
     def stores(self) -> DataFrame:
         """The store dimension."""
-        return materialize(organisation.dim_store(self.tables["store"], self.tables["company"]))
+        return materialize(self._stores())
 
-    @cached_property
+    @shared_property
     def locations(self) -> DataFrame:
         """The location dimension."""
         return materialize(
@@ -44,19 +44,22 @@ class Dimensions:
                 self.tables["store_location"],
                 self.tables["location"],
                 self.tables["company"],
-                self.stores,
+                self._stores(),
                 self.excluded_location_keys,
             )
         )
 
-    @cached_property
+    @shared_property
     def items(self) -> DataFrame:
         """The item dimension."""
         return products.dim_item(self.tables["item"])
 
-    @cached_property
+    @shared_property
     def variants(self) -> DataFrame:
         """The variant dimension."""
         return products.dim_item_variant(
             self.tables["item_variant"], self.tables["sales_price"], self.as_of
         )
+
+    def _stores(self) -> DataFrame:
+        return organisation.dim_store(self.tables["store"], self.tables["company"])

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import cached_property
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,3 +25,13 @@ def in_parallel(
             pool.submit(inheritable_thread_target(spark)(work), subject) for subject in subjects
         ]
     return [call.result() for call in calls]
+
+
+class shared_property(cached_property):
+    """A cached property that is computed once even when several threads ask at the same time."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", Lock()):
+            return super().__get__(instance, owner)

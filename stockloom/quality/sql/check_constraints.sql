@@ -1,4 +1,5 @@
 -- Each staged row as JSON, so that one statement can apply every table's own rules.
+-- A table without rows shows no columns this way, so its findings, all zero, are not listed.
 WITH staged(table_name, record) AS (
     SELECT 'org_unit', to_json(t) FROM org_unit t
     UNION ALL SELECT 'item_card', to_json(t) FROM item_card t

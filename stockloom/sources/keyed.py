@@ -89,6 +89,10 @@ class KeyedTable:
         if len(self._table.state.parts) > 1:
             self._table.replace(self._current().drop(WRITTEN))
 
+    def unused_folders(self) -> list[str]:
+        """Paths of folded and abandoned parts, for a retention job to remove."""
+        return self._table.unused_folders()
+
     def _fold_parts(self) -> None:
         base, *changes = self._table.state.parts
         if self._table.size_of(changes) >= _REWRITE_SHARE * self._table.size_of([base]):

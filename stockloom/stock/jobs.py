@@ -203,10 +203,7 @@ def weeks_of_cover(
     tables = from_staging(spark, staging_dir)
     measures = Measures(Dimensions(tables, as_of))
     return replenishment.weeks_of_cover(
-        measures.trailing_sales(),
-        tables["item_ledger"],
-        orders.in_transit_quantity(measures.transfers),
-        measures.on_order(),
+        measures.trailing_sales(), tables["item_ledger"], measures.in_transit(), measures.on_order()
     )
 
 

@@ -110,6 +110,11 @@ def costs_by_entry(value_entry: DataFrame) -> DataFrame:
     )
 
 
+def quantity_on_hand(item_ledger: DataFrame) -> DataFrame:
+    """The quantity per stock key, for those who need no costs."""
+    return aggregate(item_ledger, STOCK_KEY, qty_on_hand=_BALANCES["qty_on_hand"])
+
+
 def stock_on_hand(item_ledger: DataFrame, value_entry: DataFrame) -> DataFrame:
     """Quantity and cost per stock key, over all entries whatever their date.
 

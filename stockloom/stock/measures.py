@@ -1,12 +1,11 @@
 """Connects each stock measure to its curated tables and to the chosen corrections."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.grains import LOCATION
 from stockloom.operators.relational import project
+from stockloom.parallel import shared_property
 from stockloom.sales import velocity
 from stockloom.sales.credit_memos import credit_memo_lines
 from stockloom.stock import holds, ledger, orders
@@ -32,6 +31,14 @@ class Measures:
         """Balances, costs and movement dates."""
         return ledger.ledger_summary(self._tables["item_ledger"], self._tables["value_entry"])
 
+    def on_transfer(self) -> DataFrame:
+        """Stock waiting to be shipped to another location."""
+        return orders.outbound_transfer_quantity(self.transfers)
+
+    def in_transit(self) -> DataFrame:
+        """Stock on its way from another location."""
+        return orders.in_transit_quantity(self.transfers)
+
     def quality_hold(self) -> DataFrame:
         """Stock held for quality control."""
         return holds.quality_hold_quantity(self._tables["lot"])
@@ -88,13 +95,13 @@ class Measures:
         )
         return velocity.trailing_net_sales(self._located_sales, credited, self.dimensions.as_of)
 
-    @cached_property
+    @shared_property
     def locations(self) -> DataFrame:
         """Location keys and names, once per store that shares a location unless corrected."""
         named = project(self.dimensions.locations, *LOCATION, "location_key", "location_name")
         return named.distinct() if self.corrections.one_row_per_key else named
 
-    @cached_property
+    @shared_property
     def _located_sales(self) -> DataFrame:
         pos_sale, dimensions = self._tables["pos_sale"], self.dimensions
         if self.corrections.sales_at_default_location:

@@ -6,8 +6,10 @@ from stockloom.dimensions.conformed import Dimensions
 from stockloom.functions.decimals import as_total, or_zero
 from stockloom.functions.sql import any_of, literal, none_null
 from stockloom.grains import STOCK_KEY
-from stockloom.operators.relational import derive, project, side_by_side
-from stockloom.stock import orders
+from stockloom.operators.relational import derive, project, side_by_side, stack
+from stockloom.parallel import in_parallel
+from stockloom.sources.scratch import materialize
+from stockloom.stock import ledger, orders
 from stockloom.stock.measures import Measures
 from stockloom.stock.rules import CORRECTED, Corrections
 
@@ -27,38 +29,14 @@ _AVAILABILITY_SIGNS = {
 def active_position(measures: Measures, *attached: DataFrame) -> DataFrame:
     """All measures side by side for each active stock key, with `qty_available` and `has_stock`.
 
-    A key is listed when it has no null part and some measure has a row for it; the unposted
-    quantity lists keys only once corrected. A listed key is active when it has anything in
-    transit, returning, reserved or unposted, even zero, or when a balance or its availability
-    is not zero. A missing measure stays null.
+    A key is listed when it has no null part and some measure has a row for it. Trailing sales
+    list no keys, and the unposted quantity does so only once corrected. A listed key is active
+    when it has anything in transit, returning, reserved or unposted, even zero, or when a
+    balance or its availability is not zero. A missing measure stays null.
 
     `attached` holds further measures that neither list a key nor make it active.
     """
-    unshipped_keys = project(orders.unshipped_inbound_lines(measures.transfers), *STOCK_KEY)
-    listing = [
-        measures.ledger(),
-        measures.weekly_sales(),
-        measures.quality_hold(),
-        measures.on_sales_order(),
-        measures.on_order(),
-        orders.outbound_transfer_quantity(measures.transfers),
-        unshipped_keys,
-    ]
-    activating = [
-        orders.in_transit_quantity(measures.transfers),
-        measures.purchase_returns(),
-        measures.reserved(),
-    ]
-    unposted_lists = literal(measures.corrections.unposted_by_till_line)
-    combined = side_by_side(
-        [
-            *(project(rows, "*", is_listed="true") for rows in listing),
-            *(project(rows, "*", is_listed="true", is_open="true") for rows in activating),
-            project(measures.unposted(), "*", is_listed=unposted_lists, is_open="true"),
-            *attached,
-        ],
-        STOCK_KEY,
-    )
+    combined = side_by_side([*_computed_measures(measures), *attached], STOCK_KEY)
     position = derive(
         combined.where(f"is_listed AND {none_null(STOCK_KEY)}"),
         qty_available=_available_quantity(measures.corrections),
@@ -91,10 +69,10 @@ def available_stock_corrected(dimensions: Dimensions) -> DataFrame:
     """Availability with every correction, for each stock key that has a part other than zero."""
     measures = Measures(dimensions, CORRECTED)
     parts = [
-        measures.ledger(),
+        ledger.quantity_on_hand(dimensions.tables["item_ledger"]),
         measures.unposted(),
         measures.quality_hold(),
-        orders.outbound_transfer_quantity(measures.transfers),
+        measures.on_transfer(),
         measures.on_sales_order(),
         measures.purchase_returns(),
         measures.reserved(),
@@ -108,6 +86,33 @@ def available_stock_corrected(dimensions: Dimensions) -> DataFrame:
     )
 
 
+def _computed_measures(measures: Measures) -> list[DataFrame]:
+    """The rows of all measures, marked with whether they list their key and keep it open.
+
+    Measures that read the same tables are computed together, and the bundles side by side. Each
+    is stored, which is cheap at this grain, and Spark plans several small queries much faster
+    than one that has a hundred stages.
+    """
+
+    def listing(rows: DataFrame) -> DataFrame:
+        return project(rows, "*", is_listed="true")
+
+    def opening(rows: DataFrame, lists: bool = True) -> DataFrame:
+        return project(rows, "*", is_listed=literal(lists), is_open="true")
+
+    unshipped = project(orders.unshipped_inbound_lines(measures.transfers), *STOCK_KEY)
+    bundles = [
+        lambda: [opening(measures.unposted(), lists=measures.corrections.unposted_by_till_line)],
+        lambda: [listing(measures.weekly_sales()), measures.trailing_sales()],
+        lambda: [listing(measures.ledger())],
+        lambda: [listing(measures.on_sales_order()), opening(measures.reserved())],
+        lambda: [listing(measures.on_order()), opening(measures.purchase_returns())],
+        lambda: [listing(measures.on_transfer()), opening(measures.in_transit())],
+        lambda: [listing(measures.quality_hold()), listing(unshipped)],
+    ]
+    return in_parallel(unshipped.sparkSession, lambda bundle: materialize(stack(bundle())), bundles)
+
+
 def _available_quantity(corrections: Corrections) -> str:
     signs = dict(_AVAILABILITY_SIGNS)
     if corrections.subtract_purchase_returns:

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stockloom.functions.dates import dated_between
-from stockloom.functions.decimals import as_total, or_zero, ratio, total, total_or_zero
+from stockloom.functions.decimals import as_total, or_zero, ratio, total_or_zero
 from stockloom.functions.sql import none_null
 from stockloom.grains import STOCK_KEY, VARIANT
 from stockloom.operators.allocation import allocate
 from stockloom.operators.relational import aggregate, derive, project, side_by_side
 from stockloom.sales.till import TRAILING_DAYS, trailing_start
 from stockloom.sources.scratch import materialize
-from stockloom.stock.ledger import IS_SALE
+from stockloom.stock.ledger import IS_SALE, quantity_on_hand
 
 
 def weeks_of_cover(
@@ -22,7 +22,7 @@ def weeks_of_cover(
 
     `qty_to_order` tops stock and inbound goods up to another trailing period of sales.
     """
-    on_hand = aggregate(item_ledger, STOCK_KEY, qty_on_hand=total("quantity"))
+    on_hand = quantity_on_hand(item_ledger)
     measures = side_by_side([trailing_sales, on_hand, in_transit, on_order], STOCK_KEY)
     selling = project(
         measures.where(f"qty_sold_56_days > 0 AND {none_null(STOCK_KEY)}"),

@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from stockloom.functions.decimals import VALUE, extended, or_zero, ratio, total, total_or_zero
+from stockloom.functions.decimals import VALUE, extended, or_zero, ratio, total_or_zero
 from stockloom.functions.sql import none_null
 from stockloom.grains import ITEM, LOCATION, STOCK_KEY
 from stockloom.operators.joins import lookup
 from stockloom.operators.relational import aggregate, derive, project, side_by_side
 from stockloom.pricing.in_force import with_active_price
-from stockloom.stock.ledger import ledger_summary, with_ageing
+from stockloom.stock.ledger import ledger_summary, quantity_on_hand, with_ageing
 
 
 def stock_valuation(
@@ -24,7 +24,7 @@ def stock_valuation(
 
     A missing cost or price counts as zero, and `unpriced_keys` says how often a price was.
     """
-    on_hand = aggregate(item_ledger, STOCK_KEY, qty_on_hand=total("quantity"))
+    on_hand = quantity_on_hand(item_ledger)
     held = side_by_side([on_hand, in_transit], STOCK_KEY).where(none_null(STOCK_KEY))
     details = project(item, *ITEM, "division", "unit_cost", list_price="unit_price")
     priced = with_active_price(lookup(held, details, ITEM), sales_price, as_of)

@@ -27,7 +27,9 @@ def scans_of(plan: str, column: str) -> list[str]:
     return re.findall(rf"FileScan parquet \[[^\]]*\b{column}#.*", plan)
 
 
-def test_the_stock_mart_scans_each_ledger_once_and_stays_in_the_jvm(stored):
+def test_the_stock_mart_scans_each_ledger_once_and_stays_in_the_jvm(stored, monkeypatch):
+    # Left unstored, the measures all show in one plan.
+    monkeypatch.setattr("stockloom.stock.position.materialize", lambda rows: rows)
     plan = final_plan(current_stock(stored))
     assert len(scans_of(plan, "entry_type")) == len(scans_of(plan, "cost_actual")) == 1
     assert not re.search("CartesianProduct|NestedLoop|Python|SinglePartition", plan)

@@ -110,6 +110,7 @@ def test_a_keyed_table_behaves_like_a_dict_while_its_parts_are_folded(
 
     table.compact()
     assert rows_of(KeyedTable(large_spark, path, ["id"]).read()) == live
+    assert len(table.unused_folders()) == len(list(Path(path, "data").iterdir())) - 1
 
 
 def test_rows_are_materialized_in_the_shared_folder(spark):
