@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockloom import grains
 from stockloom.functions.labels import unescape_spaces
-from stockloom.operators.merge import VERSION, IfChanged, IfNewer, MergeRule
+from stockloom.operators.merge import VERSION, IfChanged, IfNewer, MergeRule, NullKeys
 from stockloom.sources import schemas
 from stockloom.sources.schemas import StagingTable
 
@@ -107,13 +107,15 @@ ITEM_VARIANT = Entity(
     MergeRule(
         grains.VARIANT,
         IfChanged(("colour", "size_code", "barcode", "web_description", *_CHANGE_MARKERS)),
-        nullable_key=True,
+        null_keys=NullKeys.DISTINCT,
         surrogate_key="variant_key",
     ),
 )
 
 SALES_PRICE = Entity(
-    "sales_price", schemas.SALES_PRICE, MergeRule(schemas.SALES_PRICE.key, nullable_key=True)
+    "sales_price",
+    schemas.SALES_PRICE,
+    MergeRule(schemas.SALES_PRICE.key, null_keys=NullKeys.DISTINCT),
 )
 
 ITEM_LEDGER = Entity(
@@ -136,7 +138,7 @@ POS_STATUS = Entity(
     ),
 )
 
-LOT = Entity("lot", schemas.LOT_INFO, MergeRule(schemas.LOT_INFO.key, nullable_key=True))
+LOT = Entity("lot", schemas.LOT_INFO, MergeRule(schemas.LOT_INFO.key, null_keys=NullKeys.DISTINCT))
 
 RESERVATION = Entity(
     "reservation", schemas.RESERVATION_ENTRY, MergeRule((*grains.ENTRY, "is_positive"))

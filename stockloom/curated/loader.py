@@ -1,17 +1,18 @@
 """Merges staged batches into a stored curated table, each exactly once and in order."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom import limits
+from stockloom.curated.batches import BadBatchError, pending_batches
 from stockloom.curated.entities import Entity
 from stockloom.curated.tables import stored_entity
-from stockloom.functions.sql import is_in, none_null
-from stockloom.operators.merge import BATCH, merge_changes
-from stockloom.operators.relational import aggregate
+from stockloom.operators.merge import BATCH, NullKeys, merge_changes
 from stockloom.sources.staging import read_staged, verify_schema
 from stockloom.sources.stored import Progress
 
@@ -65,29 +66,24 @@ class Loader:
             self.table.upsert(merge_changes(None, self._staged.where("false"), self.entity.rule))
 
     def pending_batches(self) -> dict[int, int]:
-        """The row count of each staged batch that is still to be merged, in order.
-
-        Raises `LoadError` for a batch that breaks the declared key, or that turned up after a
-        later one was merged.
-        """
+        """The row count of each staged batch that is still to be merged, in order."""
         rule = self.entity.rule
-        merged = [report.batch_no for report in self.reports]
-        required = [BATCH] if rule.nullable_key else [BATCH, *rule.key]
-        batches = aggregate(
-            self._staged.where(f"{BATCH} IS NULL OR NOT {is_in(BATCH, merged)}"),
-            [BATCH],
-            staged="count(*)",
-            complete=f"every({none_null(required)})",
-        ).collect()
-        for batch_no, _, complete in batches:
-            if not complete:
-                raise self._error(batch_no, f"a row lacks one of {', '.join(required)}")
-            if merged and batch_no < merged[-1]:
-                raise self._error(batch_no, f"it arrived after batch {merged[-1]} was merged")
-        return {batch_no: staged for batch_no, staged, _ in sorted(batches)}
+        merged = {report.batch_no: report.staged for report in self.reports}
+        required = rule.key if rule.null_keys is NullKeys.FORBIDDEN else ()
+        with self._reporting("staging cannot be loaded"):
+            return pending_batches(self._staged, merged, required)
 
     def merge(self, batch_no: int, staged: int) -> MergeReport:
-        """Merge the next pending batch, which has `staged` rows."""
+        """Merge the first of the `pending_batches`, which has `staged` rows."""
+        with self._reporting(f"batch {batch_no} was not merged"):
+            if any(report.batch_no >= batch_no for report in self.reports):
+                raise BadBatchError("it is not pending")
+            self._store_changes(batch_no, staged)
+        report = self.reports[-1]
+        log.info("%s: merged %s", self.entity.name, report)
+        return report
+
+    def _store_changes(self, batch_no: int, staged: int) -> None:
         rule = self.entity.rule
         last_key = self.table.progress.get("last_key", 0)
         written = Observation()
@@ -100,25 +96,23 @@ class Loader:
                 "last_key": max(last_key, observed["last_key"] or 0),
             }
 
+        batch = self._staged.where(f"{BATCH} = {batch_no}")
+        stored = None
+        if self.table.exists and rule.reads_stored_rows:
+            stored = self.table.read_matching(batch, staged)
+        small = staged <= limits.SMALL_BATCH_ROWS.of(batch.sparkSession)
+        changes = merge_changes(stored, batch, rule, last_key, small).observe(
+            written,
+            F.expr("count(*) AS rows"),
+            F.expr(f"max({rule.surrogate_key or 0}) AS last_key"),
+        )
+        self.table.upsert(changes, progress)
+
+    @contextmanager
+    def _reporting(self, failure: str) -> Iterator[None]:
         try:
-            batch = self._staged.where(f"{BATCH} = {batch_no}")
-            stored = None
-            if self.table.exists and rule.reads_stored_rows:
-                stored = self.table.read_matching(batch, staged)
-            small = staged <= limits.SMALL_BATCH_ROWS.of(batch.sparkSession)
-            changes = merge_changes(stored, batch, rule, last_key, small).observe(
-                written,
-                F.expr("count(*) AS rows"),
-                F.expr(f"max({rule.surrogate_key or 0}) AS last_key"),
-            )
-            self.table.upsert(changes, progress)
+            yield
         except Exception as cause:
-            raise self._error(batch_no, str(cause)) from cause
-        report = self.reports[-1]
-        log.info("%s: merged %s", self.entity.name, report)
-        return report
-
-    def _error(self, batch_no: int | None, reason: str) -> LoadError:
-        error = LoadError(f"{self.entity.name}: batch {batch_no} was not merged: {reason}")
-        log.error("%s", error)
-        return error
+            error = LoadError(f"{self.entity.name}: {failure}: {cause}")
+            log.error("%s", error)
+            raise error from cause

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom import limits
 from stockloom.curated.entities import ENTITIES, Entity
-from stockloom.operators.merge import replay
+from stockloom.operators.merge import NullKeys, replay
 from stockloom.sources.keyed import KeyedTable
 from stockloom.sources.schemas import ITEM_CARD, ITEM_VARIANT, ORG_UNIT
 from stockloom.sources.staging import read_staged, staged_bytes
@@ -39,8 +39,8 @@ class _LazyTables(Mapping[str, DataFrame]):
 
 def stored_entity(spark: SparkSession, warehouse_dir: str, entity: Entity) -> KeyedTable:
     """The place of one curated table in a warehouse."""
-    path = f"{warehouse_dir}/silver/{entity.name}"
-    return KeyedTable(spark, path, entity.rule.key, null_keys_differ=entity.rule.nullable_key)
+    path, rule = f"{warehouse_dir}/silver/{entity.name}", entity.rule
+    return KeyedTable(spark, path, rule.key, null_keys_differ=rule.null_keys is NullKeys.DISTINCT)
 
 
 def from_warehouse(spark: SparkSession, warehouse_dir: str) -> Tables:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
@@ -11,16 +11,17 @@ from stockloom.functions.decimals import total_or_zero
 from stockloom.functions.sql import listed, literal, over
 from stockloom.grains import ITEM
 from stockloom.operators.relational import aggregate, derive, project
+from stockloom.parallel import in_parallel
 from stockloom.sales.till import units_sold
 from stockloom.sources.scratch import materialize
 
 _PERIOD_DAYS = 28
 _SHARES = tuple(f"share_{period}" for period in range(1, 7))
 
-_SEED = 1
+_SEEDS = (1, 2, 3)
 _CURVES_PER_TASK = 200_000
 # Partial sums arrive in any order, which moves the last bits of a mean between runs.
-_CENTRE_PLACES = 12
+_PLACES = 11
 
 
 def launch_curves(pos_sale: DataFrame, as_of: date) -> DataFrame:
@@ -60,18 +61,23 @@ def cluster_item_lifecycles(pos_sale: DataFrame, as_of: date, clusters: int = 5)
 
 
 def _fit_centres(curves: DataFrame, count: int, clusters: int) -> list[list[float]]:
+    """The centres of the best of several runs, since a single run can settle poorly."""
     # Seeding samples each partition, so the layout is fixed by the data alone.
     laid_out = curves.repartition(count // _CURVES_PER_TASK + 1, *ITEM).sortWithinPartitions(*ITEM)
-    points = project(laid_out, shares=f"array({listed(_SHARES)})")
-    # Unlike the block solver, the row solver copes with fewer distinct curves than clusters.
-    model = KMeans(k=clusters, seed=_SEED, tol=1e-3, solver="row").fit(
-        points.select(array_to_vector("shares").alias("features"))
-    )
-    return [centre.tolist() for centre in model.clusterCenters()]
+    shares = project(laid_out, shares=f"array({listed(_SHARES)})")
+    points = shares.select(array_to_vector("shares").alias("features"))
+
+    def fit(seed: int) -> KMeansModel:
+        # Unlike the block solver, the row solver copes with fewer distinct curves than clusters.
+        return KMeans(k=clusters, seed=seed, tol=1e-3, solver="row").fit(points)
+
+    models = in_parallel(curves.sparkSession, fit, _SEEDS)
+    best = min(models, key=lambda model: round(model.summary.trainingCost / count, _PLACES))
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _squared_distance(point: list[float]) -> str:
     return " + ".join(
-        f"pow({name} - {literal(round(coordinate, _CENTRE_PLACES))}, 2)"
+        f"pow({name} - {literal(round(coordinate, _PLACES))}, 2)"
         for name, coordinate in zip(_SHARES, point, strict=True)
     )

@@ -20,9 +20,12 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# The most rows of one group that a single task is given. Larger groups are split.
+# A group of up to this many rows is always left to a single task.
 GROUP_ROWS = Limit("spark.stockloom.maxGroupRows", 100_000)
 
+# So is a larger ordered group, up to this percentage of the rows that a task gets on average.
+GROUP_PERCENT_OF_TASK = Limit("spark.stockloom.maxGroupPercentOfTask", 50)
+
 # The most key hashes that are broadcast to filter a scan. Each takes eight bytes.
 BROADCAST_KEYS = Limit("spark.stockloom.maxBroadcastKeys", 2_000_000)
 

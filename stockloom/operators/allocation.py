@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stockloom.functions.sql import listed
-from stockloom.operators.ordered import look_back, needs_split
+from stockloom.operators.ordered import look_back, measure_groups
 from stockloom.operators.relational import project
 
 
@@ -29,7 +29,7 @@ def allocate(
     overlaps, so no supply is ever paired with a demand that it does not serve.
     """
     queued = rows.where(f"{quantity} != 0")
-    split = needs_split(queued, keys)
+    split = measure_groups(queued, keys).needs_split
     laid_out = look_back(
         queued,
         keys,

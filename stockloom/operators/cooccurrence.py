@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stockloom.functions.sql import listed
 from stockloom.operators.joins import lookup
 from stockloom.operators.relational import aggregate, derive, project, top_per_key
+from stockloom.sources.scratch import materialize
 
 # A larger basket is cut into blocks of about this many items, paired up in separate tasks.
 BLOCK_ITEMS = 128
@@ -24,7 +26,8 @@ def frequent_pairs(
     `members` holds each item of each basket once, and is read several times. The columns
     `basket` identify a basket and include `scope`.
 
-    Returns `scope`, `item_a` < `item_b`, `pair_baskets`, `a_baskets` and `b_baskets`.
+    Returns `scope`, `item_a` < `item_b`, and the numbers of baskets with both, with each and in
+    the whole scope: `pair_baskets`, `a_baskets`, `b_baskets` and `all_baskets`.
 
     No basket is cut short, yet far fewer pairs are formed than the baskets hold:
 
@@ -33,10 +36,10 @@ def frequent_pairs(
       never paired up; they only add to the counts of pairs found elsewhere.
     - Other large baskets are paired block by block, so that no task holds one whole.
     """
-    sizes = aggregate(members, basket, size="count(*)").where(f"size > {block_items}")
-    large = project(sizes, *basket, blocks=f"CAST(ceil(size / {block_items}) AS int)")
-    largest = top_per_key(sizes, scope, ["size DESC", *basket], min_baskets - 1, "giant_no")
-    marked = lookup(members, large.join(largest.drop("size"), list(basket), "left"), basket)
+    census = _basket_census(members, scope, basket, block_items)
+    large = project(census.where("large IS NOT NULL"), "large.*")
+    giants = top_per_key(large, scope, ["blocks DESC", *basket], min_baskets - 1, "giant_no")
+    marked = lookup(lookup(members, large, basket), giants.drop("blocks"), basket)
 
     frequent = aggregate(
         marked, [*scope, item], baskets="count(*)", giants="sort_array(collect_set(giant_no))"
@@ -57,7 +60,17 @@ def frequent_pairs(
         a_baskets="a.baskets",
         b_baskets="b.baskets",
     )
-    return pairs.where(f"pair_baskets >= {min_baskets}")
+    totals = aggregate(census, scope, all_baskets="sum(baskets)")
+    return lookup(pairs.where(f"pair_baskets >= {min_baskets}"), totals, scope)
+
+
+def _basket_census(
+    members: DataFrame, scope: Sequence[str], basket: Sequence[str], block_items: int
+) -> DataFrame:
+    """A row per `large` basket with its number of blocks, and one per scope for all the rest."""
+    sizes = aggregate(members, basket, blocks=f"int(ceil(count(*) / {block_items}))")
+    marked = derive(sizes, large=f"if(blocks > 1, struct({listed(basket)}, blocks), NULL)")
+    return materialize(aggregate(marked, [*scope, "large"], baskets="count(*)"))
 
 
 def _pairs_by_block(entrants: DataFrame, basket: Sequence[str]) -> DataFrame:

@@ -9,7 +9,9 @@ A `MergeRule` says how rows match and what a match does. The same rule drives:
 Within a batch, the row with the greatest version stands for its key. Nothing is ever deleted.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
@@ -27,7 +29,7 @@ _NEWEST_FIRST = (f"{BATCH} DESC",)
 _EARLIER_BATCHES = "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
 
 
-class MatchPolicy:
+class MatchPolicy(ABC):
     """Decides whether an incoming row replaces the stored row with its key."""
 
     #: The columns that the decision reads.
@@ -36,9 +38,9 @@ class MatchPolicy:
     #: An order of a key's staged rows that puts the final one first, if there is such an order.
     precedence: tuple[str, ...] | None = None
 
+    @abstractmethod
     def accepts(self, incoming: str, stored: str, schema: StructType) -> str:
         """The condition for an update, on two structs of the watched columns."""
-        raise NotImplementedError
 
     def stored_before(self, row: str, key: tuple[str, ...], schema: StructType) -> str:
         """Window over one row per key and batch: a struct that compares like the stored row."""
@@ -107,6 +109,17 @@ def _blank_value(data_type: DataType) -> str:
     return f"CAST('1900-01-01' AS {data_type.simpleString()})"
 
 
+class NullKeys(Enum):
+    """What a null in a row's key means."""
+
+    #: There is none; a load refuses a batch that has one.
+    FORBIDDEN = auto()
+    #: The row matches nothing and is always inserted, copies too.
+    DISTINCT = auto()
+    #: Null matches null, like any other value.
+    EQUAL = auto()
+
+
 @dataclass(frozen=True)
 class MergeRule:
     """How staged rows become the rows of one table.
@@ -114,8 +127,7 @@ class MergeRule:
     Attributes:
         key: The columns that rows match on. With the version among them, every version is kept.
         on_match: When a known key takes the incoming values, nulls included.
-        nullable_key: Whether key columns can be null. Such a row matches nothing and is always
-            inserted, copies too.
+        null_keys: How a row with a null in its key is matched.
         tie_break: Columns that are not stored, and only decide between rows of one key, batch
             and version; the least wins.
         preserved: Columns that the merge never writes: null on insert, kept on update.
@@ -124,7 +136,7 @@ class MergeRule:
 
     key: tuple[str, ...]
     on_match: MatchPolicy = Overwrite()
-    nullable_key: bool = False
+    null_keys: NullKeys = NullKeys.FORBIDDEN
     tie_break: tuple[str, ...] = ()
     preserved: tuple[str, ...] = ()
     surrogate_key: str | None = None
@@ -160,9 +172,13 @@ def merge_changes(
         compared = _compared_columns(rule)
         matches = project(stored, *rule.key, *rule.inherited, _stored=compared)
         accepted = rule.on_match.accepts("_incoming", "_stored", batch.schema)
-        paired = join_aligned(project(changes, "*", _incoming=compared), matches, rule.key)
+        incoming = project(changes, "*", _incoming=compared)
+        if rule.null_keys is NullKeys.EQUAL:
+            paired = lookup(incoming, matches, rule.key, nulls_match=True)
+        else:
+            paired = join_aligned(incoming, matches, rule.key)
         changes = paired.where(f"_stored IS NULL OR {accepted}").drop("_incoming", "_stored")
-    return _as_stored(changes, batch, rule, BATCH, last_key, small)
+    return _as_stored(changes, batch, rule, inserted_in=BATCH, last_key=last_key, small=small)
 
 
 def upsert(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
@@ -171,7 +187,9 @@ def upsert(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     if rule.surrogate_key:
         last_key = target.selectExpr(f"coalesce(max({rule.surrogate_key}), 0)").first()[0]
     changes = merge_changes(target, batch, rule, last_key)
-    return lookup(target, changes, rule.key, "left_anti").unionByName(changes)
+    nulls_match = rule.null_keys is NullKeys.EQUAL
+    untouched = lookup(target, changes, rule.key, "left_anti", nulls_match=nulls_match)
+    return untouched.unionByName(changes)
 
 
 def replay(staged: DataFrame, rule: MergeRule, small: bool = False) -> DataFrame:
@@ -188,7 +206,8 @@ def replay(staged: DataFrame, rule: MergeRule, small: bool = False) -> DataFrame
         written = _key_histories(staged, rule).where("action != 'unchanged'")
         final = first_per_key(written, rule.key, _NEWEST_FIRST)
     inserted_in = f"coalesce(_first_batch, {BATCH})"
-    return _as_stored(final.drop(*rule.preserved), staged, rule, inserted_in, 0, small)
+    final = final.drop(*rule.preserved)
+    return _as_stored(final, staged, rule, inserted_in=inserted_in, last_key=0, small=small)
 
 
 def merge_actions(staged: DataFrame, rule: MergeRule) -> DataFrame:
@@ -198,13 +217,13 @@ def merge_actions(staged: DataFrame, rule: MergeRule) -> DataFrame:
     """
     columns = (*rule.key, BATCH)
     actions = [project(_key_histories(staged, rule), *columns, "action")]
-    if rule.nullable_key:
+    if rule.null_keys is NullKeys.DISTINCT:
         actions.append(project(_unmatchable(staged, rule), *columns, action="'inserted'"))
     return stack(actions)
 
 
 def _matchable(rows: DataFrame, rule: MergeRule) -> DataFrame:
-    return rows.where(none_null(rule.key)) if rule.nullable_key else rows
+    return rows.where(none_null(rule.key)) if rule.null_keys is NullKeys.DISTINCT else rows
 
 
 def _unmatchable(rows: DataFrame, rule: MergeRule) -> DataFrame:
@@ -246,12 +265,13 @@ def _as_stored(
     rows: DataFrame,
     staged: DataFrame,
     rule: MergeRule,
+    *,
     inserted_in: str,
     last_key: int,
     small: bool,
 ) -> DataFrame:
     """Complete merged rows: add those that cannot match, number new ones, order the columns."""
-    if rule.nullable_key:
+    if rule.null_keys is NullKeys.DISTINCT:
         rows = stack([rows, _unmatchable(staged, rule).drop(*rule.preserved)])
     types = {name: data_type for name, data_type in staged.dtypes if name not in rule.tie_break}
     if rule.surrogate_key:
@@ -260,8 +280,9 @@ def _as_stored(
     if absent:
         rows = derive(rows, **{name: f"CAST(NULL AS {types[name]})" for name in absent})
     if rule.surrogate_key:
-        # Rows without a whole key are told apart by their version.
-        identity = [*rule.key, f"if({none_null(rule.key)}, NULL, {VERSION})"]
+        identity = list(rule.key)
+        if rule.null_keys is NullKeys.DISTINCT:
+            identity.append(f"if({none_null(rule.key)}, NULL, {VERSION})")
         rows = assign_surrogate_keys(
             rows, rule.surrogate_key, identity, cohort=inserted_in, after=last_key, split=not small
         )

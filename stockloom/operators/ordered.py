@@ -2,10 +2,11 @@
 
 A window sends each group to one task. That is the fastest plan while groups are small, and no
 plan at all once one group holds a large share of the table. `look_back` has both forms, and
-`needs_split` picks between them from the data.
+`measure_groups` picks between them from the data.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,15 +17,23 @@ from stockloom.operators.relational import aggregate, derive, project
 from stockloom.sources.scratch import materialize
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The number of rows in the largest group. Runs a job."""
-    sizes = aggregate(rows, keys, size="count(*)")
-    return sizes.selectExpr("coalesce(max(size), 0)").first()[0]
+class GroupSizes(NamedTuple):
+    """The rows in the largest group, and whether they would hold up the task that got them."""
+
+    largest: int
+    needs_split: bool
 
 
-def needs_split(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is too large for one task. Runs a job."""
-    return largest_group(rows, keys) > limits.GROUP_ROWS.of(rows.sparkSession)
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Count the rows of each group, to choose the form of `look_back`. Runs a job."""
+    spark = rows.sparkSession
+    sizes = aggregate(rows, keys, size="count(*)")
+    largest, total = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
+    average_task = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tolerated = max(
+        limits.GROUP_ROWS.of(spark), average_task * limits.GROUP_PERCENT_OF_TASK.of(spark) / 100
+    )
+    return GroupSizes(largest, needs_split=largest > tolerated)
 
 
 def look_back(

@@ -2,7 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from stockloom.curated.loader import LoadError
+from stockloom.curated.batches import pending_batches
+from stockloom.functions.sql import literal
 from stockloom.operators.merge import BATCH
 from stockloom.operators.relational import project
 from stockloom.sources.staging import read_staged
@@ -23,21 +24,19 @@ class BalanceLog:
         self.balance = StockOnHand(spark, folder)
         self.log = StoredTable(spark, f"{folder}/log")
 
-    def update(self, staging_dir: str, max_batches: int | None = None) -> None:
-        """Apply the staged ledger batches that are new, in order: all, or `max_batches`."""
+    def update(self, staging_dir: str) -> None:
+        """Apply the staged ledger batches that are new, in order."""
         self._pass_changes_on()
         entries = self.balance.rows
         staged = self.balance.source(lambda table: read_staged(self._spark, staging_dir, table))
-        applied = entries.table.progress.get("batches", [])
-        found = {batch_no for (batch_no,) in project(staged, BATCH).distinct().collect()}
-        pending = sorted(found - set(applied))
-        if applied and pending and pending[0] < applied[-1]:
-            raise LoadError(f"batch {pending[0]} arrived after batch {applied[-1]} was applied")
-        for batch_no in pending[:max_batches]:
-            applied = [*applied, batch_no]
-            entries.absorb(staged.where(f"{BATCH} = {batch_no}"), {"batches": applied})
+        applied = entries.table.progress.get("batch_sizes", [])
+        for batch_no, size in pending_batches(staged, dict(applied), entries.table.key).items():
+            applied = [*applied, (batch_no, size)]
+            progress = {BATCH: batch_no, "batch_sizes": applied}
+            entries.absorb(staged.where(f"{BATCH} = {batch_no}"), progress)
             self._pass_changes_on()
         if not self.log.exists:
+            # There has never been a batch; readers should find empty tables all the same.
             entries.absorb(staged.where("false"))
             self._pass_changes_on()
 
@@ -49,7 +48,7 @@ class BalanceLog:
             return
         changes = project(
             totals.last_changes().where("qty_on_hand != before.qty_on_hand"),
-            f"{max(progress.get('batches', [0]))} AS {BATCH}",
+            f"int({literal(progress.get(BATCH))}) AS {BATCH}",
             *totals.table.key,
             qty_before="before.qty_on_hand",
             qty_after="qty_on_hand",

@@ -1,5 +1,6 @@
 """The stored reporting (gold) tables, and how each is rebuilt from the curated layer."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,29 +60,24 @@ def build_gold(
 
     Each table changes in one commit, so one whose build fails stays readable as it was.
     """
-    tables = dimensions.tables
-    replaced_whole = {
-        "current_stock": current_stock(dimensions),
-        "item_ledger_fact": item_ledger_fact(dimensions),
-        "credit_memo_fact": credit_memo_fact(
-            tables["credit_header"], tables["credit_line"], dimensions.stores, dimensions.locations
-        ),
-        "dim_item_variant": dimensions.variants,
-        "dim_item": dimensions.items,
-        "dim_location": dimensions.locations,
-        "dim_store": dimensions.stores,
-        "dim_company": dimensions.companies,
+    tables, prices_through = dimensions.tables, one_month_after(dimensions.as_of)
+
+    def credit_memos() -> DataFrame:
+        documents = (tables["credit_header"], tables["credit_line"])
+        return credit_memo_fact(*documents, dimensions.stores, dimensions.locations)
+
+    writers: dict[str, Callable[[StoredTable], None]] = {
+        WEEKLY_STOCK: lambda to: store_weekly_stock(to, dimensions, history_start),
+        WEEKLY_PRICING: lambda to: store_weekly_pricing(to, tables, history_start, prices_through),
+        "current_stock": lambda to: to.replace(current_stock(dimensions)),
+        "item_ledger_fact": lambda to: to.replace(item_ledger_fact(dimensions)),
+        "credit_memo_fact": lambda to: to.replace(credit_memos()),
+        "dim_item_variant": lambda to: to.replace(dimensions.variants),
+        "dim_item": lambda to: to.replace(dimensions.items),
+        "dim_location": lambda to: to.replace(dimensions.locations),
+        "dim_store": lambda to: to.replace(dimensions.stores),
+        "dim_company": lambda to: to.replace(dimensions.companies),
     }
-
-    def build(name: str) -> StoredTable:
-        table = gold_table(spark, warehouse_dir, name)
-        if name == WEEKLY_STOCK:
-            store_weekly_stock(table, dimensions, history_start)
-        elif name == WEEKLY_PRICING:
-            store_weekly_pricing(table, tables, history_start, one_month_after(dimensions.as_of))
-        else:
-            table.replace(replaced_whole[name])
-        return table
-
-    names = [WEEKLY_STOCK, WEEKLY_PRICING, *replaced_whole]
-    return dict(zip(names, in_parallel(spark, build, names), strict=True))
+    stored = {name: gold_table(spark, warehouse_dir, name) for name in writers}
+    in_parallel(spark, lambda name: writers[name](stored[name]), writers)
+    return stored

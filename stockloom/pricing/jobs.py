@@ -28,6 +28,7 @@ def weekly_item_pricing(
     staging_dir: str,
     as_of: date = REPORTING_DATE,
     history_start: date = HISTORY_START,
+    latest_only: bool = False,
 ) -> DataFrame:
     """Every variant's public prices on each Saturday up to a month ahead, published as a view."""
     tables = from_staging(spark, staging_dir)
@@ -37,6 +38,7 @@ def weekly_item_pricing(
         tables["sales_price"],
         history_start,
         one_month_after(as_of),
+        latest_only,
     )
     return publish(prices, "weekly_item_pricing")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stockloom.grains import TYPED_DOCUMENT
-from stockloom.operators.ordered import look_back, needs_split
+from stockloom.operators.ordered import look_back, measure_groups
 from stockloom.operators.relational import aggregate, derive, project
 
 
@@ -12,7 +12,7 @@ def document_status_history(sales_header: DataFrame) -> DataFrame:
 
     A period lasts from its first version's change time to the next period's; the last is current.
     """
-    split = needs_split(sales_header, TYPED_DOCUMENT)
+    split = measure_groups(sales_header, TYPED_DOCUMENT).needs_split
 
     def earlier(rows: DataFrame, order: str, **summaries: dict[str, str]) -> DataFrame:
         return look_back(rows, TYPED_DOCUMENT, [order], split=split, **summaries)

@@ -9,7 +9,7 @@ from stockloom.functions.decimals import as_total, or_zero, ratio, total_or_zero
 from stockloom.functions.sql import ROWS_SO_FAR, over
 from stockloom.grains import ITEM, RECEIPT, STORE
 from stockloom.operators.joins import lookup
-from stockloom.operators.ordered import look_back, needs_split
+from stockloom.operators.ordered import look_back, measure_groups
 from stockloom.operators.relational import aggregate, derive, project, top_per_key
 from stockloom.sales.till import dated_lines, trailing_start
 from stockloom.sources.scratch import materialize
@@ -113,7 +113,7 @@ def abc_classification(pos_sale: DataFrame) -> DataFrame:
         ["company"],
         ["best_first", "item_no"],
         totals={"items_ahead": "1", "sales_ahead": "net_sales"},
-        split=needs_split(items, ["company"]),
+        split=measure_groups(items, ["company"]).needs_split,
     )
     companies = aggregate(items, ["company"], company_sales=total_or_zero("net_sales"))
     ahead = as_total("sales_ahead")

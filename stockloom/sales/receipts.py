@@ -7,7 +7,6 @@ from stockloom.functions.dates import month_start
 from stockloom.functions.decimals import total_or_zero
 from stockloom.grains import RECEIPT, STORE
 from stockloom.operators.cooccurrence import frequent_pairs
-from stockloom.operators.joins import lookup
 from stockloom.operators.relational import aggregate, derive, project
 from stockloom.sales.till import dated_lines
 from stockloom.sources.scratch import materialize
@@ -26,12 +25,8 @@ def basket_pairs(pos_sale: DataFrame, min_baskets: int = 3) -> DataFrame:
     bought = pos_sale.where("quantity < 0 AND item_no IS NOT NULL")
     members = materialize(project(bought, *RECEIPT, "item_no").distinct())
     pairs = frequent_pairs(members, ["company"], RECEIPT, "item_no", min_baskets)
-    companies = aggregate(project(members, *RECEIPT).distinct(), ["company"], baskets="count(*)")
-    return project(
-        lookup(pairs, companies, ["company"], "inner"),
-        *pairs.columns,
-        lift="CAST(pair_baskets AS double) * baskets / (CAST(a_baskets AS double) * b_baskets)",
-    )
+    lift = "double(pair_baskets) * all_baskets / (double(a_baskets) * b_baskets)"
+    return derive(pairs, lift=lift).drop("all_baskets")
 
 
 def shopper_sketches(pos_sale: DataFrame) -> DataFrame:

@@ -60,12 +60,14 @@ class KeyedTable:
         """
         if self._is_small():
             return self.read()
-        versions = self._table.read_parts(self._table.state.parts)
-        candidates = narrow_to_keys(versions, wanted, on or self.key, wanted_count)
-        return self._newest(candidates).where(f"NOT {_REMOVED}").drop(WRITTEN, _REMOVED)
+        parts = self._table.state.parts
+        rows = narrow_to_keys(self._table.read_parts(parts), wanted, on or self.key, wanted_count)
+        if len(parts) > 1:
+            rows = self._newest(rows)
+        return rows.where(f"NOT {_REMOVED}").drop(WRITTEN, _REMOVED)
 
     def last_changes(self) -> DataFrame:
-        """The rows of the latest upsert, removed ones included, until `compact` is called."""
+        """The rows that the latest upsert stored or removed, until `compact` is called."""
         return self._table.read_parts(self._table.state.parts[-1:]).drop(WRITTEN, _REMOVED)
 
     def upsert(
@@ -81,7 +83,7 @@ class KeyedTable:
         if len(self._table.state.parts) >= MAX_PARTS:
             self._fold_parts()
         rows = project(changes, "*", **{_REMOVED: f"coalesce({remove_when}, false)"})
-        part = self._table.write_part(rows)
+        part = self._table.write_part(rows if self.exists else rows.where(f"NOT {_REMOVED}"))
         self._table.commit(rows.schema, [*self._table.state.parts, part], progress())
 
     def compact(self) -> None:

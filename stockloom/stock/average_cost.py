@@ -18,7 +18,7 @@ from stockloom.functions.decimals import as_total
 from stockloom.functions.sql import none_null
 from stockloom.grains import ENTRY, ITEM
 from stockloom.operators.joins import join_aligned
-from stockloom.operators.ordered import largest_group, look_back
+from stockloom.operators.ordered import look_back, measure_groups
 from stockloom.operators.relational import aggregate, derive, project
 from stockloom.stock.ledger import IS_PURCHASE, IS_SALE, costs_by_entry
 
@@ -44,8 +44,8 @@ def moving_average_cost(item_ledger: DataFrame, value_entry: DataFrame) -> DataF
         f"{none_null(['item_no', 'quantity'])} AND {dated_between('posting_date')}"
     )
     run_length = max(limits.GROUP_ROWS.of(entries.sparkSession), 2)
-    longest = largest_group(entries, ITEM)
-    steps = _fold_runs(_steps(entries, value_entry, split=longest > run_length), run_length)
+    longest, split = measure_groups(entries, ITEM)
+    steps = _fold_runs(_steps(entries, value_entry, split), run_length)
     reach = run_length
     while reach < longest:
         steps, reach = _fold_runs(steps, run_length), reach * run_length

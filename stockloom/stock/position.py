@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.functions.decimals import as_total, or_zero
-from stockloom.functions.sql import any_of, literal, none_null
+from stockloom.functions.sql import any_of, none_null
 from stockloom.grains import STOCK_KEY
 from stockloom.operators.relational import derive, project, side_by_side, stack
 from stockloom.parallel import in_parallel
@@ -29,22 +29,24 @@ _AVAILABILITY_SIGNS = {
 def active_position(measures: Measures, *attached: DataFrame) -> DataFrame:
     """All measures side by side for each active stock key, with `qty_available` and `has_stock`.
 
-    A key is listed when it has no null part and some measure has a row for it. Trailing sales
-    list no keys, and the unposted quantity does so only once corrected. A listed key is active
-    when it has anything in transit, returning, reserved or unposted, even zero, or when a
-    balance or its availability is not zero. A missing measure stays null.
+    A key is listed when some measure other than trailing or unposted sales has a row for it. A
+    listed key is active when it has anything in transit, returning, reserved or unposted, even
+    zero, or when a balance or its availability is not zero. A key with a null part never shows,
+    and a missing measure stays null.
 
     `attached` holds further measures that neither list a key nor make it active.
     """
     combined = side_by_side([*_computed_measures(measures), *attached], STOCK_KEY)
     position = derive(
-        combined.where(f"is_listed AND {none_null(STOCK_KEY)}"),
+        combined.where(none_null(STOCK_KEY)),
         qty_available=_available_quantity(measures.corrections),
         has_stock=f"if({or_zero('qty_on_hand')} + {or_zero('qty_in_transit')} != 0, 'YES', 'NO')",
     )
-    balances = ("qty_available", "qty_on_hand", "qty_remaining", "cost_total")
-    is_active = any_of(["is_open", *(f"{name} != 0" for name in balances)])
-    return position.where(is_active).drop("is_listed", "is_open")
+    if not measures.corrections.every_key:
+        balances = ("qty_available", "qty_on_hand", "qty_remaining", "cost_total")
+        is_active = any_of(["is_open", *(f"{name} != 0" for name in balances)])
+        position = position.where(f"is_listed AND {is_active}")
+    return position.drop("is_listed", "is_open")
 
 
 def available_stock(dimensions: Dimensions) -> DataFrame:
@@ -97,12 +99,12 @@ def _computed_measures(measures: Measures) -> list[DataFrame]:
     def listing(rows: DataFrame) -> DataFrame:
         return project(rows, "*", is_listed="true")
 
-    def opening(rows: DataFrame, lists: bool = True) -> DataFrame:
-        return project(rows, "*", is_listed=literal(lists), is_open="true")
+    def opening(rows: DataFrame) -> DataFrame:
+        return project(rows, "*", is_listed="true", is_open="true")
 
     unshipped = project(orders.unshipped_inbound_lines(measures.transfers), *STOCK_KEY)
     bundles = [
-        lambda: [opening(measures.unposted(), lists=measures.corrections.unposted_by_till_line)],
+        lambda: [project(measures.unposted(), "*", is_open="true")],
         lambda: [listing(measures.weekly_sales()), measures.trailing_sales()],
         lambda: [listing(measures.ledger())],
         lambda: [listing(measures.on_sales_order()), opening(measures.reserved())],

@@ -6,6 +6,7 @@ from stockloom import limits
 
 AS_IF_LARGE = {
     limits.GROUP_ROWS.setting: "3",
+    limits.GROUP_PERCENT_OF_TASK.setting: "0",
     limits.SMALL_BATCH_ROWS.setting: "0",
     limits.SMALL_TABLE_BYTES.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

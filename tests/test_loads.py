@@ -1,5 +1,7 @@
 """Loading stored curated tables: stops, restarts, reports and bad deliveries."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from stockloom.curated import entities, jobs
 from stockloom.curated.loader import Loader, LoadError, MergeReport
 from stockloom.curated.tables import from_staging, from_warehouse
+from stockloom.operators.merge import NullKeys
 from stockloom.operators.relational import derive
 from stockloom.sources.staging import SchemaMismatchError
 from tests.support.failures import crash_before_commit
@@ -53,6 +56,17 @@ def test_a_failed_merge_names_its_table_and_batch(spark, three_batches, warehous
     assert "item_variant: batch 1 was not merged" in caplog.text
 
 
+def test_null_keys_can_be_made_to_match(either_spark, extracts, warehouse):
+    for batch_no, colour in [(1, "red"), (1, "blue"), (2, "green")]:
+        extracts.add("item_variant", variant_code=None, colour=colour, batch_no=batch_no)
+    rule = replace(entities.ITEM_VARIANT.rule, null_keys=NullKeys.EQUAL)
+    entity = replace(entities.ITEM_VARIANT, rule=rule)
+
+    loaded = Loader(either_spark, extracts.deliver(), warehouse, entity).load()
+
+    assert rows_of(loaded, "variant_key", "colour") == [(1, "green")]
+
+
 def test_a_batch_writes_only_its_own_rows(spark, extracts, warehouse):
     for entry_no in range(50):
         extracts.movement("2024-01-01", 1, entry_no=entry_no)
@@ -93,6 +107,17 @@ def test_a_batch_that_arrives_after_a_later_one_is_refused(spark, extracts, ware
         jobs.load_lot(spark, extracts.deliver(), warehouse)
 
 
+def test_rows_added_to_a_merged_batch_are_not_skipped_in_silence(spark, extracts, warehouse):
+    extracts.add("lot_info")
+    loader = Loader(spark, extracts.deliver(), warehouse, entities.LOT)
+    loader.load()
+    with pytest.raises(LoadError, match="not pending"):
+        loader.merge(batch_no=1, staged=1)
+    extracts.add("lot_info")
+    with pytest.raises(LoadError, match="batch 1 has gained rows"):
+        jobs.load_lot(spark, extracts.deliver(), warehouse)
+
+
 def test_a_null_in_a_required_key_is_refused(spark, extracts):
     extracts.add("item_card", item_no=None)
     with pytest.raises(LoadError, match="lacks one of"):

@@ -10,6 +10,7 @@ from stockloom.operators.merge import (
     IfChanged,
     IfNewer,
     MergeRule,
+    NullKeys,
     Overwrite,
     merge_actions,
     replay,
@@ -70,7 +71,7 @@ def merged_one_by_one(rows, accepts):
 @pytest.mark.parametrize("policy", POLICIES)
 def test_all_three_forms_agree_with_merging_one_by_one(spark, policy):
     on_match, accepts = POLICIES[policy]
-    rule = MergeRule(("id",), on_match, nullable_key=True)
+    rule = MergeRule(("id",), on_match, null_keys=NullKeys.DISTINCT)
     rows = random_rows(seed=len(policy))
     staged = frame(spark, SCHEMA, rows)
     final, actions = merged_one_by_one(rows, accepts)
@@ -133,7 +134,7 @@ def test_a_change_in_one_of_very_many_columns_is_noticed(spark):
 
 
 def test_surrogate_keys_are_dense_lasting_and_the_same_by_every_route(spark):
-    rule = MergeRule(("id",), nullable_key=True, surrogate_key="key")
+    rule = MergeRule(("id",), null_keys=NullKeys.DISTINCT, surrogate_key="key")
     staged = frame(spark, SCHEMA, random_rows(seed=3)).where("batch_no <= 2")
     first = materialize(replay(staged.where("batch_no = 1"), rule))
     final = rows_of(replay(staged, rule))

@@ -7,12 +7,14 @@ from itertools import combinations, groupby
 
 import pytest
 
+from stockloom import limits
 from stockloom.operators.allocation import allocate
 from stockloom.operators.ancestry import trace_roots
 from stockloom.operators.cooccurrence import frequent_pairs
 from stockloom.operators.intervals import flatten_intervals
-from stockloom.operators.ordered import look_back, needs_split
+from stockloom.operators.ordered import look_back, measure_groups
 from tests.support.frames import frame, in_order, rows_of
+from tests.support.sessions import with_settings
 
 GROUPED = "team string, place int, amount int"
 
@@ -45,11 +47,16 @@ def test_look_back_sums_and_carries_earlier_rows(large_spark, split):
     assert rows_of(found) == in_order(expected)
 
 
-def test_only_a_group_beyond_the_limit_needs_splitting(large_spark):
-    rows = frame(large_spark, "team string", [("a",)] * 3 + [(None,)] * 4)
-    assert needs_split(rows, ["team"])
-    assert not needs_split(rows.where("team = 'a'"), ["team"])
-    assert not needs_split(rows.where("false"), ["team"])
+@pytest.mark.parametrize(
+    ("largest", "loners", "needs_split"),
+    [(0, 0, False), (3, 0, False), (4, 0, True), (4, 99, False)],
+)
+def test_a_group_is_split_when_large_in_itself_and_beside_an_average_task(
+    spark, largest, loners, needs_split
+):
+    session = with_settings(spark, {limits.GROUP_ROWS.setting: "3"})
+    rows = frame(session, "team int", [(team,) for team in [*[None] * largest, *range(loners)]])
+    assert measure_groups(rows, ["team"]) == (largest, needs_split)
 
 
 def test_allocation_equals_handing_out_single_units(either_spark):
@@ -140,7 +147,7 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets, block_items
     )
 
     assert rows_of(found) == in_order(
-        (shop, a, b, together, singles[shop, a], singles[shop, b])
+        (shop, a, b, together, singles[shop, a], singles[shop, b], len(sizes))
         for (shop, a, b), together in pairs.items()
         if together >= min_baskets
     )

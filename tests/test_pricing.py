@@ -28,7 +28,8 @@ def test_each_report_has_its_own_spelling_of_an_open_end(spark, extracts):
     assert priced_variants(markdown_flags=["True"]) == [("", "Y"), ("2024-06-13", "Y")]
 
 
-def test_weekly_prices_fall_back_and_overlaps_multiply(spark, extracts):
+@pytest.mark.parametrize(("latest_only", "overlapped"), [(False, [(22, 15, 10)]), (True, [])])
+def test_weekly_prices_fall_back_and_may_overlap(spark, extracts, latest_only, overlapped):
     extracts.add("item_card", unit_price=20)
     extracts.add("item_variant")
     extracts.price(15, "2024-06-08", "1753-01-01", variant_code="")
@@ -37,14 +38,14 @@ def test_weekly_prices_fall_back_and_overlaps_multiply(spark, extracts):
     extracts.price(None, "2024-06-22", "2024-06-22")
 
     prices = jobs.weekly_item_pricing(
-        spark, extracts.deliver(), as_of=date(2024, 5, 30), history_start=date(2024, 6, 1)
+        spark, extracts.deliver(), date(2024, 5, 30), date(2024, 6, 1), latest_only
     )
 
     assert rows_of(prices, "day(price_date)", "item_price", "variant_price") == [
         (1, 20, 20),
         (8, 15, 15),
         (15, 15, 10),
-        (22, 15, 10),
+        *overlapped,
         (22, 15, 15),
         (29, 15, 15),
     ]

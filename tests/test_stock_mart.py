@@ -6,6 +6,10 @@ import pytest
 
 from stockloom.curated.tables import from_staging
 from stockloom.dimensions.conformed import Dimensions
+from stockloom.functions.sql import none_null
+from stockloom.grains import STOCK_KEY
+from stockloom.quality.constraints import require_unique
+from stockloom.sources.scratch import materialize
 from stockloom.stock import jobs, ledger
 from stockloom.stock.measures import Measures
 from stockloom.stock.rules import Corrections
@@ -161,14 +165,21 @@ def test_a_key_repeats_per_unshipped_line_and_store_unless_corrected(spark, doub
     assert rows_of(corrected, *shown) == [(13, 8, 70 - 5 - 8 - 4 - 2 - 3 - 7)]
 
 
-def test_the_corrected_mart_agrees_with_corrected_availability(spark, data_dir):
+def test_the_corrected_mart_has_every_amount_exactly_once(spark, data_dir):
     staging = f"{data_dir}/sf0.01"
-    columns = ("company", "location_code", "item_no", "variant_code", "qty_available")
-    rows = rows_of(jobs.current_stock_corrected(spark, staging), *columns)
-    expected = Expected(staging).of("available_stock_corrected").filter("qty_available <> 0")
-
-    assert len({row[:4] for row in rows}) == len(rows)
-    assert [row for row in rows if row[4]] == in_order(expected.select(*columns).fetchall())
+    expected = Expected(staging)
+    mart = materialize(jobs.current_stock_corrected(spark, staging))
+
+    require_unique(mart, STOCK_KEY)
+    for source, amount in [
+        ("available_stock_corrected", "qty_available"),
+        ("stock_on_hand", "cost_actual"),
+        ("on_order", "cost_on_order"),
+        ("movement_history", "qty_sold"),
+    ]:
+        counts = f"{amount} != 0 AND {none_null(STOCK_KEY)}"
+        wanted = expected.of(source).filter(counts).select(*STOCK_KEY, amount).fetchall()
+        assert rows_of(mart.where(counts), *STOCK_KEY, amount) == in_order(wanted)
 
 
 def test_which_keys_are_active(spark, extracts):
