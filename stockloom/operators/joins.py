@@ -4,11 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stockloom import limits
-from stockloom.functions.sql import all_of, listed
+from stockloom.functions.sql import all_of, any_of, listed
 from stockloom.operators.relational import aggregate, project
 
+_RANGE_WIDTH = 2**20
+_MAX_RANGES = 64
+
 
 def _key_hash(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> str:
     """The hash of a join key, which agrees between two frames only if their types do."""
@@ -104,6 +108,26 @@ def narrow_to_keys(
     return rows.join(hashes, F.expr(f"{key_hash} = _wanted_hash"), "left_semi")
 
 
+def narrow_to_ranges(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Let the scan of `rows` skip the numbers in `column` that are far from any in `wanted`.
+
+    This pays for serial numbers, where new rows and a few corrections make a few short ranges.
+    With more ranges, or a column that is no number, `rows` come back whole. Runs a job.
+    """
+    if not isinstance(rows.schema[column].dataType, IntegralType):
+        return rows
+    blocks = project(wanted, value=column, block=f"{column} div {_RANGE_WIDTH}")
+    ranges = aggregate(blocks, ["block"], low="min(value)", high="max(value)").take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        return rows
+    return rows.where(
+        any_of(
+            f"{column} IS NULL" if block is None else f"{column} >= {low} AND {column} <= {high}"
+            for block, low, high in ranges
+        )
+    )
+
+
 def exclude_not_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """Keep the rows whose `column` is NOT IN that column of `others`, which holds no nulls.
 

@@ -8,7 +8,7 @@ from stockloom.operators.merge import BATCH
 from stockloom.operators.relational import project
 from stockloom.sources.staging import read_staged
 from stockloom.sources.stored import StoredTable
-from stockloom.streaming.state import step_of
+from stockloom.streaming.state import is_behind
 from stockloom.streaming.tables import StockOnHand
 
 
@@ -44,7 +44,7 @@ class BalanceLog:
         totals = self.balance.totals
         totals.follow(self.balance.rows)
         progress = totals.table.progress
-        if step_of(self.log.state.progress) == step_of(progress):
+        if not is_behind(self.log.state.progress, progress):
             return
         changes = project(
             totals.last_changes().where("qty_on_hand != before.qty_on_hand"),

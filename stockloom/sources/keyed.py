@@ -1,4 +1,4 @@
-"""Stored tables that are updated by key, at a cost that follows the size of the update.
+"""Stored tables that are updated by key, without being rewritten.
 
 The first part of a keyed table is its base. An upsert adds one part that holds only the changed
 rows, and a reader prefers a key's newest row. Parts are folded together as they pile up.
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom import limits
 from stockloom.functions.sql import none_null
-from stockloom.operators.joins import lookup, narrow_to_keys
+from stockloom.operators.joins import lookup, narrow_to_keys, narrow_to_ranges
 from stockloom.operators.relational import first_per_key, project
 from stockloom.sources.stored import WRITTEN, Progress, StoredTable
 
@@ -34,7 +34,7 @@ class KeyedTable:
     ) -> None:
         self.key = tuple(key)
         self._null_keys_differ = null_keys_differ
-        self._small_bytes = limits.SMALL_TABLE_BYTES.of(spark)
+        self._spark = spark
         self._table = StoredTable(spark, path)
 
     @property
@@ -58,10 +58,15 @@ class KeyedTable:
 
         `wanted_count` is an upper bound on the rows of `wanted`.
         """
-        if self._is_small():
+        parts, on = self._table.state.parts, on or self.key
+        size = self._table.size_of(parts)
+        if size <= limits.SMALL_TABLE_BYTES.of(self._spark):
             return self.read()
-        parts = self._table.state.parts
-        rows = narrow_to_keys(self._table.read_parts(parts), wanted, on or self.key, wanted_count)
+        rows = self._table.read_parts(parts)
+        if size > limits.FULL_SCAN_BYTES.of(self._spark):
+            # Rows are written as they come out of a sort by key, so each page has a narrow range.
+            rows = narrow_to_ranges(rows, wanted, on[0])
+        rows = narrow_to_keys(rows, wanted, on, wanted_count)
         if len(parts) > 1:
             rows = self._newest(rows)
         return rows.where(f"NOT {_REMOVED}").drop(WRITTEN, _REMOVED)
@@ -103,14 +108,11 @@ class KeyedTable:
             folded = self._newest(self._table.read_parts(changes)).drop(WRITTEN)
             self._table.commit(folded.schema, [base, self._table.write_part(folded)])
 
-    def _is_small(self) -> bool:
-        return self._table.size_of(self._table.state.parts) <= self._small_bytes
-
     def _current(self) -> DataFrame:
         parts = self._table.state.parts
         if len(parts) <= 1:
             rows = self._table.read_parts(parts)
-        elif self._is_small():
+        elif self._table.size_of(parts) <= limits.SMALL_TABLE_BYTES.of(self._spark):
             rows = self._newest(self._table.read_parts(parts).coalesce(1))
         else:
             base, changes = self._table.read_parts(parts[:1]), self._table.read_parts(parts[1:])

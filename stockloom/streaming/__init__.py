@@ -2,5 +2,5 @@
 
 A correction may come at any time and no row may be dropped for being late, so there is no
 watermark that could bound Spark's own state store. The state lives in keyed tables instead,
-and each increment reads and writes only the keys that it touches.
+and each increment rewrites only the keys that it touches.
 """

@@ -22,9 +22,12 @@ LAST_DELIVERED = (BATCH, VERSION)
 NEWEST_VERSION = (VERSION, f"-{BATCH}")
 
 
-def step_of(progress: Progress) -> int:
-    """The number of increments that a table has taken in."""
-    return progress.get("step", 0)
+def is_behind(follower: Progress, leader: Progress) -> bool:
+    """Whether a table has yet to take in the last changes of the table that it follows."""
+    lag = leader.get("step", 0) - follower.get("step", 0)
+    if lag not in (0, 1):
+        raise RuntimeError(f"stored state is {lag} steps apart; rebuild it in a new folder")
+    return lag == 1
 
 
 class LatestRows:
@@ -39,11 +42,6 @@ class LatestRows:
         self.table = KeyedTable(spark, path, key)
         self._ranking = ranking
 
-    @property
-    def step(self) -> int:
-        """The number of increments taken in."""
-        return step_of(self.table.progress)
-
     @property
     def most_changes(self) -> int:
         """An upper bound on the number of rows that the last increment changed."""
@@ -65,8 +63,8 @@ class LatestRows:
             )
         else:
             changes = project(best, "*", replaced=f"if(false, {values}, NULL)")
-        reached = {"step": self.step + 1, "arrived": arrived, **(progress or {})}
-        self.table.upsert(changes, lambda: reached)
+        step = self.table.progress.get("step", 0) + 1
+        self.table.upsert(changes, lambda: {"step": step, "arrived": arrived, **(progress or {})})
 
     def gained(self) -> DataFrame:
         """The rows that the last increment stored."""
@@ -103,7 +101,7 @@ class RunningTotals:
 
     def follow(self, source: LatestRows) -> None:
         """Apply the source's last increment, unless that has been done."""
-        if step_of(self.table.progress) == source.step:
+        if not is_behind(self.table.progress, source.table.progress):
             return
         changes = stack([self._signed(source.gained(), "+"), self._signed(source.lost(), "-")])
         parts = [changes]

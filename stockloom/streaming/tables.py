@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.functions.dates import hour_start
 from stockloom.functions.sql import is_in, literal
-from stockloom.grains import ENTRY, STOCK_KEY, STORE, TILL_LINE
+from stockloom.grains import ENTRY, STOCK_KEY, STORE, TILL_LINE, TYPED_DOCUMENT
 from stockloom.operators.merge import BATCH, VERSION
 from stockloom.operators.relational import aggregate, project, stack
 from stockloom.sales.till import POSTED
@@ -16,10 +16,11 @@ from stockloom.streaming.state import (
     NEWEST_VERSION,
     LatestRows,
     RunningTotals,
-    step_of,
+    is_behind,
 )
 
 _ORDER_FAMILIES = ("sales", "purchase", "transfer")
+_SOLD = ("item_no", "variant_code", "quantity")
 
 
 class OrderLines(LiveTable):
@@ -27,7 +28,8 @@ class OrderLines(LiveTable):
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
-        self._lines = LatestRows(spark, f"{state_dir}/lines", DOC_LINE.key, NEWEST_VERSION)
+        key = (*TYPED_DOCUMENT, "doc_family", "line_no")
+        self._lines = LatestRows(spark, f"{state_dir}/lines", key, NEWEST_VERSION)
 
     def source(self, read: Reader) -> DataFrame:
         return project(
@@ -127,8 +129,7 @@ class UnpostedLines(LiveTable):
 
     def source(self, read: Reader) -> DataFrame:
         shared = (*TILL_LINE, BATCH, VERSION)
-        sold = ("item_no", "variant_code", "quantity")
-        lines = project(read(POS_SALE), *shared, *sold, is_status="false")
+        lines = project(read(POS_SALE), *shared, *_SOLD, is_status="false")
         return stack([lines, project(read(POS_STATUS), *shared, "status", is_status="true")])
 
     def apply(self, increment: DataFrame) -> None:
@@ -138,17 +139,17 @@ class UnpostedLines(LiveTable):
         self._update_backlog()
 
     def read(self) -> DataFrame:
-        return self._backlog.read().drop("has_line")
+        return project(self._backlog.read(), *POS_SALE.key, *_SOLD, "has_status", "status")
 
     def _update_backlog(self) -> None:
         sides = self._sides
-        if step_of(self._backlog.progress) == sides.step:
+        if not is_behind(self._backlog.progress, sides.table.progress):
             return
         touched = sides.table.read_matching(sides.gained(), sides.most_changes, on=TILL_LINE)
         # Each value comes from one side only, and each side has one row.
         lines = aggregate(
             touched,
-            POS_SALE.key,
+            TILL_LINE,
             item_no="max(item_no)",
             variant_code="max(variant_code)",
             quantity="max(quantity)",

@@ -5,6 +5,8 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stockloom.operators.merge import (
     IfChanged,
@@ -110,6 +112,18 @@ def test_which_rows_a_policy_updates(spark, policy, updated):
     assert rows_of(after) == in_order((sent if case in updated else before)[case] for case in cases)
 
 
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.sampled_from("abc"), st.none() | st.text(), st.integers(1, 4))))
+def test_if_newer_ignores_the_order_of_batches_and_a_repeat_of_them(spark, deliveries):
+    rows = [(*delivery, row_version) for row_version, delivery in enumerate(deliveries)]
+    staged, rule = frame(spark, SCHEMA, rows), MergeRule(("id",), IfNewer())
+    newest = in_order({row[0]: row for row in rows}.values())
+
+    merged = replay(staged, rule)
+
+    assert rows_of(merged) == rows_of(upsert(merged, staged, rule)) == newest
+
+
 def test_a_version_in_the_key_keeps_every_version(spark):
     staged = frame(spark, SCHEMA, [("k", "a", 1, 1), ("k", "b", 1, 2), ("k", "resent", 2, 1)])
     kept = replay(staged, MergeRule(("id", "row_version")))

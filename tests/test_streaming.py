@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stockloom.sources.staging import read_staged
 from stockloom.streaming import jobs
 from stockloom.streaming.tables import HourlyStoreSales, OrderLines, StockOnHand, UnpostedLines
 from tests.support.compare import Collected, Expected
@@ -78,6 +79,15 @@ def test_a_line_leaves_the_backlog_when_posted_and_can_return(spark, extracts, w
     assert backlog() == [(True, None)]
 
 
+def test_totals_that_missed_a_step_are_not_trusted(spark, extracts, warehouse):
+    live = StockOnHand(spark, warehouse)
+    entries = live.source(lambda table: read_staged(spark, extracts.deliver(), table))
+    live.rows.absorb(entries)
+    live.rows.absorb(entries)
+    with pytest.raises(RuntimeError, match="2 steps apart"):
+        live.apply(entries)
+
+
 def test_a_running_stream_picks_up_new_files(spark, extracts, warehouse):
     hours = HourlyStoreSales(spark, warehouse)
     query = hours.start(extracts.deliver(), every="100 milliseconds")
