@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom import limits
 from stockloom.curated.entities import ENTITIES, Entity
 from stockloom.operators.merge import NullKeys, replay
+from stockloom.sources.folders import Folder
 from stockloom.sources.keyed import KeyedTable
 from stockloom.sources.schemas import ITEM_CARD, ITEM_VARIANT, ORG_UNIT
 from stockloom.sources.staging import read_staged, staged_bytes
 
 Tables = Mapping[str, DataFrame]
 
+CURATED_LAYER = "silver"
+
 _MASTER_DATA = (ORG_UNIT, ITEM_CARD, ITEM_VARIANT)
 
 
@@ -39,7 +42,7 @@ class _LazyTables(Mapping[str, DataFrame]):
 
 def stored_entity(spark: SparkSession, warehouse_dir: str, entity: Entity) -> KeyedTable:
     """The place of one curated table in a warehouse."""
-    path, rule = f"{warehouse_dir}/silver/{entity.name}", entity.rule
+    path, rule = f"{warehouse_dir}/{CURATED_LAYER}/{entity.name}", entity.rule
     return KeyedTable(spark, path, rule.key, null_keys_differ=rule.null_keys is NullKeys.DISTINCT)
 
 
@@ -59,3 +62,9 @@ def from_staging(spark: SparkSession, staging_dir: str) -> Tables:
         return replay(entity.incoming(read_staged(spark, staging_dir, source)), entity.rule, small)
 
     return _LazyTables(replayed)
+
+
+def curated_tables(spark: SparkSession, source_dir: str) -> Tables:
+    """The curated tables of a folder that is either a loaded warehouse or a staging area."""
+    is_warehouse = Folder(spark, source_dir).exists(CURATED_LAYER)
+    return from_warehouse(spark, source_dir) if is_warehouse else from_staging(spark, source_dir)

@@ -1,11 +1,14 @@
-"""Entry points that build one dimension from staging and publish it as a view of that name."""
+"""Entry points that build one dimension each and publish it as a view of that name.
+
+A `source_dir` is a loaded warehouse or a staging area.
+"""
 
 from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.curated.tables import from_staging
+from stockloom.curated.tables import curated_tables
 from stockloom.dimensions import days, organisation
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.quality.constraints import require_unique
@@ -18,42 +21,43 @@ from stockloom.sources.views import publish
 
 
 def dim_company(
-    spark: SparkSession, staging_dir: str, aliases: Mapping[str, str] = COMPANY_ALIASES
+    spark: SparkSession, source_dir: str, aliases: Mapping[str, str] = COMPANY_ALIASES
 ) -> DataFrame:
     """Companies with the short names that reports show."""
-    dimensions = Dimensions(from_staging(spark, staging_dir), company_aliases=aliases)
+    dimensions = Dimensions(curated_tables(spark, source_dir), company_aliases=aliases)
     return publish(dimensions.companies, "dim_company")
 
 
-def dim_store(spark: SparkSession, staging_dir: str) -> DataFrame:
+def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores with their company and an open or closed label, plus an unknown member."""
-    return publish(Dimensions(from_staging(spark, staging_dir)).stores, "dim_store")
+    return publish(Dimensions(curated_tables(spark, source_dir)).stores, "dim_store")
 
 
-def dim_store_location(spark: SparkSession, staging_dir: str) -> DataFrame:
+def dim_store_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which locations belong to which stores."""
-    links = from_staging(spark, staging_dir)["store_location"]
+    links = curated_tables(spark, source_dir)["store_location"]
     return publish(organisation.dim_store_location(links), "dim_store_location")
 
 
 def dim_location(
-    spark: SparkSession, staging_dir: str, excluded_keys: Collection[int] = ()
+    spark: SparkSession, source_dir: str, excluded_keys: Collection[int] = ()
 ) -> DataFrame:
     """Labelled locations, once per store that they belong to, plus an unknown member."""
-    dimensions = Dimensions(from_staging(spark, staging_dir), excluded_location_keys=excluded_keys)
+    dimensions = Dimensions(curated_tables(spark, source_dir), excluded_location_keys=excluded_keys)
     return publish(dimensions.locations, "dim_location")
 
 
-def dim_item(spark: SparkSession, staging_dir: str) -> DataFrame:
+def dim_item(spark: SparkSession, source_dir: str) -> DataFrame:
     """The item master, with every value as it was loaded."""
-    return publish(Dimensions(from_staging(spark, staging_dir)).items, "dim_item")
+    return publish(Dimensions(curated_tables(spark, source_dir)).items, "dim_item")
 
 
 def dim_item_variant(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Colours and sizes of items, with their current public price and markdown flag."""
-    return publish(Dimensions(from_staging(spark, staging_dir), as_of).variants, "dim_item_variant")
+    dimensions = Dimensions(curated_tables(spark, source_dir), as_of)
+    return publish(dimensions.variants, "dim_item_variant")
 
 
 def build_calendar(

@@ -1,4 +1,4 @@
-"""Entry points that fit a model on staged data.
+"""Entry points that fit a model on a loaded warehouse or a staging area.
 
 Forecasts are made four weeks before the reporting date by default, so that each comes with the
 actual that it should have matched. Pass the reporting date as `cut_off` to look ahead instead.
@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.curated.tables import from_staging
+from stockloom.curated.tables import curated_tables
 from stockloom.forecasting import item_demand, lifecycles, slow_stock, store_sales
 from stockloom.forecasting.horizon import backtest_cut_off
 from stockloom.settings import REPORTING_DATE
@@ -17,28 +17,28 @@ BACKTEST_CUT_OFF = backtest_cut_off(REPORTING_DATE)
 
 
 def forecast_store_sales(
-    spark: SparkSession, staging_dir: str, cut_off: date = BACKTEST_CUT_OFF
+    spark: SparkSession, source_dir: str, cut_off: date = BACKTEST_CUT_OFF
 ) -> DataFrame:
     """Every store's daily net sales for four weeks, with 95% prediction intervals."""
-    return store_sales.forecast_store_sales(from_staging(spark, staging_dir)["pos_sale"], cut_off)
+    return store_sales.forecast_store_sales(curated_tables(spark, source_dir)["pos_sale"], cut_off)
 
 
 def forecast_item_demand(
-    spark: SparkSession, staging_dir: str, cut_off: date = BACKTEST_CUT_OFF
+    spark: SparkSession, source_dir: str, cut_off: date = BACKTEST_CUT_OFF
 ) -> DataFrame:
     """Each selling item's units over the next four weeks, for buying decisions."""
-    return item_demand.forecast_item_demand(from_staging(spark, staging_dir)["pos_sale"], cut_off)
+    return item_demand.forecast_item_demand(curated_tables(spark, source_dir)["pos_sale"], cut_off)
 
 
 def predict_slow_stock(
-    spark: SparkSession, staging_dir: str, cut_off: date = BACKTEST_CUT_OFF
+    spark: SparkSession, source_dir: str, cut_off: date = BACKTEST_CUT_OFF
 ) -> DataFrame:
     """The risk that stock goes unsold for four weeks, to guide markdowns and transfers."""
-    return slow_stock.predict_slow_stock(from_staging(spark, staging_dir)["item_ledger"], cut_off)
+    return slow_stock.predict_slow_stock(curated_tables(spark, source_dir)["item_ledger"], cut_off)
 
 
 def cluster_item_lifecycles(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Items grouped by the shape of their sales in the 24 weeks after their first sale."""
-    return lifecycles.cluster_item_lifecycles(from_staging(spark, staging_dir)["pos_sale"], as_of)
+    return lifecycles.cluster_item_lifecycles(curated_tables(spark, source_dir)["pos_sale"], as_of)

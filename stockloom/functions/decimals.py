@@ -1,8 +1,10 @@
 """Arithmetic on quantities and money. Sums and products are exact; only ratios are doubles."""
 
+# A quantity or price as staged, a sum of them, a quantity times a price, and a reported mean.
 AMOUNT = "decimal(18,4)"
 TOTAL = "decimal(28,4)"
 VALUE = "decimal(38,8)"
+MEAN = "decimal(28,2)"
 
 
 def as_total(expression: str) -> str:
@@ -36,7 +38,7 @@ def extended(quantity: str, unit_amount: str) -> str:
 
 def to_two_places(expression: str) -> str:
     """An expression rounded to two places, halves away from zero."""
-    return f"CAST(round({expression}, 2) AS decimal(28,2))"
+    return f"CAST(round({expression}, 2) AS {MEAN})"
 
 
 def to_whole_number(expression: str) -> str:

@@ -1,4 +1,4 @@
-"""The column sets that identify things. Codes recur across companies, so each has `company`."""
+"""The column sets that identify things. Codes recur across companies, so keys have `company`."""
 
 STORE = ("company", "store_no")
 LOCATION = ("company", "location_code")
@@ -6,6 +6,9 @@ ITEM = ("company", "item_no")
 VARIANT = ("company", "item_no", "variant_code")
 STOCK_KEY = ("company", "location_code", "item_no", "variant_code")
 
+# The levels above an item, from the widest.
+PRODUCT_HIERARCHY = ("division", "category", "subcategory")
+
 # These keys of large tables lead with their most selective column: Spark sorts by a prefix of
 # the first column and compares whole rows only on a tie.
 ENTRY = ("entry_no", "company")

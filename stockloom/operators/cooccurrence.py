@@ -11,6 +11,8 @@ from stockloom.sources.scratch import materialize
 
 # A larger basket is cut into blocks of about this many items, paired up in separate tasks.
 BLOCK_ITEMS = 128
+# This many of a scope's large baskets are its giants: one for each bit of a positive bigint.
+_MAX_GIANTS = 63
 
 
 def frequent_pairs(
@@ -32,31 +34,37 @@ def frequent_pairs(
     No basket is cut short, yet far fewer pairs are formed than the baskets hold:
 
     - An item in fewer than `min_baskets` baskets is in no frequent pair.
-    - A frequent pair also occurs outside the `min_baskets` - 1 largest baskets. So those are
-      never paired up; they only add to the counts of pairs found elsewhere.
-    - Other large baskets are paired block by block, so that no task holds one whole.
+    - Each item carries a bit mask of the giants that it is in, so a pair's shared giants can be
+      counted wherever the pair turns up. A giant only has to bring up the pairs that turn up
+      nowhere else. Those share `min_baskets` giants, so an item sits out its first
+      `min_baskets` - 1, and a lone giant is not paired up at all.
+    - What remains of a large basket is paired block by block, so that no task holds it whole.
     """
     census = _basket_census(members, scope, basket, block_items)
     large = project(census.where("large IS NOT NULL"), "large.*")
-    giants = top_per_key(large, scope, ["blocks DESC", *basket], min_baskets - 1, "giant_no")
-    marked = lookup(lookup(members, large, basket), giants.drop("blocks"), basket)
+    ranked = top_per_key(large, scope, ["blocks DESC", *basket], _MAX_GIANTS, "size_rank")
+    giants = project(ranked, *basket, giant_bit="shiftleft(1L, size_rank - 1)")
+    marked = lookup(lookup(members, large, basket), giants, basket)
 
     frequent = aggregate(
-        marked, [*scope, item], baskets="count(*)", giants="sort_array(collect_set(giant_no))"
+        marked, [*scope, item], baskets="count(*)", giants="bit_or(coalesce(giant_bit, 0))"
     ).where(f"baskets >= {min_baskets}")
+    takes_part = f"giant_bit IS NULL OR bit_count(giants & (giant_bit - 1)) >= {min_baskets - 1}"
     entrants = project(
-        lookup(marked.where("giant_no IS NULL"), frequent, [*scope, item], "inner"),
+        lookup(marked, frequent, [*scope, item], "inner").where(takes_part),
         *basket,
+        is_giant="giant_bit IS NOT NULL",
         entrant=f"struct({item} AS item, baskets, giants)",
         blocks="coalesce(blocks, 1)",
     )
-    counted = aggregate(_pairs_by_block(entrants, basket), [*scope, "a", "b"], seen="count(*)")
+    met = _pairs_by_block(entrants, [*basket, "is_giant"])
+    counted = aggregate(met, [*scope, "a", "b"], ordinary_baskets="count_if(NOT is_giant)")
     pairs = project(
         counted,
         *scope,
         item_a="a.item",
         item_b="b.item",
-        pair_baskets="seen + size(array_intersect(a.giants, b.giants))",
+        pair_baskets="ordinary_baskets + bit_count(a.giants & b.giants)",
         a_baskets="a.baskets",
         b_baskets="b.baskets",
     )

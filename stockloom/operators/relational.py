@@ -1,6 +1,6 @@
 """Projection, grouping, union and ranking, with results named by keyword."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,6 +27,11 @@ def derive(rows: DataFrame, /, **computed: str) -> DataFrame:
     return project(rows, f"* EXCEPT ({listed(replaced)})" if replaced else "*", **computed)
 
 
+def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the declared columns, in their order and cast to their declared types."""
+    return project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in columns.items()})
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per value of `keys`, with one aggregate per keyword. Null is a value of a key."""
     return rows.groupBy(*keys).agg(*map(F.expr, _named(measures)))

@@ -13,7 +13,7 @@ from stockloom.functions.dates import UNDATED, parse_date
 from stockloom.functions.sql import literal
 from stockloom.grains import ITEM, VARIANT
 from stockloom.operators.joins import lookup
-from stockloom.operators.relational import derive, first_per_key, project
+from stockloom.operators.relational import derive, first_per_key, project, side_by_side
 
 PUBLIC_SALES_CODE = "ALL"
 
@@ -62,23 +62,33 @@ def active_item_price(sales_price: DataFrame, as_of: date) -> DataFrame:
     return project(winners, *ITEM, "starting_date", "ending_date", "unit_price", "on_markdown")
 
 
-def with_active_price(
-    rows: DataFrame, sales_price: DataFrame, as_of: date, dated_variant_prices: bool = False
+def with_products(
+    rows: DataFrame,
+    items: DataFrame,
+    sales_price: DataFrame,
+    as_of: date,
+    *,
+    variants: DataFrame | None = None,
+    dated_variant_prices: bool = False,
 ) -> DataFrame:
-    """Add `active_price` and `on_markdown` to rows that have a variant and its `list_price`.
+    """Add the columns of each row's item and variant, its `active_price` and `on_markdown`.
 
-    Each is the variant's active one, else the item's; the price finally falls back to the list.
+    Price and flag are the variant's active ones, else the item's. The price finally falls back
+    to the `unit_price` of `items`, which it replaces. Prices are put beside their masters first,
+    so that `rows` take part in two joins and not four.
     """
     terms = "struct(unit_price, on_markdown)"
-    of_variants = active_variant_price(sales_price, as_of if dated_variant_prices else None)
-    priced = lookup(rows, project(of_variants, *VARIANT, own=terms), VARIANT)
-    of_items = active_item_price(sales_price, as_of)
-    priced = lookup(priced, project(of_items, *ITEM, inherited=terms), ITEM)
+    variant_prices = active_variant_price(sales_price, as_of if dated_variant_prices else None)
+    per_variant = project(variant_prices, *VARIANT, own=terms)
+    if variants is not None:
+        per_variant = side_by_side([variants, per_variant], VARIANT)
+    item_prices = project(active_item_price(sales_price, as_of), *ITEM, inherited=terms)
+    per_item = side_by_side([items, item_prices], ITEM)
     return derive(
-        priced,
-        active_price="coalesce(own.unit_price, inherited.unit_price, list_price)",
+        lookup(lookup(rows, per_variant, VARIANT), per_item, ITEM),
+        active_price="coalesce(own.unit_price, inherited.unit_price, unit_price)",
         on_markdown="coalesce(own.on_markdown, inherited.on_markdown)",
-    ).drop("own", "inherited")
+    ).drop("own", "inherited", "unit_price")
 
 
 def _active(as_of: date) -> str:

@@ -1,37 +1,37 @@
-"""Entry points that answer price questions from a staging area."""
+"""Entry points that answer price questions from a loaded warehouse or a staging area."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.curated.tables import from_staging
+from stockloom.curated.tables import curated_tables
 from stockloom.functions.dates import one_month_after
 from stockloom.pricing import elasticity, in_force, timeline, weekly
 from stockloom.settings import HISTORY_START, REPORTING_DATE
 from stockloom.sources.views import publish
 
 
-def active_variant_price(spark: SparkSession, staging_dir: str) -> DataFrame:
+def active_variant_price(spark: SparkSession, source_dir: str) -> DataFrame:
     """The undated public price and markdown flag per variant, as the stock mart uses them."""
-    return in_force.active_variant_price(from_staging(spark, staging_dir)["sales_price"])
+    return in_force.active_variant_price(curated_tables(spark, source_dir)["sales_price"])
 
 
 def active_item_price(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The item-level public price and markdown flag in force on the reporting date."""
-    return in_force.active_item_price(from_staging(spark, staging_dir)["sales_price"], as_of)
+    return in_force.active_item_price(curated_tables(spark, source_dir)["sales_price"], as_of)
 
 
 def weekly_item_pricing(
     spark: SparkSession,
-    staging_dir: str,
+    source_dir: str,
     as_of: date = REPORTING_DATE,
     history_start: date = HISTORY_START,
     latest_only: bool = False,
 ) -> DataFrame:
     """Every variant's public prices on each Saturday up to a month ahead, published as a view."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     prices = weekly.weekly_item_pricing(
         tables["item_variant"],
         tables["item"],
@@ -43,19 +43,19 @@ def weekly_item_pricing(
     return publish(prices, "weekly_item_pricing")
 
 
-def price_timeline(spark: SparkSession, staging_dir: str) -> DataFrame:
+def price_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """The public price list flattened into one history without overlaps per item and variant."""
-    return timeline.price_timeline(from_staging(spark, staging_dir)["sales_price"])
+    return timeline.price_timeline(curated_tables(spark, source_dir)["sales_price"])
 
 
-def price_at_sale(spark: SparkSession, staging_dir: str) -> DataFrame:
+def price_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every till line's charged price against the public price of its day."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     history = timeline.price_timeline(tables["sales_price"])
     return timeline.price_at_sale(tables["pos_sale"], history)
 
 
-def price_elasticity(spark: SparkSession, staging_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The price elasticity of weekly units per division, for markdown planning."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return elasticity.price_elasticity(tables["pos_sale"], tables["item"])

@@ -1,9 +1,12 @@
-"""Entry points that check, screen and audit staged data."""
+"""Entry points that check, screen and audit data.
+
+A `source_dir` is a loaded warehouse or a staging area.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.curated import entities
-from stockloom.curated.tables import from_staging
+from stockloom.curated.tables import curated_tables
 from stockloom.operators.relational import stack
 from stockloom.parallel import in_parallel
 from stockloom.quality import audits, quarantine
@@ -52,13 +55,13 @@ def ingest_item_files(
 
 
 def conform_pos_sales(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store typed till lines by company and month, quarantine the rest, and total both."""
     root = warehouse_dir or scratch_folder(spark)
     typed = StoredTable(spark, f"{root}/silver/typed_pos_sale")
     rejects = StoredTable(spark, f"{root}/quarantine/pos_sale")
-    quarantine.conform_till_lines(from_staging(spark, staging_dir)["pos_sale"], typed, rejects)
+    quarantine.conform_till_lines(curated_tables(spark, source_dir)["pos_sale"], typed, rejects)
     return quarantine.conformance_totals(typed.read(), rejects.read())
 
 
@@ -69,25 +72,25 @@ def merge_audit(spark: SparkSession, staging_dir: str) -> DataFrame:
     )
 
 
-def orphan_reference_audit(spark: SparkSession, staging_dir: str) -> DataFrame:
+def orphan_reference_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the fact rows whose item, store, location or ledger entry is missing."""
-    return audits.orphan_reference_audit(from_staging(spark, staging_dir))
+    return audits.orphan_reference_audit(curated_tables(spark, source_dir))
 
 
-def pos_ledger_reconciliation(spark: SparkSession, staging_dir: str) -> DataFrame:
+def pos_ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The variants and months in which posted till sales and the stock ledger disagree."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return audits.pos_ledger_reconciliation(
         tables["pos_sale"], tables["pos_status"], tables["item_ledger"]
     )
 
 
-def stock_cost_reconciliation(spark: SparkSession, staging_dir: str) -> DataFrame:
+def stock_cost_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why the cost of stock on hand differs from the total of the value ledger, per company."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return audits.stock_cost_reconciliation(tables["item_ledger"], tables["value_entry"])
 
 
-def decode_ledger_labels(spark: SparkSession, staging_dir: str) -> DataFrame:
+def decode_ledger_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger's movements totalled under one spelling of each type label."""
-    return audits.decode_ledger_labels(from_staging(spark, staging_dir)["item_ledger"])
+    return audits.decode_ledger_labels(curated_tables(spark, source_dir)["item_ledger"])

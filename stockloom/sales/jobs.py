@@ -1,11 +1,11 @@
-"""Entry points that report on sales from a staging area."""
+"""Entry points that report on sales from a loaded warehouse or a staging area."""
 
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.curated.tables import from_staging
+from stockloom.curated.tables import curated_tables
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.sales import credit_memos, daily, documents, performance, receipts, velocity
 from stockloom.settings import FINANCIAL_YEAR_START_MONTH, FLAGSHIP_STORE, REPORTING_DATE
@@ -16,9 +16,9 @@ from stockloom.sources.views import publish
 log = logging.getLogger(__name__)
 
 
-def credit_memo_fact(spark: SparkSession, staging_dir: str) -> DataFrame:
+def credit_memo_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit memos and their lines, with blank locations filled in, published as a view."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     dimensions = Dimensions(tables)
     fact = credit_memos.credit_memo_fact(
         tables["credit_header"], tables["credit_line"], dimensions.stores, dimensions.locations
@@ -27,39 +27,39 @@ def credit_memo_fact(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def daily_store_sales(
-    spark: SparkSession, staging_dir: str, store_no: str = FLAGSHIP_STORE
+    spark: SparkSession, source_dir: str, store_no: str = FLAGSHIP_STORE
 ) -> DataFrame:
     """Daily units and net sales of one store number, published as a view.
 
     Lines with a malformed date count nowhere. Their number is logged as a warning, and they are
     published as the view `daily_store_sales_rejects`.
     """
-    lines = _store_lines(spark, staging_dir, store_no)
+    lines = _store_lines(spark, source_dir, store_no)
     if rejected := publish(daily.malformed_dates(lines), "daily_store_sales_rejects").count():
         log.warning("store %s: %d till lines rejected for a malformed date", store_no, rejected)
     return publish(daily.daily_store_sales(lines), "daily_store_sales")
 
 
 def daily_sales_series(
-    spark: SparkSession, staging_dir: str, store_no: str = FLAGSHIP_STORE
+    spark: SparkSession, source_dir: str, store_no: str = FLAGSHIP_STORE
 ) -> DataFrame:
     """One store number's daily net sales as a time series, published as a view."""
-    days = daily.daily_store_sales(_store_lines(spark, staging_dir, store_no))
+    days = daily.daily_store_sales(_store_lines(spark, source_dir, store_no))
     return publish(daily.daily_sales_series(days), "daily_sales_series")
 
 
 def store_sales_anomalies(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Store days far from the weekday's recent level, such as promotions or missing extracts."""
-    return daily.store_sales_anomalies(from_staging(spark, staging_dir)["pos_sale"], as_of)
+    return daily.store_sales_anomalies(curated_tables(spark, source_dir)["pos_sale"], as_of)
 
 
 def trailing_net_sales(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Units sold in the last 56 days, net of credit memos, per location and variant."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     dimensions = Dimensions(tables)
     places = (dimensions.stores, dimensions.locations)
     return velocity.trailing_net_sales(
@@ -69,9 +69,9 @@ def trailing_net_sales(
     )
 
 
-def weekly_sales(spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def weekly_sales(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Units sold per location, variant and week, for this week and the eight before it."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     dimensions = Dimensions(tables)
     located = velocity.at_linked_locations(
         tables["pos_sale"], dimensions.stores, dimensions.locations
@@ -80,61 +80,61 @@ def weekly_sales(spark: SparkSession, staging_dir: str, as_of: date = REPORTING_
 
 
 def weekly_sales_pivot(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Recent weekly sales as columns, with their total, mean and number of selling weeks."""
-    return velocity.weekly_sales_pivot(weekly_sales(spark, staging_dir, as_of), as_of)
+    return velocity.weekly_sales_pivot(weekly_sales(spark, source_dir, as_of), as_of)
 
 
-def sales_margin_rollup(spark: SparkSession, staging_dir: str) -> DataFrame:
+def sales_margin_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly units, sales, discount and margin at every level of the product hierarchy."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return performance.sales_margin_rollup(tables["pos_sale"], tables["item"])
 
 
 def sales_versus_last_year(
-    spark: SparkSession, staging_dir: str, year_start_month: int = FINANCIAL_YEAR_START_MONTH
+    spark: SparkSession, source_dir: str, year_start_month: int = FINANCIAL_YEAR_START_MONTH
 ) -> DataFrame:
     """Each store's monthly and year-to-date sales beside the same month a year earlier."""
-    pos_sale = from_staging(spark, staging_dir)["pos_sale"]
+    pos_sale = curated_tables(spark, source_dir)["pos_sale"]
     return performance.sales_versus_last_year(pos_sale, year_start_month)
 
 
-def abc_classification(spark: SparkSession, staging_dir: str) -> DataFrame:
+def abc_classification(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each company's items in classes A, B and C, by their cumulative share of net sales."""
-    return performance.abc_classification(from_staging(spark, staging_dir)["pos_sale"])
+    return performance.abc_classification(curated_tables(spark, source_dir)["pos_sale"])
 
 
-def top_sellers(spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def top_sellers(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each store's ten best items of the last 56 days, and the company's stock of them."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return performance.top_sellers(tables["pos_sale"], tables["item_ledger"], as_of)
 
 
-def basket_pairs(spark: SparkSession, staging_dir: str) -> DataFrame:
+def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of items that share at least three receipts, with their support and lift."""
-    return receipts.basket_pairs(from_staging(spark, staging_dir)["pos_sale"])
+    return receipts.basket_pairs(curated_tables(spark, source_dir)["pos_sale"])
 
 
 def approx_distinct_shoppers(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of the loyalty shoppers per store and month, and roll the sketches up."""
     table = StoredTable(spark, f"{warehouse_dir or scratch_folder(spark)}/gold/shopper_sketches")
-    table.replace(receipts.shopper_sketches(from_staging(spark, staging_dir)["pos_sale"]))
+    table.replace(receipts.shopper_sketches(curated_tables(spark, source_dir)["pos_sale"]))
     return receipts.distinct_shoppers(table.read())
 
 
-def approx_receipt_quantiles(spark: SparkSession, staging_dir: str) -> DataFrame:
+def approx_receipt_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The approximate median and upper percentiles of receipt value per store."""
-    return receipts.receipt_quantiles(from_staging(spark, staging_dir)["pos_sale"])
+    return receipts.receipt_quantiles(curated_tables(spark, source_dir)["pos_sale"])
 
 
-def document_status_history(spark: SparkSession, staging_dir: str) -> DataFrame:
+def document_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The periods that each sales document spent in a status, with the current one marked."""
-    return documents.document_status_history(from_staging(spark, staging_dir)["sales_header"])
+    return documents.document_status_history(curated_tables(spark, source_dir)["sales_header"])
 
 
-def _store_lines(spark: SparkSession, staging_dir: str, store_no: str) -> DataFrame:
-    tables = from_staging(spark, staging_dir)
+def _store_lines(spark: SparkSession, source_dir: str, store_no: str) -> DataFrame:
+    tables = curated_tables(spark, source_dir)
     return daily.store_lines(tables["pos_sale"], Dimensions(tables).stores, store_no)

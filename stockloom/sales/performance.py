@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from stockloom.functions.dates import financial_year, month_start, parse_date
 from stockloom.functions.decimals import as_total, or_zero, ratio, total_or_zero
 from stockloom.functions.sql import ROWS_SO_FAR, over
-from stockloom.grains import ITEM, RECEIPT, STORE
+from stockloom.grains import ITEM, PRODUCT_HIERARCHY, RECEIPT, STORE
 from stockloom.operators.joins import lookup
 from stockloom.operators.ordered import look_back, measure_groups
 from stockloom.operators.relational import aggregate, derive, project, top_per_key
 from stockloom.sales.till import dated_lines, trailing_start
 from stockloom.sources.scratch import materialize
 
-PRODUCT_HIERARCHY = ("division", "category", "subcategory")
 _DEPTHS = {name: depth for depth, name in enumerate(PRODUCT_HIERARCHY, start=1)}
 
 # An item is in a class while the items ahead of it hold less than this share of net sales.

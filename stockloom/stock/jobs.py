@@ -1,10 +1,10 @@
-"""Entry points that answer stock questions from a staging area."""
+"""Entry points that answer stock questions from a loaded warehouse or a staging area."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.curated.tables import Tables, from_staging
+from stockloom.curated.tables import Tables, curated_tables
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.operators.relational import stack
 from stockloom.settings import HISTORY_START, REPORTING_DATE
@@ -26,133 +26,133 @@ from stockloom.stock.measures import Measures
 from stockloom.stock.rules import CORRECTED
 
 
-def current_stock(spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def current_stock(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The stock mart, published as a view: position, prices, ageing and recent sales."""
-    dimensions = Dimensions(from_staging(spark, staging_dir), as_of)
+    dimensions = Dimensions(curated_tables(spark, source_dir), as_of)
     return publish(mart.current_stock(dimensions), "current_stock")
 
 
 def current_stock_corrected(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The stock mart with every correction: one row per stock key, and safe to sum."""
-    dimensions = Dimensions(from_staging(spark, staging_dir), as_of)
+    dimensions = Dimensions(curated_tables(spark, source_dir), as_of)
     return publish(mart.current_stock(dimensions, CORRECTED), "current_stock_corrected")
 
 
 def current_stock_detail(
     spark: SparkSession,
-    staging_dir: str,
+    source_dir: str,
     as_of: date = REPORTING_DATE,
     history_start: date = HISTORY_START,
 ) -> DataFrame:
     """The stock mart with names and weekly closing stock, published as a view."""
-    dimensions = Dimensions(from_staging(spark, staging_dir), as_of)
+    dimensions = Dimensions(curated_tables(spark, source_dir), as_of)
     detail = mart.current_stock_detail(dimensions, _closing_pivot(dimensions, history_start))
     return publish(detail, "current_stock_detail")
 
 
 def available_stock(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """What is free to sell after holds, commitments and unposted sales, as the mart has it."""
-    return position.available_stock(Dimensions(from_staging(spark, staging_dir), as_of))
+    return position.available_stock(Dimensions(curated_tables(spark, source_dir), as_of))
 
 
-def available_stock_corrected(spark: SparkSession, staging_dir: str) -> DataFrame:
+def available_stock_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is free to sell, with nothing counted twice and purchase returns subtracted."""
-    return position.available_stock_corrected(Dimensions(from_staging(spark, staging_dir)))
+    return position.available_stock_corrected(Dimensions(curated_tables(spark, source_dir)))
 
 
-def stock_on_hand(spark: SparkSession, staging_dir: str) -> DataFrame:
+def stock_on_hand(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quantity on hand and its actual and expected cost, per location and variant."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return ledger.stock_on_hand(tables["item_ledger"], tables["value_entry"])
 
 
-def ledger_entry_costs(spark: SparkSession, staging_dir: str) -> DataFrame:
+def ledger_entry_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The total quantities and costs of each stock movement, published as a view."""
-    costs = ledger.ledger_entry_costs(from_staging(spark, staging_dir)["value_entry"])
+    costs = ledger.ledger_entry_costs(curated_tables(spark, source_dir)["value_entry"])
     return publish(costs, "ledger_entry_costs")
 
 
-def item_ledger_fact(spark: SparkSession, staging_dir: str) -> DataFrame:
+def item_ledger_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock movements with dimension keys, type ids and costs, published as a view."""
-    fact = ledger_fact.item_ledger_fact(Dimensions(from_staging(spark, staging_dir)))
+    fact = ledger_fact.item_ledger_fact(Dimensions(curated_tables(spark, source_dir)))
     return publish(fact, "item_ledger_fact")
 
 
 def movement_history(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """When each location last received, sold and sent a variant, and how much in all."""
-    return ledger.movement_history(from_staging(spark, staging_dir)["item_ledger"], as_of)
+    return ledger.movement_history(curated_tables(spark, source_dir)["item_ledger"], as_of)
 
 
-def stock_ageing(spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def stock_ageing(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The ageing bands of the last receipt, sale and transfer, per location and variant."""
-    return ledger.stock_ageing(from_staging(spark, staging_dir)["item_ledger"], as_of)
+    return ledger.stock_ageing(curated_tables(spark, source_dir)["item_ledger"], as_of)
 
 
-def outbound_transfer_quantity(spark: SparkSession, staging_dir: str) -> DataFrame:
+def outbound_transfer_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each location still has to ship on released transfers."""
-    return orders.outbound_transfer_quantity(_transfers(from_staging(spark, staging_dir)))
+    return orders.outbound_transfer_quantity(_transfers(curated_tables(spark, source_dir)))
 
 
-def unshipped_inbound_lines(spark: SparkSession, staging_dir: str) -> DataFrame:
+def unshipped_inbound_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The transfer lines that a location still expects to be shipped to it."""
-    return orders.unshipped_inbound_lines(_transfers(from_staging(spark, staging_dir)))
+    return orders.unshipped_inbound_lines(_transfers(curated_tables(spark, source_dir)))
 
 
-def in_transit_quantity(spark: SparkSession, staging_dir: str) -> DataFrame:
+def in_transit_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Goods on their way to each location. A transfer without lines shows under a null item."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     empty = orders.empty_transfers(tables["transfer_header"], tables["transfer_line"])
     return orders.in_transit_quantity(stack([_transfers(tables), empty]))
 
 
-def open_sales_quantity(spark: SparkSession, staging_dir: str) -> DataFrame:
+def open_sales_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is outstanding on released sales orders, net of return orders."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return orders.open_sales_quantity(tables["sales_header"], tables["sales_line"])
 
 
-def purchase_return_quantity(spark: SparkSession, staging_dir: str) -> DataFrame:
+def purchase_return_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is on released purchase return orders, per location and variant."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return orders.purchase_return_quantity(tables["purchase_header"], tables["purchase_line"])
 
 
-def on_order(spark: SparkSession, staging_dir: str) -> DataFrame:
+def on_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """What vendors have yet to deliver, with its cost and retail value."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return orders.on_order(tables["purchase_header"], tables["purchase_line"])
 
 
 def overdue_purchases(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """What each vendor should already have delivered, and how late the oldest order is."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return orders.overdue_purchases(tables["purchase_header"], tables["purchase_line"], as_of)
 
 
-def quality_hold_quantity(spark: SparkSession, staging_dir: str) -> DataFrame:
+def quality_hold_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stock held for quality control, per location and variant."""
-    return holds.quality_hold_quantity(from_staging(spark, staging_dir)["lot"])
+    return holds.quality_hold_quantity(curated_tables(spark, source_dir)["lot"])
 
 
-def reserved_quantity(spark: SparkSession, staging_dir: str) -> DataFrame:
+def reserved_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reserved stock that no released transfer or sales document already accounts for."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return holds.reserved_quantity(
         tables["reservation"], tables["transfer_header"], tables["sales_header"]
     )
 
 
-def unposted_pos_quantity(spark: SparkSession, staging_dir: str) -> DataFrame:
+def unposted_pos_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The till quantity that has not been posted to the stock ledger yet."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return holds.unposted_pos_quantity(
         tables["pos_sale"], tables["pos_status"], Dimensions(tables).locations
     )
@@ -160,26 +160,26 @@ def unposted_pos_quantity(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def closing_stock_pivot(
     spark: SparkSession,
-    staging_dir: str,
+    source_dir: str,
     as_of: date = REPORTING_DATE,
     history_start: date = HISTORY_START,
 ) -> DataFrame:
     """The closing stock of the last eight weeks as columns, with the number of weeks in stock."""
-    return _closing_pivot(Dimensions(from_staging(spark, staging_dir), as_of), history_start)
+    return _closing_pivot(Dimensions(curated_tables(spark, source_dir), as_of), history_start)
 
 
 def stockout_spells(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The periods in which a location had run out of a variant that it had stocked."""
-    return history.stockout_spells(from_staging(spark, staging_dir)["item_ledger"], as_of)
+    return history.stockout_spells(curated_tables(spark, source_dir)["item_ledger"], as_of)
 
 
 def stock_valuation(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Stock on hand and in transit at cost and at retail, per location and division."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     in_transit = orders.in_transit_quantity(_transfers(tables))
     return valuation.stock_valuation(
         tables["item_ledger"], in_transit, tables["item"], tables["sales_price"], as_of
@@ -187,20 +187,18 @@ def stock_valuation(
 
 
 def aged_stock_summary(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Stock value and sell-through by division and ageing band."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return valuation.aged_stock_summary(
         tables["item_ledger"], tables["value_entry"], tables["item"], as_of
     )
 
 
-def weeks_of_cover(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
-) -> DataFrame:
+def weeks_of_cover(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """How many weeks stock lasts at the recent rate of sale, and what to order for eight."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     measures = Measures(Dimensions(tables, as_of))
     return replenishment.weeks_of_cover(
         measures.trailing_sales(), tables["item_ledger"], measures.in_transit(), measures.on_order()
@@ -208,26 +206,26 @@ def weeks_of_cover(
 
 
 def stock_rebalancing_plan(
-    spark: SparkSession, staging_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Proposed transfers from locations with more than they sell to locations with less."""
-    item_ledger = from_staging(spark, staging_dir)["item_ledger"]
+    item_ledger = curated_tables(spark, source_dir)["item_ledger"]
     return replenishment.stock_rebalancing_plan(item_ledger, as_of)
 
 
-def fifo_issue_matching(spark: SparkSession, staging_dir: str) -> DataFrame:
+def fifo_issue_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stock issue matched to the receipts that supplied it, with the days held."""
-    return provenance.fifo_issue_matching(from_staging(spark, staging_dir)["item_ledger"])
+    return provenance.fifo_issue_matching(curated_tables(spark, source_dir)["item_ledger"])
 
 
-def trace_stock_origin(spark: SparkSession, staging_dir: str) -> DataFrame:
+def trace_stock_origin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every transfer receipt traced back to the entry that first brought its goods in."""
-    return provenance.trace_stock_origin(from_staging(spark, staging_dir)["item_ledger"])
+    return provenance.trace_stock_origin(curated_tables(spark, source_dir)["item_ledger"])
 
 
-def moving_average_cost(spark: SparkSession, staging_dir: str) -> DataFrame:
+def moving_average_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each item's perpetual weighted-average unit cost and its cost of sales."""
-    tables = from_staging(spark, staging_dir)
+    tables = curated_tables(spark, source_dir)
     return average_cost.moving_average_cost(tables["item_ledger"], tables["value_entry"])
 
 

@@ -67,7 +67,7 @@ _AGEINGS = {
     "sold_ageing": ("last_sold_date", "L_Sold", "Not sold yet"),
     "transfer_ageing": ("last_transfer_date", "L_TROut", "Not transferred yet"),
 }
-AGEING_COLUMNS = tuple(name for label in _AGEINGS for name in (label, f"{label}_rank"))
+_AGEING_COLUMNS = tuple(name for label in _AGEINGS for name in (label, f"{label}_rank"))
 
 _BALANCES = {
     "qty_on_hand": total("quantity"),
@@ -166,7 +166,7 @@ def with_ageing(movements: DataFrame, as_of: date) -> DataFrame:
 def stock_ageing(item_ledger: DataFrame, as_of: date) -> DataFrame:
     """The ageing labels and ranks of every stock key in the ledger."""
     aged = with_ageing(movement_history(item_ledger, as_of), as_of)
-    return project(aged, *STOCK_KEY, *AGEING_COLUMNS)
+    return project(aged, *STOCK_KEY, *_AGEING_COLUMNS)
 
 
 def _with_own_costs(entries: DataFrame, value_entry: DataFrame) -> DataFrame:

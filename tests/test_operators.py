@@ -122,10 +122,10 @@ def test_roots_are_found_through_deep_chains_and_not_through_loops(spark):
     ]
 
 
-@pytest.mark.parametrize(("min_baskets", "block_items"), [(3, 4), (1, 4), (3, 100)])
+@pytest.mark.parametrize(("min_baskets", "block_items"), [(3, 6), (1, 6), (3, 1), (3, 100)])
 def test_frequent_pairs_equal_counting_all_pairs(spark, min_baskets, block_items):
     chance = random.Random(4)
-    sizes = [40, 35, 30, 12, 9, *(chance.randint(1, 5) for _ in range(40))]
+    sizes = [40, 35, 30, 12, 9, *(chance.randint(1, 5) for _ in range(100))]
     baskets = {
         (shop, number): sorted(chance.sample(range(40), size))
         for shop in "ab"

@@ -48,6 +48,37 @@ def test_a_status_that_comes_back_opens_a_new_period(either_spark, extracts):
     ]
 
 
+def test_abc_classes_change_at_exactly_80_and_95_percent(either_spark, extracts):
+    sales = {"top": 80, "second": 14, "B": 1, "a": 1, "é": 1, "ﬁ": 1, "🧵": 1, "🧶": 1}
+    for item_no, amount in {**sales, "refunded": -5, "free": 0, None: 50}.items():
+        extracts.sale(None, 1, item_no=item_no, net_amount=-amount)
+
+    classes = jobs.abc_classification(either_spark, extracts.deliver())
+
+    assert rows_of(classes, "sales_rank", "item_no", "abc_class") == list(
+        zip(range(1, 9), sales, "ABBCCCCC", strict=True)
+    )
+
+
+def test_a_receipt_counts_once_in_each_branch_of_the_hierarchy(spark, extracts):
+    hierarchy = {"boot": ("Shoes", "Boots"), "clog": ("Shoes", None), "hat": ("Hats", "Caps")}
+    for item_no, (division, category) in hierarchy.items():
+        extracts.add("item_card", item_no=item_no, division=division, category=category)
+    for receipt, item_no in [(1, "boot"), (1, "boot"), (1, "clog"), (1, "hat"), (2, "clog")]:
+        extracts.sale("2024-06-01", 1, transaction_no=receipt, item_no=item_no)
+
+    rollup = jobs.sales_margin_rollup(spark, extracts.deliver()).where("depth < 3")
+
+    assert rows_of(rollup, "depth", "division", "category", "qty_sold", "receipts") == [
+        (0, None, None, 5, 2),
+        (1, "Hats", None, 1, 1),
+        (1, "Shoes", None, 4, 2),
+        (2, "Hats", "Caps", 1, 1),
+        (2, "Shoes", None, 2, 2),
+        (2, "Shoes", "Boots", 2, 1),
+    ]
+
+
 def test_shopper_estimates_are_within_five_percent(spark, data_dir, warehouse):
     staging = f"{data_dir}/sf0.1"
     exact = Expected(staging).query(
