@@ -35,3 +35,8 @@ FULL_SCAN_BYTES = Limit("spark.stockloom.maxFullScanBytes", 1024**3)
 # Up to these sizes, one task merges a batch or a table sooner than a shuffle could be set up.
 SMALL_BATCH_ROWS = Limit("spark.stockloom.smallBatchRows", 20_000)
 SMALL_TABLE_BYTES = Limit("spark.stockloom.smallTableBytes", 256 * 1024)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session shares a large step."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -29,7 +29,7 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     spark = rows.sparkSession
     sizes = aggregate(rows, keys, size="count(*)")
     largest, total = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
-    average_task = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    average_task = total / limits.shuffle_partitions(spark)
     tolerated = max(
         limits.GROUP_ROWS.of(spark), average_task * limits.GROUP_PERCENT_OF_TASK.of(spark) / 100
     )

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockloom import limits
 from stockloom.functions.sql import listed, over, quoted
 
 
@@ -42,6 +43,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Share rows among all shuffle partitions, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by what they read, and would leave few rows in one task.
+    """
+    return rows.repartition(limits.shuffle_partitions(rows.sparkSession), *by)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str
 ) -> DataFrame:

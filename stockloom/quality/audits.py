@@ -70,7 +70,7 @@ def orphan_reference_audit(tables: Tables) -> DataFrame:
         known = project(tables[target], "company", value=target_column, is_known="true")
         checked.append(
             project(
-                used.join(known, on, "left"),
+                join_aligned(used, known, on),
                 "company",
                 "uses",
                 reference_name=literal(f"{fact}.{column}"),
@@ -126,7 +126,7 @@ def stock_cost_reconciliation(item_ledger: DataFrame, value_entry: DataFrame) ->
     movements = project(item_ledger, *ENTRY, movement=f"struct({listed(STOCK_KEY)})")
     same_key = all_of(f"{name} = movement.{name}" for name in STOCK_KEY)
     judged = derive(
-        lookup(costs, movements, ENTRY),
+        lookup(costs, movements.hint("merge"), ENTRY),
         outcome=f"""CASE WHEN movement IS NULL THEN 'unknown_movement'
                          WHEN {same_key} IS NOT TRUE THEN 'other_stock_key'
                          WHEN cost_actual + cost_expected IS NULL THEN 'incomplete'

@@ -59,7 +59,8 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
         "cost_expected",
         entry_no="ledger_entry_no",
     )
-    entries = tables["item_ledger"].join(costs, ["entry_no", *VARIANT], "left")
+    # There are as many costs as entries, however small their compressed files look.
+    entries = tables["item_ledger"].join(costs.hint("merge"), ["entry_no", *VARIANT], "left")
     masters = {
         "company_key": (dimensions.companies, ["company"]),
         "item_key": (tables["item"], ITEM),
