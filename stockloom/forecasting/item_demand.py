@@ -27,13 +27,18 @@ _PERIODS = {
     "two_months_before": (56, 83),
 }
 
-_RECENT_LEVEL = "ln(1 + recent_units)"
+# The model sees no change beyond this factor, and no item weighs more than this many small ones.
+# Otherwise one barcode scanned as a quantity would decide the forecast for every item.
+_MAX_FACTOR = 50
+_MAX_WEIGHT = 30
+
+_LEVEL = "double(1 + recent_units)"
 _FEATURES = (
     *(
-        f"ln(1 + {pace}) - {_RECENT_LEVEL}"
+        f"ln(least(greatest((1 + {pace}) / {_LEVEL}, 1 / {_MAX_FACTOR}), {_MAX_FACTOR}))"
         for pace in ("4 * last_week", "2 * last_fortnight", "month_before", "two_months_before")
     ),
-    "1 / double(1 + recent_units)",
+    f"1 / {_LEVEL}",
     *(f"days_on_sale < {limit}" for limit in (14, 28, 56, 112, 224)),
 )
 
@@ -49,18 +54,16 @@ def forecast_item_demand(pos_sale: DataFrame, cut_off: date) -> DataFrame:
     predictor = fit_linear_predictor(
         snapshots.where("periods_back > 0"),
         "poisson",
-        label="actual_units",
+        label=f"least(actual_units / {_LEVEL}, {_MAX_FACTOR})",
         features=_FEATURES,
-        offset=_RECENT_LEVEL,
-        # Keeps a few best sellers from deciding the factor for everything else.
-        weight="1 / sqrt(1 + recent_units)",
+        weight=f"least(sqrt({_LEVEL}), {_MAX_WEIGHT})",
     )
     return project(
         snapshots.where("periods_back = 0"),
         *ITEM,
         "recent_units",
         "actual_units",
-        forecast_units=f"exp({predictor})" if predictor else "double(recent_units)",
+        forecast_units=f"{_LEVEL} * exp({predictor})" if predictor else "double(recent_units)",
     )
 
 

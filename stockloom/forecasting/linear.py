@@ -21,7 +21,6 @@ def fit_linear_predictor(
     family: str,
     label: str,
     features: Sequence[str],
-    offset: str = "0",
     weight: str = "1",
 ) -> str | None:
     """Fit a model with the family's canonical link, and return its linear predictor.
@@ -31,7 +30,6 @@ def fit_linear_predictor(
     training = project(
         examples,
         label=f"double({label})",
-        offset=f"double({offset})",
         weight=f"double({weight})",
         features=f"array({listed(f'double({feature})' for feature in features)})",
     ).persist()
@@ -40,11 +38,7 @@ def fit_linear_predictor(
         if count < _MIN_EXAMPLES or not varied:
             return None
         model = GeneralizedLinearRegression(
-            family=family,
-            offsetCol="offset",
-            weightCol="weight",
-            regParam=_RIDGE_PENALTY,
-            tol=_TOLERANCE,
+            family=family, weightCol="weight", regParam=_RIDGE_PENALTY, tol=_TOLERANCE
         ).fit(training.withColumn("features", array_to_vector("features")))
     finally:
         training.unpersist()
@@ -53,4 +47,4 @@ def fit_linear_predictor(
         f"{literal(round(float(coefficient), _COEFFICIENT_PLACES))} * double({feature})"
         for coefficient, feature in terms
     )
-    return f"({' + '.join([offset, *weighted])})"
+    return f"({' + '.join(weighted)})"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stockloom.forecasting.horizon import HORIZON_DAYS, horizon_end
 from stockloom.functions.dates import days_since
-from stockloom.functions.decimals import AMOUNT, as_total, extended, or_zero, ratio, total_or_zero
+from stockloom.functions.decimals import as_total, or_zero, ratio, total_or_zero
 from stockloom.functions.sql import literal, over
 from stockloom.grains import STORE
 from stockloom.operators.relational import aggregate, derive, project, stack
@@ -55,7 +55,7 @@ def _weekday_history(days: DataFrame, cut_off: date) -> DataFrame:
     every_weekday = project(
         project(days, *STORE).distinct(), *STORE, weekday="explode(sequence(0, 6))"
     )
-    square = extended("net_sales", f"CAST(net_sales AS {AMOUNT})")
+    square = "CAST(pow(net_sales, 2) AS decimal(38,4))"
     return aggregate(
         stack([traded, every_weekday]),
         [*STORE, "weekday"],

@@ -16,10 +16,10 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
-from stockloom.functions.sql import any_of, listed, none_null, over, quoted
+from stockloom.functions.sql import any_of, listed, none_null, over
 from stockloom.operators.joins import join_aligned, lookup
 from stockloom.operators.keys import assign_surrogate_keys
-from stockloom.operators.relational import derive, first_per_key, project, stack
+from stockloom.operators.relational import derive, first_per_key, in_column_order, project, stack
 
 BATCH = "batch_no"
 VERSION = "row_version"
@@ -286,4 +286,4 @@ def _as_stored(
         rows = assign_surrogate_keys(
             rows, rule.surrogate_key, identity, cohort=inserted_in, after=last_key, split=not small
         )
-    return rows if rows.columns == list(types) else project(rows, *map(quoted, types))
+    return in_column_order(rows, list(types))

@@ -28,6 +28,11 @@ def derive(rows: DataFrame, /, **computed: str) -> DataFrame:
     return project(rows, f"* EXCEPT ({listed(replaced)})" if replaced else "*", **computed)
 
 
+def in_column_order(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Exactly the named columns, in that order. Spark itself lists partition columns last."""
+    return rows if rows.columns == names else project(rows, *map(quoted, names))
+
+
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the declared columns, in their order and cast to their declared types."""
     return project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in columns.items()})

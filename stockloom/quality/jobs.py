@@ -40,7 +40,7 @@ def check_constraints(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def ingest_item_files(
-    spark: SparkSession, extracts_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, extracts_dir: str, warehouse_dir: str | None = None, line_end: str = "\n"
 ) -> DataFrame:
     """Fill the typed item staging table from extract files, and quarantine what does not fit.
 
@@ -49,7 +49,7 @@ def ingest_item_files(
     root = warehouse_dir or scratch_folder(spark)
     staging = StoredTable(spark, f"{root}/bronze/{ITEM_CARD.name}")
     rejects = StoredTable(spark, f"{root}/quarantine/{ITEM_CARD.name}")
-    records = read_extracts(spark, extracts_dir, ITEM_CARD)
+    records = read_extracts(spark, extracts_dir, ITEM_CARD, line_end)
     quarantine.ingest_records(records, ITEM_CARD, staging, rejects)
     return stack([staging.read(), rejects.read().drop(UNPARSED)])
 

@@ -45,16 +45,21 @@ def ingest_records(
     staging.replace(accepted.drop(UNPARSED))
 
 
+def company_folder(company: str) -> str:
+    """A short ASCII folder name for a company; its own name may be empty, long or any text."""
+    readable = f"left(regexp_replace({company}, '[^A-Za-z0-9]+', '_'), 40)"
+    return f"concat({readable}, '-', left(md5({company}), 8))"
+
+
 def conform_till_lines(pos_sale: DataFrame, typed: StoredTable, quarantine: StoredTable) -> None:
     """Replace the typed till table by the usable lines, and quarantine the others unchanged.
 
-    The typed table is divided by company and month. Its folders are named by the URL-encoded
-    `company_folder`, since not every company name survives as a folder name.
+    The typed table is divided by `company_folder` and `sale_month`.
     """
     accepted, rejected = screen(pos_sale, _TILL_LINE_FAULTS)
     dated = derive(
         derive(accepted, sale_date=parse_date("sale_date")),
-        company_folder="url_encode(company)",
+        company_folder=company_folder("company"),
         sale_month=month_start("sale_date"),
     )
     quarantine.replace(rejected)

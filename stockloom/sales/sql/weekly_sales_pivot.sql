@@ -11,7 +11,7 @@ SELECT company, location_code, item_no, variant_code,
        sum(if(ago = 7, qty_sold, 0))::DECIMAL(28, 4) AS sold_week_7,
        sum(qty_sold)::DECIMAL(28, 4) AS sold_total,
        (sign(sold_total) * 0.01
-        * (((abs(sold_total) * 10000)::BIGINT // count(qty_sold) + 50) // 100))::DECIMAL(28, 2)
+        * (((abs(sold_total) * 10000)::HUGEINT // count(qty_sold) + 50) // 100))::DECIMAL(28, 2)
            AS sold_weekly_avg,
        count(*) FILTER (qty_sold > 0) AS weeks_with_sales
 FROM aged

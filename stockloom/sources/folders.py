@@ -21,6 +21,10 @@ class Folder:
         """Whether a file or folder of that name is here."""
         return self._files.exists(self._at(name))
 
+    def is_file(self, name: str = "") -> bool:
+        """Whether `name` is a file, and neither a folder nor missing."""
+        return self._files.isFile(self._at(name))
+
     def subfolders(self, name: str) -> list[str]:
         """The names of the folders directly inside `name`, sorted."""
         entries = self._files.listStatus(self._at(name))

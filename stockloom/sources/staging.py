@@ -1,10 +1,17 @@
-"""Readers of the staging area: one Parquet file or folder per table, named <table>.parquet."""
+"""Readers of the staging area: one Parquet file or folder per table, named <table>.parquet.
+
+A folder may be partitioned. With a subfolder per `batch_no`, a merge reads only its own batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom.operators.relational import in_column_order
 from stockloom.sources.folders import Folder
 from stockloom.sources.schemas import StagingTable
 
+# By default, a stream skips files whose timestamp is a week older than the newest it has seen.
+_MAX_FILE_AGE = "36500d"
+
 
 class SchemaMismatchError(Exception):
     """Staged files lack a declared column or hold it in another type."""
@@ -17,7 +24,8 @@ def staging_path(staging_dir: str, table: StagingTable) -> str:
 
 def read_staged(spark: SparkSession, staging_dir: str, table: StagingTable) -> DataFrame:
     """All staged rows of a table, repeats included, in its declared schema."""
-    return spark.read.schema(table.ddl).parquet(staging_path(staging_dir, table))
+    rows = spark.read.schema(table.ddl).parquet(staging_path(staging_dir, table))
+    return in_column_order(rows, list(table.columns))
 
 
 def staged_bytes(spark: SparkSession, staging_dir: str, table: StagingTable) -> int:
@@ -46,7 +54,9 @@ def stream_staged(
     spark: SparkSession, staging_dir: str, table: StagingTable, files_per_increment: int
 ) -> DataFrame:
     """A table's staged files, present and future, as a stream in its declared schema."""
-    # As a pattern, the name may match a single file; a plain path would have to be a folder.
-    pattern = f"{staging_dir}/{{{table.name}}}.parquet"
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(pattern)
+    path = staging_path(staging_dir, table)
+    if Folder(spark, path).is_file():
+        # A plain path must be a folder, but a pattern may match a single file.
+        path = f"{staging_dir}/{{{table.name}}}.parquet"
+    options = {"maxFilesPerTrigger": files_per_increment, "maxFileAge": _MAX_FILE_AGE}
+    return spark.readStream.schema(table.ddl).options(**options).parquet(path)

@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockloom.functions.sql import quoted
+from stockloom.operators.relational import in_column_order
 from stockloom.sources.folders import Folder
 
 # The folder level that tells writes apart. Its values sort in the order of the commits.
@@ -130,9 +130,7 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
         schema = StructType.fromJson(self.state.schema).add(WRITTEN, "string")
         reader = self._spark.read.schema(schema).option("basePath", self._data_path(""))
-        rows = reader.parquet(*map(self._data_path, parts))
-        # Spark lists partition columns last, wherever they were declared.
-        return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
+        return in_column_order(reader.parquet(*map(self._data_path, parts)), schema.names)
 
     def size_of(self, parts: Sequence[str]) -> int:
         """The bytes that some parts take up."""

@@ -4,6 +4,7 @@ Entries are summed per stock key and week or day before any window, so even the
 brings no more rows to a task than the calendar has.
 """
 
+import calendar
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ from stockloom.stock.ledger import costs_by_entry, dated_entries
 
 def history_weeks(history_start: date, as_of: date) -> list[date]:
     """The Mondays of all weeks from the one holding `history_start` to the one holding `as_of`."""
-    return weekly_dates(0, monday_of(history_start), as_of)
+    return weekly_dates(calendar.MONDAY, monday_of(history_start), as_of)
 
 
 def closing_runs(
@@ -55,6 +56,7 @@ def closing_runs(
         closing_stock=as_total(f"sum(change) {over(STOCK_KEY, ['week'], ROWS_SO_FAR)}"),
         weeks=f"CAST(datediff({following}, week) div 7 AS int)",
     )
+    # Only a history that starts after `as_of` has runs without weeks.
     return runs.where("weeks > 0").drop("change")
 
 

@@ -14,7 +14,7 @@ SELECT company, location_code, item_no, variant_code,
        sum(if(ago = 6, closing_stock, 0))::DECIMAL(28, 4) AS closing_week_6,
        sum(if(ago = 7, closing_stock, 0))::DECIMAL(28, 4) AS closing_week_7,
        (sign(sum(closing_stock)) * 0.01
-        * (((abs(sum(closing_stock)) * 10000)::BIGINT // count(*) + 50) // 100))::DECIMAL(28, 2)
+        * (((abs(sum(closing_stock)) * 10000)::HUGEINT // count(*) + 50) // 100))::DECIMAL(28, 2)
            AS closing_avg,
        count(*) FILTER (closing_stock > 0) AS weeks_with_stock
 FROM weeks

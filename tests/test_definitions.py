@@ -10,6 +10,8 @@ import pytest
 
 from stockloom import definitions
 from stockloom.catalogue import JOBS
+from stockloom.sources.schemas import ITEM_LEDGER
+from stockloom.sources.staging import read_staged, staging_path
 from tests.support.compare import Collected, Expected
 from tests.support.messy import messy_staging
 
@@ -41,6 +43,14 @@ def test_job(outcomes, name):
     running[name].result().assert_equals(expected.of(name))
 
 
+@pytest.mark.parametrize("name", ["load_item_ledger", "stream_stock_on_hand"])
+def test_staging_may_have_a_folder_per_batch(spark, data_dir, tmp_path, name):
+    staging = f"{data_dir}/sf0.001"
+    by_batch = read_staged(spark, staging, ITEM_LEDGER).write.partitionBy("batch_no")
+    by_batch.parquet(staging_path(str(tmp_path), ITEM_LEDGER))
+    Collected(JOBS[name](spark, str(tmp_path))).assert_equals(Expected(staging).of(name))
+
+
 def test_every_statement_belongs_to_a_job():
     statements = definitions.statements()
     jobs = statements.keys() & JOBS.keys()

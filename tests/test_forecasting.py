@@ -6,7 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from stockloom.curated.tables import from_staging
 from stockloom.forecasting import jobs
+from stockloom.forecasting.item_demand import forecast_item_demand
+from stockloom.operators.relational import project, stack
 from tests.support.compare import Expected
 from tests.support.frames import in_order, rows_of
 from tests.support.messy import messy_staging
@@ -136,6 +139,21 @@ def test_neither_later_rows_nor_partitioning_change_a_prediction(
     assert without_future == rows_of(job(spark, whole).drop(outcome))
 
 
+def test_one_absurd_quantity_does_not_spoil_the_other_forecasts(spark, staging):
+    pos_sale = from_staging(spark, staging)["pos_sale"]
+    # A made-up line on which a barcode was scanned as the quantity.
+    mishap = project(
+        spark.range(1), company="'C0'", item_no="'I1'", sale_date="'2024-03-01'", quantity="-6E12BD"
+    )
+
+    def total_forecast(lines):
+        forecasts = forecast_item_demand(lines, jobs.BACKTEST_CUT_OFF).where("company != 'C0'")
+        return rows_of(forecasts, "sum(forecast_units)")[0][0]
+
+    usual = total_forecast(pos_sale)
+    assert total_forecast(stack([pos_sale, mishap])) == pytest.approx(usual, rel=0.02)
+
+
 def test_a_single_sale_gives_the_fallback_predictions(spark, extracts):
     extracts.sale("2024-05-15", 3, net_amount=-70)
     extracts.movement("2024-05-15", 3)

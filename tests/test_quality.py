@@ -27,9 +27,9 @@ def through_files(spark, extracts, tmp_path):
 def test_every_value_survives_the_trip_through_extract_files(large_spark, extracts, tmp_path):
     # Made-up text, deliberately full of everything that a delimited format gives a meaning to.
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é🧵", "\\N"]
-    pieces += ["null", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    pieces += ["null", "\0", "\N{ZERO WIDTH NO-BREAK SPACE}"]
     chance = random.Random(6)
-    texts = [None, "", "\0", *pieces]
+    texts = [None, "", *pieces]
     texts += ["".join(chance.choices(pieces, k=chance.randint(2, 5))) for _ in range(400)]
     moments = [None, datetime(2023, 9, 3, 0, 30, 0, 1), datetime.min, datetime.max]
     for text in texts:
@@ -79,6 +79,17 @@ def test_unparseable_records_are_quarantined_with_their_text(spark, tmp_path, wa
     assert rows_of(quarantined, "unparsed_record") == [(record,) for record in records[1:]]
 
 
+def test_files_from_windows_are_read_with_their_line_end(spark, tmp_path):
+    record = 'C0,I1,"two\r\nlines",,,,1,1,1,1,1,2024-06-12T10:30:00'
+    (tmp_path / "items.csv").write_bytes(f"{HEADER}\r\n{record}\r\n".encode())
+
+    ingested = jobs.ingest_item_files(spark, str(tmp_path), line_end="\r\n")
+
+    assert rows_of(ingested, "description", "modified_at", "reject_reason") == [
+        ("two\r\nlines", datetime(2024, 6, 12, 10, 30), None)
+    ]
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     (tmp_path / "items.csv").write_text(HEADER.replace("unit_cost", "margin") + "\n")
     with pytest.raises(Exception, match="items.csv"):
@@ -86,7 +97,8 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
 
 
 def test_till_lines_are_stored_by_company_and_month_or_quarantined(spark, extracts, warehouse):
-    for company in ["", "Sør/Øst: 100%"]:
+    companies = ["", "Sør/Øst: 100%", "商店" * 15]
+    for company in companies:
         extracts.sale("2024-05-31", 1, company=company, net_amount=-5)
     extracts.sale("31/05/2024", 1, item_no="")
     extracts.sale("2024-06-01", 1, item_no="")
@@ -98,12 +110,11 @@ def test_till_lines_are_stored_by_company_and_month_or_quarantined(spark, extrac
 
     typed = StoredTable(spark, f"{warehouse}/silver/typed_pos_sale").read()
     rejects = StoredTable(spark, f"{warehouse}/quarantine/pos_sale").read()
-    assert rows_of(totals, "sum(line_count)") == [(5,)]
+    assert rows_of(totals, "sum(line_count)") == [(6,)]
     assert rows_of(typed, "company", "sale_date") == [
-        ("", date(2024, 5, 31)),
-        ("Sør/Øst: 100%", date(2024, 5, 31)),
+        (company, date(2024, 5, 31)) for company in companies
     ]
-    assert [Path(file).parent.name for file in typed.inputFiles()] == ["sale_month=2024-05-01"] * 2
+    assert [Path(file).parent.name for file in typed.inputFiles()] == ["sale_month=2024-05-01"] * 3
     assert rows_of(rejects, "reject_reason", "sale_date") == [
         ("bad_date", "31/05/2024"),
         ("no_amount", "2024-06-01"),

@@ -1,5 +1,6 @@
 """Live tables: any order of arrival, any division into increments, and crashes in between."""
 
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -79,6 +80,19 @@ def test_a_line_leaves_the_backlog_when_posted_and_can_return(spark, extracts, w
     assert backlog() == [(True, None)]
 
 
+def test_a_file_with_an_old_timestamp_is_taken_in(spark, extracts, warehouse):
+    extracts.movement("2024-01-01", 5)
+    jobs.stream_stock_on_hand(spark, extracts.deliver(), warehouse)
+    extracts.movement("2024-01-01", 2)
+    late_file = max(Path(extracts.deliver(), "item_ledger.parquet").iterdir())
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(late_file, (long_ago, long_ago))
+
+    live = jobs.stream_stock_on_hand(spark, extracts.folder, warehouse)
+
+    assert rows_of(live, "qty_on_hand") == [(7,)]
+
+
 def test_totals_that_missed_a_step_are_not_trusted(spark, extracts, warehouse):
     live = StockOnHand(spark, warehouse)
     entries = live.source(lambda table: read_staged(spark, extracts.deliver(), table))
