@@ -1,5 +1,6 @@
 """One set of dimensions for all the marts of a run."""
 
+from calendar import MONDAY
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -17,6 +18,8 @@ from stockloom.sources.scratch import materialize
 class Dimensions:
     """The dimensions over some curated tables as of a date, each built on first use.
 
+    The marts built from them share that date, and start their weeks on `first_weekday`.
+
     Stores and locations are few and joined to nearly every fact. They are materialized, so that
     Spark sees their true size and broadcasts them when it allows, instead of shuffling a fact.
     """
@@ -25,6 +28,7 @@ class Dimensions:
     as_of: date = REPORTING_DATE
     company_aliases: Mapping[str, str] = field(default_factory=COMPANY_ALIASES.copy)
     excluded_location_keys: Collection[int] = ()
+    first_weekday: int = MONDAY
 
     @shared_property
     def companies(self) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Dates held as text, date keys and week arithmetic. Weeks start on Monday.
+"""Dates held as text, date keys and week arithmetic.
 
+Weeks start on Monday unless a `first_weekday` says otherwise, counting from 0 for Monday.
 Nothing here depends on the session's time zone or on ANSI mode.
 """
 
-import calendar
+from calendar import MONDAY, monthrange
 from datetime import date, timedelta
 
 from stockloom.functions.sql import all_of, literal
@@ -73,9 +74,9 @@ def date_of_id(number: str) -> str:
     return f"make_date({number} div 10000, {number} div 100 % 100, {number} % 100)"
 
 
-def week_start(day: str) -> str:
-    """The Monday on or before a day."""
-    return f"trunc({day}, 'week')"
+def week_start(day: str, first_weekday: int = MONDAY) -> str:
+    """The first day of a day's week."""
+    return f"date_sub({day}, pmod(weekday({day}) - {first_weekday}, 7))"
 
 
 def month_start(day: str) -> str:
@@ -98,25 +99,26 @@ def days_since(day: str, as_of: date) -> str:
     return f"datediff({literal(as_of)}, {day})"
 
 
-def weeks_since(day: str, as_of: date) -> str:
-    """Week boundaries crossed from `day` to `as_of`, so Sunday to Monday is one week."""
-    return f"CAST({days_since(week_start(day), monday_of(as_of))} div 7 AS int)"
+def weeks_since(day: str, as_of: date, first_weekday: int = MONDAY) -> str:
+    """Week boundaries crossed from `day` to `as_of`, which may be one for a single day."""
+    days = days_since(week_start(day, first_weekday), start_of_week(as_of, first_weekday))
+    return f"CAST({days} div 7 AS int)"
 
 
-def monday_of(day: date) -> date:
-    """The Monday on or before a Python date."""
-    return day - timedelta(days=day.weekday())
+def start_of_week(day: date, first_weekday: int = MONDAY) -> date:
+    """The first day of a Python date's week."""
+    return day - timedelta(days=(day.weekday() - first_weekday) % 7)
 
 
-def sunday_of(day: date) -> date:
-    """The Sunday on or after a Python date."""
-    return monday_of(day) + timedelta(days=6)
+def end_of_week(day: date, first_weekday: int = MONDAY) -> date:
+    """The last day of a Python date's week."""
+    return start_of_week(day, first_weekday) + timedelta(days=6)
 
 
 def one_month_after(day: date) -> date:
     """The same day of the next month, or that month's last day if it is shorter."""
     year, month = day.year + day.month // 12, day.month % 12 + 1
-    return date(year, month, min(day.day, calendar.monthrange(year, month)[1]))
+    return date(year, month, min(day.day, monthrange(year, month)[1]))
 
 
 def weekly_dates(weekday: int, first: date, last: date) -> list[date]:

@@ -49,7 +49,7 @@ def pricing_control_totals(stored: DataFrame) -> DataFrame:
 
 def store_weekly_stock(table: StoredTable, dimensions: Dimensions, history_start: date) -> None:
     """Replace the stored closing stock from the week of `history_start` on, and keep the rest."""
-    week_ids = [int(f"{day:%Y%m%d}") for day in history_weeks(history_start, dimensions.as_of)]
+    week_ids = [int(f"{day:%Y%m%d}") for day in history_weeks(dimensions, history_start)]
     table.replace_partitions(weekly_closing_stock(dimensions, history_start), "date_id", week_ids)
 
 

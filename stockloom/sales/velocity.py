@@ -1,10 +1,11 @@
 """Recent units sold per stock key: over the trailing period, and week by week."""
 
+from calendar import MONDAY
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from stockloom.functions.dates import monday_of, sunday_of, week_start
+from stockloom.functions.dates import end_of_week, start_of_week, week_start
 from stockloom.functions.decimals import to_two_places, total
 from stockloom.functions.sql import literal
 from stockloom.grains import STOCK_KEY, STORE
@@ -44,14 +45,17 @@ def trailing_net_sales(located: DataFrame, credit_memos: DataFrame, as_of: date)
     return aggregate(both, STOCK_KEY, qty_sold_56_days=total("-quantity"))
 
 
-def weekly_sales(located: DataFrame, as_of: date, weeks_back: int = WEEKS_BACK) -> DataFrame:
+def weekly_sales(
+    located: DataFrame, as_of: date, weeks_back: int = WEEKS_BACK, first_weekday: int = MONDAY
+) -> DataFrame:
     """Units sold per stock key in the week of `as_of` and each of the weeks before it.
 
     `located` holds till lines with a location. A week that spans New Year gives a row per year.
     """
-    lines = dated_lines(located, monday_of(as_of) - timedelta(weeks=weeks_back), sunday_of(as_of))
+    first = start_of_week(as_of, first_weekday) - timedelta(weeks=weeks_back)
+    lines = dated_lines(located, first, end_of_week(as_of, first_weekday))
     weeks = aggregate(
-        derive(lines, week_start=week_start("day"), sales_year="year(day)"),
+        derive(lines, week_start=week_start("day", first_weekday), sales_year="year(day)"),
         [*STOCK_KEY, "week_start", "sales_year"],
         qty_sold=total("-quantity"),
     )
@@ -59,26 +63,27 @@ def weekly_sales(located: DataFrame, as_of: date, weeks_back: int = WEEKS_BACK)
         weeks,
         *STOCK_KEY,
         "week_start",
-        "weekofyear(week_start) AS week_number",
+        "weekofyear(date_add(week_start, 3)) AS week_number",
         "sales_year",
         "concat('Week_', date_format(week_start, 'MM_dd_yyyy')) AS week_label",
         "qty_sold",
     )
 
 
-def recent_mondays(as_of: date) -> list[date]:
+def recent_weeks(as_of: date, first_weekday: int) -> list[date]:
     """The first days of the weeks that get a column, newest first."""
-    return [monday_of(as_of) - timedelta(weeks=ago) for ago in range(PIVOT_WEEKS)]
+    current = start_of_week(as_of, first_weekday)
+    return [current - timedelta(weeks=ago) for ago in range(PIVOT_WEEKS)]
 
 
-def weekly_sales_pivot(weekly: DataFrame, as_of: date) -> DataFrame:
+def weekly_sales_pivot(weekly: DataFrame, as_of: date, first_weekday: int = MONDAY) -> DataFrame:
     """`weekly_sales` as one column per recent week.
 
     The total, the mean and the number of selling weeks span all the weeks given, shown or not.
     """
     columns = {
-        f"sold_week_{ago}": total(f"if(week_start = {literal(monday)}, qty_sold, 0)")
-        for ago, monday in enumerate(recent_mondays(as_of))
+        f"sold_week_{ago}": total(f"if(week_start = {literal(week)}, qty_sold, 0)")
+        for ago, week in enumerate(recent_weeks(as_of, first_weekday))
     }
     return aggregate(
         weekly,

@@ -4,20 +4,13 @@ Entries are summed per stock key and week or day before any window, so even the
 brings no more rows to a task than the calendar has.
 """
 
-import calendar
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from stockloom.dimensions.conformed import Dimensions
-from stockloom.functions.dates import (
-    date_id,
-    date_of_id,
-    monday_of,
-    sunday_of,
-    week_start,
-    weekly_dates,
-)
+from stockloom.functions.dates import date_id, date_of_id, start_of_week, week_start, weekly_dates
 from stockloom.functions.decimals import as_total, to_two_places, total, total_or_zero
 from stockloom.functions.sql import ROWS_SO_FAR, literal, over
 from stockloom.grains import ENTRY, ITEM, LOCATION, STOCK_KEY, VARIANT
@@ -25,27 +18,32 @@ from stockloom.operators.joins import join_aligned, lookup
 from stockloom.operators.keys import UNKNOWN_KEY, key_or_unknown
 from stockloom.operators.relational import aggregate, derive, project
 from stockloom.pricing.weekly import lowest_weekly_prices
-from stockloom.sales.velocity import recent_mondays
+from stockloom.sales.velocity import recent_weeks
 from stockloom.stock.ledger import costs_by_entry, dated_entries
 
 
-def history_weeks(history_start: date, as_of: date) -> list[date]:
-    """The Mondays of all weeks from the one holding `history_start` to the one holding `as_of`."""
-    return weekly_dates(calendar.MONDAY, monday_of(history_start), as_of)
+def history_weeks(dimensions: Dimensions, history_start: date) -> list[date]:
+    """The first days of all weeks from that of `history_start` to that of the reporting date."""
+    as_of, first_weekday = dimensions.as_of, dimensions.first_weekday
+    if history_start > as_of:
+        raise ValueError(f"the history starts on {history_start}, after the reporting date {as_of}")
+    return weekly_dates(first_weekday, start_of_week(history_start, first_weekday), as_of)
 
 
 def closing_runs(
-    item_ledger: DataFrame, history_start: date, as_of: date, flows: tuple[str, ...] = ()
+    item_ledger: DataFrame, history: Sequence[date], flows: Sequence[str] = ()
 ) -> DataFrame:
     """Weekly closing stock without the repetition: one row per stock key and week with entries.
 
-    `closing_stock` holds from the Monday `week` for a number of `weeks`. Entries from before the
-    history open its first week. The columns `flows` are summed over that week's own entries.
+    `history` is the result of `history_weeks`, whose first week is opened by all earlier entries.
+    `closing_stock` holds from the `week` that starts on that day, for a number of `weeks`. The
+    columns `flows` are summed over that week's own entries.
     """
-    first_week, next_week = monday_of(history_start), monday_of(as_of) + timedelta(weeks=1)
-    entries = dated_entries(item_ledger, last=sunday_of(as_of))
+    first_week, next_week = history[0], history[-1] + timedelta(weeks=1)
+    entries = dated_entries(item_ledger, last=next_week - timedelta(days=1))
+    own_week = week_start("day", first_week.weekday())
     weeks = aggregate(
-        derive(entries, week=f"greatest({week_start('day')}, {literal(first_week)})"),
+        derive(entries, week=f"greatest({own_week}, {literal(first_week)})"),
         [*STOCK_KEY, "week"],
         change=total_or_zero("quantity"),
         **{name: total_or_zero(f"if(day >= week, {name}, 0)") for name in flows},
@@ -56,8 +54,7 @@ def closing_runs(
         closing_stock=as_total(f"sum(change) {over(STOCK_KEY, ['week'], ROWS_SO_FAR)}"),
         weeks=f"CAST(datediff({following}, week) div 7 AS int)",
     )
-    # Only a history that starts after `as_of` has runs without weeks.
-    return runs.where("weeks > 0").drop("change")
+    return runs.drop("change")
 
 
 def stored_runs(weekly: DataFrame) -> DataFrame:
@@ -68,13 +65,13 @@ def stored_runs(weekly: DataFrame) -> DataFrame:
 def weekly_closing_stock(dimensions: Dimensions, history_start: date) -> DataFrame:
     """Net movement, cost, closing stock and prices per stock key for every week since it began.
 
-    Weeks are keyed by their Monday, and priced at the lowest weekly price of their Saturday.
+    Weeks are keyed by their first day, and priced at the lowest weekly price of their Saturday.
     """
-    tables, as_of = dimensions.tables, dimensions.as_of
+    tables, history = dimensions.tables, history_weeks(dimensions, history_start)
     flows = ("quantity", "cost_total", "cost_actual")
     costed = join_aligned(tables["item_ledger"], costs_by_entry(tables["value_entry"]), ENTRY)
-    runs = closing_runs(costed, history_start, as_of, flows)
-    first_week, last_day = monday_of(history_start), sunday_of(as_of)
+    runs = closing_runs(costed, history, flows)
+    first_week, last_day = history[0], history[-1] + timedelta(days=6)
     variants = lowest_weekly_prices(
         tables["item_variant"], tables["item"], tables["sales_price"], first_week, last_day
     )
@@ -84,13 +81,13 @@ def weekly_closing_stock(dimensions: Dimensions, history_start: date) -> DataFra
     runs = lookup(runs, variants, VARIANT)
     weeks = derive(
         project(runs, "*", later="explode(sequence(0, weeks - 1))"),
-        monday="date_add(week, 7 * later)",
-        week_no=f"int(datediff(monday, {literal(first_week)}) div 7)",
+        first_day="date_add(week, 7 * later)",
+        week_no=f"int(datediff(first_day, {literal(first_week)}) div 7)",
     )
     return project(
         weeks,
         *STOCK_KEY,
-        date_id=date_id("monday"),
+        date_id=date_id("first_day"),
         **{key: key_or_unknown(key) for key in ("location_key", "item_key", "variant_key")},
         **{name: as_total(f"if(later = 0, {name}, 0)") for name in flows},
         closing_stock="closing_stock",
@@ -107,9 +104,9 @@ def closing_stock_pivot(runs: DataFrame, dimensions: Dimensions) -> DataFrame:
     """
     columns = {
         f"closing_week_{ago}": total_or_zero(
-            f"if({literal(monday)} BETWEEN week AND last_week, closing_stock, NULL)"
+            f"if({literal(shown)} BETWEEN week AND last_week, closing_stock, NULL)"
         )
-        for ago, monday in enumerate(recent_mondays(dimensions.as_of))
+        for ago, shown in enumerate(recent_weeks(dimensions.as_of, dimensions.first_weekday))
     }
     spans = derive(runs, last_week="date_add(week, 7 * (weeks - 1))")
     locations = dimensions.locations.where(f"location_key != {UNKNOWN_KEY}")

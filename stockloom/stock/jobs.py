@@ -234,5 +234,6 @@ def _transfers(tables: Tables) -> DataFrame:
 
 
 def _closing_pivot(dimensions: Dimensions, history_start: date) -> DataFrame:
-    runs = history.closing_runs(dimensions.tables["item_ledger"], history_start, dimensions.as_of)
+    weeks = history.history_weeks(dimensions, history_start)
+    runs = history.closing_runs(dimensions.tables["item_ledger"], weeks)
     return history.closing_stock_pivot(runs, dimensions)

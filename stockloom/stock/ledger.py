@@ -3,6 +3,7 @@
 The item ledger holds signed movements, and the value entries hold what each movement cost.
 """
 
+from calendar import MONDAY
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -136,14 +137,14 @@ def ledger_summary(item_ledger: DataFrame, value_entry: DataFrame) -> DataFrame:
     return aggregate(_with_own_costs(entries, value_entry), STOCK_KEY, **_BALANCES, **_MOVEMENTS)
 
 
-def with_recency(movements: DataFrame, as_of: date) -> DataFrame:
+def with_recency(movements: DataFrame, as_of: date, first_weekday: int = MONDAY) -> DataFrame:
     """Add the days or weeks that have passed since each movement date."""
     return derive(
         movements,
         days_since_sold=days_since("last_sold_date", as_of),
         days_since_transfer=days_since("last_transfer_date", as_of),
-        weeks_exposed=weeks_since("first_receipt_date", as_of),
-        weeks_since_receipt=weeks_since("last_receipt_date", as_of),
+        weeks_exposed=weeks_since("first_receipt_date", as_of, first_weekday),
+        weeks_since_receipt=weeks_since("last_receipt_date", as_of, first_weekday),
     )
 
 

@@ -79,11 +79,11 @@ class Measures:
 
     def weekly_sales(self) -> DataFrame:
         """Recent till sales, one column per week."""
-        as_of = self.dimensions.as_of
+        as_of, first_weekday = self.dimensions.as_of, self.dimensions.first_weekday
         shown = self.corrections.only_weeks_shown
         weeks_back = velocity.PIVOT_WEEKS - 1 if shown else velocity.WEEKS_BACK
-        weeks = velocity.weekly_sales(self._located_sales, as_of, weeks_back)
-        return velocity.weekly_sales_pivot(weeks, as_of)
+        weeks = velocity.weekly_sales(self._located_sales, as_of, weeks_back, first_weekday)
+        return velocity.weekly_sales_pivot(weeks, as_of, first_weekday)
 
     def trailing_sales(self) -> DataFrame:
         """Net units sold in the trailing period."""

@@ -1,5 +1,6 @@
 """The stock mart on cases worked out by hand, as of Wednesday 2001-06-13."""
 
+from calendar import SUNDAY
 from datetime import date, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from stockloom.functions.sql import none_null
 from stockloom.grains import STOCK_KEY
 from stockloom.quality.constraints import require_unique
 from stockloom.sources.scratch import materialize
-from stockloom.stock import jobs, ledger
+from stockloom.stock import history, jobs, ledger, mart
 from stockloom.stock.measures import Measures
 from stockloom.stock.rules import Corrections
 from tests.support.compare import Expected
@@ -168,9 +169,9 @@ def test_a_key_repeats_per_unshipped_line_and_store_unless_corrected(spark, doub
 def test_the_corrected_mart_has_every_amount_exactly_once(spark, data_dir):
     staging = f"{data_dir}/sf0.01"
     expected = Expected(staging)
-    mart = materialize(jobs.current_stock_corrected(spark, staging))
+    corrected = materialize(jobs.current_stock_corrected(spark, staging))
 
-    require_unique(mart, STOCK_KEY)
+    require_unique(corrected, STOCK_KEY)
     for source, amount in [
         ("available_stock_corrected", "qty_available"),
         ("stock_on_hand", "cost_actual"),
@@ -179,7 +180,7 @@ def test_the_corrected_mart_has_every_amount_exactly_once(spark, data_dir):
     ]:
         counts = f"{amount} != 0 AND {none_null(STOCK_KEY)}"
         wanted = expected.of(source).filter(counts).select(*STOCK_KEY, amount).fetchall()
-        assert rows_of(mart.where(counts), *STOCK_KEY, amount) == in_order(wanted)
+        assert rows_of(corrected.where(counts), *STOCK_KEY, amount) == in_order(wanted)
 
 
 def test_which_keys_are_active(spark, extracts):
@@ -202,6 +203,27 @@ def test_which_keys_are_active(spark, extracts):
     ]
 
 
+def test_weeks_can_start_on_sunday(spark, extracts):
+    extracts.shop("L0")
+    extracts.add("item_card", unit_price=12)
+    extracts.add("item_variant")
+    extracts.price(7, "2001-06-16", "0001-01-01")
+    for day, quantity in [("2001-06-09", 1), ("2001-06-10", 10), ("2001-06-17", 100)]:
+        extracts.sale(day, quantity, "Posted")
+        extracts.movement(day, quantity)
+    tables = from_staging(spark, extracts.deliver())
+    dimensions, start = Dimensions(tables, AS_OF, first_weekday=SUNDAY), date(2001, 6, 1)
+    weeks = history.weekly_closing_stock(dimensions, start)
+
+    pivot = history.closing_stock_pivot(history.stored_runs(materialize(weeks)), dimensions)
+    detail = mart.current_stock_detail(dimensions, pivot)
+
+    assert rows_of(weeks, "date_id", "variant_price") == [(20010603, 12), (20010610, 7)]
+    shown = ("sold_week_0", "sold_week_1", "closing_week_0", "closing_week_1")
+    ages = ("weeks_exposed", "weeks_since_receipt")
+    assert rows_of(detail, *shown, *ages) == [(10, 1, 11, 1, 1, -1)]
+
+
 def test_ageing_bands_include_their_upper_bound(spark):
     ranks = {-5: 1, 30: 1, 31: 2, 90: 2, 91: 3, 180: 3, 181: 4, 270: 4, 271: 5, 364: 5, 365: 6}
     ranks |= {544: 6, 545: 7, 728: 7, 729: 8}
