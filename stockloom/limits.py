@@ -1,6 +1,6 @@
 """The sizes at which jobs switch between a simple plan and one that scales.
 
-A limit never changes a result. Each can be set on the session under its `setting`.
+A limit changes no result beyond the last bits of a double. Each can be set on the session.
 """
 
 from dataclasses import dataclass

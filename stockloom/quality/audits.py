@@ -125,7 +125,7 @@ def stock_cost_reconciliation(item_ledger: DataFrame, value_entry: DataFrame) ->
     costs = derive(ledger_entry_costs(value_entry), entry_no="ledger_entry_no")
     movements = project(item_ledger, *ENTRY, movement=f"struct({listed(STOCK_KEY)})")
     same_key = all_of(f"{name} = movement.{name}" for name in STOCK_KEY)
-    judged = derive(
+    classified = derive(
         lookup(costs, movements.hint("merge"), ENTRY),
         outcome=f"""CASE WHEN movement IS NULL THEN 'unknown_movement'
                          WHEN {same_key} IS NOT TRUE THEN 'other_stock_key'
@@ -133,7 +133,7 @@ def stock_cost_reconciliation(item_ledger: DataFrame, value_entry: DataFrame) ->
                          ELSE 'counted' END""",
     )
     return aggregate(
-        judged,
+        classified,
         ["company", "outcome"],
         bookings="count(*)",
         cost_total=total_or_zero(f"{or_zero('cost_actual')} + {or_zero('cost_expected')}"),

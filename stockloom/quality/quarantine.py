@@ -24,11 +24,11 @@ _TILL_LINE_FAULTS = {
 def screen(rows: DataFrame, faults: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """The rows without a fault, and the others with their first fault as `reject_reason`.
 
-    The rows are judged once, so the two parts add up even if the input changes meanwhile.
+    The rows are screened once, so the two parts add up even if the input changes meanwhile.
     """
     reasons = " ".join(f"WHEN {test} THEN {literal(reason)}" for reason, test in faults.items())
-    judged = materialize(derive(rows, **{REASON: f"CASE {reasons} END"}))
-    return judged.where(f"{REASON} IS NULL").drop(REASON), judged.where(f"{REASON} IS NOT NULL")
+    marked = materialize(derive(rows, **{REASON: f"CASE {reasons} END"}))
+    return marked.where(f"{REASON} IS NULL").drop(REASON), marked.where(f"{REASON} IS NOT NULL")
 
 
 def ingest_records(

@@ -1,4 +1,4 @@
--- Each booking of costs judged against the movement that it names.
+-- Each booking of costs compared with the movement that it names.
 SELECT c.company,
        CASE WHEN entry_no IS NULL THEN 'unknown_movement'
             WHEN c.location_code = e.location_code AND c.item_no = e.item_no

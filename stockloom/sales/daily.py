@@ -13,7 +13,7 @@ from stockloom.sales.till import dated_lines, store_days
 
 _MALFORMED_DATE = "(sale_date IS NOT NULL AND sales_date IS NULL)"
 
-# A day is judged against the same weekday of this many earlier weeks, an even number.
+# A day is compared with the same weekday of this many earlier weeks, an even number.
 _HISTORY_WEEKS = 8
 
 
@@ -64,7 +64,7 @@ def store_sales_anomalies(pos_sale: DataFrame, as_of: date, spreads: int = 6) ->
         f"ROWS BETWEEN {_HISTORY_WEEKS} PRECEDING AND 1 PRECEDING",
     )
     with_history = derive(days, history=f"collect_list(net_sales) {earlier_weeks}")
-    judged = derive(
+    scored = derive(
         with_history.where(f"size(history) = {_HISTORY_WEEKS}"),
         levels="sort_array(history)",
         expected=_middle("levels"),
@@ -72,7 +72,7 @@ def store_sales_anomalies(pos_sale: DataFrame, as_of: date, spreads: int = 6) ->
         spread=_middle("distances"),
     )
     return project(
-        judged.where(f"spread > 0 AND abs(net_sales - expected) > {spreads} * spread"),
+        scored.where(f"spread > 0 AND abs(net_sales - expected) > {spreads} * spread"),
         *STORE,
         "sales_date",
         "net_sales",

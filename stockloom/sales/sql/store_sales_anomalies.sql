@@ -16,7 +16,7 @@ WITH traded AS (
     FROM days d
     JOIN days h ON h.company = d.company AND h.store_no = d.store_no
         AND isodow(h.day) = isodow(d.day) AND d.day - h.day BETWEEN 7 AND 56
-), judged AS (
+), scored AS (
     SELECT company, store_no, day, amount, middle, median(abs(past - middle)) AS deviation
     FROM histories
     GROUP BY ALL
@@ -25,5 +25,5 @@ WITH traded AS (
 SELECT company, store_no, day AS sales_date, amount::DECIMAL(28, 4) AS net_sales,
        middle::DOUBLE AS expected, deviation::DOUBLE AS spread,
        if(amount > middle, 'high', 'low') AS direction
-FROM judged
+FROM scored
 WHERE deviation > 0 AND abs(amount - middle) > 6 * deviation
