@@ -94,10 +94,8 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> d
     """The features of each text by name. `variants` picks each text's row of lexicon weights."""
     words = Words(texts)
     count = words.total(np.ones(len(words.codes)))
-    features = {"log_words": np.log(count)}
-
     abusive = words.each(pc.is_in(words.terms, pa.array(INSULTS)))
-    features["insult_count"] = words.total(abusive)
+    features = {"insult_count": words.total(abusive)}
     features["insult_density"] = features["insult_count"] / count
     # Terms that the lexicon lacks get position -1, where a column of zeros is added.
     weight_table = np.pad(lexicon.weights, ((0, 0), (0, 1)))
@@ -113,6 +111,7 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> d
     addressing = words.each(pc.is_in(words.terms, pa.array(SECOND_PERSON)))
     features["second_person_density"] = words.total(addressing) / count
     features["aimed_abuse"] = words.total(_near(abusive, addressing, words.owners))
+    features["log_words"] = np.log(count)
     rates = {
         "capitals_rate": pc.utf8_is_upper(words.spellings),
         "punctuation_rate": words.edge_marks,

@@ -61,10 +61,10 @@ class Memo(dict):
 
     def __missing__(self, key: Hashable) -> Any:
         value = self._compute(key)
-        if len(self) >= self._capacity:
-            for _ in range(len(self) // 2):
-                self.popitem()
         if length_hint(key) <= _LONG_WORD:
+            if len(self) >= self._capacity:
+                for _ in range(len(self) // 2):
+                    self.popitem()
             self[key] = value
         return value
 
