@@ -30,11 +30,7 @@ GROUP_PERCENT_OF_TASK = Limit("spark.stockloom.maxGroupPercentOfTask", 50)
 BROADCAST_KEYS = Limit("spark.stockloom.maxBroadcastKeys", 2_000_000)
 
 # A larger stored table is searched by key range, which takes a job to work out, not scanned whole.
-FULL_SCAN_BYTES = Limit("spark.stockloom.maxFullScanBytes", 1024**3)
-
-# Up to these sizes, one task merges a batch or a table sooner than a shuffle could be set up.
-SMALL_BATCH_ROWS = Limit("spark.stockloom.smallBatchRows", 20_000)
-SMALL_TABLE_BYTES = Limit("spark.stockloom.smallTableBytes", 256 * 1024)
+FULL_SCAN_BYTES = Limit("spark.stockloom.maxFullScanBytes", 64 * 1024**2)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

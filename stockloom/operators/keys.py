@@ -33,34 +33,23 @@ def with_unknown_member(
 
 
 def assign_surrogate_keys(
-    rows: DataFrame,
-    column: str,
-    identity: Sequence[str],
-    *,
-    cohort: str,
-    after: int = 0,
-    split: bool = True,
+    rows: DataFrame, column: str, identity: Sequence[str], *, cohort: str, after: int = 0
 ) -> DataFrame:
     """Fill the nulls of `column` with consecutive numbers from `after` + 1.
 
     Rows are numbered by `cohort`, then by a hash bucket of `identity`, then by `identity`, so
     the numbers depend on the data alone and a retried task hands out the same ones.
 
-    With `split`, each bucket is numbered on its own and shifted by the sizes of those before it,
-    and only the list of bucket sizes is summed in one task. Rows that are known to be few can
-    do without, and get the same numbers.
+    Each bucket is numbered on its own and shifted by the sizes of those before it, so only the
+    list of bucket sizes is summed in one task.
     """
     digest = f"md5(concat_ws('|', {listed(identity)}))"
     bucket = ["_cohort", "_bucket"]
     count_new = f"count_if({column} IS NULL)"
     bucketed = project(rows, "*", _cohort=cohort, _bucket=f"left({digest}, {_BUCKET_DIGITS})")
-    if split:
-        sizes = aggregate(bucketed, bucket, _size=count_new)
-        earlier = f"coalesce(sum(_size) {over(_ALL_BUCKETS, bucket, ROWS_BEFORE)}, 0)"
-        placed = project(bucketed, "*", _place=f"{count_new} {over(bucket, identity, ROWS_SO_FAR)}")
-        bucketed = placed.join(project(sizes, *bucket, _offset=earlier), bucket, "left")
-        number = "_offset + _place"
-    else:
-        number = f"{count_new} {over(_ALL_BUCKETS, [*bucket, *identity], ROWS_SO_FAR)}"
-    numbered = derive(bucketed, **{column: f"coalesce({column}, {after} + {number})"})
+    sizes = aggregate(bucketed, bucket, _size=count_new)
+    earlier = f"coalesce(sum(_size) {over(_ALL_BUCKETS, bucket, ROWS_BEFORE)}, 0)"
+    placed = project(bucketed, "*", _place=f"{count_new} {over(bucket, identity, ROWS_SO_FAR)}")
+    shifted = placed.join(project(sizes, *bucket, _offset=earlier), bucket, "left")
+    numbered = derive(shifted, **{column: f"coalesce({column}, {after} + _offset + _place)"})
     return numbered.drop(*bucket, "_offset", "_place")

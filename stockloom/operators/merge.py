@@ -153,20 +153,13 @@ class MergeRule:
 
 
 def merge_changes(
-    stored: DataFrame | None,
-    batch: DataFrame,
-    rule: MergeRule,
-    last_key: int = 0,
-    small: bool = False,
+    stored: DataFrame | None, batch: DataFrame, rule: MergeRule, last_key: int = 0
 ) -> DataFrame:
     """The rows that one batch inserts or updates, as they are to be stored.
 
     `stored` needs only the rows with the batch's keys, and is None for an empty table.
-    `last_key` is the greatest surrogate key handed out so far. A batch that is known to be
-    `small` stays in one partition, which spares its shuffles.
+    `last_key` is the greatest surrogate key handed out so far.
     """
-    if small:
-        batch = batch.coalesce(1)
     changes = _batch_winners(batch, rule, rule.key).drop(*rule.preserved)
     if stored is not None and rule.reads_stored_rows:
         compared = _compared_columns(rule)
@@ -178,7 +171,7 @@ def merge_changes(
         else:
             paired = join_aligned(incoming, matches, rule.key)
         changes = paired.where(f"_stored IS NULL OR {accepted}").drop("_incoming", "_stored")
-    return _as_stored(changes, batch, rule, inserted_in=BATCH, last_key=last_key, small=small)
+    return _as_stored(changes, batch, rule, inserted_in=BATCH, last_key=last_key)
 
 
 def upsert(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
@@ -192,13 +185,8 @@ def upsert(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     return untouched.unionByName(changes)
 
 
-def replay(staged: DataFrame, rule: MergeRule, small: bool = False) -> DataFrame:
-    """The table that merging every batch in turn would leave, surrogate keys included.
-
-    Rows that are known to be `small` stay in one partition, which spares every shuffle.
-    """
-    if small:
-        staged = staged.coalesce(1)
+def replay(staged: DataFrame, rule: MergeRule) -> DataFrame:
+    """The table that merging every batch in turn would leave, surrogate keys included."""
     precedence = rule.on_match.precedence
     if precedence and not rule.surrogate_key:
         final = first_per_key(_matchable(staged, rule), rule.key, [*precedence, *rule.tie_break])
@@ -207,7 +195,7 @@ def replay(staged: DataFrame, rule: MergeRule, small: bool = False) -> DataFrame
         final = first_per_key(written, rule.key, _NEWEST_FIRST)
     inserted_in = f"coalesce(_first_batch, {BATCH})"
     final = final.drop(*rule.preserved)
-    return _as_stored(final, staged, rule, inserted_in=inserted_in, last_key=0, small=small)
+    return _as_stored(final, staged, rule, inserted_in=inserted_in, last_key=0)
 
 
 def merge_actions(staged: DataFrame, rule: MergeRule) -> DataFrame:
@@ -262,13 +250,7 @@ def _key_histories(staged: DataFrame, rule: MergeRule) -> DataFrame:
 
 
 def _as_stored(
-    rows: DataFrame,
-    staged: DataFrame,
-    rule: MergeRule,
-    *,
-    inserted_in: str,
-    last_key: int,
-    small: bool,
+    rows: DataFrame, staged: DataFrame, rule: MergeRule, *, inserted_in: str, last_key: int
 ) -> DataFrame:
     """Complete merged rows: add those that cannot match, number new ones, order the columns."""
     if rule.null_keys is NullKeys.DISTINCT:
@@ -284,6 +266,6 @@ def _as_stored(
         if rule.null_keys is NullKeys.DISTINCT:
             identity.append(f"if({none_null(rule.key)}, NULL, {VERSION})")
         rows = assign_surrogate_keys(
-            rows, rule.surrogate_key, identity, cohort=inserted_in, after=last_key, split=not small
+            rows, rule.surrogate_key, identity, cohort=inserted_in, after=last_key
         )
     return in_column_order(rows, list(types))

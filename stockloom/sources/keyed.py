@@ -59,11 +59,8 @@ class KeyedTable:
         `wanted_count` is an upper bound on the rows of `wanted`.
         """
         parts, on = self._table.state.parts, on or self.key
-        size = self._table.size_of(parts)
-        if size <= limits.SMALL_TABLE_BYTES.of(self._spark):
-            return self.read()
         rows = self._table.read_parts(parts)
-        if size > limits.FULL_SCAN_BYTES.of(self._spark):
+        if self._table.size_of(parts) > limits.FULL_SCAN_BYTES.of(self._spark):
             # Rows are written as they come out of a sort by key, so each page has a narrow range.
             rows = narrow_to_ranges(rows, wanted, on[0])
         rows = narrow_to_keys(rows, wanted, on, wanted_count)
@@ -112,8 +109,6 @@ class KeyedTable:
         parts = self._table.state.parts
         if len(parts) <= 1:
             rows = self._table.read_parts(parts)
-        elif self._table.size_of(parts) <= limits.SMALL_TABLE_BYTES.of(self._spark):
-            rows = self._newest(self._table.read_parts(parts).coalesce(1))
         else:
             base, changes = self._table.read_parts(parts[:1]), self._table.read_parts(parts[1:])
             changed_keys = project(changes, *self.key)

@@ -28,11 +28,6 @@ def read_staged(spark: SparkSession, staging_dir: str, table: StagingTable) -> D
     return in_column_order(rows, list(table.columns))
 
 
-def staged_bytes(spark: SparkSession, staging_dir: str, table: StagingTable) -> int:
-    """The size of a table's staged files."""
-    return Folder(spark, staging_path(staging_dir, table)).size()
-
-
 def verify_schema(spark: SparkSession, staging_dir: str, table: StagingTable) -> None:
     """Raise `SchemaMismatchError` unless the files hold every declared column in its type.
 

@@ -7,8 +7,6 @@ from stockloom import limits
 AS_IF_LARGE = {
     limits.GROUP_ROWS.setting: "3",
     limits.GROUP_PERCENT_OF_TASK.setting: "0",
-    limits.SMALL_BATCH_ROWS.setting: "0",
-    limits.SMALL_TABLE_BYTES.setting: "0",
     limits.FULL_SCAN_BYTES.setting: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -155,5 +155,5 @@ def test_surrogate_keys_are_dense_lasting_and_the_same_by_every_route(spark):
 
     assert [row[0] for row in final] == list(range(1, len(final) + 1))
     assert Counter(rows_of(first, "key", "id")) <= Counter(row[:2] for row in final)
-    assert rows_of(replay(staged.repartition(5), rule, small=True)) == final
+    assert rows_of(replay(staged.repartition(5), rule)) == final
     assert rows_of(upsert(first, staged.where("batch_no = 2"), rule)) == final
