@@ -5,10 +5,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from stockloom import limits
 from stockloom.curated.batches import BadBatchError, pending_batches
 from stockloom.curated.entities import Entity
 from stockloom.curated.tables import stored_entity
@@ -86,27 +84,24 @@ class Loader:
     def _store_changes(self, batch_no: int, staged: int) -> None:
         rule = self.entity.rule
         last_key = self.table.progress.get("last_key", 0)
-        written = Observation()
 
-        def progress() -> Progress:
-            observed = written.get
-            reports = [*self.reports, MergeReport(batch_no, staged, observed["rows"])]
+        def progress(written: int, top_key: int | None) -> Progress:
+            reports = [*self.reports, MergeReport(batch_no, staged, written)]
             return {
                 "merges": [asdict(report) for report in reports],
-                "last_key": max(last_key, observed["last_key"] or 0),
+                "last_key": max(last_key, top_key or 0),
             }
 
         batch = self._staged.where(f"{BATCH} = {batch_no}")
         stored = None
         if self.table.exists and rule.reads_stored_rows:
             stored = self.table.read_matching(batch, staged)
-        small = staged <= limits.SMALL_BATCH_ROWS.of(batch.sparkSession)
-        changes = merge_changes(stored, batch, rule, last_key, small).observe(
-            written,
-            F.expr("count(*) AS rows"),
-            F.expr(f"max({rule.surrogate_key or 0}) AS last_key"),
+        self.table.upsert(
+            merge_changes(stored, batch, rule, last_key),
+            progress,
+            written="count(*)",
+            top_key=f"max({rule.surrogate_key or 0})",
         )
-        self.table.upsert(changes, progress)
 
     @contextmanager
     def _reporting(self, failure: str) -> Iterator[None]:

@@ -39,7 +39,8 @@ class _LazyTables(Mapping[str, DataFrame]):
 def stored_entity(spark: SparkSession, warehouse_dir: str, entity: Entity) -> KeyedTable:
     """The place of one curated table in a warehouse."""
     path, rule = f"{warehouse_dir}/{CURATED_LAYER}/{entity.name}", entity.rule
-    return KeyedTable(spark, path, rule.key, null_keys_differ=rule.null_keys is NullKeys.DISTINCT)
+    sorted_by = next((name for name in rule.key if name != "company"), None)
+    return KeyedTable(spark, path, rule.key, rule.null_keys is NullKeys.DISTINCT, sorted_by)
 
 
 def from_warehouse(spark: SparkSession, warehouse_dir: str) -> Tables:

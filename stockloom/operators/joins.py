@@ -4,13 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from stockloom import limits
-from stockloom.functions.sql import all_of, any_of, listed
+from stockloom.functions.sql import all_of, any_of, listed, literal
 from stockloom.operators.relational import aggregate, project
 
-_RANGE_WIDTH = 2**20
 _MAX_RANGES = 64
 
 
@@ -108,22 +106,25 @@ def narrow_to_keys(
     return rows.join(hashes, F.expr(f"{key_hash} = _wanted_hash"), "left_semi")
 
 
-def narrow_to_ranges(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Let the scan of `rows` skip the numbers in `column` that are far from any in `wanted`.
+def narrow_to_ranges(
+    rows: DataFrame, wanted: DataFrame, column: str, wanted_count: int
+) -> DataFrame:
+    """Let the scan of `rows` skip the numbers or texts in `column` that are far from any wanted.
 
-    This pays for serial numbers, where new rows and a few corrections make a few short ranges.
-    With more ranges, or a column that is no number, `rows` come back whole. Runs a job.
+    The wanted values, of which there are at most `wanted_count`, are cut into up to 64 ranges of
+    equally many. Parquet passes over the files and pages outside those, which is most of them if
+    `rows` were written in order. Every row with a wanted value is kept. Runs a job.
     """
-    if not isinstance(rows.schema[column].dataType, IntegralType):
-        return rows
-    blocks = project(wanted, value=column, block=f"{column} div {_RANGE_WIDTH}")
-    ranges = aggregate(blocks, ["block"], low="min(value)", high="max(value)").take(_MAX_RANGES + 1)
-    if len(ranges) > _MAX_RANGES:
-        return rows
+    slices = min(max(wanted_count, 1), _MAX_RANGES)
+    values = project(wanted, value=column).distinct().repartitionByRange(slices, "value")
+    sliced = project(values, "value", slice="if(value IS NULL, NULL, spark_partition_id())")
+    ranges = aggregate(sliced, ["slice"], low="min(value)", high="max(value)").collect()
     return rows.where(
         any_of(
-            f"{column} IS NULL" if block is None else f"{column} >= {low} AND {column} <= {high}"
-            for block, low, high in ranges
+            f"{column} IS NULL"
+            if low is None
+            else f"{column} >= {literal(low)} AND {column} <= {literal(high)}"
+            for _, low, high in ranges
         )
     )
 

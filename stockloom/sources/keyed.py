@@ -2,11 +2,15 @@
 
 The first part of a keyed table is its base. An upsert adds one part that holds only the changed
 rows, and a reader prefers a key's newest row. Parts are folded together as they pile up.
+
+The base and the folded parts are range-partitioned and sorted, so that looking up a batch's keys
+reads only the files and pages near them.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stockloom import limits
 from stockloom.functions.sql import none_null
@@ -20,19 +24,28 @@ _REMOVED = "_removed"
 MAX_PARTS = 16
 # Folding rewrites the base only once the changes have grown to this share of it.
 _REWRITE_SHARE = 0.25
+# A page is the least that a lookup can read.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 1000}
 
 
 class KeyedTable:
     """A stored table with one row per key.
 
     Null is a key value like any other, unless `null_keys_differ`: then rows with a null in
-    their key are only ever added.
+    their key are only ever added. `sorted_by` is the key's most selective column, by default its
+    first.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], null_keys_differ: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        null_keys_differ: bool = False,
+        sorted_by: str | None = None,
     ) -> None:
         self.key = tuple(key)
+        self._sorted_by = sorted_by or key[0]
         self._null_keys_differ = null_keys_differ
         self._spark = spark
         self._table = StoredTable(spark, path)
@@ -47,6 +60,17 @@ class KeyedTable:
         """What the writer recorded along with its upserts."""
         return self._table.state.progress
 
+    @property
+    def version(self) -> list[str]:
+        """A mark that differs whenever the rows may, and that `changes_since` takes."""
+        return self._table.state.parts
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the stored columns; none before the first upsert."""
+        fields = self._table.state.schema.get("fields", [])
+        return [field["name"] for field in fields if field["name"] != _REMOVED]
+
     def read(self) -> DataFrame:
         """The current rows. A large base is only filtered, never grouped."""
         return self._current().drop(WRITTEN, _REMOVED)
@@ -56,13 +80,13 @@ class KeyedTable:
     ) -> DataFrame:
         """At least the current rows that agree with `wanted` on the key, or on a part of it.
 
-        `wanted_count` is an upper bound on the rows of `wanted`.
+        Such a part includes the sorting column. `wanted_count` bounds the rows of `wanted`.
         """
         parts, on = self._table.state.parts, on or self.key
         rows = self._table.read_parts(parts)
         if self._table.size_of(parts) > limits.FULL_SCAN_BYTES.of(self._spark):
             # Rows are written as they come out of a sort by key, so each page has a narrow range.
-            rows = narrow_to_ranges(rows, wanted, on[0])
+            rows = narrow_to_ranges(rows, wanted, self._sorted_by, wanted_count)
         rows = narrow_to_keys(rows, wanted, on, wanted_count)
         if len(parts) > 1:
             rows = self._newest(rows)
@@ -72,26 +96,43 @@ class KeyedTable:
         """The rows that the latest upsert stored or removed, until `compact` is called."""
         return self._table.read_parts(self._table.state.parts[-1:]).drop(WRITTEN, _REMOVED)
 
+    def changes_since(self, version: Sequence[str]) -> DataFrame | None:
+        """The old and new rows of every key upserted since; None if parts were folded meanwhile."""
+        parts = self._table.state.parts
+        if parts[: len(version)] != list(version):
+            return None
+        new = self._table.read_parts(parts[len(version) :])
+        earlier = self._table.read_parts(version)
+        old = lookup(earlier, project(new, *self.key), self.key, "left_semi", nulls_match=True)
+        return old.unionByName(new).drop(WRITTEN, _REMOVED)
+
     def upsert(
         self,
         changes: DataFrame,
-        progress: Callable[[], Progress] = dict,
+        progress: Callable[..., Progress] = dict,
         remove_when: str = "false",
+        **metrics: str,
     ) -> None:
         """Insert or replace rows, one per key, and remove the keys that meet `remove_when`.
 
-        `progress` is called once the rows are written, and its result is committed with them.
+        Once the rows are written, `progress` is called with the aggregates `metrics` over them,
+        and its result is committed with them.
         """
         if len(self._table.state.parts) >= MAX_PARTS:
             self._fold_parts()
         rows = project(changes, "*", **{_REMOVED: f"coalesce({remove_when}, false)"})
-        part = self._table.write_part(rows if self.exists else rows.where(f"NOT {_REMOVED}"))
-        self._table.commit(rows.schema, [*self._table.state.parts, part], progress())
+        if not self.exists:
+            rows = self._in_ranges(rows.where(f"NOT {_REMOVED}"))
+        written = Observation()
+        if metrics:
+            rows = rows.observe(written, *(F.expr(sql).alias(name) for name, sql in metrics.items()))
+        parts = [*self._table.state.parts, self._table.write_part(rows, **_SHORT_PAGES)]
+        self._table.commit(rows.schema, parts, progress(**(written.get if metrics else {})))
 
     def compact(self) -> None:
         """Rewrite the table as a single part, which makes reading it a plain scan."""
         if len(self._table.state.parts) > 1:
-            self._table.replace(self._current().drop(WRITTEN))
+            self._rewrite(self._current(), after=[])
 
     def unused_folders(self) -> list[str]:
         """Paths of folded and abandoned parts, for a retention job to remove."""
@@ -102,8 +143,14 @@ class KeyedTable:
         if self._table.size_of(changes) >= _REWRITE_SHARE * self._table.size_of([base]):
             self.compact()
         else:
-            folded = self._newest(self._table.read_parts(changes)).drop(WRITTEN)
-            self._table.commit(folded.schema, [base, self._table.write_part(folded)])
+            self._rewrite(self._newest(self._table.read_parts(changes)), after=[base])
+
+    def _rewrite(self, rows: DataFrame, after: list[str]) -> None:
+        rows = self._in_ranges(rows.drop(WRITTEN))
+        self._table.commit(rows.schema, [*after, self._table.write_part(rows, **_SHORT_PAGES)])
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*dict.fromkeys([self._sorted_by, *self.key]))
 
     def _current(self) -> DataFrame:
         parts = self._table.state.parts

@@ -43,6 +43,10 @@ def _commit_file(number: int) -> str:
     return f"commits/{number:08d}.json"
 
 
+def _part_prefix(number: int) -> str:
+    return f"{WRITTEN}={number:08d}"
+
+
 class StoredTable:
     """A table as it stood when it was opened, plus the writes made through this object."""
 
@@ -77,19 +81,24 @@ class StoredTable:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        progress: Progress | None = None,
     ) -> None:
         """Make `rows` the whole table, unless `check` raises on seeing them as written."""
         part = self.write_part(rows, partition_by)
         if check:
             check(self._spark.read.schema(rows.schema).parquet(self._data_path(part)))
-        self.commit(rows.schema, [part])
+        self.commit(rows.schema, [part], progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add `rows` to the table."""
         self.commit(rows.schema, [*self.state.parts, self.write_part(rows)], progress)
 
     def replace_partitions(
-        self, rows: DataFrame, column: str, values: Iterable[int | date]
+        self,
+        rows: DataFrame,
+        column: str,
+        values: Iterable[int | date],
+        progress: Progress | None = None,
     ) -> None:
         """Replace the partitions of `column` that have the given values, and keep the others.
 
@@ -101,27 +110,38 @@ class StoredTable:
         if strays := set(filled) - replaced:
             raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
         kept = [old for old in self.state.parts if old.rpartition("/")[2] not in replaced]
-        self.commit(rows.schema, [*kept, *(f"{part}/{name}" for name in filled)])
+        self.commit(rows.schema, [*kept, *(f"{part}/{name}" for name in filled)], progress)
 
     def partition_values(self) -> list[str]:
         """The sorted values, as text, of the partitions that `replace_partitions` has filled."""
         return sorted(part.rpartition("=")[2] for part in self.state.parts)
 
     def unused_folders(self) -> list[str]:
-        """Paths of superseded and abandoned writes, for a retention job to remove."""
-        if not self._folder.exists("data"):
-            return []
-        used = {part.partition("/")[0] for part in self.state.parts}
-        unused = [name for name in self._folder.subfolders("data") if name not in used]
-        return [self._data_path(name) for name in unused]
+        """Paths of superseded writes and partitions, for a retention job to remove.
 
-    def write_part(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        An uncommitted write may still be running, so it is listed only once a commit has taken
+        its number. Readers that opened the table before the last commit may still need these.
+        """
+        if not self.exists:
+            return []
+        used = set(self.state.parts)
+        partly_used = {part.partition("/")[0] for part in used} - used
+        paths = []
+        for name in self._folder.subfolders("data"):
+            if name in partly_used:
+                paths += [f"{name}/{inner}" for inner in self._folder.subfolders(f"data/{name}")]
+            elif name < _part_prefix(self.state.number + 1):
+                paths.append(name)
+        return [self._data_path(path) for path in paths if path not in used]
+
+    def write_part(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: int) -> str:
         """Write rows to a new folder, unseen until a commit lists the name returned."""
-        part = f"{WRITTEN}={self.state.number + 1:08d}-{uuid4().hex[:8]}"
+        part = f"{_part_prefix(self.state.number + 1)}-{uuid4().hex[:8]}"
         if partition_by:
             # Few files per partition, while a large partition is still split among tasks.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.parquet(self._data_path(part), partitionBy=list(partition_by) or None)
+        writer = rows.write.options(**options)
+        writer.parquet(self._data_path(part), partitionBy=list(partition_by) or None)
         return part
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:

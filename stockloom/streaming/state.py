@@ -94,9 +94,10 @@ class RunningTotals:
         groups: Sequence[str],
         count: str,
         sums: Mapping[str, str],
+        sorted_by: str,
     ) -> None:
-        """`groups` are columns of the rows; `count` and `sums` name the results."""
-        self.table = KeyedTable(spark, path, groups)
+        """`groups` are columns, most selective `sorted_by`; `count` and `sums` name results."""
+        self.table = KeyedTable(spark, path, groups, sorted_by=sorted_by)
         self._groups, self._count, self._sums = groups, count, sums
 
     def follow(self, source: LatestRows) -> None:

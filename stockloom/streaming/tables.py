@@ -84,6 +84,7 @@ class StockOnHand(_LiveTotals):
             groups=STOCK_KEY,
             count="entries",
             sums={"qty_on_hand": "quantity", "qty_remaining": "remaining_quantity"},
+            sorted_by="item_no",
         )
 
     def source(self, read: Reader) -> DataFrame:
@@ -103,6 +104,7 @@ class HourlyStoreSales(_LiveTotals):
             groups=(*STORE, "hour_start"),
             count="line_count",
             sums={"qty_sold": "-quantity", "net_sales": "-net_amount"},
+            sorted_by="store_no",
         )
 
     def source(self, read: Reader) -> DataFrame:

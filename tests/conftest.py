@@ -47,6 +47,8 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the sample staging areas sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -50,3 +50,20 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def metric(result: DataFrame, node_name: str, name: str) -> list[int]:
+    """Run a query, and give a metric of each plan node whose name starts with `node_name`."""
+    result.collect()
+    pending, values = [result._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+            if node.nodeName().startswith(node_name):
+                values.append(node.metrics().apply(name).value())
+    return values

@@ -12,7 +12,7 @@ from stockloom.sources.keyed import KeyedTable
 from stockloom.sources.scratch import materialize, shared_root
 from stockloom.sources.stored import StoredTable
 from tests.support.failures import crash_before_commit
-from tests.support.frames import frame, in_order, rows_of
+from tests.support.frames import frame, in_order, metric, rows_of
 
 SCHEMA = "id int, value string"
 
@@ -52,6 +52,9 @@ def test_failed_writes_leave_the_table_as_it_was(spark, path):
 
     reopened = StoredTable(spark, path)
     assert rows_of(reopened.read()) == [(1, "kept")]
+    # Until another write takes their number, they cannot be told from writes still running.
+    assert reopened.unused_folders() == []
+    reopened.append(twins)
     assert len(reopened.unused_folders()) == 3
 
 
@@ -72,6 +75,9 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, path):
 
     assert rows_of(table.read()) == [(1, "a"), (2, "new"), (4, "new")]
     assert untouched and untouched < set(table.read().inputFiles())
+    assert [Path(folder).name for folder in table.unused_folders()] == ["id=2", "id=3"]
+    live_files = " ".join(table.read().inputFiles())
+    assert not any(folder in live_files for folder in table.unused_folders())
     with pytest.raises(ValueError, match="id=1"):
         table.replace_partitions(frame(spark, SCHEMA, [(1, "stray")]), "id", [2])
 
@@ -113,6 +119,18 @@ def test_a_keyed_table_behaves_like_a_dict_while_its_parts_are_folded(
     assert len(table.unused_folders()) == len(list(Path(path, "data").iterdir())) - 1
 
 
+@pytest.mark.parametrize("code", ["id", "format_string('SO-%07d', id)"], ids=["number", "text"])
+def test_a_few_scattered_keys_are_found_without_reading_the_table(large_spark, path, code):
+    rows = large_spark.range(400_000).selectExpr("'C0' AS company", f"{code} AS code", "id")
+    table = KeyedTable(large_spark, path, ["company", "code"], sorted_by="code")
+    table.upsert(rows.repartition("id"))
+
+    found = table.read_matching(rows.where("id % 20000 = 7"), 20)
+
+    assert rows_of(found, "id") == [(number,) for number in range(7, 400_000, 20_000)]
+    assert 20 <= sum(metric(found, "Scan parquet", "numOutputRows")) <= 400_000 / 10
+
+
 def test_rows_are_materialized_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert rows_of(stored) == [(0,), (1,), (2,)]
