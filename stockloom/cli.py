@@ -16,6 +16,7 @@ _OPTIONS = {
     "as_of": (date.fromisoformat, "reporting date (default: %(default)s)"),
     "history_start": (date.fromisoformat, "first day of weekly history (default: %(default)s)"),
     "cut_off": (date.fromisoformat, "last day that the model may see (default: %(default)s)"),
+    "training_cut_offs": (int, "earlier cut-offs to take examples from (default: %(default)s)"),
     "store_no": (str, "store number (default: %(default)s)"),
     "year_start_month": (int, "first month of the financial year (default: %(default)s)"),
 }

@@ -8,15 +8,12 @@ from stockloom.forecasting.horizon import HORIZON_DAYS, horizon_end
 from stockloom.forecasting.linear import fit_linear_predictor
 from stockloom.functions.dates import days_since
 from stockloom.functions.decimals import total_or_zero
-from stockloom.functions.sql import literal
+from stockloom.functions.sql import literal, over
 from stockloom.grains import ITEM
 from stockloom.operators.relational import aggregate, derive, project
 from stockloom.sales.till import units_sold
 from stockloom.sources.scratch import materialize
 
-# Earlier cut-offs to learn from, one horizon apart: a year, so that every season is seen once.
-_TRAINING_CUT_OFFS = 13
-
 # Periods of units sold, as the first and last day counted back from a cut-off, which is day 0.
 _PERIODS = {
     "actual_units": (-HORIZON_DAYS, -1),
@@ -27,15 +24,21 @@ _PERIODS = {
     "two_months_before": (56, 83),
 }
 
-# The model sees no change beyond this factor, and no item weighs more than this many small ones.
-# Otherwise one barcode scanned as a quantity would decide the forecast for every item.
-_MAX_FACTOR = 50
-_MAX_WEIGHT = 30
-
 _LEVEL = "double(1 + recent_units)"
+
+
+def _share_beside_level(units: str) -> str:
+    """Units as a share of themselves plus the recent level: 0.5 for no change, and always below 1.
+
+    On this scale a barcode that was scanned as a quantity is one odd example and not a giant one,
+    so nothing needs to be clipped or left out.
+    """
+    return f"double({units}) / (double({units}) + {_LEVEL})"
+
+
 _FEATURES = (
     *(
-        f"ln(least(greatest((1 + {pace}) / {_LEVEL}, 1 / {_MAX_FACTOR}), {_MAX_FACTOR}))"
+        _share_beside_level(f"1 + {pace}")
         for pace in ("4 * last_week", "2 * last_fortnight", "month_before", "two_months_before")
     ),
     f"1 / {_LEVEL}",
@@ -46,17 +49,17 @@ _FEATURES = (
 def forecast_item_demand(pos_sale: DataFrame, cut_off: date) -> DataFrame:
     """Forecast the units of each item that sold in the twelve weeks up to the cut-off.
 
-    A Poisson regression over all items learns by what factor sales change from one four-week
-    period to the next, given their recent trend and how long the item has been on sale. Without
-    enough history to learn from, the forecast repeats the last four weeks.
+    A fractional logistic regression learns, from every item and every earlier four-week period,
+    by what factor sales change from one period to the next, given their recent trend and how long
+    the item has been on sale. With nothing to learn from, the forecast repeats the last period.
     """
     snapshots = materialize(_snapshots(pos_sale, cut_off))
     predictor = fit_linear_predictor(
         snapshots.where("periods_back > 0"),
-        "poisson",
-        label=f"least(actual_units / {_LEVEL}, {_MAX_FACTOR})",
+        "binomial",
+        label=_share_beside_level("actual_units"),
         features=_FEATURES,
-        weight=f"least(sqrt({_LEVEL}), {_MAX_WEIGHT})",
+        weight=f"ln(1 + {_LEVEL})",
     )
     return project(
         snapshots.where("periods_back = 0"),
@@ -77,14 +80,17 @@ def _snapshots(pos_sale: DataFrame, cut_off: date) -> DataFrame:
         units="sum(units)",
         age="max(age)",
     )
+    # A week is the outcome of one cut-off, and part of the history of the three after it.
+    outcome_of = f"int(floor(age / {HORIZON_DAYS})) + 1"
+    launched = derive(weeks, launch_age=f"max(age) {over(ITEM)}")
     seen_from = derive(
-        project(weeks, "*", periods_back=f"explode(sequence(0, {_TRAINING_CUT_OFFS}))"),
+        project(launched, "*", periods_back=f"explode(sequence({outcome_of} - 3, {outcome_of}))"),
         age=f"age - periods_back * {HORIZON_DAYS}",
     )
     snapshots = aggregate(
-        seen_from,
+        seen_from.where("periods_back >= 0"),
         [*ITEM, "periods_back"],
-        days_on_sale="max(age)",
+        days_on_sale=f"max(launch_age - periods_back * {HORIZON_DAYS})",
         **{
             name: total_or_zero(f"if(age BETWEEN {first} AND {last}, units, NULL)")
             for name, (first, last) in _PERIODS.items()

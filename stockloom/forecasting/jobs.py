@@ -31,10 +31,14 @@ def forecast_item_demand(
 
 
 def predict_slow_stock(
-    spark: SparkSession, source_dir: str, cut_off: date = BACKTEST_CUT_OFF
+    spark: SparkSession,
+    source_dir: str,
+    cut_off: date = BACKTEST_CUT_OFF,
+    training_cut_offs: int = 3,
 ) -> DataFrame:
     """The risk that stock goes unsold for four weeks, to guide markdowns and transfers."""
-    return slow_stock.predict_slow_stock(curated_tables(spark, source_dir)["item_ledger"], cut_off)
+    item_ledger = curated_tables(spark, source_dir)["item_ledger"]
+    return slow_stock.predict_slow_stock(item_ledger, cut_off, training_cut_offs)
 
 
 def cluster_item_lifecycles(

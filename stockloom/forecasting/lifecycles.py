@@ -19,7 +19,6 @@ _PERIOD_DAYS = 28
 _SHARES = tuple(f"share_{period}" for period in range(1, 7))
 
 _SEEDS = (1, 2, 3)
-_CURVES_PER_TASK = 200_000
 # Partial sums arrive in any order, which moves the last bits of a mean between runs.
 _PLACES = 11
 
@@ -44,13 +43,20 @@ def launch_curves(pos_sale: DataFrame, as_of: date) -> DataFrame:
     return aggregate(early, ITEM, **{name: share(period) for period, name in enumerate(_SHARES)})
 
 
-def cluster_item_lifecycles(pos_sale: DataFrame, as_of: date, clusters: int = 5) -> DataFrame:
-    """The `launch_curves` with their k-means cluster and their distance from its mean."""
+def cluster_item_lifecycles(
+    pos_sale: DataFrame, as_of: date, clusters: int = 5, partitions: int = 16
+) -> DataFrame:
+    """The `launch_curves` with their k-means cluster and their distance from its mean.
+
+    Seeding samples each partition. So that reruns agree on any cluster, the curves are dealt by
+    their key into a fixed number of `partitions`.
+    """
     curves = materialize(launch_curves(pos_sale, as_of))
     count = curves.count()
     if not count:
         return derive(curves, cluster_no="0", distance="0D")
-    gaps = f"array({listed(map(_squared_distance, _fit_centres(curves, count, clusters)))})"
+    laid_out = curves.repartition(partitions, *ITEM).sortWithinPartitions(*ITEM)
+    gaps = f"array({listed(map(_squared_distance, _fit_centres(laid_out, count, clusters)))})"
     nearest = "int(array_position(gaps, array_min(gaps))) - 1"
     assigned = derive(curves, gaps=gaps, cluster_no=nearest)
     means = aggregate(assigned, ["cluster_no"], **{name: f"avg({name})" for name in _SHARES})
@@ -62,9 +68,7 @@ def cluster_item_lifecycles(pos_sale: DataFrame, as_of: date, clusters: int = 5)
 
 def _fit_centres(curves: DataFrame, count: int, clusters: int) -> list[list[float]]:
     """The centres of the best of several runs, since a single run can settle poorly."""
-    # Seeding samples each partition, so the layout is fixed by the data alone.
-    laid_out = curves.repartition(count // _CURVES_PER_TASK + 1, *ITEM).sortWithinPartitions(*ITEM)
-    shares = project(laid_out, shares=f"array({listed(_SHARES)})")
+    shares = project(curves, shares=f"array({listed(_SHARES)})")
     points = shares.select(array_to_vector("shares").alias("features"))
 
     def fit(seed: int) -> KMeansModel:

@@ -1,5 +1,6 @@
 """Generalized linear models, fitted by MLlib and applied as a plain column expression."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame
 from stockloom.functions.sql import listed, literal
 from stockloom.operators.relational import project
 
-_MIN_EXAMPLES = 50
+log = logging.getLogger(__name__)
+
 _RIDGE_PENALTY = 0.01
 _TOLERANCE = 1e-3
 # Partial sums arrive in any order, which moves the last bits of a coefficient between runs.
@@ -25,7 +27,8 @@ def fit_linear_predictor(
 ) -> str | None:
     """Fit a model with the family's canonical link, and return its linear predictor.
 
-    Returns None when the examples are too few or all have the same label.
+    The ridge penalty copes with few examples. Only when there are none, or all have the same
+    label, is there nothing to fit: then a warning is logged and None returned.
     """
     training = project(
         examples,
@@ -35,7 +38,8 @@ def fit_linear_predictor(
     ).persist()
     try:
         count, varied = training.selectExpr("count(*)", "min(label) < max(label)").first()
-        if count < _MIN_EXAMPLES or not varied:
+        if not varied:
+            log.warning("no model of %s: none of the %d examples differ in it", label, count)
             return None
         model = GeneralizedLinearRegression(
             family=family, weightCol="weight", regParam=_RIDGE_PENALTY, tol=_TOLERANCE

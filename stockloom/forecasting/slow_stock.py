@@ -14,11 +14,6 @@ from stockloom.operators.relational import aggregate, derive, project
 from stockloom.sources.scratch import materialize
 from stockloom.stock.ledger import IS_SALE, dated_entries
 
-# Earlier cut-offs to learn from, one horizon apart.
-_TRAINING_CUT_OFFS = 3
-# Stands in for the days since something that never happened.
-_LONG_AGO = 1000
-
 _FEATURES = tuple(
     f"ln(1 + {measure})"
     for measure in (
@@ -36,14 +31,19 @@ _FEATURES = tuple(
 )
 
 
-def predict_slow_stock(item_ledger: DataFrame, cut_off: date) -> DataFrame:
+def predict_slow_stock(
+    item_ledger: DataFrame, cut_off: date, training_cut_offs: int = 3
+) -> DataFrame:
     """For each stock key in stock at the cut-off, the chance that it then goes unsold.
 
     A logistic regression learns from earlier cut-offs how the key's own sales, and those of its
-    item everywhere, foretell that. Without enough history to learn from, sales are taken to
-    arrive at random at the last quarter's rate.
+    item everywhere, foretell that. With nothing to learn from, sales are taken to arrive at random
+    at the last quarter's rate.
+
+    `training_cut_offs` bounds the labelled examples: they are the keys in stock at that many
+    earlier cut-offs, four weeks apart. Their features cover the whole ledger before each.
     """
-    stocked = _with_item_sales(materialize(_snapshots(item_ledger, cut_off)))
+    stocked = _with_item_sales(materialize(_snapshots(item_ledger, cut_off, training_cut_offs)))
     predictor = fit_linear_predictor(
         stocked.where("periods_back > 0"), "binomial", label="unsold", features=_FEATURES
     )
@@ -56,7 +56,7 @@ def predict_slow_stock(item_ledger: DataFrame, cut_off: date) -> DataFrame:
     )
 
 
-def _snapshots(item_ledger: DataFrame, cut_off: date) -> DataFrame:
+def _snapshots(item_ledger: DataFrame, cut_off: date, earlier: int) -> DataFrame:
     """Each stock key as it looked at the cut-off, and a number of `periods_back` before it."""
     entries = project(
         dated_entries(item_ledger, last=horizon_end(cut_off)),
@@ -64,7 +64,7 @@ def _snapshots(item_ledger: DataFrame, cut_off: date) -> DataFrame:
         "quantity",
         "day",
         sold=f"coalesce({IS_SALE} AND quantity < 0, false)",
-        periods_back=f"explode(sequence(0, {_TRAINING_CUT_OFFS}))",
+        periods_back=f"explode(sequence(0, {earlier}))",
     )
     snapshots = aggregate(
         derive(entries, age=f"{days_since('day', cut_off)} - periods_back * {HORIZON_DAYS}"),
@@ -74,7 +74,7 @@ def _snapshots(item_ledger: DataFrame, cut_off: date) -> DataFrame:
         month_sales="count_if(sold AND age BETWEEN 0 AND 27)",
         quarter_sales="count_if(sold AND age BETWEEN 0 AND 83)",
         all_sales="count_if(sold AND age >= 0)",
-        days_since_sale=f"min(if(sold AND age >= 0, least(age, {_LONG_AGO}), {_LONG_AGO}))",
+        days_since_sale="coalesce(min(age) FILTER (WHERE sold AND age >= 0), max(age))",
         days_since_receipt="min(age) FILTER (WHERE quantity > 0 AND age >= 0)",
         days_stocked="max(age)",
     )

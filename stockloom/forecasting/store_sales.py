@@ -13,10 +13,11 @@ from stockloom.operators.relational import aggregate, derive, project, stack
 from stockloom.sales.till import dated_lines, store_days
 from stockloom.sources.scratch import materialize
 
-# The days before the cut-off that set a store's level, its spread and its weekday pattern.
+# The days before the cut-off that set a store's current level and its spread.
 _LEVEL_DAYS = 28
 _SPREAD_DAYS = 84
-_PATTERN_DAYS = 364
+# After this many trading days, a store's own weekday pattern weighs as much as that of all stores.
+_HALF_TRUST_DAYS = 364
 
 # The half-width of a 95% interval, in standard deviations.
 _INTERVAL_WIDTH = 1.96
@@ -28,8 +29,9 @@ _WHOLE_WEEK = over(STORE, ["weekday"], "ROWS BETWEEN UNBOUNDED PRECEDING AND UNB
 def forecast_store_sales(pos_sale: DataFrame, cut_off: date) -> DataFrame:
     """Forecast each day after the cut-off for every store that has traded, beside the actual.
 
-    A day's forecast is the store's recent level times a factor for the weekday. The interval
-    comes from how far the store's recent days lay from that, and is wider on busier weekdays.
+    A day's forecast is the store's recent level times a factor for the weekday, which is learned
+    from its whole history. The interval comes from how far the store's recent days lay from that,
+    and is wider on busier weekdays.
     """
     days = materialize(store_days(dated_lines(pos_sale, last=horizon_end(cut_off))))
     weekdays = _weekday_history(days.where(f"day <= {literal(cut_off)}"), cut_off)
@@ -60,8 +62,8 @@ def _weekday_history(days: DataFrame, cut_off: date) -> DataFrame:
         stack([traded, every_weekday]),
         [*STORE, "weekday"],
         oldest="max(age)",
-        trading_days=f"count_if(age < {_PATTERN_DAYS})",
-        pattern_sales=total_or_zero(f"if(age < {_PATTERN_DAYS}, greatest(net_sales, 0), NULL)"),
+        trading_days="count(age)",
+        pattern_sales=total_or_zero("greatest(net_sales, 0)"),
         level_sales=total_or_zero(f"if(age < {_LEVEL_DAYS}, net_sales, NULL)"),
         spread_sales=total_or_zero(f"if(age < {_SPREAD_DAYS}, net_sales, NULL)"),
         spread_squares=or_zero(f"double(sum(if(age < {_SPREAD_DAYS}, {square}, NULL)))"),
@@ -87,7 +89,7 @@ def _with_level_and_factor(weekdays: DataFrame) -> DataFrame:
         weighed,
         group_share=f"coalesce({ratio('group_sales', 'group_week')}, 1 / 7)",
         own_share=f"coalesce({ratio('pattern_sales', 'own_week')}, group_share)",
-        trust=f"days_traded / (days_traded + {_PATTERN_DAYS})",
+        trust=f"days_traded / (days_traded + {_HALF_TRUST_DAYS})",
         factor="7 * (trust * own_share + (1 - trust) * group_share)",
         forecast=f"factor * double(recent_sales) / least(days_open, {_LEVEL_DAYS})",
     )

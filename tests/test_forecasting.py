@@ -154,13 +154,23 @@ def test_one_absurd_quantity_does_not_spoil_the_other_forecasts(spark, staging):
     assert total_forecast(stack([pos_sale, mishap])) == pytest.approx(usual, rel=0.02)
 
 
-def test_a_single_sale_gives_the_fallback_predictions(spark, extracts):
+def test_a_handful_of_old_examples_are_learned_from(spark, extracts, caplog):
+    for period, units in enumerate([10, 20, 40]):
+        extracts.sale(str(date(2021, 1, 6) + timedelta(weeks=4 * period)), units, item_no="old")
+    extracts.sale("2024-05-15", 3)
+    (forecast,) = rows_of(jobs.forecast_item_demand(spark, extracts.deliver()), "forecast_units")
+    assert forecast != (3.0,)
+    assert "no model" not in caplog.text
+
+
+def test_a_single_sale_gives_the_fallback_predictions(spark, extracts, caplog):
     extracts.sale("2024-05-15", 3, net_amount=-70)
     extracts.movement("2024-05-15", 3)
     staging = extracts.deliver()
 
     assert rows_of(jobs.forecast_item_demand(spark, staging), "forecast_units") == [(3.0,)]
     assert rows_of(jobs.predict_slow_stock(spark, staging), "risk") == [(1.0,)]
+    assert caplog.text.count("no model") == 2
     assert jobs.forecast_store_sales(spark, staging).count() == 28
     assert jobs.cluster_item_lifecycles(spark, staging).isEmpty()
     clustered = jobs.cluster_item_lifecycles(spark, staging, as_of=date(2025, 1, 1))
