@@ -4,13 +4,21 @@ Marts take a `Tables` mapping. It can be a stored warehouse, a plain dict of Dat
 `from_staging`, which answers a one-off question without loading a warehouse first.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
+from datetime import date
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.curated.entities import ENTITIES, Entity
+from stockloom import limits
+from stockloom.curated.entities import ENTITIES, POS_SALE, Entity
+from stockloom.functions.dates import dated_between
+from stockloom.grains import STORE
+from stockloom.operators.joins import narrow_to_keys
 from stockloom.operators.merge import NullKeys, replay
+from stockloom.operators.relational import derive
 from stockloom.sources.folders import Folder
 from stockloom.sources.keyed import KeyedTable
 from stockloom.sources.staging import read_staged
@@ -25,9 +33,11 @@ class _LazyTables(Mapping[str, DataFrame]):
 
     def __init__(self, open_table: Callable[[Entity], DataFrame]) -> None:
         self._open = cache(lambda name: open_table(ENTITIES[name]))
+        self._opening = {name: Lock() for name in ENTITIES}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name)
+        with self._opening[name]:
+            return self._open(name)
 
     def __iter__(self) -> Iterator[str]:
         return iter(ENTITIES)
@@ -36,6 +46,18 @@ class _LazyTables(Mapping[str, DataFrame]):
         return len(ENTITIES)
 
 
+class _ReplayedTables(_LazyTables):
+    """Works out each curated table from its staged rows."""
+
+    def __init__(self, spark: SparkSession, staging_dir: str) -> None:
+        super().__init__(lambda entity: replay(self.staged(entity), entity.rule))
+        self._spark, self._staging_dir = spark, staging_dir
+
+    def staged(self, entity: Entity) -> DataFrame:
+        """All versions of an entity's rows."""
+        return entity.incoming(read_staged(self._spark, self._staging_dir, entity.source))
+
+
 def stored_entity(spark: SparkSession, warehouse_dir: str, entity: Entity) -> KeyedTable:
     """The place of one curated table in a warehouse."""
     path, rule = f"{warehouse_dir}/{CURATED_LAYER}/{entity.name}", entity.rule
@@ -50,14 +72,33 @@ def from_warehouse(spark: SparkSession, warehouse_dir: str) -> Tables:
 
 def from_staging(spark: SparkSession, staging_dir: str) -> Tables:
     """The curated tables as loading every staged batch would leave them, with nothing stored."""
-
-    def replayed(entity: Entity) -> DataFrame:
-        return replay(entity.incoming(read_staged(spark, staging_dir, entity.source)), entity.rule)
-
-    return _LazyTables(replayed)
+    return _ReplayedTables(spark, staging_dir)
 
 
 def curated_tables(spark: SparkSession, source_dir: str) -> Tables:
     """The curated tables of a folder that is either a loaded warehouse or a staging area."""
     is_warehouse = Folder(spark, source_dir).exists(CURATED_LAYER)
     return from_warehouse(spark, source_dir) if is_warehouse else from_staging(spark, source_dir)
+
+
+def till_lines_since(tables: Tables, first: date) -> DataFrame:
+    """The curated till lines with a valid date from `first` on. Older ones reach no shuffle.
+
+    In staging a later version may move a line into or out of the period. So the receipts that
+    have any version in it are found first, and all their versions compete. Where those receipts
+    are too many to broadcast, they are looked for in runs of consecutive numbers.
+    """
+    is_recent = dated_between("sale_date", first)
+    if not isinstance(tables, _ReplayedTables):
+        return tables[POS_SALE.name].where(is_recent)
+    staged = tables.staged(POS_SALE)
+    count = staged.where(is_recent).count()
+    run_length = math.ceil((count + 1) / (limits.BROADCAST_KEYS.of(staged.sparkSession) + 1))
+    run = ["_run", *STORE, "terminal_no"]
+    staged = derive(staged, _run=f"transaction_no div {run_length}")
+    wanted = staged.where(is_recent).select(*run)
+    if run_length > 1:
+        wanted = wanted.distinct()
+        count = wanted.count()
+    versions = narrow_to_keys(staged, wanted, run, count).drop("_run")
+    return replay(versions, POS_SALE.rule).where(is_recent)

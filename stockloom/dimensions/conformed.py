@@ -5,11 +5,11 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.curated.tables import Tables
 from stockloom.dimensions import organisation, products
-from stockloom.parallel import shared_property
+from stockloom.parallel import shared_property, together
 from stockloom.settings import COMPANY_ALIASES, REPORTING_DATE
 from stockloom.sources.scratch import materialize
 
@@ -30,6 +30,11 @@ class Dimensions:
     excluded_location_keys: Collection[int] = ()
     first_weekday: int = MONDAY
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the tables belong to."""
+        return self.tables["company"].sparkSession
+
     @shared_property
     def companies(self) -> DataFrame:
         """The company dimension."""
@@ -53,6 +58,11 @@ class Dimensions:
             )
         )
 
+    @property
+    def places(self) -> list[DataFrame]:
+        """The store and the location dimension, built side by side."""
+        return together(self.spark, lambda: self.stores, lambda: self.locations)
+
     @shared_property
     def items(self) -> DataFrame:
         """The item dimension."""

@@ -90,6 +90,23 @@ def join_aligned(
     return rows.join(others.hint("merge"), list(key), how)
 
 
+def join_within(
+    rows: DataFrame, details: DataFrame, key: Sequence[str], matching: Sequence[str]
+) -> DataFrame:
+    """Left-join `details` on `key` and on the columns `matching`, partitioned by `key` alone.
+
+    `rows` have one row per key. If they were just grouped by it, they stay where they lie.
+    """
+    renamed = {name: f"_match_{name}" for name in [*key, *matching]}
+    # Spark would partition on every plain equality, and so shuffle `rows` again.
+    condition = all_of(
+        f"{name} = {match}" if name in key else f"{name} <= {match} AND {name} >= {match}"
+        for name, match in renamed.items()
+    )
+    joined = rows.join(details.withColumnsRenamed(renamed).hint("merge"), F.expr(condition), "left")
+    return joined.drop(*renamed.values())
+
+
 def narrow_to_keys(
     rows: DataFrame, wanted: DataFrame, on: Sequence[str], wanted_count: int
 ) -> DataFrame:

@@ -27,6 +27,11 @@ def in_parallel(
     return [call.result() for call in calls]
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of some different steps, which run as in `in_parallel`."""
+    return in_parallel(spark, lambda step: step(), steps)
+
+
 class shared_property(cached_property):
     """A cached property that is computed once even when several threads ask at the same time."""
 

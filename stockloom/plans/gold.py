@@ -1,16 +1,25 @@
 """The stored reporting (gold) tables, and how each is rebuilt from the curated layer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom.curated.entities import ENTITIES
 from stockloom.curated.tables import Tables
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.functions.dates import one_month_after
 from stockloom.functions.decimals import total
 from stockloom.operators.relational import aggregate
 from stockloom.parallel import in_parallel
+from stockloom.plans.freshness import (
+    BUILT_FROM,
+    Origin,
+    current_origin,
+    first_stale_day,
+    recorded_origin,
+)
 from stockloom.pricing.weekly import price_dates, weekly_item_pricing
 from stockloom.sales.credit_memos import credit_memo_fact
 from stockloom.sources.stored import StoredTable
@@ -21,18 +30,53 @@ from stockloom.stock.mart import current_stock
 WEEKLY_PRICING = "weekly_item_pricing"
 WEEKLY_STOCK = "weekly_closing_stock"
 
+_PLACES = ("company", "store", "location", "store_location")
+_PRODUCTS = ("item", "item_variant")
+_LEDGERS = ("item_ledger", "value_entry")
+
+# The curated tables that each reporting table reads, the slowest to build first.
+SOURCES = {
+    WEEKLY_STOCK: (*_LEDGERS, *_PLACES, *_PRODUCTS, "sales_price"),
+    WEEKLY_PRICING: (*_PRODUCTS, "sales_price"),
+    "current_stock": tuple(ENTITIES),
+    "item_ledger_fact": (*_LEDGERS, *_PLACES, *_PRODUCTS),
+    "credit_memo_fact": ("credit_header", "credit_line", *_PLACES),
+    "dim_item_variant": ("item_variant", "sales_price"),
+    "dim_item": ("item",),
+    "dim_location": _PLACES,
+    "dim_store": ("company", "store"),
+    "dim_company": ("company",),
+}
+
+# How the tables that are replaced whole are made, and which of them depend on the reporting date.
+_WHOLE: dict[str, Callable[[Dimensions], DataFrame]] = {
+    "current_stock": current_stock,
+    "item_ledger_fact": item_ledger_fact,
+    "credit_memo_fact": lambda dimensions: credit_memo_fact(
+        dimensions.tables["credit_header"], dimensions.tables["credit_line"], *dimensions.places
+    ),
+    "dim_item_variant": attrgetter("variants"),
+    "dim_item": attrgetter("items"),
+    "dim_location": attrgetter("locations"),
+    "dim_store": attrgetter("stores"),
+    "dim_company": attrgetter("companies"),
+}
+_DATED = ("current_stock", "dim_item_variant")
+
 
 def gold_table(spark: SparkSession, warehouse_dir: str, name: str) -> StoredTable:
     """The place of one reporting table in a warehouse."""
     return StoredTable(spark, f"{warehouse_dir}/gold/{name}")
 
 
-def store_weekly_pricing(table: StoredTable, tables: Tables, first: date, last: date) -> None:
+def store_weekly_pricing(
+    table: StoredTable, tables: Tables, first: date, last: date, origin: Origin | None = None
+) -> None:
     """Replace the stored prices of the Saturdays from `first` to `last`, and keep the others."""
     prices = weekly_item_pricing(
         tables["item_variant"], tables["item"], tables["sales_price"], first, last
     )
-    table.replace_partitions(prices, "price_date", price_dates(first, last))
+    table.replace_partitions(prices, "price_date", price_dates(first, last), {BUILT_FROM: origin})
 
 
 def pricing_control_totals(stored: DataFrame) -> DataFrame:
@@ -47,37 +91,74 @@ def pricing_control_totals(stored: DataFrame) -> DataFrame:
     )
 
 
-def store_weekly_stock(table: StoredTable, dimensions: Dimensions, history_start: date) -> None:
-    """Replace the stored closing stock from the week of `history_start` on, and keep the rest."""
-    week_ids = [int(f"{day:%Y%m%d}") for day in history_weeks(dimensions, history_start)]
-    table.replace_partitions(weekly_closing_stock(dimensions, history_start), "date_id", week_ids)
+def store_weekly_stock(
+    table: StoredTable, dimensions: Dimensions, first: date, origin: Origin | None = None
+) -> None:
+    """Replace the stored closing stock from the week of `first` on, and keep the rest."""
+    weeks = weekly_closing_stock(dimensions, first)
+    table.replace_partitions(weeks, "date_id", _week_ids(dimensions, first), {BUILT_FROM: origin})
+
+
+def current_weekly_stock(
+    warehouse_dir: str, dimensions: Dimensions, history_start: date
+) -> DataFrame | None:
+    """The stored closing stock, if a refresh built it for these dates from the present tables."""
+    table = gold_table(dimensions.spark, warehouse_dir, WEEKLY_STOCK)
+    recorded = recorded_origin(table)
+    if not recorded or recorded != _origin(WEEKLY_STOCK, warehouse_dir, dimensions, history_start):
+        return None
+    week_ids = _week_ids(dimensions, history_start)
+    return table.read().where(f"date_id BETWEEN {week_ids[0]} AND {week_ids[-1]}")
 
 
 def build_gold(
-    spark: SparkSession, warehouse_dir: str, dimensions: Dimensions, history_start: date
+    warehouse_dir: str,
+    dimensions: Dimensions,
+    history_start: date,
+    names: Sequence[str] = tuple(SOURCES),
 ) -> dict[str, StoredTable]:
-    """Rebuild the dimensions, facts and marts of a warehouse, and return them by name.
+    """Bring reporting tables up to date with a warehouse's curated ones; returns them by name.
 
-    Each table changes in one commit, so one whose build fails stays readable as it was.
+    A table whose sources and settings have not changed is left alone, and a weekly history is
+    restated only from its first stale week. Each table changes in one commit, so one whose build
+    fails stays readable as it was.
     """
-    tables, prices_through = dimensions.tables, one_month_after(dimensions.as_of)
-
-    def credit_memos() -> DataFrame:
-        documents = (tables["credit_header"], tables["credit_line"])
-        return credit_memo_fact(*documents, dimensions.stores, dimensions.locations)
-
-    writers: dict[str, Callable[[StoredTable], None]] = {
-        WEEKLY_STOCK: lambda to: store_weekly_stock(to, dimensions, history_start),
-        WEEKLY_PRICING: lambda to: store_weekly_pricing(to, tables, history_start, prices_through),
-        "current_stock": lambda to: to.replace(current_stock(dimensions)),
-        "item_ledger_fact": lambda to: to.replace(item_ledger_fact(dimensions)),
-        "credit_memo_fact": lambda to: to.replace(credit_memos()),
-        "dim_item_variant": lambda to: to.replace(dimensions.variants),
-        "dim_item": lambda to: to.replace(dimensions.items),
-        "dim_location": lambda to: to.replace(dimensions.locations),
-        "dim_store": lambda to: to.replace(dimensions.stores),
-        "dim_company": lambda to: to.replace(dimensions.companies),
+    spark = dimensions.spark
+
+    def update(name: str) -> StoredTable:
+        table = gold_table(spark, warehouse_dir, name)
+        recorded = recorded_origin(table)
+        origin = _origin(name, warehouse_dir, dimensions, history_start)
+        if recorded == origin:
+            return table
+        if name in _WHOLE:
+            table.replace(_WHOLE[name](dimensions), progress={BUILT_FROM: origin})
+            return table
+        first = first_stale_day(spark, warehouse_dir, recorded, origin)
+        if name == WEEKLY_STOCK:
+            store_weekly_stock(table, dimensions, first, origin)
+        else:
+            last = one_month_after(dimensions.as_of)
+            store_weekly_pricing(table, dimensions.tables, first, last, origin)
+        return table
+
+    return dict(zip(names, in_parallel(spark, update, names), strict=True))
+
+
+def _origin(name: str, warehouse_dir: str, dimensions: Dimensions, history_start: date) -> Origin:
+    as_of = dimensions.as_of
+    dates = {
+        WEEKLY_STOCK: {"first": history_start, "last": as_of},
+        WEEKLY_PRICING: {"first": history_start, "last": one_month_after(as_of)},
+        **dict.fromkeys(_DATED, {"as_of": as_of}),
     }
-    stored = {name: gold_table(spark, warehouse_dir, name) for name in writers}
-    in_parallel(spark, lambda name: writers[name](stored[name]), writers)
-    return stored
+    return {
+        **current_origin(dimensions.spark, warehouse_dir, SOURCES[name], **dates.get(name, {})),
+        "company_aliases": dict(dimensions.company_aliases),
+        "excluded_location_keys": sorted(dimensions.excluded_location_keys),
+        "first_weekday": int(dimensions.first_weekday),
+    }
+
+
+def _week_ids(dimensions: Dimensions, first: date) -> list[int]:
+    return [int(f"{day:%Y%m%d}") for day in history_weeks(dimensions, first)]

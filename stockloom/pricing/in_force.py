@@ -1,16 +1,17 @@
 """The prices in force on the reporting date.
 
 The price list spells "no end" and "any variant" in several ways, and each established report
-reads them in its own way. The functions here keep those readings apart; `timeline` has the one
-that accepts them all.
+reads them in its own way. The functions here keep those readings apart; `price_intervals` is the
+one that accepts them all.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stockloom.functions.dates import UNDATED, parse_date
-from stockloom.functions.sql import literal
+from stockloom.functions.dates import EARLIEST_REAL_DATE, UNDATED, parse_date
+from stockloom.functions.sql import literal, none_null
 from stockloom.grains import ITEM, VARIANT
 from stockloom.operators.joins import lookup
 from stockloom.operators.relational import derive, first_per_key, project, side_by_side
@@ -32,6 +33,23 @@ def public_prices(sales_price: DataFrame) -> DataFrame:
     )
 
 
+def price_intervals(sales_price: DataFrame) -> DataFrame:
+    """The usable public prices, each from `valid_from` through `valid_to`.
+
+    Item-level prices have the variant code ''. Any end that is not a real date is open, and null.
+    """
+    return project(
+        public_prices(sales_price).where(none_null(["item_no", "starts", "unit_price"])),
+        *ITEM,
+        *PRIORITY,
+        "unit_price",
+        "on_markdown",
+        variant_code="coalesce(variant_code, '')",
+        valid_from="starts",
+        valid_to=f"if(ends >= {literal(EARLIEST_REAL_DATE)}, ends, NULL)",
+    )
+
+
 def current_prices(sales_price: DataFrame, as_of: date) -> DataFrame:
     """The variant dimension's price per variant code, where a null code means the whole item.
 
@@ -62,30 +80,48 @@ def active_item_price(sales_price: DataFrame, as_of: date) -> DataFrame:
     return project(winners, *ITEM, "starting_date", "ending_date", "unit_price", "on_markdown")
 
 
-def with_products(
-    rows: DataFrame,
+class Products(NamedTuple):
+    """The variants and the items, each beside its own active price."""
+
+    per_variant: DataFrame
+    per_item: DataFrame
+
+
+def priced_products(
     items: DataFrame,
     sales_price: DataFrame,
     as_of: date,
-    *,
     variants: DataFrame | None = None,
-    dated_variant_prices: bool = False,
-) -> DataFrame:
-    """Add the columns of each row's item and variant, its `active_price` and `on_markdown`.
+    by_intervals: bool = False,
+) -> Products:
+    """Put prices beside their masters, so that facts take part in two joins and not four.
 
-    Price and flag are the variant's active ones, else the item's. The price finally falls back
-    to the `unit_price` of `items`, which it replaces. Prices are put beside their masters first,
-    so that `rows` take part in two joins and not four.
+    The prices are the stock mart's established ones, or `by_intervals` those of `price_intervals`.
     """
+    if by_intervals:
+        day = literal(as_of)
+        covers = f"{day} BETWEEN valid_from AND coalesce(valid_to, {day})"
+        of_variants = first_per_key(price_intervals(sales_price).where(covers), VARIANT, WINNER_FIRST)
+        of_items = of_variants.where("variant_code = ''")
+    else:
+        of_variants = active_variant_price(sales_price)
+        of_items = active_item_price(sales_price, as_of)
     terms = "struct(unit_price, on_markdown)"
-    variant_prices = active_variant_price(sales_price, as_of if dated_variant_prices else None)
-    per_variant = project(variant_prices, *VARIANT, own=terms)
+    per_variant = project(of_variants, *VARIANT, own=terms)
     if variants is not None:
         per_variant = side_by_side([variants, per_variant], VARIANT)
-    item_prices = project(active_item_price(sales_price, as_of), *ITEM, inherited=terms)
-    per_item = side_by_side([items, item_prices], ITEM)
+    per_item = side_by_side([items, project(of_items, *ITEM, inherited=terms)], ITEM)
+    return Products(per_variant, per_item)
+
+
+def with_products(rows: DataFrame, products: Products) -> DataFrame:
+    """Add the columns of each row's item and variant, its `active_price` and `on_markdown`.
+
+    Price and flag are the variant's active ones, else the item's. The price finally falls back
+    to the item's own `unit_price`, which it replaces.
+    """
     return derive(
-        lookup(lookup(rows, per_variant, VARIANT), per_item, ITEM),
+        lookup(lookup(rows, products.per_variant, VARIANT), products.per_item, ITEM),
         active_price="coalesce(own.unit_price, inherited.unit_price, unit_price)",
         on_markdown="coalesce(own.on_markdown, inherited.on_markdown)",
     ).drop("own", "inherited", "unit_price")

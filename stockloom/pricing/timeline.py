@@ -9,7 +9,7 @@ from stockloom.grains import ITEM, VARIANT
 from stockloom.operators.intervals import covering, flatten_intervals, overlaps
 from stockloom.operators.joins import lookup
 from stockloom.operators.relational import aggregate, derive, project
-from stockloom.pricing.in_force import PRIORITY, public_prices
+from stockloom.pricing.in_force import PRIORITY, price_intervals
 from stockloom.sources.schemas import POS_SALE
 
 
@@ -19,16 +19,7 @@ def price_timeline(sales_price: DataFrame) -> DataFrame:
     Item-level prices have the variant code ''. Any end that is not a real date is open. The
     latest start wins, so an older price returns when a promotion ends.
     """
-    intervals = project(
-        public_prices(sales_price).where(none_null(["item_no", "starts", "unit_price"])),
-        *ITEM,
-        *PRIORITY,
-        "unit_price",
-        variant_code="coalesce(variant_code, '')",
-        valid_from="starts",
-        valid_to=f"if(ends >= {literal(EARLIEST_REAL_DATE)}, ends, NULL)",
-    )
-    return flatten_intervals(intervals, VARIANT, PRIORITY, "unit_price")
+    return flatten_intervals(price_intervals(sales_price), VARIANT, PRIORITY, "unit_price")
 
 
 def price_at_sale(pos_sale: DataFrame, timeline: DataFrame) -> DataFrame:

@@ -29,16 +29,22 @@ def malformed_dates(lines: DataFrame) -> DataFrame:
     return lines.where(_MALFORMED_DATE).drop("sales_date")
 
 
-def daily_store_sales(lines: DataFrame) -> DataFrame:
-    """Units and net sales of `store_lines` per day. Lines with no date at all form one row."""
+def days_and_rejects(lines: DataFrame) -> DataFrame:
+    """The sums of `store_lines` per day, with those of malformed dates in `rejected` rows."""
     return aggregate(
-        lines.where(f"NOT {_MALFORMED_DATE}"),
-        ["store_key", "company", "sales_date"],
+        derive(lines, rejected=_MALFORMED_DATE),
+        ["store_key", "company", "sales_date", "rejected"],
         qty_sold=total("-quantity"),
         net_sales=total("-net_amount"),
+        line_count="count(*)",
     )
 
 
+def daily_store_sales(days: DataFrame) -> DataFrame:
+    """Units and net sales per day, of `days_and_rejects`. Lines with no date form one row."""
+    return days.where("NOT rejected").drop("rejected", "line_count")
+
+
 def daily_sales_series(daily: DataFrame) -> DataFrame:
     """`daily_store_sales` as a time series: zoneless timestamp, value and series id."""
     return project(

@@ -5,11 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.curated.tables import curated_tables
+from stockloom.curated.tables import curated_tables, till_lines_since
 from stockloom.dimensions.conformed import Dimensions
+from stockloom.parallel import together
 from stockloom.sales import credit_memos, daily, documents, performance, receipts, velocity
+from stockloom.sales.till import trailing_start
 from stockloom.settings import FINANCIAL_YEAR_START_MONTH, FLAGSHIP_STORE, REPORTING_DATE
-from stockloom.sources.scratch import scratch_folder
+from stockloom.sources.scratch import materialize, scratch_folder
 from stockloom.sources.stored import StoredTable
 from stockloom.sources.views import publish
 
@@ -19,9 +21,8 @@ log = logging.getLogger(__name__)
 def credit_memo_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit memos and their lines, with blank locations filled in, published as a view."""
     tables = curated_tables(spark, source_dir)
-    dimensions = Dimensions(tables)
     fact = credit_memos.credit_memo_fact(
-        tables["credit_header"], tables["credit_line"], dimensions.stores, dimensions.locations
+        tables["credit_header"], tables["credit_line"], *Dimensions(tables).places
     )
     return publish(fact, "credit_memo_fact")
 
@@ -35,17 +36,19 @@ def daily_store_sales(
     published as the view `daily_store_sales_rejects`.
     """
     lines = _store_lines(spark, source_dir, store_no)
-    if rejected := publish(daily.malformed_dates(lines), "daily_store_sales_rejects").count():
+    publish(daily.malformed_dates(lines), "daily_store_sales_rejects")
+    days = materialize(daily.days_and_rejects(lines))
+    if rejected := days.where("rejected").selectExpr("sum(line_count)").first()[0]:
         log.warning("store %s: %d till lines rejected for a malformed date", store_no, rejected)
-    return publish(daily.daily_store_sales(lines), "daily_store_sales")
+    return publish(daily.daily_store_sales(days), "daily_store_sales")
 
 
 def daily_sales_series(
     spark: SparkSession, source_dir: str, store_no: str = FLAGSHIP_STORE
 ) -> DataFrame:
     """One store number's daily net sales as a time series, published as a view."""
-    days = daily.daily_store_sales(_store_lines(spark, source_dir, store_no))
-    return publish(daily.daily_sales_series(days), "daily_sales_series")
+    days = daily.days_and_rejects(_store_lines(spark, source_dir, store_no))
+    return publish(daily.daily_sales_series(daily.daily_store_sales(days)), "daily_sales_series")
 
 
 def store_sales_anomalies(
@@ -61,22 +64,17 @@ def trailing_net_sales(
     """Units sold in the last 56 days, net of credit memos, per location and variant."""
     tables = curated_tables(spark, source_dir)
     dimensions = Dimensions(tables)
-    places = (dimensions.stores, dimensions.locations)
-    return velocity.trailing_net_sales(
-        velocity.at_linked_locations(tables["pos_sale"], *places),
-        credit_memos.credit_memo_lines(tables["credit_header"], tables["credit_line"], *places),
-        as_of,
+    located = _located_since(dimensions, trailing_start(as_of))
+    credited = credit_memos.credit_memo_lines(
+        tables["credit_header"], tables["credit_line"], *dimensions.places
     )
+    return velocity.trailing_net_sales(located, credited, as_of)
 
 
 def weekly_sales(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Units sold per location, variant and week, for this week and the eight before it."""
-    tables = curated_tables(spark, source_dir)
-    dimensions = Dimensions(tables)
-    located = velocity.at_linked_locations(
-        tables["pos_sale"], dimensions.stores, dimensions.locations
-    )
-    return velocity.weekly_sales(located, as_of)
+    dimensions = Dimensions(curated_tables(spark, source_dir))
+    return velocity.weekly_sales(_located_since(dimensions, velocity.recent_start(as_of)), as_of)
 
 
 def weekly_sales_pivot(
@@ -108,7 +106,8 @@ def abc_classification(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_sellers(spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each store's ten best items of the last 56 days, and the company's stock of them."""
     tables = curated_tables(spark, source_dir)
-    return performance.top_sellers(tables["pos_sale"], tables["item_ledger"], as_of)
+    recent = till_lines_since(tables, trailing_start(as_of))
+    return performance.top_sellers(recent, tables["item_ledger"], as_of)
 
 
 def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,6 +134,15 @@ def document_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return documents.document_status_history(curated_tables(spark, source_dir)["sales_header"])
 
 
+def _located_since(dimensions: Dimensions, first: date) -> DataFrame:
+    recent, places = together(
+        dimensions.spark,
+        lambda: till_lines_since(dimensions.tables, first),
+        lambda: dimensions.places,
+    )
+    return velocity.at_linked_locations(recent, *places)
+
+
 def _store_lines(spark: SparkSession, source_dir: str, store_no: str) -> DataFrame:
     tables = curated_tables(spark, source_dir)
     return daily.store_lines(tables["pos_sale"], Dimensions(tables).stores, store_no)

@@ -7,6 +7,7 @@ from stockloom.functions.dates import month_start
 from stockloom.functions.decimals import total_or_zero
 from stockloom.grains import RECEIPT, STORE
 from stockloom.operators.cooccurrence import frequent_pairs
+from stockloom.operators.joins import lookup
 from stockloom.operators.relational import aggregate, derive, project
 from stockloom.sales.till import dated_lines
 from stockloom.sources.scratch import materialize
@@ -15,6 +16,7 @@ from stockloom.sources.scratch import materialize
 _SKETCH_PRECISION = 14
 # Quantiles are off by at most one part in this many of a store's receipts.
 _QUANTILE_ACCURACY = 2000
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def basket_pairs(pos_sale: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -54,14 +56,21 @@ def distinct_shoppers(sketches: DataFrame) -> DataFrame:
 
 
 def receipt_quantiles(pos_sale: DataFrame) -> DataFrame:
-    """Each store's approximate median, 90th and 99th percentile of positive receipt values."""
-    receipts = aggregate(pos_sale, RECEIPT, value=total_or_zero("-net_amount"))
-    stores = aggregate(
-        receipts.where("value > 0"),
+    """Each store's approximate median, 90th and 99th percentile of positive receipt values.
+
+    The sketch works in doubles, so each estimate is traced back to the receipt that it came from.
+    """
+    receipts = aggregate(pos_sale, RECEIPT, value=total_or_zero("-net_amount")).where("value > 0")
+    shares = f"array{tuple(_QUANTILES.values())}"
+    estimates = aggregate(
+        receipts, STORE, near=f"percentile_approx(double(value), {shares}, {_QUANTILE_ACCURACY})"
+    )
+    return aggregate(
+        lookup(receipts, estimates, STORE, nulls_match=True),
         STORE,
         receipts="count(*)",
-        quantiles=f"percentile_approx(value, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
-    )
-    return project(
-        stores, *STORE, "receipts", p50="quantiles[0]", p90="quantiles[1]", p99="quantiles[2]"
+        **{
+            name: f"min(value) FILTER (WHERE double(value) = near[{position}])"
+            for position, name in enumerate(_QUANTILES)
+        },
     )

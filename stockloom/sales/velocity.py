@@ -17,6 +17,15 @@ PIVOT_WEEKS = 8
 # The whole weeks before the current one that weekly sales cover: one more than is shown.
 WEEKS_BACK = 8
 
+# Where sales are shown whose store is unknown or has no default location.
+UNKNOWN_LOCATION = "(unknown)"
+
+
+def recent_start(as_of: date, first_weekday: int = MONDAY) -> date:
+    """The earliest day that weekly or trailing sales look at."""
+    first_week = start_of_week(as_of, first_weekday) - timedelta(weeks=WEEKS_BACK)
+    return min(first_week, trailing_start(as_of))
+
 
 def at_linked_locations(pos_sale: DataFrame, stores: DataFrame, locations: DataFrame) -> DataFrame:
     """Till lines repeated in full for each `location_code` of their store; null without one."""
@@ -46,16 +55,22 @@ def trailing_net_sales(located: DataFrame, credit_memos: DataFrame, as_of: date)
 
 
 def weekly_sales(
-    located: DataFrame, as_of: date, weeks_back: int = WEEKS_BACK, first_weekday: int = MONDAY
+    located: DataFrame,
+    as_of: date,
+    weeks_back: int = WEEKS_BACK,
+    first_weekday: int = MONDAY,
+    whole_weeks: bool = False,
 ) -> DataFrame:
     """Units sold per stock key in the week of `as_of` and each of the weeks before it.
 
-    `located` holds till lines with a location. A week that spans New Year gives a row per year.
+    `located` holds till lines with a location. A week that spans New Year gives a row per year,
+    unless `whole_weeks` puts it all in the year of its first day.
     """
     first = start_of_week(as_of, first_weekday) - timedelta(weeks=weeks_back)
     lines = dated_lines(located, first, end_of_week(as_of, first_weekday))
+    year = "year(week_start)" if whole_weeks else "year(day)"
     weeks = aggregate(
-        derive(lines, week_start=week_start("day", first_weekday), sales_year="year(day)"),
+        derive(lines, week_start=week_start("day", first_weekday), sales_year=year),
         [*STOCK_KEY, "week_start", "sales_year"],
         qty_sold=total("-quantity"),
     )

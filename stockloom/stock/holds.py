@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 
 from stockloom.functions.decimals import total
-from stockloom.functions.sql import literal, none_null
+from stockloom.functions.sql import literal
 from stockloom.grains import LOCATION, STOCK_KEY, STORE, TILL_LINE
 from stockloom.operators.joins import exclude_not_in, join_aligned, lookup
 from stockloom.operators.relational import aggregate, derive, project, stack
 from stockloom.sales.till import POSTED
-from stockloom.sales.velocity import at_default_location
 from stockloom.stock.orders import IS_RELEASED
 
 # What the established mart matches till lines and status rows on: the item, not the terminal.
@@ -45,40 +44,30 @@ def reserved_quantity(
     return reserved.where("qty_reserved != 0")
 
 
-def unposted_pos_quantity(
-    pos_sale: DataFrame, pos_status: DataFrame, locations: DataFrame
+def with_times_unposted(
+    pos_sale: DataFrame, pos_status: DataFrame, by_till_line: bool = False
 ) -> DataFrame:
-    """The signed till quantity that has not reached the ledger, as the established mart has it.
+    """Till lines with `times_unposted`, how often each counts as not having reached the ledger.
 
-    A line counts once if no status row matches it, else once per match that is neither null nor
-    posted. It is placed at each location dimension row whose code is its store's number.
-
-    Lines and status rows are counted together under their match key, which takes one shuffle
-    and never pairs them up.
+    In the established mart a line counts once if no status row matches it, else once per match
+    that is neither null nor posted. `by_till_line` it counts once unless its own row says posted.
     """
-    lines = project(pos_sale, *_STATUS_MATCH, "quantity", is_line="true")
-    statuses = project(
-        pos_status.where(none_null(["item_no", "variant_code"])),
-        *_STATUS_MATCH,
-        is_line="false",
-        is_pending=f"status != {literal(POSTED)}",
-    )
-    matches = aggregate(
-        stack([lines, statuses]),
-        _STATUS_MATCH,
-        quantity="sum(quantity)",
-        has_line="any(is_line)",
-        times="if(every(is_line), 1, count_if(is_pending))",
-    )
-    same_code = project(locations, *LOCATION, store_no="location_code")
-    located = matches.where("has_line AND times > 0").join(same_code, list(STORE), "left")
-    return aggregate(located, STOCK_KEY, qty_unposted=total("quantity * times"))
+    if by_till_line:
+        posted = pos_status.where(f"status = {literal(POSTED)}")
+        lines = join_aligned(pos_sale, project(posted, *TILL_LINE, pending="0"), TILL_LINE)
+    else:
+        pending = f"count_if(status != {literal(POSTED)})"
+        statuses = aggregate(pos_status, _STATUS_MATCH, pending=pending)
+        lines = pos_sale.join(statuses.hint("merge"), list(_STATUS_MATCH), "left")
+    return derive(lines, times_unposted="coalesce(pending, 1)").drop("pending")
 
 
-def unposted_by_till_line(
-    pos_sale: DataFrame, pos_status: DataFrame, store: DataFrame
-) -> DataFrame:
-    """The signed quantity of till lines not marked as posted, at each store's default location."""
-    posted = pos_status.where(f"status = {literal(POSTED)}")
-    unposted = at_default_location(join_aligned(pos_sale, posted, TILL_LINE, "left_anti"), store)
-    return aggregate(unposted, STOCK_KEY, qty_unposted=total("quantity"))
+def at_same_code(lines: DataFrame, locations: DataFrame) -> DataFrame:
+    """Till lines at each location dimension row whose code is their store's number, else null."""
+    return lines.join(project(locations, *LOCATION, store_no="location_code"), list(STORE), "left")
+
+
+def unposted_quantity(located: DataFrame) -> DataFrame:
+    """The signed unposted quantity of till lines that have `times_unposted` and a location."""
+    unposted = located.where("times_unposted > 0")
+    return aggregate(unposted, STOCK_KEY, qty_unposted=total("quantity * times_unposted"))

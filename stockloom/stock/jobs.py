@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom.curated.tables import Tables, curated_tables
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.operators.relational import stack
+from stockloom.plans.gold import current_weekly_stock
 from stockloom.settings import HISTORY_START, REPORTING_DATE
 from stockloom.sources.views import publish
 from stockloom.stock import (
@@ -46,9 +47,13 @@ def current_stock_detail(
     as_of: date = REPORTING_DATE,
     history_start: date = HISTORY_START,
 ) -> DataFrame:
-    """The stock mart with names and weekly closing stock, published as a view."""
+    """The stock mart with names and weekly closing stock, published as a view.
+
+    A warehouse's stored weekly history is used if it is up to date.
+    """
     dimensions = Dimensions(curated_tables(spark, source_dir), as_of)
-    detail = mart.current_stock_detail(dimensions, _closing_pivot(dimensions, history_start))
+    stored_weeks = current_weekly_stock(source_dir, dimensions, history_start)
+    detail = mart.current_stock_detail(dimensions, history_start, stored_weeks)
     return publish(detail, "current_stock_detail")
 
 
@@ -153,9 +158,8 @@ def reserved_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
 def unposted_pos_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The till quantity that has not been posted to the stock ledger yet."""
     tables = curated_tables(spark, source_dir)
-    return holds.unposted_pos_quantity(
-        tables["pos_sale"], tables["pos_status"], Dimensions(tables).locations
-    )
+    lines = holds.with_times_unposted(tables["pos_sale"], tables["pos_status"])
+    return holds.unposted_quantity(holds.at_same_code(lines, Dimensions(tables).locations))
 
 
 def closing_stock_pivot(
@@ -165,7 +169,14 @@ def closing_stock_pivot(
     history_start: date = HISTORY_START,
 ) -> DataFrame:
     """The closing stock of the last eight weeks as columns, with the number of weeks in stock."""
-    return _closing_pivot(Dimensions(curated_tables(spark, source_dir), as_of), history_start)
+    dimensions = Dimensions(curated_tables(spark, source_dir), as_of)
+    stored_weeks = current_weekly_stock(source_dir, dimensions, history_start)
+    if stored_weeks is None:
+        weeks = history.history_weeks(dimensions, history_start)
+        runs = history.closing_runs(dimensions.tables["item_ledger"], weeks)
+    else:
+        runs = history.stored_runs(stored_weeks)
+    return history.closing_stock_pivot(runs, dimensions)
 
 
 def stockout_spells(
@@ -231,9 +242,3 @@ def moving_average_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _transfers(tables: Tables) -> DataFrame:
     return orders.transfers(tables["transfer_header"], tables["transfer_line"])
-
-
-def _closing_pivot(dimensions: Dimensions, history_start: date) -> DataFrame:
-    weeks = history.history_weeks(dimensions, history_start)
-    runs = history.closing_runs(dimensions.tables["item_ledger"], weeks)
-    return history.closing_stock_pivot(runs, dimensions)

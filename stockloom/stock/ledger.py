@@ -8,11 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from stockloom.functions.dates import dated_between, days_since, parse_date, weeks_since
+from stockloom.functions.dates import dated_between, days_since, parse_date, week_start, weeks_since
 from stockloom.functions.decimals import total
 from stockloom.functions.sql import any_of, is_in, listed, literal, none_null
-from stockloom.grains import STOCK_KEY
-from stockloom.operators.joins import join_aligned
+from stockloom.grains import ENTRY, STOCK_KEY
+from stockloom.operators.joins import join_within
 from stockloom.operators.relational import aggregate, derive, project
 
 _VALUE_COLUMNS = (
@@ -137,6 +137,30 @@ def ledger_summary(item_ledger: DataFrame, value_entry: DataFrame) -> DataFrame:
     return aggregate(_with_own_costs(entries, value_entry), STOCK_KEY, **_BALANCES, **_MOVEMENTS)
 
 
+def weekly_summary(item_ledger: DataFrame, value_entry: DataFrame, first_week: date) -> DataFrame:
+    """`ledger_summary` per week, so that one pass also serves a history of closing stock.
+
+    Like a ledger it has a `quantity` and a `posting_date`, which is the first day of the week and
+    null for undated entries. Entries before `first_week` belong to that week.
+    """
+    entries = derive(_with_own_costs(item_ledger, value_entry), day=parse_date("posting_date"))
+    week = f"greatest({week_start('day', first_week.weekday())}, {literal(first_week)})"
+    weeks = derive(entries, posting_date=f"if(day IS NULL, NULL, string({week}))")
+    summary = aggregate(weeks, [*STOCK_KEY, "posting_date"], **_BALANCES, **_MOVEMENTS)
+    return derive(summary, quantity="qty_on_hand")
+
+
+def summary_of_weeks(weeks: DataFrame) -> DataFrame:
+    """The `ledger_summary` that a `weekly_summary` adds up to."""
+
+    def combined(name: str) -> str:
+        if name.endswith("_date"):
+            return f"min({name})" if name.startswith("first_") else f"max({name})"
+        return total(name)
+
+    return aggregate(weeks, STOCK_KEY, **{name: combined(name) for name in _BALANCES | _MOVEMENTS})
+
+
 def with_recency(movements: DataFrame, as_of: date, first_weekday: int = MONDAY) -> DataFrame:
     """Add the days or weeks that have passed since each movement date."""
     return derive(
@@ -171,11 +195,10 @@ def stock_ageing(item_ledger: DataFrame, as_of: date) -> DataFrame:
 
 
 def _with_own_costs(entries: DataFrame, value_entry: DataFrame) -> DataFrame:
-    booked_to = ["entry_no", *STOCK_KEY]
     costs = aggregate(
         derive(value_entry, entry_no="ledger_entry_no"),
-        booked_to,
+        ["entry_no", *STOCK_KEY],
         cost_actual="sum(cost_actual)",
         cost_expected="sum(cost_expected)",
     )
-    return join_aligned(entries, costs, booked_to)
+    return join_within(entries, costs, ENTRY, STOCK_KEY)

@@ -6,8 +6,8 @@ from stockloom.dimensions.conformed import Dimensions
 from stockloom.functions.dates import parse_date
 from stockloom.functions.decimals import as_total
 from stockloom.functions.labels import position_among
-from stockloom.grains import ITEM, LOCATION, VARIANT
-from stockloom.operators.joins import lookup
+from stockloom.grains import ENTRY, ITEM, LOCATION, VARIANT
+from stockloom.operators.joins import join_within, lookup
 from stockloom.operators.keys import key_or_unknown
 from stockloom.operators.relational import project
 from stockloom.stock.ledger import ledger_entry_costs
@@ -59,8 +59,7 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
         "cost_expected",
         entry_no="ledger_entry_no",
     )
-    # There are as many costs as entries, however small their compressed files look.
-    entries = tables["item_ledger"].join(costs.hint("merge"), ["entry_no", *VARIANT], "left")
+    entries = join_within(tables["item_ledger"], costs, ENTRY, VARIANT)
     masters = {
         "company_key": (dimensions.companies, ["company"]),
         "item_key": (tables["item"], ITEM),

@@ -1,36 +1,51 @@
 """Connects each stock measure to its curated tables and to the chosen corrections."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from stockloom.curated.tables import till_lines_since
 from stockloom.dimensions.conformed import Dimensions
-from stockloom.grains import LOCATION
-from stockloom.operators.relational import project
+from stockloom.functions.dates import dated_between
+from stockloom.functions.decimals import total
+from stockloom.grains import LOCATION, STORE
+from stockloom.operators.relational import aggregate, derive, project
 from stockloom.parallel import shared_property
 from stockloom.sales import velocity
 from stockloom.sales.credit_memos import credit_memo_lines
-from stockloom.stock import holds, ledger, orders
+from stockloom.sources.scratch import materialize
+from stockloom.stock import history, holds, ledger, orders
 from stockloom.stock.rules import ESTABLISHED, Corrections
 
 
 class Measures:
     """The stock measures of a set of curated tables, with the chosen corrections applied.
 
-    Each method returns at most one row per stock key.
+    Each method returns at most one row per stock key, and reads only what it needs.
     """
 
     def __init__(self, dimensions: Dimensions, corrections: Corrections = ESTABLISHED) -> None:
         self.dimensions = dimensions
         self.corrections = corrections
-        self._tables = tables = dimensions.tables
-        self.transfers = orders.transfers(tables["transfer_header"], tables["transfer_line"])
-        self._sales_header = tables["sales_header"]
-        if corrections.latest_sales_header:
-            self._sales_header = orders.latest_versions(self._sales_header)
+        self._tables = dimensions.tables
+        self._recent_start = velocity.recent_start(dimensions.as_of, dimensions.first_weekday)
+
+    def on_hand(self) -> DataFrame:
+        """Balances and costs."""
+        return ledger.stock_on_hand(self._tables["item_ledger"], self._tables["value_entry"])
 
     def ledger(self) -> DataFrame:
         """Balances, costs and movement dates."""
         return ledger.ledger_summary(self._tables["item_ledger"], self._tables["value_entry"])
 
+    def ledger_and_closing_stock(self, weeks: Sequence[date]) -> list[DataFrame]:
+        """The `ledger` measures and the pivot of closing stock, from one pass over the ledgers."""
+        ledgers = self._tables["item_ledger"], self._tables["value_entry"]
+        summary = materialize(ledger.weekly_summary(*ledgers, weeks[0]))
+        pivot = history.closing_stock_pivot(history.closing_runs(summary, weeks), self.dimensions)
+        return [ledger.summary_of_weeks(summary), pivot]
+
     def on_transfer(self) -> DataFrame:
         """Stock waiting to be shipped to another location."""
         return orders.outbound_transfer_quantity(self.transfers)
@@ -72,17 +87,20 @@ class Measures:
 
     def unposted(self) -> DataFrame:
         """Till sales that the ledger does not show yet."""
-        till = (self._tables["pos_sale"], self._tables["pos_status"])
         if self.corrections.unposted_by_till_line:
-            return holds.unposted_by_till_line(*till, self._tables["store"])
-        return holds.unposted_pos_quantity(*till, self.dimensions.locations)
+            located = velocity.at_default_location(self._counted_lines, self._tables["store"])
+        else:
+            located = holds.at_same_code(self._counted_lines, self.dimensions.locations)
+        return holds.unposted_quantity(located)
 
     def weekly_sales(self) -> DataFrame:
         """Recent till sales, one column per week."""
         as_of, first_weekday = self.dimensions.as_of, self.dimensions.first_weekday
         shown = self.corrections.only_weeks_shown
         weeks_back = velocity.PIVOT_WEEKS - 1 if shown else velocity.WEEKS_BACK
-        weeks = velocity.weekly_sales(self._located_sales, as_of, weeks_back, first_weekday)
+        weeks = velocity.weekly_sales(
+            self._located_sales, as_of, weeks_back, first_weekday, self.corrections.whole_weeks
+        )
         return velocity.weekly_sales_pivot(weeks, as_of, first_weekday)
 
     def trailing_sales(self) -> DataFrame:
@@ -101,9 +119,51 @@ class Measures:
         named = project(self.dimensions.locations, *LOCATION, "location_key", "location_name")
         return named.distinct() if self.corrections.one_row_per_key else named
 
+    @shared_property
+    def transfers(self) -> DataFrame:
+        """The transfer lines with their header's status and destination."""
+        return self._transfers()
+
+    def _transfers(self) -> DataFrame:
+        return orders.transfers(self._tables["transfer_header"], self._tables["transfer_line"])
+
+    @shared_property
+    def _sales_header(self) -> DataFrame:
+        headers = self._tables["sales_header"]
+        return orders.latest_versions(headers) if self.corrections.latest_sales_header else headers
+
+    @property
+    def _counted_lines(self) -> DataFrame:
+        till = self._tables["pos_sale"], self._tables["pos_status"]
+        return holds.with_times_unposted(*till, self.corrections.unposted_by_till_line)
+
+    @property
+    def _recent_lines(self) -> DataFrame:
+        return till_lines_since(self._tables, self._recent_start)
+
     @shared_property
     def _located_sales(self) -> DataFrame:
-        pos_sale, dimensions = self._tables["pos_sale"], self.dimensions
         if self.corrections.sales_at_default_location:
-            return velocity.at_default_location(pos_sale, self._tables["store"])
-        return velocity.at_linked_locations(pos_sale, dimensions.stores, dimensions.locations)
+            located = velocity.at_default_location(self._recent_lines, self._tables["store"])
+            return located.fillna(velocity.UNKNOWN_LOCATION, "location_code")
+        return velocity.at_linked_locations(self._recent_lines, *self.dimensions.places)
+
+
+class SharedMeasures(Measures):
+    """Measures that are wanted together. What several of them read is worked out once."""
+
+    def _transfers(self) -> DataFrame:
+        return materialize(super()._transfers())
+
+    @shared_property
+    def _counted_lines(self) -> DataFrame:
+        # One pass sums the till lines to a grain that serves unposted, weekly and trailing sales.
+        is_recent = dated_between("sale_date", self._recent_start)
+        lines = derive(super()._counted_lines, sale_date=f"if({is_recent}, sale_date, NULL)")
+        needed = lines.where("times_unposted > 0 OR sale_date IS NOT NULL")
+        grain = [*STORE, "item_no", "variant_code", "sale_date", "times_unposted"]
+        return materialize(aggregate(needed, grain, quantity=total("quantity")))
+
+    @property
+    def _recent_lines(self) -> DataFrame:
+        return self._counted_lines

@@ -1,5 +1,7 @@
 """The stock position: every measure of a stock key on one row, and what is free to sell."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from stockloom.dimensions.conformed import Dimensions
@@ -7,10 +9,10 @@ from stockloom.functions.decimals import as_total, or_zero
 from stockloom.functions.sql import any_of, none_null
 from stockloom.grains import STOCK_KEY
 from stockloom.operators.relational import derive, project, side_by_side, stack
-from stockloom.parallel import in_parallel
+from stockloom.parallel import together
 from stockloom.sources.scratch import materialize
 from stockloom.stock import ledger, orders
-from stockloom.stock.measures import Measures
+from stockloom.stock.measures import Measures, SharedMeasures
 from stockloom.stock.rules import CORRECTED, Corrections
 
 # The sign with which each measure enters the available quantity in the established mart.
@@ -25,8 +27,11 @@ _AVAILABILITY_SIGNS = {
     "qty_reserved": "-",
 }
 
+# Makes the rows of some measures that read the same tables.
+Bundle = Callable[[], list[DataFrame]]
+
 
-def active_position(measures: Measures, *attached: DataFrame) -> DataFrame:
+def active_position(measures: SharedMeasures, from_ledger: Bundle, *attached: Bundle) -> DataFrame:
     """All measures side by side for each active stock key, with `qty_available` and `has_stock`.
 
     A key is listed when some measure other than trailing or unposted sales has a row for it. A
@@ -34,9 +39,10 @@ def active_position(measures: Measures, *attached: DataFrame) -> DataFrame:
     zero, or when a balance or its availability is not zero. A key with a null part never shows,
     and a missing measure stays null.
 
-    `attached` holds further measures that neither list a key nor make it active.
+    `from_ledger` makes measures that include the balances, and `attached` further ones that
+    neither list a key nor make it active.
     """
-    combined = side_by_side([*_computed_measures(measures), *attached], STOCK_KEY)
+    combined = side_by_side(_computed_measures(measures, from_ledger, *attached), STOCK_KEY)
     position = derive(
         combined.where(none_null(STOCK_KEY)),
         qty_available=_available_quantity(measures.corrections),
@@ -51,8 +57,9 @@ def active_position(measures: Measures, *attached: DataFrame) -> DataFrame:
 
 def available_stock(dimensions: Dimensions) -> DataFrame:
     """The established available quantity of each active stock key, and what it is made of."""
+    measures = SharedMeasures(dimensions)
     return project(
-        active_position(Measures(dimensions)),
+        active_position(measures, lambda: [measures.on_hand()]),
         *STOCK_KEY,
         "qty_on_hand",
         "qty_quality_hold",
@@ -88,7 +95,9 @@ def available_stock_corrected(dimensions: Dimensions) -> DataFrame:
     )
 
 
-def _computed_measures(measures: Measures) -> list[DataFrame]:
+def _computed_measures(
+    measures: SharedMeasures, from_ledger: Bundle, *attached: Bundle
+) -> list[DataFrame]:
     """The rows of all measures, marked with whether they list their key and keep it open.
 
     Measures that read the same tables are computed together, and the bundles side by side. Each
@@ -102,17 +111,29 @@ def _computed_measures(measures: Measures) -> list[DataFrame]:
     def opening(rows: DataFrame) -> DataFrame:
         return project(rows, "*", is_listed="true", is_open="true")
 
-    unshipped = project(orders.unshipped_inbound_lines(measures.transfers), *STOCK_KEY)
+    def from_till() -> list[DataFrame]:
+        return [project(measures.unposted(), "*", is_open="true"), listing(measures.weekly_sales())]
+
+    def from_transfers() -> list[DataFrame]:
+        unshipped = project(orders.unshipped_inbound_lines(measures.transfers), *STOCK_KEY)
+        return [listing(measures.on_transfer()), opening(measures.in_transit()), listing(unshipped)]
+
+    def stored(bundle: Bundle) -> Callable[[], DataFrame]:
+        return lambda: materialize(stack(bundle()))
+
     bundles = [
-        lambda: [project(measures.unposted(), "*", is_open="true")],
-        lambda: [listing(measures.weekly_sales()), measures.trailing_sales()],
-        lambda: [listing(measures.ledger())],
+        from_till,
+        lambda: list(map(listing, from_ledger())),
+        *attached,
+        from_transfers,
         lambda: [listing(measures.on_sales_order()), opening(measures.reserved())],
         lambda: [listing(measures.on_order()), opening(measures.purchase_returns())],
-        lambda: [listing(measures.on_transfer()), opening(measures.in_transit())],
-        lambda: [listing(measures.quality_hold()), listing(unshipped)],
     ]
-    return in_parallel(unshipped.sparkSession, lambda bundle: materialize(stack(bundle())), bundles)
+    held = listing(measures.quality_hold())
+    _, *computed = together(
+        held.sparkSession, lambda: measures.dimensions.places, *map(stored, bundles)
+    )
+    return [*computed, held]
 
 
 def _available_quantity(corrections: Corrections) -> str:

@@ -9,7 +9,7 @@ from stockloom.functions.sql import none_null
 from stockloom.grains import ITEM, LOCATION, STOCK_KEY
 from stockloom.operators.joins import lookup
 from stockloom.operators.relational import aggregate, derive, project, side_by_side
-from stockloom.pricing.in_force import with_products
+from stockloom.pricing.in_force import priced_products, with_products
 from stockloom.stock.ledger import ledger_summary, quantity_on_hand, with_ageing
 
 
@@ -26,7 +26,7 @@ def stock_valuation(
     """
     on_hand = quantity_on_hand(item_ledger)
     held = side_by_side([on_hand, in_transit], STOCK_KEY).where(none_null(STOCK_KEY))
-    priced = with_products(held, item, sales_price, as_of)
+    priced = with_products(held, priced_products(item, sales_price, as_of))
 
     def valued_at(quantity: str, unit_amount: str) -> str:
         return f"CAST({or_zero(f'sum({extended(quantity, unit_amount)})')} AS {VALUE})"
