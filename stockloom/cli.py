@@ -34,7 +34,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", metavar=source.name.upper(), help="input folder")
         command.add_argument("--output", help="new folder for the result as Parquet; else shown")
         for parameter in parameters:
-            if parameter.name in _OPTIONS:
+            if parameter.name == "wide":
+                command.add_argument("--wide", action="store_true", help="keep undeclared columns")
+            elif parameter.name in _OPTIONS:
                 parse, help_text = _OPTIONS[parameter.name]
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, type=parse, default=parameter.default, help=help_text)

@@ -1,13 +1,14 @@
 """The curated tables: which staged rows feed each one, and by which merge rule."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom import grains
 from stockloom.functions.labels import unescape_spaces
+from stockloom.functions.sql import quoted
 from stockloom.operators.merge import VERSION, IfChanged, IfNewer, MergeRule, NullKeys
 from stockloom.sources import schemas
 from stockloom.sources.schemas import StagingTable
@@ -24,6 +25,8 @@ class Entity:
         where: Picks its rows when several entities share the source.
         columns: Its columns ahead of the delivery columns; by default all of the source's.
         cleaning: Expressions that replace a column's staged value on insert and update.
+        extras: Undeclared source columns, which follow the delivery columns.
+        watches_extras: Whether a rule that looks for changes also looks at the extras.
     """
 
     name: str
@@ -32,12 +35,23 @@ class Entity:
     where: str | None = None
     columns: tuple[str, ...] | None = None
     cleaning: Mapping[str, str] = field(default_factory=dict)
+    extras: tuple[str, ...] = ()
+    watches_extras: bool = True
+
+    def widened_to(self, staged: DataFrame) -> "Entity":
+        """This entity with every undeclared column of its staged rows as an extra."""
+        extras = tuple(name for name in staged.columns if name not in self.source.columns)
+        policy = self.rule.on_match
+        if self.watches_extras and isinstance(policy, IfChanged):
+            policy = IfChanged((*policy.defaulted, *extras), policy.strict)
+        return replace(self, extras=extras, rule=replace(self.rule, on_match=policy))
 
     def incoming(self, staged: DataFrame) -> DataFrame:
         """This entity's rows of its staging table, in the columns that its merge reads."""
         rows = staged.where(self.where) if self.where else staged
         if self.columns:
-            rows = rows.selectExpr(*self.columns, *schemas.DELIVERY_COLUMNS, *self.rule.tie_break)
+            own = [*self.columns, *schemas.DELIVERY_COLUMNS]
+            rows = rows.selectExpr(*own, *map(quoted, self.extras), *self.rule.tie_break)
         for name, expression in self.cleaning.items():
             rows = rows.withColumn(name, F.expr(expression))
         return rows
@@ -83,6 +97,7 @@ STORE = Entity(
     ),
     where="unit_kind = 'store'",
     columns=(*grains.STORE, *_STORE_DETAILS, "default_location", "closed"),
+    watches_extras=False,
 )
 
 STORE_LOCATION = Entity(

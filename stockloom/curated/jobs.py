@@ -2,6 +2,7 @@
 
 Each merges the batches that `warehouse_dir` has not seen yet, so it can be rerun after a stop
 or whenever an extract arrives. Without a warehouse folder it loads a fresh one in scratch space.
+With `wide`, the staged columns beyond the declared ones are kept too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,19 @@ from stockloom.sources.scratch import scratch_folder
 
 
 def _load(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None, entity: Entity
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None, entity: Entity, wide: bool
 ) -> DataFrame:
-    return Loader(spark, staging_dir, warehouse_dir or scratch_folder(spark), entity).load()
+    warehouse_dir = warehouse_dir or scratch_folder(spark)
+    return Loader.open(spark, staging_dir, warehouse_dir, entity, extra_columns=wide).load()
 
 
 def load_companies_and_locations(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge the company and location masters, and list both with their lasting keys."""
     companies, locations = in_parallel(
         spark,
-        lambda entity: _load(spark, staging_dir, warehouse_dir, entity),
+        lambda entity: _load(spark, staging_dir, warehouse_dir, entity, wide),
         [entities.COMPANY, entities.LOCATION],
     )
     company_units = project(
@@ -44,129 +46,133 @@ def load_companies_and_locations(
 
 
 def load_item_ledger(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge stock movements: the last delivery wins, with spaces restored in item tracking."""
-    return _load(spark, staging_dir, warehouse_dir, entities.ITEM_LEDGER)
+    return _load(spark, staging_dir, warehouse_dir, entities.ITEM_LEDGER, wide)
 
 
 def load_value_entry(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge cost entries: the last delivery wins, whether or not its movement is known."""
-    return _load(spark, staging_dir, warehouse_dir, entities.VALUE_ENTRY)
+    return _load(spark, staging_dir, warehouse_dir, entities.VALUE_ENTRY, wide)
 
 
 def load_pos_sale(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge till lines: the last delivery wins, and dates and times stay as they were sent."""
-    return _load(spark, staging_dir, warehouse_dir, entities.POS_SALE)
+    return _load(spark, staging_dir, warehouse_dir, entities.POS_SALE, wide)
 
 
 def load_pos_status(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge the posting states of till lines, writing only those that really changed."""
-    return _load(spark, staging_dir, warehouse_dir, entities.POS_STATUS)
+    return _load(spark, staging_dir, warehouse_dir, entities.POS_STATUS, wide)
 
 
-def load_lot(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_lot(
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
+) -> DataFrame:
     """Merge stock lots: the last delivery wins, and a lot without a whole key is always added."""
-    return _load(spark, staging_dir, warehouse_dir, entities.LOT)
+    return _load(spark, staging_dir, warehouse_dir, entities.LOT, wide)
 
 
 def load_reservation(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge reservations, keeping the demand and supply sides of an entry as separate rows."""
-    return _load(spark, staging_dir, warehouse_dir, entities.RESERVATION)
+    return _load(spark, staging_dir, warehouse_dir, entities.RESERVATION, wide)
 
 
 def load_sales_price(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge the price list: the last delivery wins, and a price without a whole key is added."""
-    return _load(spark, staging_dir, warehouse_dir, entities.SALES_PRICE)
+    return _load(spark, staging_dir, warehouse_dir, entities.SALES_PRICE, wide)
 
 
-def load_item(spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def load_item(
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
+) -> DataFrame:
     """Merge the item master: the last delivery wins, and a new item gets a lasting key."""
-    return _load(spark, staging_dir, warehouse_dir, entities.ITEM)
+    return _load(spark, staging_dir, warehouse_dir, entities.ITEM, wide)
 
 
 def load_item_variant(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge variants that are new or changed in any column; a new one gets a lasting key."""
-    return _load(spark, staging_dir, warehouse_dir, entities.ITEM_VARIANT)
+    return _load(spark, staging_dir, warehouse_dir, entities.ITEM_VARIANT, wide)
 
 
 def load_store(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge stores that are new or changed in a watched column; a new one gets a lasting key."""
-    return _load(spark, staging_dir, warehouse_dir, entities.STORE)
+    return _load(spark, staging_dir, warehouse_dir, entities.STORE, wide)
 
 
 def load_store_location(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge the links between stores and locations, writing only new and changed links."""
-    return _load(spark, staging_dir, warehouse_dir, entities.STORE_LOCATION)
+    return _load(spark, staging_dir, warehouse_dir, entities.STORE_LOCATION, wide)
 
 
 def load_purchase_header(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge purchase headers, ignoring any that are no newer than the stored version."""
-    return _load(spark, staging_dir, warehouse_dir, entities.PURCHASE_HEADER)
+    return _load(spark, staging_dir, warehouse_dir, entities.PURCHASE_HEADER, wide)
 
 
 def load_purchase_line(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge purchase lines, ignoring any that are no newer than the stored version."""
-    return _load(spark, staging_dir, warehouse_dir, entities.PURCHASE_LINE)
+    return _load(spark, staging_dir, warehouse_dir, entities.PURCHASE_LINE, wide)
 
 
 def load_sales_header(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge sales headers, keeping every version and overwriting one that is sent again."""
-    return _load(spark, staging_dir, warehouse_dir, entities.SALES_HEADER)
+    return _load(spark, staging_dir, warehouse_dir, entities.SALES_HEADER, wide)
 
 
 def load_sales_line(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge sales lines, ignoring any that are no newer than the stored version."""
-    return _load(spark, staging_dir, warehouse_dir, entities.SALES_LINE)
+    return _load(spark, staging_dir, warehouse_dir, entities.SALES_LINE, wide)
 
 
 def load_transfer_header(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge transfer headers: the last delivery wins, even with an older version."""
-    return _load(spark, staging_dir, warehouse_dir, entities.TRANSFER_HEADER)
+    return _load(spark, staging_dir, warehouse_dir, entities.TRANSFER_HEADER, wide)
 
 
 def load_transfer_line(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge transfer lines, ignoring any that are no newer than the stored version."""
-    return _load(spark, staging_dir, warehouse_dir, entities.TRANSFER_LINE)
+    return _load(spark, staging_dir, warehouse_dir, entities.TRANSFER_LINE, wide)
 
 
 def load_credit_header(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge credit memo headers, leaving their gross profit to whoever else maintains it."""
-    return _load(spark, staging_dir, warehouse_dir, entities.CREDIT_HEADER)
+    return _load(spark, staging_dir, warehouse_dir, entities.CREDIT_HEADER, wide)
 
 
 def load_credit_line(
-    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, staging_dir: str, warehouse_dir: str | None = None, wide: bool = False
 ) -> DataFrame:
     """Merge credit memo lines that are new or changed in any column."""
-    return _load(spark, staging_dir, warehouse_dir, entities.CREDIT_LINE)
+    return _load(spark, staging_dir, warehouse_dir, entities.CREDIT_LINE, wide)

@@ -11,7 +11,8 @@ from stockloom.curated.batches import BadBatchError, pending_batches
 from stockloom.curated.entities import Entity
 from stockloom.curated.tables import stored_entity
 from stockloom.operators.merge import BATCH, NullKeys, merge_changes
-from stockloom.sources.staging import read_staged, verify_schema
+from stockloom.operators.relational import stack
+from stockloom.sources.staging import open_staged
 from stockloom.sources.stored import Progress
 
 log = logging.getLogger(__name__)
@@ -31,19 +32,32 @@ class MergeReport:
 
 
 class Loader:
-    """Keeps one curated table of a warehouse up to date with a staging area.
+    """Keeps one curated table of a warehouse up to date with its staged rows.
 
     A batch's rows, its report and the last surrogate key are committed together. So a load can
     be stopped at any moment, and a new `Loader` carries on with the first batch not committed.
+
+    Every undeclared column of the staged rows is stored too. One that appears later is null in
+    the earlier rows, and a load that lacks a stored one is refused.
     """
 
-    def __init__(
-        self, spark: SparkSession, staging_dir: str, warehouse_dir: str, entity: Entity
-    ) -> None:
-        verify_schema(spark, staging_dir, entity.source)
-        self.entity = entity
-        self.table = stored_entity(spark, warehouse_dir, entity)
-        self._staged = entity.incoming(read_staged(spark, staging_dir, entity.source))
+    def __init__(self, staged: DataFrame, warehouse_dir: str, entity: Entity) -> None:
+        self.entity = entity.widened_to(staged)
+        self.table = stored_entity(staged.sparkSession, warehouse_dir, entity)
+        self._staged = self.entity.incoming(staged)
+
+    @classmethod
+    def open(
+        cls,
+        spark: SparkSession,
+        staging_dir: str,
+        warehouse_dir: str,
+        entity: Entity,
+        extra_columns: bool = False,
+    ) -> "Loader":
+        """A loader of the files in a staging area, whose schema is checked first."""
+        staged = open_staged(spark, staging_dir, entity.source, extra_columns)
+        return cls(staged, warehouse_dir, entity)
 
     @property
     def reports(self) -> list[MergeReport]:
@@ -73,9 +87,12 @@ class Loader:
 
     def merge(self, batch_no: int, staged: int) -> MergeReport:
         """Merge the first of the `pending_batches`, which has `staged` rows."""
+        rule = self.entity.rule
         with self._reporting(f"batch {batch_no} was not merged"):
             if any(report.batch_no >= batch_no for report in self.reports):
                 raise BadBatchError("it is not pending")
+            if lacking := set(self.table.columns) - {*self._staged.columns, *rule.inherited}:
+                raise BadBatchError(f"it lacks the stored columns {sorted(lacking)}")
             self._store_changes(batch_no, staged)
         report = self.reports[-1]
         log.info("%s: merged %s", self.entity.name, report)
@@ -96,6 +113,8 @@ class Loader:
         stored = None
         if self.table.exists and rule.reads_stored_rows:
             stored = self.table.read_matching(batch, staged)
+            if set(self.entity.extras) - set(self.table.columns):
+                stored = stack([stored, batch.limit(0)])
         self.table.upsert(
             merge_changes(stored, batch, rule, last_key),
             progress,

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from stockloom.curated.extras import pack_extras, packed, unpack_extras
 from stockloom.functions.sql import is_in
 from stockloom.grains import ITEM, VARIANT
 from stockloom.operators.joins import lookup
@@ -39,21 +40,24 @@ def dim_item_variant(
     """Each variant with its current public price and a Y or N for being on markdown.
 
     Price and flag each fall back from the variant's price to the item's. Only the spellings in
-    `markdown_flags` count as a markdown.
+    `markdown_flags` count as a markdown. Extra source columns follow the others.
     """
     current = current_prices(sales_price, as_of)
     terms = "struct(unit_price, on_markdown)"
     of_variants = project(current, *VARIANT, own=terms)
     of_items = project(current.where("variant_code IS NULL"), *ITEM, inherited=terms)
     marked_down = is_in("coalesce(own.on_markdown, inherited.on_markdown)", markdown_flags)
-    return project(
-        lookup(lookup(item_variant, of_variants, VARIANT), of_items, ITEM),
+    variants = pack_extras(item_variant, "variant")
+    dimension = project(
+        lookup(lookup(variants, of_variants, VARIANT), of_items, ITEM),
         "variant_key",
         *VARIANT,
         "colour",
         "size_code",
         "barcode",
         "web_description",
+        *packed(variants, "variant"),
         variant_unit_price="coalesce(own.unit_price, inherited.unit_price)",
         option_on_markdown=f"if({marked_down}, 'Y', 'N')",
     )
+    return unpack_extras(dimension, "variant")

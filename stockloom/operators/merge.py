@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, DatetimeType, NumericType, StringType, StructType
 
-from stockloom.functions.sql import any_of, listed, none_null, over
+from stockloom.functions.sql import any_of, listed, none_null, over, quoted
 from stockloom.operators.joins import join_aligned, lookup
 from stockloom.operators.keys import assign_surrogate_keys
 from stockloom.operators.relational import derive, first_per_key, in_column_order, project, stack
@@ -85,9 +85,8 @@ class IfChanged(MatchPolicy):
         differences = [f"{incoming}.{name} != {stored}.{name}" for name in self.strict]
         for name in self.defaulted:
             blank = _blank_value(schema[name].dataType)
-            differences.append(
-                f"coalesce({incoming}.{name}, {blank}) != coalesce({stored}.{name}, {blank})"
-            )
+            new, old = (f"coalesce({row}.{quoted(name)}, {blank})" for row in (incoming, stored))
+            differences.append(f"NOT {new} <=> {old}")
         return any_of(differences)
 
     def stored_before(self, row: str, key: tuple[str, ...], schema: StructType) -> str:
@@ -106,7 +105,9 @@ def _blank_value(data_type: DataType) -> str:
         return "''"
     if isinstance(data_type, NumericType):
         return "0"
-    return f"CAST('1900-01-01' AS {data_type.simpleString()})"
+    if isinstance(data_type, DatetimeType):
+        return f"CAST('1900-01-01' AS {data_type.simpleString()})"
+    return "NULL"
 
 
 class NullKeys(Enum):
@@ -223,7 +224,7 @@ def _batch_winners(rows: DataFrame, rule: MergeRule, per: tuple[str, ...]) -> Da
 
 
 def _compared_columns(rule: MergeRule) -> str:
-    return f"struct({listed([*rule.on_match.watched, BATCH])})"
+    return f"struct({listed(map(quoted, [*rule.on_match.watched, BATCH]))})"
 
 
 def _key_histories(staged: DataFrame, rule: MergeRule) -> DataFrame:

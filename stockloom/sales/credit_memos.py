@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from stockloom.curated.extras import pack_extras, packed, unpack_extras
 from stockloom.functions.dates import parse_date
 from stockloom.grains import DOCUMENT
 from stockloom.operators.joins import lookup
@@ -14,11 +15,12 @@ def credit_memo_fact(
     """`credit_memo_lines`, plus one row with null line columns per memo that has no lines.
 
     The two kinds are found separately, because an outer join from the headers could not be
-    split on a memo with very many lines.
+    split on a memo with very many lines. The line's and the header's extra columns come last.
     """
     documents_with_lines = project(lines, *DOCUMENT).distinct()
     empty = _header_details(headers).join(documents_with_lines, list(DOCUMENT), "left_anti")
-    return stack([credit_memo_lines(headers, lines, stores, locations), empty])
+    fact = stack([credit_memo_lines(headers, lines, stores, locations), empty])
+    return unpack_extras(fact, "line", "header")
 
 
 def credit_memo_lines(
@@ -34,7 +36,7 @@ def credit_memo_lines(
         locations, "company", default_location="location_code", store_location="location_code"
     )
     located = (
-        lookup(lines, _header_details(headers), DOCUMENT, "inner")
+        lookup(pack_extras(lines, "line"), _header_details(headers), DOCUMENT, "inner")
         .join(store_defaults, ["company", "store_code"], "left")
         .join(known_defaults, ["company", "default_location"], "left")
     )
@@ -55,13 +57,16 @@ def credit_memo_lines(
         "unit_cost",
         "unit_price",
         "amount",
+        *packed(located, "line", "header"),
     )
 
 
 def _header_details(headers: DataFrame) -> DataFrame:
+    headers = pack_extras(headers, "header")
     return project(
         headers,
         *DOCUMENT,
+        *packed(headers, "header"),
         "party_no",
         posting_date=parse_date("posting_date"),
         due_date=parse_date("due_date"),

@@ -28,11 +28,13 @@ def read_staged(spark: SparkSession, staging_dir: str, table: StagingTable) -> D
     return in_column_order(rows, list(table.columns))
 
 
-def verify_schema(spark: SparkSession, staging_dir: str, table: StagingTable) -> None:
-    """Raise `SchemaMismatchError` unless the files hold every declared column in its type.
+def open_staged(
+    spark: SparkSession, staging_dir: str, table: StagingTable, extra_columns: bool = False
+) -> DataFrame:
+    """As `read_staged`, but `SchemaMismatchError` unless every declared column is in its type.
 
     Reading with a declared schema would quietly fill a missing column with nulls. Only file
-    footers are read here, and columns beyond the declared ones are allowed.
+    footers are read here. Further columns are allowed, and with `extra_columns` they are kept.
     """
     files = spark.read.parquet(staging_path(staging_dir, table), mergeSchema=True)
     found = dict(files.dtypes)
@@ -43,6 +45,7 @@ def verify_schema(spark: SparkSession, staging_dir: str, table: StagingTable) ->
     ]
     if problems:
         raise SchemaMismatchError(f"{table.name}: {'; '.join(problems)}")
+    return in_column_order(files, list({**table.columns, **(found if extra_columns else {})}))
 
 
 def stream_staged(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from stockloom.curated.extras import pack_extras, packed, unpack_extras
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.functions.dates import parse_date
 from stockloom.functions.decimals import as_total
@@ -49,7 +50,7 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
 
     A key that is not found is the unknown member's, and a label outside the lists above has no
     id. A movement is repeated per location that its costs were booked to, and per row that its
-    location has in the location dimension.
+    location has in the location dimension. Extra source columns follow the others.
     """
     tables = dimensions.tables
     costs = project(
@@ -59,7 +60,7 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
         "cost_expected",
         entry_no="ledger_entry_no",
     )
-    entries = join_within(tables["item_ledger"], costs, ENTRY, VARIANT)
+    entries = join_within(pack_extras(tables["item_ledger"], "entry"), costs, ENTRY, VARIANT)
     masters = {
         "company_key": (dimensions.companies, ["company"]),
         "item_key": (tables["item"], ITEM),
@@ -68,8 +69,9 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
     }
     for key, (master, natural_key) in masters.items():
         entries = lookup(entries, project(master, *natural_key, key), natural_key)
-    return project(
+    fact = project(
         entries,
+        *packed(entries, "entry"),
         *(f"{key_or_unknown(key)} AS {key}" for key in masters),
         "company",
         "entry_no",
@@ -92,3 +94,4 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
         cost_actual="cost_actual",
         cost_net=as_total("cost_actual + cost_expected"),
     )
+    return unpack_extras(fact, "entry")

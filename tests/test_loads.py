@@ -34,7 +34,7 @@ def three_batches(extracts):
 
 def test_a_crashed_load_resumes_without_skipping_or_repeating(spark, three_batches, warehouse):
     def loader():
-        return Loader(spark, three_batches, warehouse, entities.ITEM_VARIANT)
+        return Loader.open(spark, three_batches, warehouse, entities.ITEM_VARIANT)
 
     after_first = rows_of(loader().load(through_batch=1))
     with crash_before_commit("item_variant", 3):
@@ -62,7 +62,7 @@ def test_null_keys_can_be_made_to_match(either_spark, extracts, warehouse):
     rule = replace(entities.ITEM_VARIANT.rule, null_keys=NullKeys.EQUAL)
     entity = replace(entities.ITEM_VARIANT, rule=rule)
 
-    loaded = Loader(either_spark, extracts.deliver(), warehouse, entity).load()
+    loaded = Loader.open(either_spark, extracts.deliver(), warehouse, entity).load()
 
     assert rows_of(loaded, "variant_key", "colour") == [(1, "green")]
 
@@ -71,7 +71,7 @@ def test_a_batch_writes_only_its_own_rows(spark, extracts, warehouse):
     for entry_no in range(50):
         extracts.movement("2024-01-01", 1, entry_no=entry_no)
     extracts.movement("2024-01-01", 9, entry_no=7, batch_no=2, item_tracking="Lot_x0020_No_x002E_")
-    loader = Loader(spark, extracts.deliver(), warehouse, entities.ITEM_LEDGER)
+    loader = Loader.open(spark, extracts.deliver(), warehouse, entities.ITEM_LEDGER)
 
     assert rows_of(loader.load(), "count(*)", "sum(quantity)") == [(50, 58)]
     assert rows_of(loader.table.last_changes(), "item_tracking") == [("Lot No_x002E_",)]
@@ -79,7 +79,7 @@ def test_a_batch_writes_only_its_own_rows(spark, extracts, warehouse):
 
 def test_a_load_keeps_a_gross_profit_that_was_stored_by_others(spark, extracts, warehouse):
     extracts.document("credit", "", "CM1", party_no="first", gross_profit=1)
-    loader = Loader(spark, extracts.deliver(), warehouse, entities.CREDIT_HEADER)
+    loader = Loader.open(spark, extracts.deliver(), warehouse, entities.CREDIT_HEADER)
     loaded = loader.load()
     profit = derive(loaded, gross_profit="CAST(40 AS decimal(18,4))")
     loader.table.upsert(profit.select(loaded.columns))
@@ -109,7 +109,7 @@ def test_a_batch_that_arrives_after_a_later_one_is_refused(spark, extracts, ware
 
 def test_rows_added_to_a_merged_batch_are_not_skipped_in_silence(spark, extracts, warehouse):
     extracts.add("lot_info")
-    loader = Loader(spark, extracts.deliver(), warehouse, entities.LOT)
+    loader = Loader.open(spark, extracts.deliver(), warehouse, entities.LOT)
     loader.load()
     with pytest.raises(LoadError, match="not pending"):
         loader.merge(batch_no=1, staged=1)
