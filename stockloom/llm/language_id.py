@@ -64,7 +64,8 @@ class LanguageIdentifier:
             spread(sample, ["lang", "draw"]), "lang", word=f"explode(array_distinct({letters}))"
         )
         counts = aggregate(words, ["lang", "word"], documents="count(*)")
-        common = top_per_key(counts, ["lang"], ["documents DESC", "word"], _DICTIONARY_WORDS, "rank")
+        commonest_first = ["documents DESC", "word"]
+        common = top_per_key(counts, ["lang"], commonest_first, _DICTIONARY_WORDS, "rank")
         # The commonest words go last, where referring to them takes the fewest bits.
         listed = "array_join(sort_array(collect_list(struct(rank, word)), false).word, ' ')"
         content = f"substring(binary(concat(' ', {listed}, ' ')), -{_DICTIONARY_BYTES})"

@@ -203,7 +203,8 @@ class LineIndex:
         """The lines that the filters cannot clear."""
         sizes = sorted(project(self.filters, "shard", size="length(slots)").collect())
         totals = zip(sizes, accumulate(row.size for row in sizes), strict=True)
-        covered = next((row.shard for row, total in totals if total > max_filter_bytes), self.shards)
+        beyond_limit = (row.shard for row, total in totals if total > max_filter_bytes)
+        covered = next(beyond_limit, self.shards)
         shipped = rows.sparkSession.sparkContext.broadcast(
             {
                 shard: CuckooFilter.from_bytes(slots)

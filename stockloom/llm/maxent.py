@@ -1,8 +1,8 @@
 """A hashed maximum-entropy model of the next word, with a class-factored softmax.
 
 Words are the leaves of a tree of classes and subclasses, so a word's probability is the product of
-a few eight-way choices. A choice's logits are its frequencies in the corpus, plus one row of a hashed
-weight table for each feature of the context. With all weights zero it is the unigram model.
+a few eight-way choices. A choice's logits are its frequencies in the corpus, plus one row of a
+hashed weight table for each feature of the context. With all weights zero it is the unigram model.
 """
 
 import heapq

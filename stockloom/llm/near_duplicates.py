@@ -188,8 +188,8 @@ class NearDuplicates:
             sizes, bitmaps = chunk["size"].to_numpy(), as_bytes(chunk["bitmap"])
             classes, wanted = _classes(chunk), np.zeros(len(chunk), bool)
             for tile in groups:
-                found = minhash.plausible_stars(sizes[tile], bitmaps[tile], classes[tile], threshold)
-                for centre, others in found:
+                members = sizes[tile], bitmaps[tile], classes[tile]
+                for centre, others in minhash.plausible_stars(*members, threshold):
                     wanted[tile][[centre, *others]] = True
             return {name: chunk[name].filter(wanted) for name in ("node", "tile", "label", "turn")}
 
@@ -215,8 +215,8 @@ class NearDuplicates:
             after = before.copy()
             for tile in groups:
                 minhash.merge_classes(sets[tile], after[tile], threshold)
-            joined = np.unique(before[before != after])
-            return {"node": chunk["label"].take(joined), "label": chunk["label"].take(after[joined])}
+            labels, joined = chunk["label"], np.unique(before[before != after])
+            return {"node": labels.take(joined), "label": labels.take(after[joined])}
 
         texts = _attach(tiles, rows.select("node", "text"))
         schema = f"node {_NODE}, label {_NODE}"
@@ -240,7 +240,8 @@ def _stars(nodes: DataFrame) -> DataFrame:
     )
     centres = aggregate(members, ["bucket"], centre="max(struct(mates, node)).node")
     edges = lookup(members, centres, ["bucket"])
-    return materialize(aggregate(edges, ["node", "centre"], weight="max(weight)", shared="count(*)"))
+    stars = aggregate(edges, ["node", "centre"], weight="max(weight)", shared="count(*)")
+    return materialize(stars)
 
 
 def _attach(tiles: DataFrame, facts: DataFrame) -> DataFrame:

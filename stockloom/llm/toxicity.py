@@ -89,7 +89,8 @@ class ToxicityModel:
             return project(docs, "doc_id", score=f"double({self.base_rate})")
         rows = _featured(derive(docs, fold=str(_WHOLE_LEXICON)), self.lexicon, doc_id="bigint")
         calibrated = self.calibration.transform(_raw_scores(self.trees, rows))
-        return project(calibrated, "doc_id", score=f"calibrated + {_RAW_SHARE} * (raw - calibrated)")
+        blended = f"calibrated + {_RAW_SHARE} * (raw - calibrated)"
+        return project(calibrated, "doc_id", score=blended)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

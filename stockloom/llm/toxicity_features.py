@@ -90,7 +90,9 @@ def _undisguise(word: str) -> str:
     return re.sub(r"(.)\1\1+", r"\1", letters)
 
 
-def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> dict[str, np.ndarray]:
+def dense_features(
+    texts: pa.Array, lexicon: Lexicon, variants: np.ndarray
+) -> dict[str, np.ndarray]:
     """The features of each text by name. `variants` picks each text's row of lexicon weights."""
     words = Words(texts)
     count = words.total(np.ones(len(words.codes)))
@@ -106,7 +108,8 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> d
         features[f"top_{kind}_weight"] = np.maximum.reduceat(weights, words.starts)
         for tier, least in enumerate(TIERS):
             hits = words.total(weights >= least)
-            features[f"{kind}_count_{tier}"], features[f"{kind}_density_{tier}"] = hits, hits / count
+            features[f"{kind}_count_{tier}"] = hits
+            features[f"{kind}_density_{tier}"] = hits / count
 
     addressing = words.each(pc.is_in(words.terms, pa.array(SECOND_PERSON)))
     features["second_person_density"] = words.total(addressing) / count

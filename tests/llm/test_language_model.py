@@ -32,7 +32,8 @@ def test_the_model_beats_its_exact_unigram_base_on_held_out_text(spark, corpus_d
 
     found = sorted(jobs.language_model_scores(spark, corpus_dir).collect())
 
-    assert_rows_close([(row[0], *row[2:6]) for row in found], sorted(unigram_scores(rows, training)))
+    expected = sorted(unigram_scores(rows, training))
+    assert_rows_close([(row[0], *row[2:6]) for row in found], expected)
     held_out = [row for row in found if row.held_out]
     assert len(held_out) == len(rows) - len(training)
     gain = sum(row.score - row.base_score for row in held_out)

@@ -42,7 +42,8 @@ def test_recall_on_the_sample(spark, data_dir):
 
 def test_recall_with_small_samples_and_a_hot_vector_in_many_tiles(large_spark):
     dice = np.random.default_rng(0)
-    vectors = dice.normal(size=(20, 16))[dice.integers(20, size=3000)] + dice.normal(size=(3000, 16))
+    centres = dice.normal(size=(20, 16))
+    vectors = centres[dice.integers(20, size=3000)] + dice.normal(size=(3000, 16))
     vectors[::3] = vectors[0]
     rows = large_spark.createDataFrame(embeddings(list(enumerate(vectors))))
 
@@ -56,7 +57,8 @@ def test_recall_with_small_samples_and_a_hot_vector_in_many_tiles(large_spark):
 
 def test_odd_vectors_take_no_part_and_fewer_candidates_all_come(spark, tmp_path):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, 0, 0]]
-    rows = [(0, [1, 0]), (0, [1, 0]), (3, [1e300, 0]), (2, [1e-300, 0]), (1, [-3, 4]), (None, [1, 0])]
+    rows = [(0, [1, 0]), (0, [1, 0]), (3, [1e300, 0]), (2, [1e-300, 0])]
+    rows += [(1, [-3, 4]), (None, [1, 0])]
     rows += [(50 * number, vector) for number, vector in enumerate(unusable, 1)]
     found = jobs.nearest_neighbours(spark, folder_of(tmp_path, embeddings=embeddings(rows)))
     assert rows_of(found) == [(0, 1, 2, 1), (0, 2, 3, 1), (0, 3, 1, -0.6)]

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -66,8 +67,8 @@ def test_odd_rows_across_partitions_and_pools(spark, tokenizer_path, ids_of):
     packed = pack_documents(corpus(spark, ODD_ROWS), tokenizer_path, 1, 64, pool_sequences=4)
     pieces = packed.collect()
 
-    found = Counter((piece.doc_id, id) for piece in pieces for id in memoryview(piece.ids).cast("I"))
-    assert found == Counter((doc_id, id) for doc_id, text in ODD_ROWS for id in ids_of(text))
+    found = Counter((row.doc_id, token) for row in pieces for token in array("I", row.ids))
+    assert found == Counter((row[0], token) for row in ODD_ROWS for token in ids_of(row[1]))
     sequences = gapless(pieces, "sequence_id", "offset")
     for sequence in assemble_sequences(packed).collect():
         assert sequence.length <= 64
@@ -128,6 +129,6 @@ def test_any_lengths_are_packed_within_the_padding_bound(lengths, capacity):
         for document, start, length in pieces
         for position in range(start, start + length)
     ]
-    assert sorted(placed) == [(row, at) for row, length in enumerate(lengths) for at in range(length)]
+    assert sorted(placed) == [(row, at) for row, size in enumerate(lengths) for at in range(size)]
     assert all(0 < sum(piece.length for piece in pieces) <= capacity for pieces in sequences)
     assert len(sequences) <= 1.01 * -(-sum(lengths) // capacity) + 1

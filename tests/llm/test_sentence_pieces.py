@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from stockloom.llm import jobs
 from stockloom.llm.piece_model import PieceModel
 from stockloom.llm.sentence_pieces import PieceCodec, SentencePieces
-from tests.llm.corpora import corpus, documents, folder_of, prose, with_odd_rows
+from tests.llm.corpora import corpus, documents, folder_of, with_odd_rows
 from tests.support.frames import in_order, rows_of
 
 
@@ -57,7 +57,8 @@ def test_any_text_is_encoded_as_the_library_does(codec, library, texts):
 def test_tied_merges_glued_pieces_and_broken_bytes(codec, library):
     chance = random.Random(2)
     texts = [symbol * count + "a" for symbol in " -=*a" for count in range(70)]
-    texts += ["".join(library.id_to_piece(chance.sample(range(259, 32000), 4))) for _ in range(5000)]
+    pieces = library.id_to_piece(list(range(259, 32000)))
+    texts += ["".join(chance.sample(pieces, 4)) for _ in range(5000)]
     assert encoded(codec, texts) == library.encode(texts)
     # Bytes that are made up to be no valid UTF-8.
     broken = b"ab\xff \xe2\x96 c\xf0\x9f"

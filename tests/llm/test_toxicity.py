@@ -1,4 +1,4 @@
-"""Toxicity: held-out accuracy, the features, and odd rows. The insults are made up for the tests."""
+"""Toxicity: held-out accuracy, features and odd rows. The insults are made up for the tests."""
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,8 @@ def test_a_learned_word_is_found_anywhere_among_odd_rows(spark):
     examples = [(100 + n, prose(n, 20 + n % 23) + " grobzilk" * (n % 4 == 0)) for n in range(120)]
     labels = [(doc_id, int("grobzilk" in text)) for doc_id, text in examples]
     labels += [(100, 0), (101, None), (None, 1), (0, 0), (9999, 1)]
-    model = ToxicityModel.fit(
-        corpus(spark, ODD_ROWS + examples), frame(spark, "doc_id bigint, toxic int", labels), trees=3
-    )
+    labelled = frame(spark, "doc_id bigint, toxic int", labels)
+    model = ToxicityModel.fit(corpus(spark, ODD_ROWS + examples), labelled, trees=3)
     toxic = [(50, prose(50, 20_000) + " GROBZILK!"), (51, "you gr0bz1lk")]
 
     scores = rows_of(model.score(corpus(spark, ODD_ROWS + toxic)))

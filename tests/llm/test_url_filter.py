@@ -62,7 +62,7 @@ def test_the_index_finds_what_trying_every_rule_finds(large_spark):
 
     def winner(host, path):
         fitting = (
-            (-rule.priority, -len(rule.host + rule.path), rule.action == ALLOW, rule.host + rule.path)
+            (-rule.priority, -len(name := rule.host + rule.path), rule.action == ALLOW, name)
             for rule in rules
             if re.search(rf"(^|\.){regex(rule.host)}$", host) and re.match(regex(rule.path), path)
         )
