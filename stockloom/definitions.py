@@ -30,6 +30,10 @@ def prerequisites(sql: str) -> list[str]:
 
 def standalone(name: str) -> str:
     """A statement with its prerequisites spelled out, so that it needs only staging tables."""
-    names = [*prerequisites(statements()[name]), name]
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in names)
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return spelled_out(f"SELECT * FROM {name}")
+
+
+def spelled_out(sql: str) -> str:
+    """Some SQL that reads statements, preceded by them."""
+    steps = (f"{step} AS MATERIALIZED (\n{statements()[step]})" for step in prerequisites(sql))
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM ({sql})"

@@ -50,6 +50,8 @@ def assign_surrogate_keys(
     sizes = aggregate(bucketed, bucket, _size=count_new)
     earlier = f"coalesce(sum(_size) {over(_ALL_BUCKETS, bucket, ROWS_BEFORE)}, 0)"
     placed = project(bucketed, "*", _place=f"{count_new} {over(bucket, identity, ROWS_SO_FAR)}")
-    shifted = placed.join(project(sizes, *bucket, _offset=earlier), bucket, "left")
+    # There are at most 4096 offsets per cohort.
+    offsets = project(sizes, *bucket, _offset=earlier).hint("broadcast")
+    shifted = placed.join(offsets, bucket, "left")
     numbered = derive(shifted, **{column: f"coalesce({column}, {after} + _offset + _place)"})
     return numbered.drop(*bucket, "_offset", "_place")

@@ -101,7 +101,8 @@ def priced_products(
     if by_intervals:
         day = literal(as_of)
         covers = f"{day} BETWEEN valid_from AND coalesce(valid_to, {day})"
-        of_variants = first_per_key(price_intervals(sales_price).where(covers), VARIANT, WINNER_FIRST)
+        covering = price_intervals(sales_price).where(covers)
+        of_variants = first_per_key(covering, VARIANT, WINNER_FIRST)
         of_items = of_variants.where("variant_code = ''")
     else:
         of_variants = active_variant_price(sales_price)

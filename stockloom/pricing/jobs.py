@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.curated.tables import curated_tables
 from stockloom.functions.dates import one_month_after
-from stockloom.pricing import elasticity, in_force, timeline, weekly
+from stockloom.pricing import elasticity, in_force, markdowns, timeline, weekly
 from stockloom.settings import HISTORY_START, REPORTING_DATE
 from stockloom.sources.views import publish
 
@@ -59,3 +59,13 @@ def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The price elasticity of weekly units per division, for markdown planning."""
     tables = curated_tables(spark, source_dir)
     return elasticity.price_elasticity(tables["pos_sale"], tables["item"])
+
+
+def markdown_results(
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Units, sales and margin around each item's first markdown, and the stock that it cleared."""
+    tables = curated_tables(spark, source_dir)
+    return markdowns.markdown_results(
+        tables["sales_price"], tables["pos_sale"], tables["item_ledger"], as_of
+    )

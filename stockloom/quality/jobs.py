@@ -14,7 +14,7 @@ from stockloom.quality.constraints import constraint_violations
 from stockloom.sources.delimited import UNPARSED, read_extracts
 from stockloom.sources.schemas import ITEM_CARD, STAGING_TABLES, StagingTable
 from stockloom.sources.scratch import scratch_folder
-from stockloom.sources.staging import read_staged, verify_schema
+from stockloom.sources.staging import open_staged, read_staged
 from stockloom.sources.stored import StoredTable
 
 # One load for each merge rule: overwrite, if newer, if changed, and keep every version.
@@ -33,8 +33,7 @@ def check_constraints(spark: SparkSession, staging_dir: str) -> DataFrame:
     """
 
     def check(table: StagingTable) -> DataFrame:
-        verify_schema(spark, staging_dir, table)
-        return constraint_violations(read_staged(spark, staging_dir, table), table)
+        return constraint_violations(open_staged(spark, staging_dir, table), table)
 
     return stack(in_parallel(spark, check, STAGING_TABLES))
 

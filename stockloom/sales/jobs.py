@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom.curated.tables import curated_tables, till_lines_since
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.parallel import together
-from stockloom.sales import credit_memos, daily, documents, performance, receipts, velocity
+from stockloom.sales import (
+    credit_memos,
+    daily,
+    documents,
+    performance,
+    receipts,
+    shoppers,
+    velocity,
+)
 from stockloom.sales.till import trailing_start
 from stockloom.settings import FINANCIAL_YEAR_START_MONTH, FLAGSHIP_STORE, REPORTING_DATE
 from stockloom.sources.scratch import materialize, scratch_folder
@@ -129,6 +137,13 @@ def approx_receipt_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return receipts.receipt_quantiles(curated_tables(spark, source_dir)["pos_sale"])
 
 
+def shopper_value_scores(
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Every loyalty shopper scored from 1 to 5 on recency, frequency and spend, for campaigns."""
+    return shoppers.shopper_value_scores(curated_tables(spark, source_dir)["pos_sale"], as_of)
+
+
 def document_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The periods that each sales document spent in a status, with the current one marked."""
     return documents.document_status_history(curated_tables(spark, source_dir)["sales_header"])

@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A plan is described anew after every stage, which takes long in the default format.
     "spark.sql.ui.explainMode": "simple",
+    # Recording the call site of every column operation takes several round trips to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -125,7 +125,8 @@ class KeyedTable:
             rows = self._in_ranges(rows.where(f"NOT {_REMOVED}"))
         written = Observation()
         if metrics:
-            rows = rows.observe(written, *(F.expr(sql).alias(name) for name, sql in metrics.items()))
+            aggregates = (F.expr(sql).alias(name) for name, sql in metrics.items())
+            rows = rows.observe(written, *aggregates)
         parts = [*self._table.state.parts, self._table.write_part(rows, **_SHORT_PAGES)]
         self._table.commit(rows.schema, parts, progress(**(written.get if metrics else {})))
 

@@ -102,6 +102,15 @@ def closing_stock_pivot(runs: DataFrame, dimensions: Dimensions) -> DataFrame:
     Only stock keys whose location, item and variant are known appear. A key counts once for
     each store that shares its location.
     """
+    pivoted = closing_stock_by_location(runs, dimensions)
+    for master, natural_key in (("item_variant", VARIANT), ("item", ITEM)):
+        known = project(dimensions.tables[master], *natural_key)
+        pivoted = lookup(pivoted, known, natural_key, "left_semi")
+    return pivoted
+
+
+def closing_stock_by_location(runs: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """`closing_stock_pivot` with unknown products left in, for callers who look those up anyway."""
     columns = {
         f"closing_week_{ago}": total_or_zero(
             f"if({literal(shown)} BETWEEN week AND last_week, closing_stock, NULL)"
@@ -110,17 +119,13 @@ def closing_stock_pivot(runs: DataFrame, dimensions: Dimensions) -> DataFrame:
     }
     spans = derive(runs, last_week="date_add(week, 7 * (weeks - 1))")
     locations = dimensions.locations.where(f"location_key != {UNKNOWN_KEY}")
-    pivoted = aggregate(
+    return aggregate(
         lookup(spans, project(locations, *LOCATION), LOCATION, "inner"),
         STOCK_KEY,
         **columns,
         closing_avg=to_two_places(f"{total('closing_stock * weeks')} / int(sum(weeks))"),
         weeks_with_stock="sum(if(closing_stock > 0, weeks, 0))",
     )
-    for master, natural_key in (("item_variant", VARIANT), ("item", ITEM)):
-        known = project(dimensions.tables[master], *natural_key)
-        pivoted = lookup(pivoted, known, natural_key, "left_semi")
-    return pivoted
 
 
 def stockout_spells(item_ledger: DataFrame, as_of: date) -> DataFrame:

@@ -19,8 +19,10 @@ from stockloom.stock import (
     mart,
     orders,
     position,
+    promises,
     provenance,
     replenishment,
+    roll_forward,
     valuation,
 )
 from stockloom.stock.measures import Measures
@@ -224,6 +226,29 @@ def stock_rebalancing_plan(
     return replenishment.stock_rebalancing_plan(item_ledger, as_of)
 
 
+def promise_sales_orders(
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Each open sales order line's share of stock and purchases, with its date or shortfall."""
+    tables = curated_tables(spark, source_dir)
+    return promises.promise_sales_orders(
+        promises.open_sales_lines(tables["sales_header"], tables["sales_line"]),
+        orders.awaited_lines(tables["purchase_header"], tables["purchase_line"]),
+        tables["item_ledger"],
+        as_of,
+    )
+
+
+def stock_roll_forward(
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Each month's way from opening to closing stock per location and division, with its turn."""
+    tables = curated_tables(spark, source_dir)
+    return roll_forward.stock_roll_forward(
+        tables["item_ledger"], tables["value_entry"], tables["item"], as_of
+    )
+
+
 def fifo_issue_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stock issue matched to the receipts that supplied it, with the days held."""
     return provenance.fifo_issue_matching(curated_tables(spark, source_dir)["item_ledger"])

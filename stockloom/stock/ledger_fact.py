@@ -1,5 +1,7 @@
 """Stock movements as a star-schema fact."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from stockloom.curated.extras import pack_extras, packed, unpack_extras
@@ -11,8 +13,12 @@ from stockloom.grains import ENTRY, ITEM, LOCATION, VARIANT
 from stockloom.operators.joins import join_within, lookup
 from stockloom.operators.keys import key_or_unknown
 from stockloom.operators.relational import project
+from stockloom.parallel import in_parallel
+from stockloom.sources.scratch import materialize
 from stockloom.stock.ledger import ledger_entry_costs
 
+_MASTERS = {"company": ("company",), "item": ITEM, "variant": VARIANT, "location": LOCATION}
+
 # The source system's option values, in the order that gives them their ids from 0.
 ENTRY_TYPES = (
     "Purchase",
@@ -62,17 +68,24 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
     )
     entries = join_within(pack_extras(tables["item_ledger"], "entry"), costs, ENTRY, VARIANT)
     masters = {
-        "company_key": (dimensions.companies, ["company"]),
-        "item_key": (tables["item"], ITEM),
-        "variant_key": (tables["item_variant"], VARIANT),
-        "location_key": (dimensions.locations, LOCATION),
+        "company": dimensions.companies,
+        "item": tables["item"],
+        "variant": tables["item_variant"],
     }
-    for key, (master, natural_key) in masters.items():
-        entries = lookup(entries, project(master, *natural_key, key), natural_key)
+
+    def keys_of(master: str, natural_key: Sequence[str]) -> DataFrame:
+        # Stored, the keys show their true size, and the ledger is shuffled only for large ones.
+        columns = (*natural_key, f"{master}_key")
+        if master == "location":
+            return project(dimensions.locations, *columns)
+        return materialize(project(masters[master], *columns))
+
+    for keys in in_parallel(dimensions.spark, lambda master: keys_of(*master), _MASTERS.items()):
+        entries = lookup(entries, keys, keys.columns[:-1])
     fact = project(
         entries,
         *packed(entries, "entry"),
-        *(f"{key_or_unknown(key)} AS {key}" for key in masters),
+        *(f"{key_or_unknown(f'{master}_key')} AS {master}_key" for master in _MASTERS),
         "company",
         "entry_no",
         "item_no",

@@ -43,7 +43,8 @@ class Measures:
         """The `ledger` measures and the pivot of closing stock, from one pass over the ledgers."""
         ledgers = self._tables["item_ledger"], self._tables["value_entry"]
         summary = materialize(ledger.weekly_summary(*ledgers, weeks[0]))
-        pivot = history.closing_stock_pivot(history.closing_runs(summary, weeks), self.dimensions)
+        runs = history.closing_runs(summary, weeks)
+        pivot = history.closing_stock_by_location(runs, self.dimensions)
         return [ledger.summary_of_weeks(summary), pivot]
 
     def on_transfer(self) -> DataFrame:

@@ -126,20 +126,22 @@ def on_order(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def awaited_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The purchase lines that are `on_order`, with their header's `vendor_no` and `due` date."""
+    due = project(
+        _awaited(headers), *TYPED_DOCUMENT, vendor_no="party_no", due=parse_date("due_date")
+    )
+    return lookup(lines.where("outstanding_quantity > 0"), due, TYPED_DOCUMENT, "inner")
+
+
 def overdue_purchases(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
     """Per vendor, the part of `on_order` whose order was due before `as_of`.
 
     Loads never delete, so an order that was removed at the source stays on order for good. This
     is where such orders, and late vendors, show up.
     """
-    due = project(
-        _awaited(headers), *TYPED_DOCUMENT, vendor_no="party_no", due=parse_date("due_date")
-    )
-    late = lookup(
-        lines.where("outstanding_quantity > 0"),
-        due.where(f"due BETWEEN {literal(EARLIEST_REAL_DATE)} AND date_sub({literal(as_of)}, 1)"),
-        TYPED_DOCUMENT,
-        "inner",
+    late = awaited_lines(headers, lines).where(
+        f"due BETWEEN {literal(EARLIEST_REAL_DATE)} AND date_sub({literal(as_of)}, 1)"
     )
     return aggregate(
         late,

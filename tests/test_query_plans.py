@@ -1,45 +1,97 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from collections.abc import Callable
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from stockloom import limits
+from stockloom.curated import entities
+from stockloom.curated.loader import Loader
 from stockloom.curated.tables import from_staging
-from stockloom.dimensions.conformed import Dimensions
-from stockloom.parallel import in_parallel
+from stockloom.plans.refresh import load_curated, open_staging
 from stockloom.pricing import jobs as pricing
-from stockloom.sources.scratch import materialize
-from stockloom.stock.mart import current_stock
-from stockloom.stock.measures import Measures
-from tests.support.frames import final_plan
+from stockloom.sales import jobs as sales
+from stockloom.stock import jobs as stock
+from tests.support.frames import final_plan, metric, rows_of
 from tests.support.sessions import with_settings
 
 
-@pytest.fixture(scope="module")
-def stored(spark, data_dir):
-    """Dimensions over curated tables that are plain files, as after a compaction."""
-    session = with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"})
-    tables = from_staging(session, f"{data_dir}/sf0.001")
-    return Dimensions(dict(zip(tables, in_parallel(session, materialize, tables.values()))))
+def plans_run_by(spark: SparkSession, job: Callable[[SparkSession], DataFrame]) -> str:
+    """The final plans of a job's result and of everything that it stores on the way."""
 
+    def executions() -> dict[int, object]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 50, 0), 50)
+        return {ran.executionId(): ran for ran in map(latest.apply, range(latest.size()))}
 
-def scans_of(plan: str, column: str) -> list[str]:
-    return re.findall(rf"FileScan parquet \[[^\]]*\b{column}#.*", plan)
+    before = max(executions(), default=-1)
+    job(with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"})).collect()
+    new = (ran for number, ran in executions().items() if number > before)
+    plans = (ran.physicalPlanDescription() for ran in new)
+    return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
 
 
-def test_the_stock_mart_scans_each_ledger_once_and_stays_in_the_jvm(stored, monkeypatch):
-    # Left unstored, the measures all show in one plan.
-    monkeypatch.setattr("stockloom.stock.position.materialize", lambda rows: rows)
-    plan = final_plan(current_stock(stored))
-    assert len(scans_of(plan, "entry_type")) == len(scans_of(plan, "cost_actual")) == 1
-    assert not re.search("CartesianProduct|NestedLoop|Python|SinglePartition", plan)
-    assert not scans_of(plan, "web_description")
+@pytest.mark.parametrize("job", [stock.current_stock_detail, stock.available_stock])
+def test_a_stock_mart_scans_each_large_table_once_and_stays_in_the_jvm(spark, data_dir, job):
+    plans = plans_run_by(spark, lambda session: job(session, f"{data_dir}/sf0.001"))
+    for table in ("pos_sale", "pos_status", "item_ledger", "value_entry"):
+        assert plans.count(f"/{table}.parquet") == 1
+    assert not re.search("CartesianProduct|NestedLoop|Python|SinglePartition|Coalesce 1", plans)
+    for needless in ("doc_family,credit", "last_sold_date", "qty_sold_56_days"):
+        assert (needless in plans) == (job is not stock.available_stock)
 
 
-def test_recent_sales_read_only_recent_row_groups_and_few_columns(stored):
-    (scan,) = scans_of(final_plan(Measures(stored).weekly_sales()), "sale_date")
-    assert "GreaterThanOrEqual(sale_date,2024-04-15)" in scan
-    assert "net_amount" not in scan
+def test_costs_join_the_ledger_where_its_deduplication_left_it(large_spark, data_dir):
+    plan = final_plan(stock.stock_on_hand(large_spark, f"{data_dir}/sf0.001"))
+    ledger_side = plan[plan.index("SortMergeJoin") : plan.index("FileScan")]
+    assert ledger_side.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("source", ["staging", "staging in runs", "warehouse"])
+def test_old_till_lines_reach_no_shuffle_yet_corrections_count(spark, extracts, warehouse, source):
+    extracts.shop("L0")
+    for _ in range(1000):
+        extracts.sale("2023-01-01", 1)
+    moves = {1: ("2023-01-01", "2024-06-11"), 10: ("2024-06-11", "2023-01-01")}
+    for units, days in {**moves, 100: ("2024-06-10", "2024-06-11")}.items():
+        for batch_no, day in enumerate(days, 1):
+            extracts.sale(day, units, transaction_no=units, line_no=0, batch_no=batch_no)
+    folder = extracts.deliver()
+    if source == "warehouse":
+        names = ("pos_sale", "company", "store", "location", "store_location")
+        needed = [entities.ENTITIES[name] for name in names]
+        load_curated(spark, open_staging(spark, folder, entities=needed), warehouse, None, needed)
+        folder = warehouse
+    elif source == "staging in runs":
+        spark = with_settings(spark, {limits.BROADCAST_KEYS.setting: "3"})
+
+    weeks = sales.weekly_sales(spark, folder)
+
+    assert 0 < max(metric(weeks, "Exchange", "shuffleRecordsWritten")) < 20
+    assert rows_of(weeks, "week_start", "qty_sold") == [(date(2024, 6, 10), 101)]
+
+
+def test_a_small_batch_among_many_files_is_scanned_by_many_tasks(spark, extracts, warehouse):
+    for _ in range(6):
+        extracts.movement("2024-01-01", 1)
+        extracts.movement("2024-01-01", 1, batch_no=2)
+        extracts.deliver()
+    session = with_settings(spark, {"spark.sql.files.minPartitionNum": "6"})
+    loader = Loader.open(session, extracts.folder, warehouse, entities.ITEM_LEDGER)
+    loader.load(through_batch=1)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    context.setLocalProperty("spark.jobGroup.id", warehouse)
+    loader.merge(batch_no=2, staged=6)
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    (scan,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup(warehouse))).stageIds
+    assert tracker.getStageInfo(scan).numTasks == 6
 
 
 def test_copies_of_a_row_are_dropped_before_the_shuffle(spark, data_dir):

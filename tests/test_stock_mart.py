@@ -10,6 +10,7 @@ from stockloom.dimensions.conformed import Dimensions
 from stockloom.functions.sql import none_null
 from stockloom.grains import STOCK_KEY
 from stockloom.quality.constraints import require_unique
+from stockloom.sales.velocity import UNKNOWN_LOCATION
 from stockloom.sources.scratch import materialize
 from stockloom.stock import history, jobs, ledger, mart
 from stockloom.stock.measures import Measures
@@ -181,6 +182,43 @@ def test_the_corrected_mart_has_every_amount_exactly_once(spark, data_dir):
         counts = f"{amount} != 0 AND {none_null(STOCK_KEY)}"
         wanted = expected.of(source).filter(counts).select(*STOCK_KEY, amount).fetchall()
         assert rows_of(corrected.where(counts), *STOCK_KEY, amount) == in_order(wanted)
+    till_total = expected.query(
+        """SELECT -sum(quantity) FROM dated_till_lines
+           WHERE day BETWEEN '2024-04-22' AND '2024-06-16'
+             AND item_no || variant_code IS NOT NULL"""
+    )
+    assert rows_of(corrected, "sum(sold_total)") == till_total.fetchall()
+    in_force = expected.query(
+        """SELECT (company, item_no, variant_code), unit_price FROM price_timeline
+           WHERE valid_from <= '2024-06-12' AND coalesce(valid_to >= '2024-06-12', true)"""
+    )
+    prices = dict(in_force.fetchall())
+    shown = rows_of(corrected, "struct(company, item_no, variant_code)", "active_price")
+    assert {price == prices[variant] for variant, price in shown if variant in prices} == {True}
+
+
+def test_the_corrected_mart_loses_no_price_no_sale_and_splits_no_week(spark, extracts):
+    extracts.shop("L0")
+    extracts.unit("store", "S2")
+    extracts.add("item_card", unit_price=12)
+    extracts.price(11, "2024-01-01", "", variant_code="")
+    ends = [None, "", "n/a", "0001-01-01", "1753-01-01", "2025-01-08", "2025-01-07"]
+    for number, end in enumerate(ends):
+        extracts.price(number, "2024-01-01", end, variant_code=f"V{number}")
+        extracts.movement("2024-01-01", 1, variant_code=f"V{number}")
+    extracts.sale("2024-12-31", 4, "Posted")
+    extracts.sale("2025-01-01", 6, "Posted")
+    extracts.sale("2025-01-07", 2, "Posted", store_no="S2")
+    extracts.sale("2025-01-07", 1, "Posted", store_no="no such store")
+    staging = extracts.deliver()
+
+    corrected = materialize(jobs.current_stock_corrected(spark, staging, date(2025, 1, 8)))
+
+    stocked = rows_of(corrected.where("qty_on_hand > 0"), "variant_code", "active_price")
+    assert [price for _, price in stocked] == [0, 1, 2, 3, 4, 5, 11]
+    shown = ("location_code", "sold_total", "weeks_with_sales", "sold_weekly_avg")
+    sold = rows_of(corrected.where("sold_total > 0"), *shown)
+    assert sold == [(UNKNOWN_LOCATION, 3, 1, 3), ("L0", 10, 1, 10)]
 
 
 def test_which_keys_are_active(spark, extracts):
@@ -215,8 +253,7 @@ def test_weeks_can_start_on_sunday(spark, extracts):
     dimensions, start = Dimensions(tables, AS_OF, first_weekday=SUNDAY), date(2001, 6, 1)
     weeks = history.weekly_closing_stock(dimensions, start)
 
-    pivot = history.closing_stock_pivot(history.stored_runs(materialize(weeks)), dimensions)
-    detail = mart.current_stock_detail(dimensions, pivot)
+    detail = mart.current_stock_detail(dimensions, start)
 
     assert rows_of(weeks, "date_id", "variant_price") == [(20010603, 12), (20010610, 7)]
     shown = ("sold_week_0", "sold_week_1", "closing_week_0", "closing_week_1")
