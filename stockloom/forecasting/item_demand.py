@@ -26,19 +26,15 @@ _PERIODS = {
 
 _LEVEL = "double(1 + recent_units)"
 
-
-def _share_beside_level(units: str) -> str:
-    """Units as a share of themselves plus the recent level: 0.5 for no change, and always below 1.
-
-    On this scale a barcode that was scanned as a quantity is one odd example and not a giant one,
-    so nothing needs to be clipped or left out.
-    """
-    return f"double({units}) / (double({units}) + {_LEVEL})"
-
+# The label is the outcome's share of itself plus this scale, so its odds are their ratio. Usual
+# changes are nearly linear in it, yet a barcode that was scanned as a quantity stays below 1. So
+# no example needs to be clipped or left out.
+_OUTCOME_SCALE = f"(10 * {_LEVEL})"
+_LABEL = f"actual_units / (actual_units + {_OUTCOME_SCALE})"
 
 _FEATURES = (
     *(
-        _share_beside_level(f"1 + {pace}")
+        f"ln((1 + {pace}) / {_LEVEL})"
         for pace in ("4 * last_week", "2 * last_fortnight", "month_before", "two_months_before")
     ),
     f"1 / {_LEVEL}",
@@ -57,16 +53,17 @@ def forecast_item_demand(pos_sale: DataFrame, cut_off: date) -> DataFrame:
     predictor = fit_linear_predictor(
         snapshots.where("periods_back > 0"),
         "binomial",
-        label=_share_beside_level("actual_units"),
+        label=_LABEL,
         features=_FEATURES,
         weight=f"ln(1 + {_LEVEL})",
     )
+    forecast = f"{_OUTCOME_SCALE} * exp({predictor})" if predictor else "double(recent_units)"
     return project(
         snapshots.where("periods_back = 0"),
         *ITEM,
         "recent_units",
         "actual_units",
-        forecast_units=f"{_LEVEL} * exp({predictor})" if predictor else "double(recent_units)",
+        forecast_units=forecast,
     )
 
 
