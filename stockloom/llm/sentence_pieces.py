@@ -22,9 +22,9 @@ from pyspark.sql import Column
 
 from stockloom.llm.piece_model import SPACE_MARK, PieceModel
 from stockloom.llm.tasks import BATCH_BYTES, Columns, as_bytes, as_text, row_function
-from stockloom.llm.words import Memo, substitute
+from stockloom.llm.words import WordCodes, substitute
 
-_REMEMBERED_PAIRS = 300_000
+_REMEMBERED_PAIRS = 2**17
 
 
 @dataclass(frozen=True)
@@ -96,8 +96,8 @@ class PieceCodec:
                 self._histories[token] = history
                 self._automaton.add_word(piece, (token, len(piece)))
         self._automaton.make_automaton()
-        self._compatible = Memo(self._stay_apart, _REMEMBERED_PAIRS)
-        self._encoded = Memo(self._encode_segment)
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._encoded = WordCodes(self._encode_segment)
         self._spans_words = any(re.search("[^ ] |\n", piece) for piece in model.ids)
         self._surfaces = np.array(model.surfaces, object)
         self._is_control = np.isin(np.arange(self._size), model.control_ids)
@@ -149,7 +149,7 @@ class PieceCodec:
             end = position + 1
             if last[end] is None:
                 before = last[end - match[1]]
-                if before is None or compatible[before[0] * size + match[0]]:
+                if before is None or compatible(before[0] * size + match[0]):
                     last[end] = match
         ids, end = array("i"), len(segment)
         while end:

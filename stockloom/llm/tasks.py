@@ -29,8 +29,8 @@ Chunks = Iterator[pa.RecordBatch]
 CHUNK_BYTES = 2**20
 _ROW_BYTES = 256
 
-# Work that is done once per distinct word takes a whole batch, of whose words one in five is.
-BATCH_BYTES = 2**23
+# Work that is done once per distinct word takes a whole batch, of whose words one in four is.
+BATCH_BYTES = 2**22
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipping = Lock()
@@ -95,6 +95,8 @@ def in_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES)
         total = max(sizes.sum(), 1)
         chunk_of_row = (np.cumsum(sizes) - 1) * max(round(total / chunk_bytes), 1) // total
         yield from (batch[rows] for rows in runs(chunk_of_row))
+        # Workers outlive their tasks, and the allocator would keep their peak for good.
+        pa.default_memory_pool().release_unused()
 
 
 def map_chunks(

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stockloom.llm.tasks import as_bytes, as_text
-from stockloom.llm.words import Memo, substitute
+from stockloom.llm.words import WordCodes, each_once, substitute
 
 ID_BYTES = 4
 
@@ -31,8 +31,10 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Latin letters, which every Unicode version composes and lower-cases alike, then punctuation.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ž]+)([.,;:!?]*)")
+# Latin letters, which every Unicode version composes and lower-cases alike.
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x17F)))).replace("İ", "")
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LATIN}]+[{_MARKS}]*$"
 
 # Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -53,26 +55,31 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenize = self._tokenizer.model.tokenize
         self._by_word = _works_word_by_word(json.loads(definition))
-        self._words = Memo(self._encode_word)
+        self._runs = WordCodes(self._encode_run)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text. A null text has none."""
         if not self._by_word:
             return [self._encode_whole(as_text(text)) for text in as_bytes(texts)]
-        words = pc.ascii_split_whitespace(texts.fill_null(""))
-        return substitute(words, self._words)
+        words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.string()))
+        return substitute(words, self._encode_words)
 
     def _encode_whole(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_word(self, word: bytes) -> bytes:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word of letters and closing marks is looked up in two runs, and any other whole."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        plain = pc.if_else(is_plain, words, "")
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)), words)
+        tails = pc.utf8_ltrim(plain, _LATIN)
+        ids = each_once(pa.concat_arrays([heads, tails]), self._runs)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _encode_run(self, word: bytes) -> bytes:
         text = as_text(word)
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
+        if not text.islower() or text.strip(_LATIN):
             return self._encode_whole(text)
-        letters = plain[1].lower().encode()
-        if letters != word:
-            return self._words[letters] + self._words[plain[2].encode()]
         # Nothing is left to normalize or split, which is two thirds of the tokenizer's work.
         spelled = text if text.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
         return pack_ids([token.id for token in self._tokenize(spelled)])

@@ -1,8 +1,6 @@
 """Splits texts into words a chunk at a time, and remembers what was worked out about a word."""
 
-from collections.abc import Callable, Hashable
-from operator import length_hint
-from typing import Any
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +15,7 @@ _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 _BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 32
+_MAX_ARRAYS = 256
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -49,29 +48,43 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in raw)]))
 
 
-class Memo(dict):
-    """A dict that computes what it lacks, and holds at most `capacity` short keys.
+class WordCodes:
+    """Remembers the bytes that `compute` makes of each word, in at most `max_bytes` of arrays.
 
     When full it forgets its newer half: in running text the frequent words turn up first.
     """
 
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = 600_000) -> None:
+    def __init__(self, compute: Callable[[bytes], bytes], max_bytes: int = 40 * 2**20) -> None:
         self._compute = compute
-        self._capacity = capacity
-
-    def __missing__(self, key: Hashable) -> Any:
-        value = self._compute(key)
-        if length_hint(key) <= _LONG_WORD:
-            if len(self) >= self._capacity:
-                for _ in range(len(self) // 2):
-                    self.popitem()
-            self[key] = value
-        return value
-
-
-def substitute(texts: pa.ListArray, codes: Memo) -> list[bytes]:
+        self._max_bytes = max_bytes
+        self._known = pa.schema({"word": pa.binary(), "code": pa.binary()}).empty_table()
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The code of each of some distinct words."""
+        words = words.cast(pa.binary())
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        new_codes = pa.array(map(self._compute, as_bytes(new_words)), pa.binary())
+        codes = pa.concat_arrays([*self._known["code"].filter(places.is_valid()).chunks, new_codes])
+
+        learned = pa.table({"word": new_words, "code": new_codes})
+        self._known = pa.concat_tables([self._known, learned])
+        while self._known.nbytes > self._max_bytes:
+            self._known = self._known[: len(self._known) // 2]
+        if self._known["word"].num_chunks > _MAX_ARRAYS:
+            self._known = self._known.combine_chunks()
+        return codes.take(pc.inverse_permutation(np.concatenate([found, missing])))
+
+
+def each_once(words: pa.Array, codes: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The code of every word, from a function that is shown each distinct word once."""
+    encoded = words.dictionary_encode()
+    return codes(encoded.dictionary).take(encoded.indices)
+
+
+def substitute(texts: pa.ListArray, codes: Callable[[pa.Array], pa.Array]) -> list[bytes]:
     """For each list of words, the codes of its words joined together."""
-    words = texts.values.dictionary_encode()
-    coded = pa.array(list(map(codes.__getitem__, as_bytes(words.dictionary))), pa.large_binary())
-    lists = pa.LargeListArray.from_arrays(texts.offsets, coded.take(words.indices))
-    return as_bytes(pc.binary_join(lists, pa.scalar(b"", pa.large_binary())))
+    lists = type(texts).from_arrays(texts.offsets, each_once(texts.values, codes))
+    return as_bytes(pc.binary_join(lists, b""))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from stockloom.llm import differencing, jobs
 from stockloom.llm.packing import assemble_sequences, pack_documents, plan_sequences
 from stockloom.llm.word_tokens import TextEncoder, pack_ids
-from stockloom.llm.words import Memo
+from stockloom.llm.words import WordCodes
 from tests.llm.corpora import ODD_ROWS, corpus
 
 
@@ -92,10 +92,12 @@ def test_every_latin_letter_takes_the_shortcut_rightly(encoders):
     assert own.encode(pa.array([text])) == [expected]
 
 
-def test_a_memo_stays_within_its_capacity():
-    memo = Memo(str.upper, capacity=4)
-    assert [memo[letter] for letter in "abcdefgh"] == list("ABCDEFGH")
-    assert memo["x" * 100] and list(memo) == ["a", "b", "g", "h"]
+def test_a_full_memory_of_words_keeps_its_older_half():
+    computed = []
+    codes = WordCodes(lambda word: computed.append(word) or word.upper(), max_bytes=60)
+    for words in ("abcd", "dbefgh", "hca"):
+        assert b"".join(codes(pa.array(list(words))).tolist()) == words.upper().encode()
+    assert b"".join(computed) == b"abcdefghh"
 
 
 def test_differencing_equals_the_textbook_form():
