@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     # Recording the call site of every column operation takes several round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise each session has its own class loader, and compiles the same generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
