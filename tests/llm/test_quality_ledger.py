@@ -63,7 +63,7 @@ def test_filtering_measures_once_in_the_jvm_and_changes_no_column(spark):
     kept = quality_ledger.keep_good_documents(docs)
     plan = final_plan(kept)
     assert (kept.dtypes, rows_of(kept)) == (docs.dtypes, rows_of(docs.where("doc_id = 1")))
-    assert plan.count("regexp_extract_all(coalesce(text") == plan.count("array_join") == 1
+    assert plan.count("regexp_extract_all(text#") == plan.count("array_join") == 1
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
