@@ -1,9 +1,10 @@
 """Runs numpy and Arrow code inside Spark tasks, on chunks of bounded size."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
+from functools import cache, lru_cache
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -34,6 +35,7 @@ BATCH_BYTES = 2**22
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipping = Lock()
+_releases: list[Callable[[], None]] = []
 
 
 @cache
@@ -65,6 +67,29 @@ def prepare_workers() -> None:
         _ship_once(spark.sparkContext)
 
 
+def kept_between_tasks[**Arguments, Kept](
+    build: Callable[Arguments, Kept],
+) -> Callable[Arguments, Kept]:
+    """Let a worker keep the last result of `build`, until another operator maps chunks there."""
+    remembering = lru_cache(maxsize=1)(build)
+    _releases.append(remembering.cache_clear)
+    return remembering
+
+
+@lru_cache(maxsize=1)
+def take_over_worker(operator: str) -> None:
+    """Free what another operator left in this process; nothing if the last one was the same.
+
+    Workers serve a whole application, so its operators would otherwise need the sum of their
+    memory and not the largest share.
+    """
+    for release in _releases:
+        release()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def as_bytes(values: pa.Array) -> list[bytes]:
     """The strings or blobs of an array as bytes, with null as empty."""
     return values.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
@@ -107,9 +132,10 @@ def map_chunks(
 ) -> DataFrame:
     """Hand each partition to `work` chunk by chunk. It yields the columns of `schema` by name."""
     prepare_workers()
-    layout = to_arrow_schema(StructType.fromDDL(schema))
+    layout, operator = to_arrow_schema(StructType.fromDDL(schema)), work.__module__
 
     def run(batches: Iterable[pa.RecordBatch]) -> Chunks:
+        take_over_worker(operator)
         for columns in work(in_chunks(batches, chunk_bytes)):
             yield pa.RecordBatch.from_pydict(columns, layout)
 
@@ -130,19 +156,21 @@ def map_groups(
     """
 
     def run(chunks: Chunks) -> Iterator[Columns]:
-        def finish(parts: list[pa.RecordBatch]) -> Columns:
-            whole = pa.concat_batches(parts)
+        pending: list[pa.RecordBatch] = []
+
+        def finish() -> Columns:
+            whole = pa.concat_batches(pending)
+            pending.clear()
             return work(whole, runs(whole[key].to_numpy()))
 
-        pending: list[pa.RecordBatch] = []
         for chunk in chunks:
             last = runs(chunk[key].to_numpy())[-1]
             if last.start or (pending and pending[-1][key][-1] != chunk[key][0]):
-                yield finish([*pending, chunk[: last.start]])
-                pending = []
+                pending.append(chunk[: last.start])
+                yield finish()
             pending.append(chunk[last])
         if pending:
-            yield finish(pending)
+            yield finish()
 
     return map_chunks(spread(rows, [key]).sortWithinPartitions(key, *order), run, schema)
 

@@ -3,13 +3,12 @@
 import json
 import re
 import struct
-from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stockloom.llm.tasks import as_bytes, as_text
+from stockloom.llm.tasks import as_bytes, as_text, kept_between_tasks
 from stockloom.llm.words import WordCodes, each_once, substitute
 
 ID_BYTES = 4
@@ -94,7 +93,7 @@ def _works_word_by_word(settings: dict) -> bool:
     )
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def text_encoder(definition: str) -> TextEncoder:
     """This process's encoder for a tokenizer, which keeps its words from task to task."""
     return TextEncoder(definition)
