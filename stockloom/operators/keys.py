@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from stockloom.functions.sql import ROWS_BEFORE, ROWS_SO_FAR, Scalar, listed, literal, over
-from stockloom.operators.relational import aggregate, derive, project
+from stockloom.functions.sql import ROWS_BEFORE, ROWS_SO_FAR, Scalar, listed, literal, over, quoted
+from stockloom.operators.relational import aggregate, derive, project, spread
 
 UNKNOWN_KEY = -9
 
@@ -32,6 +32,20 @@ def with_unknown_member(
     return dimension.union(project(dimension.sparkSession.range(1, numPartitions=1), **member))
 
 
+def deal_copies(rows: DataFrame, share: str, share_rows: int = 100_000) -> DataFrame:
+    """The same rows, with the exact copies of each dealt into shares of at most `share_rows`.
+
+    The column `share` numbers them from 0. As part of an identity it spreads a row that came very
+    many times over many tasks. It follows from a count, so a retried task deals alike.
+    """
+    names = list(map(quoted, rows.columns))
+    counted = aggregate(rows, names, _copies="count(*)")
+    shares = derive(counted, **{share: f"explode(sequence(0, (_copies - 1) div {share_rows}))"})
+    size = f"least(_copies - {share} * {share_rows}, {share_rows})"
+    copies = derive(spread(shares, [*names, share]), _copy=f"explode(sequence(1, {size}))")
+    return copies.drop("_copies", "_copy")
+
+
 def assign_surrogate_keys(
     rows: DataFrame, column: str, identity: Sequence[str], *, cohort: str, after: int = 0
 ) -> DataFrame:

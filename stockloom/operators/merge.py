@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, DatetimeType, NumericType, StringType, S
 
 from stockloom.functions.sql import any_of, listed, none_null, over, quoted
 from stockloom.operators.joins import join_aligned, lookup
-from stockloom.operators.keys import assign_surrogate_keys
+from stockloom.operators.keys import assign_surrogate_keys, deal_copies
 from stockloom.operators.relational import derive, first_per_key, in_column_order, project, stack
 
 BATCH = "batch_no"
@@ -255,7 +255,8 @@ def _as_stored(
 ) -> DataFrame:
     """Complete merged rows: add those that cannot match, number new ones, order the columns."""
     if rule.null_keys is NullKeys.DISTINCT:
-        rows = stack([rows, _unmatchable(staged, rule).drop(*rule.preserved)])
+        keyless = _unmatchable(staged, rule).drop(*rule.preserved)
+        rows = stack([rows, deal_copies(keyless, "_share") if rule.surrogate_key else keyless])
     types = {name: data_type for name, data_type in staged.dtypes if name not in rule.tie_break}
     if rule.surrogate_key:
         types = {rule.surrogate_key: "bigint", **types}
@@ -265,7 +266,7 @@ def _as_stored(
     if rule.surrogate_key:
         identity = list(rule.key)
         if rule.null_keys is NullKeys.DISTINCT:
-            identity.append(f"if({none_null(rule.key)}, NULL, {VERSION})")
+            identity += [f"if({none_null(rule.key)}, NULL, {VERSION})", "nullif(_share, 0)"]
         rows = assign_surrogate_keys(
             rows, rule.surrogate_key, identity, cohort=inserted_in, after=last_key
         )

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockloom.operators.keys import deal_copies
 from stockloom.operators.merge import (
     IfChanged,
     IfNewer,
@@ -20,6 +21,7 @@ from stockloom.operators.merge import (
 )
 from stockloom.sources.scratch import materialize
 from tests.support.frames import frame, in_order, rows_of
+from tests.support.sessions import with_settings
 
 SCHEMA = "id string, value string, batch_no int, row_version bigint"
 
@@ -157,3 +159,20 @@ def test_surrogate_keys_are_dense_lasting_and_the_same_by_every_route(spark):
     assert Counter(rows_of(first, "key", "id")) <= Counter(row[:2] for row in final)
     assert rows_of(replay(staged.repartition(5), rule)) == final
     assert rows_of(upsert(first, staged.where("batch_no = 2"), rule)) == final
+
+
+def test_copies_are_dealt_into_bounded_shares_and_none_is_lost(spark):
+    rows = frame(spark, "id string", [(None,)] * 7 + [("a",)] * 3 + [("b",)]).toDF("item no.")
+    dealt = Counter(map(tuple, deal_copies(rows, "share", share_rows=3).collect()))
+    assert dealt == {(None, 0): 3, (None, 1): 3, (None, 2): 1, ("a", 0): 3, ("b", 0): 1}
+
+
+def test_very_many_copies_of_a_keyless_row_get_dense_keys_in_several_tasks(spark):
+    session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    staged = session.range(450_000).selectExpr(
+        "string(NULL) AS id", "1 AS batch_no", "1L AS row_version"
+    )
+    loaded = replay(staged, MergeRule(("id",), null_keys=NullKeys.DISTINCT, surrogate_key="key"))
+    numbered = loaded.selectExpr("key", "spark_partition_id() AS task").toArrow()
+    assert sorted(numbered["key"].to_pylist()) == list(range(1, 450_001))
+    assert len(numbered["task"].unique()) > 1
