@@ -16,12 +16,10 @@ from stockloom import limits
 from stockloom.functions.sql import none_null
 from stockloom.operators.joins import lookup, narrow_to_keys, narrow_to_ranges
 from stockloom.operators.relational import first_per_key, project
-from stockloom.sources.stored import WRITTEN, Progress, StoredTable
+from stockloom.sources.stored import MAX_PARTS, WRITTEN, Progress, StoredTable
 
 _REMOVED = "_removed"
 
-# With this many parts, the next upsert folds them first.
-MAX_PARTS = 16
 # Folding rewrites the base only once the changes have grown to this share of it.
 _REWRITE_SHARE = 0.25
 # A page is the least that a lookup can read.

@@ -26,6 +26,9 @@ from stockloom.sources.folders import Folder
 # The folder level that tells writes apart. Its values sort in the order of the commits.
 WRITTEN = "written"
 
+# With this many parts, the next write that adds one folds them first.
+MAX_PARTS = 16
+
 Progress = Mapping[str, Any]
 
 
@@ -90,8 +93,17 @@ class StoredTable:
         self.commit(rows.schema, [part], progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add `rows` to the table."""
-        self.commit(rows.schema, [*self.state.parts, self.write_part(rows)], progress)
+        """Add `rows` to the table. Once parts have piled up, the small ones are folded in.
+
+        A part that outweighs all later ones together stays, so a row is seldom rewritten.
+        """
+        parts = self.state.parts
+        if len(parts) >= MAX_PARTS:
+            sizes = [self.size_of([part]) for part in parts]
+            kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -1)
+            rows = rows.unionByName(self.read_parts(parts[kept:]).drop(WRITTEN))
+            parts = parts[:kept]
+        self.commit(rows.schema, [*parts, self.write_part(rows)], progress)
 
     def replace_partitions(
         self,

@@ -10,7 +10,7 @@ from stockloom.quality.constraints import DuplicateKeyError, require_unique
 from stockloom.sources import keyed
 from stockloom.sources.keyed import KeyedTable
 from stockloom.sources.scratch import materialize, shared_root
-from stockloom.sources.stored import StoredTable
+from stockloom.sources.stored import MAX_PARTS, StoredTable
 from tests.support.failures import crash_before_commit
 from tests.support.frames import frame, in_order, metric, rows_of
 
@@ -145,3 +145,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(session)
+
+
+def test_appended_parts_are_folded_and_a_large_first_one_is_left_alone(spark, warehouse):
+    table = StoredTable(spark, warehouse)
+    table.append(spark.range(-50_000, 0))
+    (large,) = table.state.parts
+    for number in range(MAX_PARTS):
+        table.append(spark.range(number, number + 1, numPartitions=1), {"last": number})
+
+    reopened = StoredTable(spark, warehouse)
+    assert reopened.state.parts[:-1] == [large]
+    assert reopened.state.progress == {"last": MAX_PARTS - 1}
+    assert sorted(reopened.read().toArrow()["id"].to_pylist()) == list(range(-50_000, MAX_PARTS))
