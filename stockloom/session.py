@@ -8,6 +8,9 @@ _DEFAULTS = {
     # Adaptive execution sizes partitions, chooses broadcasts and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every sort, grouping and broadcast table takes at least one page, by default of up to 64 MB.
+    # A task can still address 32 GB in pages of this size.
+    "spark.buffer.pageSize": "4m",
     # The stock mart alone generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A plan is described anew after every stage, which takes long in the default format.
