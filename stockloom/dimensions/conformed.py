@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.curated.tables import Tables
 from stockloom.dimensions import organisation, products
+from stockloom.functions.sql import listed
+from stockloom.grains import LOCATION, STORE
+from stockloom.operators.relational import project
 from stockloom.parallel import shared_property, together
 from stockloom.settings import COMPANY_ALIASES, REPORTING_DATE
 from stockloom.sources.scratch import materialize
@@ -20,8 +23,8 @@ class Dimensions:
 
     The marts built from them share that date, and start their weeks on `first_weekday`.
 
-    Stores and locations are few and joined to nearly every fact. They are materialized, so that
-    Spark sees their true size and broadcasts them when it allows, instead of shuffling a fact.
+    Stores and locations are few and joined to nearly every fact. Their lookups are materialized,
+    so that Spark sees their true size and may broadcast them instead of shuffling a fact.
     """
 
     tables: Tables
@@ -43,25 +46,29 @@ class Dimensions:
     @shared_property
     def stores(self) -> DataFrame:
         """The store dimension."""
-        return materialize(self._stores())
+        return organisation.dim_store(self.tables["store"], self.tables["company"])
 
     @shared_property
     def locations(self) -> DataFrame:
         """The location dimension."""
-        return materialize(
-            organisation.dim_location(
-                self.tables["store_location"],
-                self.tables["location"],
-                self.tables["company"],
-                self._stores(),
-                self.excluded_location_keys,
-            )
-        )
+        return self._locations(self.tables["company"], self.stores)
+
+    @shared_property
+    def store_lookup(self) -> DataFrame:
+        """What facts take from `stores`. Its `store_key` only leads to `location_lookup`."""
+        _, stores = self._unnumbered
+        return materialize(project(stores, "store_key", *STORE, "default_location"))
+
+    @shared_property
+    def location_lookup(self) -> DataFrame:
+        """What facts take from `locations`, row for row."""
+        columns = ("location_key", "store_key", *LOCATION, "location_name")
+        return materialize(project(self._locations(*self._unnumbered), *columns))
 
     @property
     def places(self) -> list[DataFrame]:
-        """The store and the location dimension, built side by side."""
-        return together(self.spark, lambda: self.stores, lambda: self.locations)
+        """The store and the location lookup, built side by side."""
+        return together(self.spark, lambda: self.store_lookup, lambda: self.location_lookup)
 
     @shared_property
     def items(self) -> DataFrame:
@@ -75,5 +82,19 @@ class Dimensions:
             self.tables["item_variant"], self.tables["sales_price"], self.as_of
         )
 
-    def _stores(self) -> DataFrame:
-        return organisation.dim_store(self.tables["store"], self.tables["company"])
+    @shared_property
+    def _unnumbered(self) -> tuple[DataFrame, DataFrame]:
+        """The companies and the store dimension, with natural keys in place of surrogate ones.
+
+        Numbering a master from staging takes several shuffles, which Spark skips for unread keys.
+        """
+        company = project(self.tables["company"], "company", company_key="company")
+        natural_key = f"to_json(array({listed(STORE)})) AS store_key"
+        store = project(self.tables["store"], natural_key, "* EXCEPT (store_key)")
+        return company, organisation.dim_store(store, company)
+
+    def _locations(self, company: DataFrame, stores: DataFrame) -> DataFrame:
+        links, location = self.tables["store_location"], self.tables["location"]
+        return organisation.dim_location(
+            links, location, company, stores, self.excluded_location_keys
+        )

@@ -160,4 +160,4 @@ def _located_since(dimensions: Dimensions, first: date) -> DataFrame:
 
 def _store_lines(spark: SparkSession, source_dir: str, store_no: str) -> DataFrame:
     tables = curated_tables(spark, source_dir)
-    return daily.store_lines(tables["pos_sale"], Dimensions(tables).stores, store_no)
+    return daily.store_lines(tables["pos_sale"], materialize(Dimensions(tables).stores), store_no)

@@ -75,7 +75,7 @@ def weekly_closing_stock(dimensions: Dimensions, history_start: date) -> DataFra
     variants = lowest_weekly_prices(
         tables["item_variant"], tables["item"], tables["sales_price"], first_week, last_day
     )
-    locations = project(dimensions.locations, *LOCATION, "location_key").distinct()
+    locations = project(dimensions.location_lookup, *LOCATION, "location_key").distinct()
     runs = lookup(runs, locations, LOCATION)
     runs = lookup(runs, project(tables["item"], *ITEM, "item_key"), ITEM)
     runs = lookup(runs, variants, VARIANT)
@@ -118,7 +118,7 @@ def closing_stock_by_location(runs: DataFrame, dimensions: Dimensions) -> DataFr
         for ago, shown in enumerate(recent_weeks(dimensions.as_of, dimensions.first_weekday))
     }
     spans = derive(runs, last_week="date_add(week, 7 * (weeks - 1))")
-    locations = dimensions.locations.where(f"location_key != {UNKNOWN_KEY}")
+    locations = dimensions.location_lookup.where(f"location_key != {UNKNOWN_KEY}")
     return aggregate(
         lookup(spans, project(locations, *LOCATION), LOCATION, "inner"),
         STOCK_KEY,

@@ -161,7 +161,7 @@ def unposted_pos_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The till quantity that has not been posted to the stock ledger yet."""
     tables = curated_tables(spark, source_dir)
     lines = holds.with_times_unposted(tables["pos_sale"], tables["pos_status"])
-    return holds.unposted_quantity(holds.at_same_code(lines, Dimensions(tables).locations))
+    return holds.unposted_quantity(holds.at_same_code(lines, Dimensions(tables).location_lookup))
 
 
 def closing_stock_pivot(

@@ -77,7 +77,7 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
         # Stored, the keys show their true size, and the ledger is shuffled only for large ones.
         columns = (*natural_key, f"{master}_key")
         if master == "location":
-            return project(dimensions.locations, *columns)
+            return project(dimensions.location_lookup, *columns)
         return materialize(project(masters[master], *columns))
 
     for keys in in_parallel(dimensions.spark, lambda master: keys_of(*master), _MASTERS.items()):

@@ -9,7 +9,7 @@ from stockloom.curated.tables import till_lines_since
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.functions.dates import dated_between
 from stockloom.functions.decimals import total
-from stockloom.grains import LOCATION, STORE
+from stockloom.grains import STORE
 from stockloom.operators.relational import aggregate, derive, project
 from stockloom.parallel import shared_property
 from stockloom.sales import velocity
@@ -91,7 +91,7 @@ class Measures:
         if self.corrections.unposted_by_till_line:
             located = velocity.at_default_location(self._counted_lines, self._tables["store"])
         else:
-            located = holds.at_same_code(self._counted_lines, self.dimensions.locations)
+            located = holds.at_same_code(self._counted_lines, self.dimensions.location_lookup)
         return holds.unposted_quantity(located)
 
     def weekly_sales(self) -> DataFrame:
@@ -109,7 +109,7 @@ class Measures:
         credited = credit_memo_lines(
             self._tables["credit_header"],
             self._tables["credit_line"],
-            self.dimensions.stores,
+            self.dimensions.store_lookup,
             self.locations,
         )
         return velocity.trailing_net_sales(self._located_sales, credited, self.dimensions.as_of)
@@ -117,7 +117,7 @@ class Measures:
     @shared_property
     def locations(self) -> DataFrame:
         """Location keys and names, once per store that shares a location unless corrected."""
-        named = project(self.dimensions.locations, *LOCATION, "location_key", "location_name")
+        named = self.dimensions.location_lookup.drop("store_key")
         return named.distinct() if self.corrections.one_row_per_key else named
 
     @shared_property

@@ -45,6 +45,12 @@ def test_a_stock_mart_scans_each_large_table_once_and_stays_in_the_jvm(spark, da
         assert (needless in plans) == (job is not stock.available_stock)
 
 
+def test_a_report_numbers_no_store_or_company_that_it_does_not_show(spark, data_dir):
+    plans = plans_run_by(spark, lambda session: sales.weekly_sales(session, f"{data_dir}/sf0.001"))
+    identities = re.findall(r"md5\(cast\(concat_ws\(\|, (.*?)\)", re.sub(r"#\d+", "", plans))
+    assert set(identities) == {"company, location_code"}
+
+
 def test_costs_join_the_ledger_where_its_deduplication_left_it(large_spark, data_dir):
     plan = final_plan(stock.stock_on_hand(large_spark, f"{data_dir}/sf0.001"))
     ledger_side = plan[plan.index("SortMergeJoin") : plan.index("FileScan")]
