@@ -1,9 +1,10 @@
-"""The company, store and location dimensions."""
+"""The company, store and location dimensions. Each ends in its master's extra source columns."""
 
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
+from stockloom.curated.extras import pack_extras, packed, unpack_extras
 from stockloom.functions.labels import label_flag, recode
 from stockloom.functions.sql import is_in
 from stockloom.grains import LOCATION, STORE
@@ -16,13 +17,16 @@ UNKNOWN_LABEL = "UnKnown"
 
 def dim_company(company: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Each company with its short name, which is its own name unless `aliases` has another."""
-    return project(
+    company = pack_extras(company, "company")
+    companies = project(
         company,
         "company_key",
         "company",
+        *packed(company, "company"),
         display_name="unit_name",
         short_name=recode("company", aliases, otherwise="company"),
     )
+    return unpack_extras(companies, "company")
 
 
 def dim_store(store: DataFrame, company: DataFrame) -> DataFrame:
@@ -30,6 +34,7 @@ def dim_store(store: DataFrame, company: DataFrame) -> DataFrame:
 
     A store whose company is not in the company master shows a null company, so no sale finds it.
     """
+    store = pack_extras(store, "store")
     stores = project(
         store.join(project(company, "company", "company_key"), "company", "left"),
         "store_key",
@@ -42,6 +47,7 @@ def dim_store(store: DataFrame, company: DataFrame) -> DataFrame:
         "phone",
         "default_location",
         "store_type",
+        *packed(store, "store"),
         store_status=label_flag("closed", "CLOSED", "OPEN"),
     )
     unknown = {
@@ -50,8 +56,9 @@ def dim_store(store: DataFrame, company: DataFrame) -> DataFrame:
         "store_name": UNKNOWN_LABEL,
         "store_type": "STORE",
         "store_status": "OPEN",
+        **dict.fromkeys(packed(stores, "store")),
     }
-    return with_unknown_member(stores, unknown, elsewhere="")
+    return unpack_extras(with_unknown_member(stores, unknown, elsewhere=""), "store")
 
 
 def dim_store_location(links: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def dim_location(
     """
     linked = (
         dim_store_location(links)
-        .join(location, list(LOCATION))
+        .join(pack_extras(location, "location"), list(LOCATION))
         .where(f"NOT {is_in('location_key', excluded_keys)}")
         .join(project(company, "company", "company_key"), "company", "left")
         .join(project(stores, *STORE, "store_key"), list(STORE), "left")
@@ -84,6 +91,7 @@ def dim_location(
         *keys,
         *STORE,
         "location_code",
+        *packed(linked, "location"),
         location_name="unit_name",
         in_transit=label_flag("use_as_in_transit", "YES", "NO"),
         is_layby="if(endswith(location_code, 'LBY'), 'YES', 'NO')",
@@ -91,5 +99,10 @@ def dim_location(
         is_warehouse=label_flag("is_warehouse", "YES", "No"),
         location_status=label_flag("closed", "CLOSED", "OPEN"),
     )
-    unknown = {**dict.fromkeys(keys, UNKNOWN_KEY), "store_no": ""}
-    return with_unknown_member(locations, unknown, elsewhere=UNKNOWN_LABEL)
+    unknown = {
+        **dict.fromkeys(keys, UNKNOWN_KEY),
+        "store_no": "",
+        **dict.fromkeys(packed(locations, "location")),
+    }
+    dimension = with_unknown_member(locations, unknown, elsewhere=UNKNOWN_LABEL)
+    return unpack_extras(dimension, "location")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from stockloom.functions.sql import ROWS_BEFORE, ROWS_SO_FAR, Scalar, listed, literal, over, quoted
-from stockloom.operators.relational import aggregate, derive, project, spread
+from stockloom.operators.relational import aggregate, derive, project, spread, stack
 
 UNKNOWN_KEY = -9
 
@@ -26,10 +26,11 @@ def with_unknown_member(
 ) -> DataFrame:
     """A dimension plus one row that holds `values`, and `elsewhere` in its other columns."""
     member = {
-        name: f"CAST({literal(values.get(name, elsewhere))} AS {data_type})"
+        name: f"CAST({literal(value)} AS {data_type})"
         for name, data_type in dimension.dtypes
+        if (value := values.get(name, elsewhere)) is not None
     }
-    return dimension.union(project(dimension.sparkSession.range(1, numPartitions=1), **member))
+    return stack([dimension, project(dimension.sparkSession.range(1, numPartitions=1), **member)])
 
 
 def deal_copies(rows: DataFrame, share: str, share_rows: int = 100_000) -> DataFrame:

@@ -7,9 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockloom.curated import jobs
+from stockloom.curated.entities import COMPANY, LOCATION, STORE, STORE_LOCATION
 from stockloom.curated.loader import LoadError
+from stockloom.curated.tables import from_warehouse
+from stockloom.dimensions.conformed import Dimensions
 from stockloom.plans.gold import gold_table
 from stockloom.plans.jobs import carry_source_columns
+from stockloom.plans.refresh import load_curated, open_staging
 from tests.support.frames import rows_of
 
 
@@ -47,6 +51,23 @@ def test_extras_reach_the_dimension_and_facts_with_their_types(spark, extracts,
     assert "blocked" not in jobs.load_item(spark, staging).columns
 
 
+def test_extras_end_the_organisation_dimensions_and_are_null_if_unknown(spark, extracts, warehouse):
+    extracts.shop("L0")
+    widen(extracts.deliver(), "org_unit", {"floor area": 120, "store_name": "Arcade"})
+    masters = [COMPANY, STORE, LOCATION, STORE_LOCATION]
+    staged = open_staging(spark, extracts.folder, extra_columns=True, entities=masters)
+    load_curated(spark, staged, warehouse, entities=masters)
+
+    dimensions = Dimensions(from_warehouse(spark, warehouse))
+
+    assert dimensions.companies.columns[-3:] == ["short_name", "floor area", "store_name"]
+    assert dimensions.stores.columns[-3:] == ["store_status", "floor area", "store_store_name"]
+    assert dimensions.locations.columns[-3:] == ["location_status", "floor area", "store_name"]
+    assert rows_of(dimensions.companies, "`floor area`") == [(120,)]
+    assert rows_of(dimensions.stores, "store_key", "`floor area`") == [(-9, None), (1, 120)]
+    assert rows_of(dimensions.locations, "location_key", "`floor area`") == [(-9, None), (1, 120)]
+
+
 def test_a_change_in_an_extra_alone_rewrites_a_row(spark, extracts, warehouse):
     def load(batch_no: int, wide: bool = True, **extras):
         line = {"doc_family": "credit", "document_type": "", "document_no": "CM", "line_no": 1}
