@@ -13,6 +13,7 @@ from stockloom.functions.dates import one_month_after
 from stockloom.functions.decimals import total
 from stockloom.operators.relational import aggregate
 from stockloom.parallel import in_parallel
+from stockloom.plans.fact_months import store_ledger_fact
 from stockloom.plans.freshness import (
     BUILT_FROM,
     Origin,
@@ -24,9 +25,9 @@ from stockloom.pricing.weekly import price_dates, weekly_item_pricing
 from stockloom.sales.credit_memos import credit_memo_fact
 from stockloom.sources.stored import StoredTable
 from stockloom.stock.history import history_weeks, weekly_closing_stock
-from stockloom.stock.ledger_fact import item_ledger_fact
 from stockloom.stock.mart import current_stock
 
+LEDGER_FACT = "item_ledger_fact"
 WEEKLY_PRICING = "weekly_item_pricing"
 WEEKLY_STOCK = "weekly_closing_stock"
 
@@ -39,7 +40,7 @@ SOURCES = {
     WEEKLY_STOCK: (*_LEDGERS, *_PLACES, *_PRODUCTS, "sales_price"),
     WEEKLY_PRICING: (*_PRODUCTS, "sales_price"),
     "current_stock": tuple(ENTITIES),
-    "item_ledger_fact": (*_LEDGERS, *_PLACES, *_PRODUCTS),
+    LEDGER_FACT: (*_LEDGERS, *_PLACES, *_PRODUCTS),
     "credit_memo_fact": ("credit_header", "credit_line", *_PLACES),
     "dim_item_variant": ("item_variant", "sales_price"),
     "dim_item": ("item",),
@@ -51,7 +52,6 @@ SOURCES = {
 # How the tables that are replaced whole are made, and which of them depend on the reporting date.
 _WHOLE: dict[str, Callable[[Dimensions], DataFrame]] = {
     "current_stock": current_stock,
-    "item_ledger_fact": item_ledger_fact,
     "credit_memo_fact": lambda dimensions: credit_memo_fact(
         dimensions.tables["credit_header"], dimensions.tables["credit_line"], *dimensions.places
     ),
@@ -119,9 +119,9 @@ def build_gold(
 ) -> dict[str, StoredTable]:
     """Bring reporting tables up to date with a warehouse's curated ones; returns them by name.
 
-    A table whose sources and settings have not changed is left alone, and a weekly history is
-    restated only from its first stale week. Each table changes in one commit, so one whose build
-    fails stays readable as it was.
+    A table whose sources and settings have not changed is left alone. A weekly history is
+    restated only from its first stale week, and the ledger fact only in its stale months. Each
+    table changes in one commit, so one whose build fails stays readable as it was.
     """
     spark = dimensions.spark
 
@@ -131,6 +131,9 @@ def build_gold(
         origin = _origin(name, warehouse_dir, dimensions, history_start)
         if recorded == origin:
             return table
+        if name == LEDGER_FACT:
+            store_ledger_fact(table, warehouse_dir, dimensions, origin)
+            return table
         if name in _WHOLE:
             table.replace(_WHOLE[name](dimensions), progress={BUILT_FROM: origin})
             return table

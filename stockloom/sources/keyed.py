@@ -95,14 +95,20 @@ class KeyedTable:
         return self._table.read_parts(self._table.state.parts[-1:]).drop(WRITTEN, _REMOVED)
 
     def changes_since(self, version: Sequence[str]) -> DataFrame | None:
-        """The old and new rows of every key upserted since; None if parts were folded meanwhile."""
+        """The old and new rows of every key changed since.
+
+        None if the base was rewritten meanwhile, or if a part of that version has been removed.
+        """
         parts = self._table.state.parts
-        if parts[: len(version)] != list(version):
+        folded = [part for part in version if part not in parts]
+        if set(version[:1]) - set(parts) or not self._table.has_parts(folded):
             return None
-        new = self._table.read_parts(parts[len(version) :])
-        earlier = self._table.read_parts(version)
+        new = self._table.read_parts([part for part in parts if part not in version]).drop(WRITTEN)
+        if folded:
+            new = new.exceptAll(self._newest(self._table.read_parts(folded)).drop(WRITTEN))
+        earlier = self._table.read_parts(version).drop(WRITTEN)
         old = lookup(earlier, project(new, *self.key), self.key, "left_semi", nulls_match=True)
-        return old.unionByName(new).drop(WRITTEN, _REMOVED)
+        return old.unionByName(new).drop(_REMOVED)
 
     def upsert(
         self,

@@ -25,6 +25,8 @@ from stockloom.sources.folders import Folder
 
 # The folder level that tells writes apart. Its values sort in the order of the commits.
 WRITTEN = "written"
+# A partition column that only lays a table out, and that its readers do not see.
+SECTION = "_section"
 
 # With this many parts, the next write that adds one folds them first.
 MAX_PARTS = 16
@@ -77,7 +79,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows. Later writes do not change the returned frame."""
-        return self.read_parts(self.state.parts).drop(WRITTEN)
+        return self.read_parts(self.state.parts).drop(WRITTEN, SECTION)
 
     def replace(
         self,
@@ -109,19 +111,21 @@ class StoredTable:
         self,
         rows: DataFrame,
         column: str,
-        values: Iterable[int | date],
+        values: Iterable[int | date] | None,
         progress: Progress | None = None,
     ) -> None:
         """Replace the partitions of `column` that have the given values, and keep the others.
 
-        A listed partition for which there are no rows becomes empty.
+        A listed partition for which there are no rows becomes empty. None stands for all values.
         """
-        replaced = {f"{column}={value}" for value in values}
         part = self.write_part(rows, [column])
         filled = self._folder.subfolders(f"data/{part}")
-        if strays := set(filled) - replaced:
-            raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
-        kept = [old for old in self.state.parts if old.rpartition("/")[2] not in replaced]
+        kept = []
+        if values is not None:
+            replaced = {f"{column}={value}" for value in values}
+            if strays := set(filled) - replaced:
+                raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
+            kept = [old for old in self.state.parts if old.rpartition("/")[2] not in replaced]
         self.commit(rows.schema, [*kept, *(f"{part}/{name}" for name in filled)], progress)
 
     def partition_values(self) -> list[str]:
@@ -164,6 +168,10 @@ class StoredTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data_path(""))
         return in_column_order(reader.parquet(*map(self._data_path, parts)), schema.names)
 
+    def has_parts(self, parts: Sequence[str]) -> bool:
+        """Whether some parts, which may be superseded, can still be read."""
+        return all(self._folder.exists(f"data/{part}") for part in parts)
+
     def size_of(self, parts: Sequence[str]) -> int:
         """The bytes that some parts take up."""
         return sum(self._folder.size(f"data/{part}") for part in parts)
