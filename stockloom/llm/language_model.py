@@ -1,9 +1,11 @@
 """Scores documents by a maximum-entropy language model that is trained on the whole corpus.
 
-Every training word is counted exactly, in a table that stays on the cluster. The commonest words
-are the leaves of the model's class tree. All others share one leaf, whose probability is divided
-among them by their counts. So the model is a distribution over the same words as the add-one
-unigram model that it starts from, and the two scores can be compared.
+Every training word is counted exactly, in a table that stays on the cluster, and as context every
+word stands for itself. Each word whose count is broadcast is a leaf of the model's class tree. Any
+others are hashed into leaves of a few words, as many leaves as that takes, and a leaf's probability
+is divided among its words by their counts. One more leaf stands for unseen words. So the model is a
+distribution over the same words as the add-one unigram model that it starts from, and the two
+scores can be compared.
 """
 
 import math
@@ -29,7 +31,9 @@ from stockloom.sources.scratch import materialize
 _END = 0
 
 _COUNTING_TOKENS = 2**22
-_TREE_WORDS = 2**14
+_WORDS_PER_BUCKET = 4
+# In a smaller table, the contexts of even a small corpus blur each other.
+_MIN_TABLE_BITS = 20
 _TOKENS_PER_TRAINER = 2**22
 _MAX_TRAINERS = 4096
 _WEIGHT_BLOCKS = 128
@@ -37,12 +41,20 @@ _WEIGHT_BLOCKS = 128
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The commonest words, in falling order of their counts, and the tree over the first ones."""
+    """The commonest words, in falling order of their counts, and the tree over all words.
+
+    Its leaves are those words, then the hash buckets that hold rarer ones, then the unseen word.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
+    bucket_leaves: np.ndarray
     tree: maxent.ClassTree
 
+    @property
+    def unseen_leaf(self) -> int:
+        return len(self.tree.word_log_shares) - 1
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.hashes)
@@ -52,9 +64,11 @@ class _Vocabulary:
         found = self._index.get_indexer(tokens)
         return np.where(found < 0, len(self.hashes), found)
 
-    def leaves(self, ranks: np.ndarray) -> np.ndarray:
-        """The leaf of each rank. The last leaf stands for all rarer words."""
-        return np.minimum(ranks, len(self.tree.paths) - 1)
+    def leaves(self, tokens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The leaf of each token, given its rank and supposing that it occurred in training."""
+        leaves, rare = ranks.copy(), ranks == len(self.hashes)
+        leaves[rare] = self.bucket_leaves[tokens[rare] % len(self.bucket_leaves)]
+        return leaves
 
 
 @dataclass(frozen=True)
@@ -75,7 +89,7 @@ class LanguageModel:
     def fit(
         cls,
         docs: DataFrame,
-        table_bits: int = 18,
+        table_bits: int | None = None,
         mixing_steps: int = 2,
         learning_rate: float = 0.06,
         max_common_words: int = 2**19,
@@ -83,24 +97,29 @@ class LanguageModel:
         """Learn from every token of every row, repeated rows included.
 
         The corpus is read in `mixing_steps` shares. For each, many tasks descend the gradient from
-        the same 2**`table_bits` rows of weights, and their changes are averaged. The counts of at
-        most `max_common_words` words are broadcast; rarer words are looked up by a join. A model
-        of no documents gives every text the score 0.
+        the same 2**`table_bits` rows of weights, and their changes are averaged. By default the
+        table grows with the vocabulary, to at least a row for each leaf of the tree. The counts of
+        at most `max_common_words` words are broadcast; rarer words are looked up by a join. A
+        model of no documents gives every text the score 0.
         """
         docs = ids_and_texts(docs)
         counts = materialize(_count_tokens(docs))
         total, distinct, least_common = _count_profile(counts, max_common_words)
-        vocabulary = _vocabulary(counts.where(f"count >= {least_common}"), total + distinct + 1)
+        rare_counts = counts.where(f"count < {least_common}")
+        vocabulary = _vocabulary(counts.where(f"count >= {least_common}"), rare_counts, distinct)
         context = docs.sparkSession.sparkContext
         common = context.broadcast(vocabulary)
+        pa.default_memory_pool().release_unused()
 
         by_size = math.ceil(total / mixing_steps / _TOKENS_PER_TRAINER)
         trainers = min(max(by_size, context.defaultParallelism), _MAX_TRAINERS)
+        if table_bits is None:
+            table_bits = max(vocabulary.unseen_leaf.bit_length(), _MIN_TABLE_BITS)
         weights = np.zeros((2**table_bits, maxent.BRANCHES), np.float32)
         for step in range(mixing_steps):
             share = docs.where(f"pmod(hash(doc_id), {mixing_steps}) = {step}").coalesce(trainers)
-            weights = weights + _mean_change(share, common, weights, learning_rate)
-        return cls(total, distinct, common, counts.where(f"count < {least_common}"), weights)
+            _add_mean_change(share, common, weights, learning_rate)
+        return cls(total, distinct, common, rare_counts, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
@@ -112,12 +131,13 @@ class LanguageModel:
         scored = self._score_common_words(ids_and_texts(docs))
         # Row numbers stay fixed once they are written, whatever is recomputed later.
         scored = materialize(derive(scored, row="monotonically_increasing_id()"))
-        rare = project(scored, "row", token="explode(rare_tokens)")
+        rare = project(scored, "row", "inline(rare_tokens)")
         rare_sums = aggregate(
             lookup(rare, self.rare_counts, ["token"], "inner"),
             ["row"],
             n_rare="count(*)",
             rare_logs="sum(log10(count + 1))",
+            rare_gain="sum(gain_if_known)",
         )
         log_mass = math.log10(self.train_tokens + self.distinct_tokens + 1)
         return project(
@@ -126,10 +146,11 @@ class LanguageModel:
             "n_tokens",
             n_known="n_common + coalesce(n_rare, 0)",
             base_score=f"common_logs + coalesce(rare_logs, 0) - n_tokens * {log_mass!r}D",
-            score="least(base_score + gain, 0D)",
+            score="least(base_score + gain + coalesce(rare_gain, 0), 0D)",
         )
 
     def _score_common_words(self, docs: DataFrame) -> DataFrame:
+        """Score all other words as unseen, and list what each gains if training did hold it."""
         common, weights = self.common, docs.sparkSession.sparkContext.broadcast(self.weights)
 
         def work(chunks: Chunks) -> Iterator[Columns]:
@@ -138,10 +159,15 @@ class LanguageModel:
             for chunk in chunks:
                 tokens, offsets = _tokens(chunk["text"])
                 ranks = vocabulary.ranks(tokens)
-                leaves = vocabulary.leaves(ranks)
-                in_context = maxent.log_probabilities(tree, weights.value, leaves, offsets)
-                gains = (in_context - tree.word_log_shares[leaves]) / math.log(10)
+                leaves = vocabulary.leaves(tokens, ranks)
                 rare = np.flatnonzero(ranks == len(vocabulary.counts))
+                if_known = _gains(tree, weights.value, leaves, offsets, tokens, rare)
+                leaves[rare] = vocabulary.unseen_leaf
+                gains = _gains(tree, weights.value, leaves, offsets, tokens, slice(None))
+                rare_tokens = pa.StructArray.from_arrays(
+                    [tokens[rare], (if_known - gains[rare]).astype(np.float32)],
+                    ["token", "gain_if_known"],
+                )
                 rare_offsets = np.searchsorted(rare, offsets)
                 yield {
                     "doc_id": chunk["doc_id"],
@@ -149,17 +175,30 @@ class LanguageModel:
                     "n_common": np.diff(offsets - rare_offsets),
                     "common_logs": np.add.reduceat(log_counts[ranks], offsets[:-1]),
                     "gain": np.add.reduceat(gains, offsets[:-1]),
-                    "rare_tokens": pa.ListArray.from_arrays(rare_offsets, tokens[rare]),
+                    "rare_tokens": pa.ListArray.from_arrays(rare_offsets, rare_tokens),
                 }
 
         return map_chunks(
             docs,
             work,
             "doc_id bigint, n_tokens bigint, n_common bigint, common_logs double, gain double, "
-            "rare_tokens array<bigint>",
+            "rare_tokens array<struct<token: bigint, gain_if_known: float>>",
         )
 
 
+def _gains(
+    tree: maxent.ClassTree,
+    weights: np.ndarray,
+    leaves: np.ndarray,
+    offsets: np.ndarray,
+    tokens: np.ndarray,
+    at: np.ndarray | slice,
+) -> np.ndarray:
+    """What its context adds to the log10 probability of the leaf at each position of `at`."""
+    in_context = maxent.log_probabilities(tree, weights, leaves, offsets, tokens, at)
+    return (in_context - tree.word_log_shares[leaves[at]]) / math.log(10)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = hash_words(texts)
     return np.insert(words.view(np.int64), offsets[1:], _END), offsets + np.arange(len(offsets))
@@ -202,18 +241,24 @@ def _count_profile(counts: DataFrame, max_common_words: int) -> tuple[int, int,
     return total, distinct, least_common
 
 
-def _vocabulary(common_counts: DataFrame, smoothed_total: int) -> _Vocabulary:
+def _vocabulary(common_counts: DataFrame, rare_counts: DataFrame, distinct: int) -> _Vocabulary:
     table = common_counts.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     counts = table["count"].to_numpy()
-    own_leaves = counts[:_TREE_WORDS] + 1
-    tree = maxent.ClassTree.build(np.append(own_leaves, smoothed_total - own_leaves.sum()))
-    return _Vocabulary(table["token"].to_numpy(), counts, tree)
-
-
-def _mean_change(
+    buckets = max(math.ceil((distinct - len(counts)) / _WORDS_PER_BUCKET), 1)
+    hashed = derive(rare_counts, bucket=f"pmod(token, {buckets})")
+    filled = aggregate(hashed, ["bucket"], mass="sum(count + 1)").toArrow().sort_by("bucket")
+    masses = np.concatenate([counts + 1, filled["mass"].to_numpy(), [1]])
+    # Only an unseen word can fall into an empty bucket.
+    bucket_leaves = np.full(buckets, len(masses) - 1, np.int32)
+    bucket_leaves[filled["bucket"].to_numpy()] = len(counts) + np.arange(len(filled))
+    tree = maxent.ClassTree.build(masses)
+    return _Vocabulary(table["token"].to_numpy(), counts, bucket_leaves, tree)
+
+
+def _add_mean_change(
     docs: DataFrame, common: Broadcast[_Vocabulary], weights: np.ndarray, rate: float
-) -> np.ndarray:
-    """How descent on each partition changes the weights, averaged by the partitions' tokens."""
+) -> None:
+    """Add to `weights` how descent on each partition changes them, averaged by their tokens."""
     start = docs.sparkSession.sparkContext.broadcast(weights)
     blocks = min(_WEIGHT_BLOCKS, len(weights))
 
@@ -221,16 +266,13 @@ def _mean_change(
         vocabulary, local, seen = common.value, start.value.copy(), 0
         for chunk in chunks:
             tokens, offsets = _tokens(chunk["text"])
-            leaves = vocabulary.leaves(vocabulary.ranks(tokens))
-            maxent.descend(vocabulary.tree, local, leaves, offsets, rate)
+            leaves = vocabulary.leaves(tokens, vocabulary.ranks(tokens))
+            maxent.descend(vocabulary.tree, local, leaves, offsets, rate, tokens)
             seen += len(tokens)
         if seen:
-            changes = (local - start.value).astype("<f2").reshape(blocks, -1)
-            yield {
-                "block": range(blocks),
-                "tokens": [seen] * blocks,
-                "change": [change.tobytes() for change in changes],
-            }
+            local -= start.value
+            for block, rows in enumerate(local.reshape(blocks, -1)):
+                yield {"block": [block], "tokens": [seen], "change": [rows.astype("<f2").tobytes()]}
 
     def average(chunks: Chunks) -> Iterator[Columns]:
         sums, seen = {}, {}
@@ -244,8 +286,7 @@ def _mean_change(
 
     changes = map_chunks(docs.select("text"), train, "block int, tokens bigint, change binary")
     means = map_chunks(changes.repartition("block"), average, "block int, change binary")
-    mean = np.zeros_like(weights)
-    for block, change in means.collect():
-        mean.reshape(blocks, -1)[block] = np.frombuffer(change, "<f4")
-    start.unpersist()
-    return mean
+    # Blocks are averaged in parallel but fetched in turn, so the table is held only once.
+    for block, change in materialize(means).toLocalIterator():
+        weights.reshape(blocks, -1)[block] += np.frombuffer(change, "<f4")
+    start.destroy()

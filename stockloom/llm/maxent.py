@@ -28,8 +28,9 @@ _ONES = np.ones(BRANCHES, np.float32)
 class ClassTree:
     """A Huffman tree over words, in which frequent words take the fewest choices."""
 
-    # Per word, its choices as class * BRANCHES + branch, padded with -1.
-    paths: np.ndarray
+    # Per word and then per class, the choice that leads to it as class * BRANCHES + branch. The
+    # last class is the root, and has -1.
+    choices: np.ndarray
     # Per class, the log of each branch's share.
     priors: np.ndarray
     word_log_shares: np.ndarray
@@ -39,24 +40,33 @@ class ClassTree:
         """The tree for words with the given positive counts."""
         words = len(counts)
         unused = BRANCHES - words if words < BRANCHES else (1 - words) % (BRANCHES - 1)
-        queue = [(count, node) for node, count in enumerate([*counts.tolist(), *[0] * unused])]
-        heapq.heapify(queue)
-        leaves = len(queue)
-        choices, shares = [-1] * leaves, []
-        while len(queue) > 1:
-            members = [heapq.heappop(queue) for _ in range(BRANCHES)]
-            total = sum(count for count, _ in members)
-            for branch, (_, node) in enumerate(members):
-                choices[node] = len(shares) * BRANCHES + branch
-            shares.append([count / total for count, _ in members])
-            heapq.heappush(queue, (total, len(choices)))
-            choices.append(-1)
-        choice_of = np.array(choices, np.int32)
-        levels = [choice_of[:words]]
-        while (levels[-1] >= 0).any():
-            levels.append(np.where(levels[-1] < 0, -1, choice_of[leaves + levels[-1] // BRANCHES]))
-        priors = np.log(np.maximum(shares, np.exp(-_MAX_LOGIT))).astype(np.float32)
-        return cls(np.column_stack(levels[:-1]), priors, np.log(counts / counts.sum()))
+        classes = (words + unused - 1) // (BRANCHES - 1)
+        choices = np.empty(words + classes, np.int32)
+        priors = np.empty((classes, BRANCHES), np.float32)
+        nodes = np.append(np.full(unused, -1), np.arange(words))
+        masses, made = np.append(np.zeros(unused, np.int64), counts), 0
+        while made < classes:
+            order = np.argsort(masses, kind="stable")
+            nodes, masses = nodes[order], masses[order]
+            # No new class is lighter than the first, so nodes up to its mass are grouped at once.
+            groups = np.searchsorted(masses, masses[:BRANCHES].sum(), "right") // BRANCHES
+            grouped, new = groups * BRANCHES, made + np.arange(groups)
+            members = masses[:grouped].reshape(groups, BRANCHES)
+            totals = members.sum(axis=1)
+            choices[nodes[:grouped]] = made * BRANCHES + np.arange(grouped)
+            priors[new] = np.log(np.maximum(members / totals[:, None], np.exp(-_MAX_LOGIT)))
+            nodes = np.append(nodes[grouped:], words + new)
+            masses, made = np.append(masses[grouped:], totals), made + groups
+        choices[-1] = -1
+        return cls(choices, priors, np.log(counts / counts.sum()))
+
+    def paths(self, words: np.ndarray) -> np.ndarray:
+        """Per given word, its choices from the leaf up, padded with -1."""
+        above = self.choices[len(self.word_log_shares) :]
+        levels = [self.choices.take(words)]
+        while ((level := above.take(levels[-1] // BRANCHES)) >= 0).any():
+            levels.append(level)
+        return np.column_stack(levels)
 
 
 def context_hashes(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -76,12 +86,11 @@ class _Batch:
     """The choices that some tokens make, and the model's odds for the branches of each."""
 
     def __init__(
-        self, tree: ClassTree, weights: np.ndarray, words: np.ndarray, contexts: np.ndarray
+        self, tree: ClassTree, weights: np.ndarray, paths: np.ndarray, contexts: np.ndarray
     ) -> None:
-        paths = tree.paths.take(words, axis=0).ravel()
         made = np.flatnonzero(paths >= 0)
-        self.tokens = made // tree.paths.shape[1]
-        classes, branches = np.divmod(paths[made], BRANCHES)
+        self.tokens = made // paths.shape[1]
+        classes, branches = np.divmod(paths.take(made), BRANCHES)
         self.taken = np.arange(len(made)) * BRANCHES + branches
         self.rows = (contexts.take(self.tokens, axis=1) + classes) & (len(weights) - 1)
         self.weights = weights.take(self.rows, axis=0)
@@ -93,28 +102,47 @@ class _Batch:
 
 
 def _batches(
-    tree: ClassTree, weights: np.ndarray, words: np.ndarray, offsets: np.ndarray
+    tree: ClassTree,
+    weights: np.ndarray,
+    words: np.ndarray,
+    offsets: np.ndarray,
+    symbols: np.ndarray | None,
+    at: np.ndarray | slice = slice(None),
 ) -> Iterator[_Batch]:
-    contexts = context_hashes(words, offsets)
-    for start in range(0, len(words), _BATCH_TOKENS):
+    contexts = context_hashes(words if symbols is None else symbols, offsets)[:, at]
+    paths = tree.paths(words[at])
+    for start in range(0, len(paths), _BATCH_TOKENS):
         tokens = slice(start, start + _BATCH_TOKENS)
-        yield _Batch(tree, weights, words[tokens], contexts[:, tokens])
+        yield _Batch(tree, weights, paths[tokens], contexts[:, tokens])
 
 
 def log_probabilities(
-    tree: ClassTree, weights: np.ndarray, words: np.ndarray, offsets: np.ndarray
+    tree: ClassTree,
+    weights: np.ndarray,
+    words: np.ndarray,
+    offsets: np.ndarray,
+    symbols: np.ndarray | None = None,
+    at: np.ndarray | slice = slice(None),
 ) -> np.ndarray:
-    """The natural log of each token's probability after the tokens before it in its text."""
-    return np.concatenate(
-        [
-            np.bincount(batch.tokens, np.log(batch.odds.ravel()[batch.taken] / batch.totals))
-            for batch in _batches(tree, weights, words, offsets)
-        ]
-    )
+    """The natural log of each token's probability after the tokens before it in its text.
+
+    `words` are the tokens' leaves. Where leaves are shared, `symbols` tell the tokens apart as
+    context. `at` picks the positions to score.
+    """
+    logs = [
+        np.bincount(batch.tokens, np.log(batch.odds.ravel()[batch.taken] / batch.totals))
+        for batch in _batches(tree, weights, words, offsets, symbols, at)
+    ]
+    return np.concatenate([np.empty(0), *logs])
 
 
 def descend(
-    tree: ClassTree, weights: np.ndarray, words: np.ndarray, offsets: np.ndarray, rate: float
+    tree: ClassTree,
+    weights: np.ndarray,
+    words: np.ndarray,
+    offsets: np.ndarray,
+    rate: float,
+    symbols: np.ndarray | None = None,
 ) -> None:
     """Update `weights` in place by one pass of stochastic gradient descent over some texts.
 
@@ -122,7 +150,7 @@ def descend(
     the commonest features, and keeps a text that repeats one word from derailing the model.
     """
     table = weights.view(_WEIGHT_ROW).ravel()
-    for batch in _batches(tree, weights, words, offsets):
+    for batch in _batches(tree, weights, words, offsets, symbols):
         steps = batch.odds
         steps *= (-rate / batch.totals)[:, None]
         steps.ravel()[batch.taken] += rate

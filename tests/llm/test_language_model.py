@@ -5,10 +5,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockloom.llm import jobs, maxent
-from stockloom.llm.language_model import LanguageModel
+from stockloom.llm.language_model import LanguageModel, _tokens
 from tests.llm.corpora import ODD_ROWS, corpus
 from tests.support.compare import assert_rows_close
 from tests.support.frames import in_order, rows_of
@@ -56,6 +57,54 @@ def test_odd_rows_with_most_words_looked_up_by_join(large_spark):
     assert in_order_score > shuffled_score + 1
 
 
+@pytest.mark.parametrize("max_common_words", [2**19, 8], ids=["broadcast", "hashed"])
+def test_the_rarest_words_count_as_context_and_as_prediction(spark, max_common_words):
+    commoner = " ".join(f"filler{n}" for n in range(17_000))
+    pairs = [f"left{n} right{n}" for n in range(50)]
+    mismatched = [f"left{n} right{(n + 1) % 50}" for n in range(50)]
+    # The texts of a copy share an id, so that the trainers see all pairs equally often.
+    copies = [(copy, text) for copy in range(30) for text in [commoner, *pairs]]
+    training = corpus(spark, [*copies, (30, commoner)])
+
+    model = LanguageModel.fit(training, max_common_words=max_common_words)
+
+    scores = rows_of(model.score(corpus(spark, enumerate(pairs + mismatched))), "doc_id", "score")
+    seen, unseen = np.array(scores)[:, 1].reshape(2, -1)
+    assert (seen > unseen + 0.1).all()
+
+
+def test_leaves_and_weights_grow_with_the_vocabulary(spark):
+    texts = [" ".join(f"w{row}_{n}" for n in range(11_000)) for row in range(100)]
+
+    model = LanguageModel.fit(corpus(spark, enumerate(texts)), max_common_words=2**21)
+
+    assert len(model.weights) >= len(model.common.value.tree.word_log_shares) > 1_100_000
+
+
+def test_scores_of_hashed_and_unseen_words_come_from_one_distribution(spark):
+    words = ["the", *(f"word{n}" for n in range(40))]
+    training = corpus(spark, enumerate([" the ".join(words)] * 20))
+    counts = {"the": 820, **dict.fromkeys(words[1:], 20), "": 20, "unseen": 0}
+    model = LanguageModel.fit(training, table_bits=12, max_common_words=8)
+    vocabulary, tree = model.common.value, model.common.value.tree
+
+    def probability(before, word):
+        tokens, offsets = _tokens(pa.array([" ".join([*before, word])]))
+        leaves, at = vocabulary.leaves(tokens, vocabulary.ranks(tokens)), len(before)
+        if not counts[word]:
+            leaves[at] = vocabulary.unseen_leaf
+        logs = maxent.log_probabilities(tree, model.weights, leaves, offsets, tokens)
+        share = (counts[word] + 1) / (sum(counts.values()) + len(counts))
+        return share * math.exp(logs[at] - tree.word_log_shares[leaves[at]])
+
+    # The empty word stands for the end of the text.
+    text = ["word3", "the", "word4", "the", "unseen", ""]
+    assert sum(probability(text[:2], word) for word in counts) == pytest.approx(1, abs=1e-5)
+    expected = sum(math.log10(probability(text[:at], word)) for at, word in enumerate(text))
+    scored = model.score(corpus(spark, [(1, " ".join(text))]))
+    assert scored.first().score == pytest.approx(expected, abs=1e-4)
+
+
 def test_no_documents(spark):
     model = LanguageModel.fit(corpus(spark, []), table_bits=4)
     assert rows_of(model.score(corpus(spark, [(1, "new words")]))) == [(1, 3, 0, 0, 0)]
