@@ -47,7 +47,12 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, trees: int = 12
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = 50_000,
+        trees: int = 12,
+        max_terms: int | None = None,
     ) -> "ToxicityModel":
         """Learn from at most `max_examples` of the documents that have a `toxic` label.
 
@@ -55,6 +60,9 @@ class ToxicityModel:
         if any of its labels is 1, and copies of a text count once. If the examples are not of
         both kinds, nothing can be learned; a warning is logged, and every score is their one
         label, or 0 without any.
+
+        The lexicon holds every term that marks toxic examples. If `max_terms` is given and more
+        qualify, only that many of the strongest stay, and a warning is logged.
         """
         examples = materialize(_examples(docs, labels, max_examples))
         tally = examples.groupBy("fold", "label").count().collect()
@@ -64,7 +72,7 @@ class ToxicityModel:
             _log.warning("%d examples, none of them different: all scores are %d", total, base_rate)
             return cls(base_rate)
 
-        lexicon = _learn_lexicon(examples, base_rate)
+        lexicon = _learn_lexicon(examples, base_rate, max_terms)
         rows = materialize(_featured(examples, lexicon, label="int", fold="int"))
         rows = rows.coalesce(_TRAINING_TASKS)
         # The trees must see both labels, even if the calibration fold has the only toxic example.
@@ -102,7 +110,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return project(distinct, "text", "label", fold=f"int(pmod(text_hash, {_FOLDS}))")
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int = 20_000) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int | None) -> Lexicon:
     """The terms that mark toxic examples most surely, in any variant of the lexicon.
 
     A term's weight is the lower Wilson bound on the toxic share of the examples that hold it,
@@ -138,7 +146,10 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int = 20_00
     variants = {f"weight_{variant}": weight(variant) for variant in range(_WHOLE_LEXICON + 1)}
     weighted = project(counts, "term", **variants, best=f"greatest({', '.join(variants)})")
     strongest = weighted.where(f"best >= {TIERS[0]}").orderBy(weighted["best"].desc(), "term")
-    table = strongest.limit(max_terms).toArrow()
+    table = (strongest if max_terms is None else strongest.limit(max_terms + 1)).toArrow()
+    if max_terms is not None and len(table) > max_terms:
+        _log.warning("more than max_terms=%d terms qualify: the weakest are left out", max_terms)
+        table = table[:max_terms]
     weights = np.array([table[name].to_numpy() for name in variants])
     terms = pa.array(table["term"].to_pylist(), pa.large_string())
     return Lexicon(terms, np.where(weights >= TIERS[0], weights, 0))

@@ -41,6 +41,20 @@ def test_a_learned_word_is_found_anywhere_among_odd_rows(spark):
     assert model.score(corpus(spark, [])).isEmpty()
 
 
+def test_the_lexicon_is_whole_unless_a_bound_is_asked_for(spark, caplog):
+    insults = prose(0, 30_000, letters="bcdfghjklmpq")
+    docs = corpus(spark, [(n, prose(n) + f" {insults}" * (n < 8)) for n in range(40)])
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n < 8)) for n in range(40)])
+
+    whole = ToxicityModel.fit(docs, labels, trees=1).lexicon
+    assert len(whole.terms) > 30_000
+    assert "max_terms" not in caplog.text
+
+    bounded = ToxicityModel.fit(docs, labels, trees=1, max_terms=5).lexicon
+    assert bounded.terms == whole.terms[:5]
+    assert "max_terms=5" in caplog.text
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path, caplog):
     # Document 7 is held out.
     labels = pa.table({"doc_id": [7], "toxic": [1]})
