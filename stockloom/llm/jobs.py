@@ -1,7 +1,7 @@
 """Entry points: each applies one operator, with its production settings, to a whole table.
 
-A corpus folder holds `documents.parquet`, `labels.parquet`, `pages.parquet` and
-`embeddings.parquet`. Tokenizer files lie in `tokenizer_dir`, by default the folder that the
+A corpus folder holds `documents.parquet`, `labels.parquet`, `pages.parquet`, `embeddings.parquet`
+and `conversations.parquet`. Tokenizer files lie in `tokenizer_dir`, by default the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.llm import packing, quality_ledger, url_filter
+from stockloom.llm.approximation_file import ApproximationFile
+from stockloom.llm.conversation_repair import ConversationRepair
 from stockloom.llm.corpus import held_out, ids_and_texts
+from stockloom.llm.hard_negatives import HardNegativeMiner
 from stockloom.llm.language_id import LanguageIdentifier
 from stockloom.llm.language_model import LanguageModel
 from stockloom.llm.line_dedup import LineIndex
@@ -174,5 +177,28 @@ def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return project(cleaned, "doc_id", "n_lines", "n_dropped", kept_sha256="sha2(text, 256)")
 
 
+def hard_negatives(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The `training_triplets` of a corpus folder's labelled embeddings."""
+    return training_triplets(read_table(spark, corpus_dir, "embeddings"))
+
+
+def training_triplets(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of five positives of each row whose id is divisible by 50."""
+    band = {"least_percent": 50, "most_percent": 95}
+    miner = HardNegativeMiner(scale=256, positives=5, negatives=3, **band)
+    return miner.mine(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def highest_inner_products(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The exact twenty best matches, in 64ths, of each embedding whose id is divisible by 20."""
+    vectors = read_table(spark, corpus_dir, "embeddings")
+    return ApproximationFile.build(vectors, scale=64).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def repaired_conversations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each conversation with its turns made to alternate, its faults and the edits that it took."""
+    return ConversationRepair().repair(read_table(spark, corpus_dir, "conversations"))
+
+
 def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

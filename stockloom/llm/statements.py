@@ -121,3 +121,40 @@ SELECT doc_id, count(*) AS n_lines, count(dropped) AS n_dropped,
 FROM lines LEFT JOIN repeated USING (key)
 GROUP BY row_no, doc_id
 """
+
+# The rows of a table of embeddings that take part, with each component scaled and rounded down.
+_INTEGER_VECTORS = """
+    SELECT *, list_transform(embedding, lambda x: floor({scale} * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+"""
+
+HARD_NEGATIVES_SQL = f"""
+WITH vectors AS ({_INTEGER_VECTORS.format(scale=256)}), scored AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+           list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id != b.vec_id
+    WHERE a.vec_id % 50 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score,
+           row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id)::INT positive_rank
+    FROM scored WHERE is_alike QUALIFY positive_rank <= 5
+)
+SELECT anchor_id, positive_id, (row_number() OVER best_first)::INT AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score, positive_rank
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT is_alike AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score
+WINDOW best_first AS (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)
+QUALIFY rank <= 3
+"""
+
+HIGHEST_INNER_PRODUCTS_SQL = f"""
+WITH vectors AS ({_INTEGER_VECTORS.format(scale=64)}), scored AS (
+    SELECT a.vec_id AS query_id, b.vec_id, list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id != b.vec_id
+    WHERE a.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
