@@ -13,6 +13,7 @@ from stockloom.session import build_session
 _OPTIONS = {
     "warehouse_dir": (str, "folder of the stored tables; scratch space if not given"),
     "state_dir": (str, "folder of the checkpoint and stored state; scratch space if not given"),
+    "namespace": (str, "database in which the tables are named (default: %(default)s)"),
     "as_of": (date.fromisoformat, "reporting date (default: %(default)s)"),
     "history_start": (date.fromisoformat, "first day of weekly history (default: %(default)s)"),
     "cut_off": (date.fromisoformat, "last day that the model may see (default: %(default)s)"),

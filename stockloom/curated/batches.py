@@ -1,12 +1,16 @@
 """Which staged batches a stored table has yet to take in."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from stockloom.functions.sql import is_in, none_null
 from stockloom.operators.merge import BATCH
 from stockloom.operators.relational import aggregate, project, stack
+from stockloom.sources.partitions import Partitions
+
+# The entry of a batch's note that tells how many rows were staged when it was applied.
+STAGED = "staged"
 
 
 class BadBatchError(Exception):
@@ -14,16 +18,16 @@ class BadBatchError(Exception):
 
 
 def pending_batches(
-    staged: DataFrame, applied: Mapping[int, int], required: Sequence[str] = ()
+    staged: DataFrame, applied: Partitions, required: Sequence[str] = ()
 ) -> dict[int, int]:
-    """The row count of each batch that is not among those `applied`, in ascending order.
+    """The row count of each batch that has no partition among those `applied`, in order.
 
-    `applied` holds the row count that each batch had when it was applied. Applied batches may
-    since have left staging. Raises `BadBatchError` for a batch that has grown since then, that
-    turned up after a later one was applied, or that has a null in a `required` column.
+    Applied batches may since have left staging. Raises `BadBatchError` for a batch that has grown
+    since it was applied, that turned up after a later one was, or that has a null in a `required`
+    column.
     """
-    required = [BATCH, *required]
-    is_applied = is_in(BATCH, applied)
+    required, done = [BATCH, *required], applied.numbers
+    is_applied = is_in(BATCH, done)
     # Two scans, so that the batch number is all that is read of the history.
     old = project(staged.where(is_applied), BATCH, complete="true")
     new = project(
@@ -34,11 +38,11 @@ def pending_batches(
     for batch_no, size, complete in batches.collect():
         if not complete:
             raise BadBatchError(f"a row of batch {batch_no} lacks one of {', '.join(required)}")
-        if batch_no in applied:
-            if size > applied[batch_no]:
+        if batch_no in done:
+            if size > applied.note_of(batch_no).get(STAGED, 0):
                 raise BadBatchError(f"batch {batch_no} has gained rows since it was applied")
-        elif applied and batch_no < max(applied):
-            raise BadBatchError(f"batch {batch_no} arrived after batch {max(applied)} was applied")
+        elif done and batch_no < done[-1]:
+            raise BadBatchError(f"batch {batch_no} arrived after batch {done[-1]} was applied")
         else:
             pending[batch_no] = size
     return dict(sorted(pending.items()))

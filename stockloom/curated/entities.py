@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom import grains
+from stockloom.functions.dates import filing_month
 from stockloom.functions.labels import unescape_spaces
 from stockloom.functions.sql import quoted
 from stockloom.operators.merge import VERSION, IfChanged, IfNewer, MergeRule, NullKeys
 from stockloom.sources import schemas
+from stockloom.sources.bucketed import Layout
 from stockloom.sources.schemas import StagingTable
 
 
@@ -27,6 +29,8 @@ class Entity:
         cleaning: Expressions that replace a column's staged value on insert and update.
         extras: Undeclared source columns, which follow the delivery columns.
         watches_extras: Whether a rule that looks for changes also looks at the extras.
+        bucket_by: The part of its key by which it is stored; by default all of it.
+        monthly_by: A date column by whose month it is stored as well.
     """
 
     name: str
@@ -37,6 +41,14 @@ class Entity:
     cleaning: Mapping[str, str] = field(default_factory=dict)
     extras: tuple[str, ...] = ()
     watches_extras: bool = True
+    bucket_by: tuple[str, ...] = ()
+    monthly_by: str | None = None
+
+    @property
+    def layout(self) -> Layout:
+        """How its rows are stored."""
+        month = self.monthly_by and filing_month(self.monthly_by)
+        return Layout(self.rule.key, self.rule.null_keys, self.bucket_by, month)
 
     def widened_to(self, staged: DataFrame) -> "Entity":
         """This entity with every undeclared column of its staged rows as an extra."""
@@ -142,7 +154,13 @@ ITEM_LEDGER = Entity(
 
 VALUE_ENTRY = Entity("value_entry", schemas.VALUE_ENTRY, MergeRule(grains.ENTRY))
 
-POS_SALE = Entity("pos_sale", schemas.POS_SALE, MergeRule(grains.TILL_LINE))
+POS_SALE = Entity(
+    "pos_sale",
+    schemas.POS_SALE,
+    MergeRule(grains.TILL_LINE),
+    bucket_by=grains.TILL_SLOT,
+    monthly_by="sale_date",
+)
 
 POS_STATUS = Entity(
     "pos_status",
@@ -151,6 +169,7 @@ POS_STATUS = Entity(
         grains.TILL_LINE,
         IfChanged(("item_no", "variant_code", "status", "statement_no", *_CHANGE_MARKERS)),
     ),
+    bucket_by=grains.TILL_SLOT,
 )
 
 LOT = Entity("lot", schemas.LOT_INFO, MergeRule(schemas.LOT_INFO.key, null_keys=NullKeys.DISTINCT))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom.curated import entities
 from stockloom.curated.entities import Entity
 from stockloom.curated.loader import Loader
-from stockloom.operators.relational import project
+from stockloom.curated.units import units_sql
 from stockloom.parallel import in_parallel
 from stockloom.sources.scratch import scratch_folder
 
@@ -31,18 +31,8 @@ def load_companies_and_locations(
         lambda entity: _load(spark, staging_dir, warehouse_dir, entity, wide),
         [entities.COMPANY, entities.LOCATION],
     )
-    company_units = project(
-        companies,
-        "'company' AS unit_kind",
-        "company_key AS unit_key",
-        "company",
-        "'' AS location_code",
-        "* EXCEPT (company_key, company)",
-    )
-    location_units = project(
-        locations, "* EXCEPT (location_key)", unit_kind="'location'", unit_key="location_key"
-    )
-    return company_units.unionByName(location_units)
+    units = units_sql("{companies}", "{locations}")
+    return spark.sql(units, companies=companies, locations=locations)
 
 
 def load_item_ledger(

@@ -3,20 +3,23 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.curated.batches import BadBatchError, pending_batches
+from stockloom.curated.batches import STAGED, BadBatchError, pending_batches
 from stockloom.curated.entities import Entity
 from stockloom.curated.tables import stored_entity
-from stockloom.operators.merge import BATCH, NullKeys, merge_changes
-from stockloom.operators.relational import stack
+from stockloom.operators.merge import BATCH, NullKeys, merge_changes, with_digest
+from stockloom.sources.partitions import UPKEEP, Note
 from stockloom.sources.staging import open_staged
-from stockloom.sources.stored import Progress
 
 log = logging.getLogger(__name__)
 
+# Stands for all the watched columns of a row, so that a merge need not read those.
+DIGEST = f"{UPKEEP}digest"
+_LAST_KEY = "last_key"
+
 
 class LoadError(Exception):
     """A batch could not be merged. The stored table is as it was before that batch."""
@@ -34,17 +37,25 @@ class MergeReport:
 class Loader:
     """Keeps one curated table of a warehouse up to date with its staged rows.
 
-    A batch's rows, its report and the last surrogate key are committed together. So a load can
-    be stopped at any moment, and a new `Loader` carries on with the first batch not committed.
+    A batch's rows, its report and the last surrogate key appear together. So a load can be
+    stopped at any moment, and a new `Loader` carries on with the first batch that is not stored.
 
     Every undeclared column of the staged rows is stored too. One that appears later is null in
-    the earlier rows, and a load that lacks a stored one is refused.
+    the earlier rows, and a load that lacks a stored one, or has it in another type, is refused.
+    One that is named like the surrogate key or begins with `stockloom_` gets the prefix `source_`.
     """
 
     def __init__(self, staged: DataFrame, warehouse_dir: str, entity: Entity) -> None:
         self.entity = entity.widened_to(staged)
         self.table = stored_entity(staged.sparkSession, warehouse_dir, entity)
-        self._staged = self.entity.incoming(staged)
+        rows, rule = self.entity.incoming(staged), self.entity.rule
+        # During a merge the extras go by number, so that no working column can clash with them.
+        numbered = {name: f"{UPKEEP}extra_{n}" for n, name in enumerate(self.entity.extras)}
+        self._staged, self._rule = with_digest(_renamed(rows, numbered), rule, DIGEST, numbered)
+        self._stored_names = {
+            alias: f"source_{name}" if _is_taken(name, rule.surrogate_key) else name
+            for name, alias in numbered.items()
+        }
 
     @classmethod
     def open(
@@ -62,7 +73,7 @@ class Loader:
     @property
     def reports(self) -> list[MergeReport]:
         """The report of every batch ever merged into the table, oldest first."""
-        return [MergeReport(**report) for report in self.table.progress.get("merges", [])]
+        return list(map(self._report, self.table.batches))
 
     def load(self, through_batch: int | None = None) -> DataFrame:
         """Merge the pending batches, all or up to `through_batch`, and read the table back."""
@@ -70,57 +81,60 @@ class Loader:
             if through_batch is None or batch_no <= through_batch:
                 self.merge(batch_no, staged)
         self.create_if_missing()
-        return self.table.read()
+        return self.table.current()
 
     def create_if_missing(self) -> None:
         """Store an empty table if no batch has made one, so that readers find its columns."""
         if not self.table.exists:
-            self.table.upsert(merge_changes(None, self._staged.where("false"), self.entity.rule))
+            nothing = merge_changes(None, self._staged.where("false"), self._rule)
+            self.table.create(_renamed(nothing, self._stored_names), self._staged.count())
 
     def pending_batches(self) -> dict[int, int]:
         """The row count of each staged batch that is still to be merged, in order."""
-        rule = self.entity.rule
-        merged = {report.batch_no: report.staged for report in self.reports}
-        required = rule.key if rule.null_keys is NullKeys.FORBIDDEN else ()
+        required = self._rule.key if self._rule.null_keys is NullKeys.FORBIDDEN else ()
         with self._reporting("staging cannot be loaded"):
-            return pending_batches(self._staged, merged, required)
+            return pending_batches(self._staged, self.table.partitions, required)
+
+    def changes(self, batch_no: int, staged: int) -> DataFrame:
+        """The rows that merging the first pending batch, of `staged` rows, would write."""
+        batch = self._staged.where(f"{BATCH} = {batch_no}")
+        needs_stored = self.table.batches and self._rule.reads_stored_rows
+        stored = self.table.matching(batch, staged) if needs_stored else None
+        changes = merge_changes(stored, batch, self._rule, self._last_key)
+        return _renamed(changes, self._stored_names)
 
     def merge(self, batch_no: int, staged: int) -> MergeReport:
         """Merge the first of the `pending_batches`, which has `staged` rows."""
-        rule = self.entity.rule
+
+        def note(top_key: int | None) -> Note:
+            return {STAGED: staged, _LAST_KEY: max(self._last_key, top_key or 0)}
+
         with self._reporting(f"batch {batch_no} was not merged"):
-            if any(report.batch_no >= batch_no for report in self.reports):
+            if any(stored >= batch_no for stored in self.table.batches):
                 raise BadBatchError("it is not pending")
-            if lacking := set(self.table.columns) - {*self._staged.columns, *rule.inherited}:
-                raise BadBatchError(f"it lacks the stored columns {sorted(lacking)}")
-            self._store_changes(batch_no, staged)
-        report = self.reports[-1]
+            changes = self.changes(batch_no, staged)
+            self._require_stored_columns(changes)
+            top_key = f"max({self._rule.surrogate_key or 0})"
+            self.table.add(batch_no, changes, note, about_rows=staged, top_key=top_key)
+        report = self._report(batch_no)
         log.info("%s: merged %s", self.entity.name, report)
         return report
 
-    def _store_changes(self, batch_no: int, staged: int) -> None:
-        rule = self.entity.rule
-        last_key = self.table.progress.get("last_key", 0)
+    @property
+    def _last_key(self) -> int:
+        notes = map(self.table.partitions.note_of, reversed(self.table.batches))
+        return next((note[_LAST_KEY] for note in notes if _LAST_KEY in note), 0)
 
-        def progress(written: int, top_key: int | None) -> Progress:
-            reports = [*self.reports, MergeReport(batch_no, staged, written)]
-            return {
-                "merges": [asdict(report) for report in reports],
-                "last_key": max(last_key, top_key or 0),
-            }
+    def _report(self, batch_no: int) -> MergeReport:
+        note = self.table.partitions.note_of(batch_no)
+        return MergeReport(batch_no, note.get(STAGED, 0), note["rows"])
 
-        batch = self._staged.where(f"{BATCH} = {batch_no}")
-        stored = None
-        if self.table.exists and rule.reads_stored_rows:
-            stored = self.table.read_matching(batch, staged)
-            if set(self.entity.extras) - set(self.table.columns):
-                stored = stack([stored, batch.limit(0)])
-        self.table.upsert(
-            merge_changes(stored, batch, rule, last_key),
-            progress,
-            written="count(*)",
-            top_key=f"max({rule.surrogate_key or 0})",
-        )
+    def _require_stored_columns(self, changes: DataFrame) -> None:
+        fields = self.table.schema if self.table.batches else []
+        stored = {(field.name, field.dataType.simpleString()) for field in fields}
+        lacking = sorted(c for c in stored - set(changes.dtypes) if not c[0].startswith(UPKEEP))
+        if lacking:
+            raise BadBatchError(f"it lacks the stored columns {', '.join(map(' '.join, lacking))}")
 
     @contextmanager
     def _reporting(self, failure: str) -> Iterator[None]:
@@ -130,3 +144,11 @@ class Loader:
             error = LoadError(f"{self.entity.name}: {failure}: {cause}")
             log.error("%s", error)
             raise error from cause
+
+
+def _is_taken(name: str, surrogate_key: str | None) -> bool:
+    return name.lower() == surrogate_key or name.lower().startswith(UPKEEP)
+
+
+def _renamed(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+    return rows.toDF(*(names.get(name, name) for name in rows.columns)) if names else rows

@@ -5,7 +5,7 @@ Marts take a `Tables` mapping. It can be a stored warehouse, a plain dict of Dat
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import date
 from functools import cache
 from threading import Lock
@@ -15,59 +15,80 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom import limits
 from stockloom.curated.entities import ENTITIES, POS_SALE, Entity
 from stockloom.functions.dates import dated_between
+from stockloom.functions.sql import literal
 from stockloom.grains import STORE
 from stockloom.operators.joins import narrow_to_keys
-from stockloom.operators.merge import NullKeys, replay
-from stockloom.operators.relational import derive
+from stockloom.operators.merge import BATCH, replay
+from stockloom.operators.relational import derive, project
+from stockloom.sources.bucketed import BucketedTable
 from stockloom.sources.folders import Folder
-from stockloom.sources.keyed import KeyedTable
 from stockloom.sources.staging import read_staged
 
 Tables = Mapping[str, DataFrame]
+# The last batch of some curated tables, by name; None for a table without one.
+Versions = Mapping[str, int | None]
 
 CURATED_LAYER = "silver"
 
 
-class _LazyTables(Mapping[str, DataFrame]):
-    """Opens each curated table when it is first asked for."""
+class _Lazy[Opened](Mapping[str, Opened]):
+    """Opens each of some tables when it is first asked for."""
 
-    def __init__(self, open_table: Callable[[Entity], DataFrame]) -> None:
-        self._open = cache(lambda name: open_table(ENTITIES[name]))
-        self._opening = {name: Lock() for name in ENTITIES}
+    def __init__(self, opener: Callable[[str], Opened], names: Iterable[str] = ENTITIES) -> None:
+        self._open = cache(opener)
+        self._opening = {name: Lock() for name in names}
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def __getitem__(self, name: str) -> Opened:
         with self._opening[name]:
             return self._open(name)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(ENTITIES)
+        return iter(self._opening)
 
     def __len__(self) -> int:
-        return len(ENTITIES)
+        return len(self._opening)
 
 
-class _ReplayedTables(_LazyTables):
+class StoredTables(_Lazy[DataFrame]):
+    """The current rows of a warehouse's curated tables, and in `stored` the tables themselves."""
+
+    def __init__(self, open_table: Callable[[str], BucketedTable]) -> None:
+        super().__init__(lambda name: self.stored[name].current())
+        self.stored = _Lazy(open_table)
+
+    def versions(self, names: Iterable[str]) -> Versions:
+        """The last batch of each named table."""
+        return {name: self.stored[name].version for name in names}
+
+    def at(self, versions: Versions) -> "StoredTables":
+        """The same tables, with those in `versions` as they stood after that batch."""
+        stored = self.stored
+        return StoredTables(
+            lambda name: stored[name].through(versions[name]) if name in versions else stored[name]
+        )
+
+
+class _ReplayedTables(_Lazy[DataFrame]):
     """Works out each curated table from its staged rows."""
 
     def __init__(self, spark: SparkSession, staging_dir: str) -> None:
-        super().__init__(lambda entity: replay(self.staged(entity), entity.rule))
-        self._spark, self._staging_dir = spark, staging_dir
+        super().__init__(lambda name: replay(self.staged(ENTITIES[name]), ENTITIES[name].rule))
+        sources = {entity.source.name: entity.source for entity in ENTITIES.values()}
+        self._staged = _Lazy(lambda name: read_staged(spark, staging_dir, sources[name]), sources)
 
     def staged(self, entity: Entity) -> DataFrame:
         """All versions of an entity's rows."""
-        return entity.incoming(read_staged(self._spark, self._staging_dir, entity.source))
+        return entity.incoming(self._staged[entity.source.name])
 
 
-def stored_entity(spark: SparkSession, warehouse_dir: str, entity: Entity) -> KeyedTable:
+def stored_entity(spark: SparkSession, warehouse_dir: str, entity: Entity) -> BucketedTable:
     """The place of one curated table in a warehouse."""
-    path, rule = f"{warehouse_dir}/{CURATED_LAYER}/{entity.name}", entity.rule
-    sorted_by = next((name for name in rule.key if name != "company"), None)
-    return KeyedTable(spark, path, rule.key, rule.null_keys is NullKeys.DISTINCT, sorted_by)
+    return BucketedTable(spark, f"{warehouse_dir}/{CURATED_LAYER}/{entity.name}", entity.layout)
 
 
-def from_warehouse(spark: SparkSession, warehouse_dir: str) -> Tables:
+def from_warehouse(spark: SparkSession, warehouse_dir: str) -> StoredTables:
     """The curated tables that earlier loads stored."""
-    return _LazyTables(lambda entity: stored_entity(spark, warehouse_dir, entity).read())
+    return StoredTables(lambda name: stored_entity(spark, warehouse_dir, ENTITIES[name]))
 
 
 def from_staging(spark: SparkSession, staging_dir: str) -> Tables:
@@ -84,15 +105,23 @@ def curated_tables(spark: SparkSession, source_dir: str) -> Tables:
 def till_lines_since(tables: Tables, first: date) -> DataFrame:
     """The curated till lines with a valid date from `first` on. Older ones reach no shuffle.
 
-    In staging a later version may move a line into or out of the period. So the receipts that
-    have any version in it are found first, and all their versions compete. Where those receipts
-    are too many to broadcast, they are looked for in runs of consecutive numbers.
+    A later version may move a line into or out of the period, but the last batch wins. So the
+    batches before the first one with a date in the period are not read, and in a warehouse nor
+    are the files of that batch's earlier months.
+
+    In staging, the receipts that have any version in the period are found first, and their
+    versions compete. Where those receipts are too many to broadcast, they are looked for in runs
+    of consecutive numbers.
     """
     is_recent = dated_between("sale_date", first)
+    if isinstance(tables, StoredTables):
+        months = tables.stored[POS_SALE.name].current_from(first.year * 100 + first.month)
+        return months.where(is_recent)
     if not isinstance(tables, _ReplayedTables):
         return tables[POS_SALE.name].where(is_recent)
     staged = tables.staged(POS_SALE)
-    count = staged.where(is_recent).count()
+    count, first_batch = project(staged.where(is_recent), "count(*)", f"min({BATCH})").first()
+    staged = staged.where(f"{BATCH} >= {literal(first_batch)}")
     run_length = math.ceil((count + 1) / (limits.BROADCAST_KEYS.of(staged.sparkSession) + 1))
     run = ["_run", *STORE, "terminal_no"]
     staged = derive(staged, _run=f"transaction_no div {run_length}")

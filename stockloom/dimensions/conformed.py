@@ -1,8 +1,9 @@
 """One set of dimensions for all the marts of a run."""
 
 from calendar import MONDAY
+from collections import ChainMap
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,12 @@ class Dimensions:
         """The store and the location lookup, built side by side."""
         return together(self.spark, lambda: self.store_lookup, lambda: self.location_lookup)
 
+    def narrowed_to(self, tables: Tables) -> "Dimensions":
+        """The same settings and places, with some facts or products replaced by parts of them."""
+        narrowed = replace(self, tables=ChainMap(dict(tables), self.tables))
+        narrowed.store_lookup, narrowed.location_lookup = self.places
+        return narrowed
+
     @shared_property
     def items(self) -> DataFrame:
         """The item dimension."""

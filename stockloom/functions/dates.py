@@ -13,6 +13,9 @@ from stockloom.functions.sql import all_of, literal
 UNDATED = date(1, 1, 1)
 LEGACY_UNDATED = date(1753, 1, 1)
 
+# Where a table that is laid out by month keeps the rows without a valid date.
+UNDATED_MONTH = 0
+
 # Anything earlier is a placeholder, not a day of business.
 EARLIEST_REAL_DATE = date(1900, 1, 1)
 
@@ -64,6 +67,11 @@ def month_id(day: str) -> str:
     return f"(year({day}) * 100 + month({day}))"
 
 
+def filing_month(text: str) -> str:
+    """The `month_id` of a date held as text, or `UNDATED_MONTH` if it is not valid."""
+    return f"coalesce({month_id(parse_date(text))}, {UNDATED_MONTH})"
+
+
 def date_id(day: str) -> str:
     """The number yyyyMMdd."""
     return f"CAST({month_id(day)} * 100 + day({day}) AS bigint)"
@@ -105,6 +113,11 @@ def weeks_since(day: str, as_of: date, first_weekday: int = MONDAY) -> str:
     return f"CAST({days} div 7 AS int)"
 
 
+def id_of_date(day: date) -> int:
+    """The number yyyyMMdd of a Python date."""
+    return day.year * 10_000 + day.month * 100 + day.day
+
+
 def start_of_week(day: date, first_weekday: int = MONDAY) -> date:
     """The first day of a Python date's week."""
     return day - timedelta(days=(day.weekday() - first_weekday) % 7)

@@ -1,5 +1,12 @@
 """Arithmetic on quantities and money. Sums and products are exact; only ratios are doubles."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from stockloom.functions import precise
+
 # A quantity or price as staged, a sum of them, a quantity times a price, and a reported mean.
 AMOUNT = "decimal(18,4)"
 TOTAL = "decimal(28,4)"
@@ -31,9 +38,9 @@ def extended(quantity: str, unit_amount: str) -> str:
     """A quantity times a unit cost or price, with all eight decimal places.
 
     Spark drops places from a product that needs more than 38 digits. Narrowing the quantity to
-    15 whole digits first keeps the product exact.
+    15 whole digits first keeps the product exact. Factors with more places count as they are shown.
     """
-    return f"CAST(CAST({quantity} AS decimal(19,4)) * {unit_amount} AS {VALUE})"
+    return f"CAST(CAST({quantity} AS decimal(19,4)) * CAST({unit_amount} AS {AMOUNT}) AS {VALUE})"
 
 
 def to_two_places(expression: str) -> str:
@@ -52,3 +59,31 @@ def ratio(numerator: str, denominator: str) -> str:
         f"CASE WHEN {denominator} > 0 "
         f"THEN CAST({numerator} AS double) / CAST({denominator} AS double) END"
     )
+
+
+class Arithmetic(NamedTuple):
+    """Exact arithmetic in the number of places that some amounts have.
+
+    Attributes:
+        total: Aggregate: the sum of some terms over the rows that have them all.
+        product: A quantity times a unit cost or price.
+        total_value: Aggregate: the sum of such products.
+    """
+
+    total: Callable[..., str]
+    product: Callable[[str, str], str]
+    total_value: Callable[[str], str]
+
+
+FOUR_PLACES = Arithmetic(
+    total=lambda *terms: total(" + ".join(terms)),
+    product=lambda quantity, unit_amount: f"{quantity} * {unit_amount}",
+    total_value=lambda value: f"CAST(sum({value}) AS {VALUE})",
+)
+TWENTY_PLACES = Arithmetic(precise.total, precise.product, precise.total)
+
+
+def arithmetic_of(rows: DataFrame, *amounts: str) -> Arithmetic:
+    """The arithmetic that loses no place of the named columns."""
+    types = dict(rows.dtypes)
+    return TWENTY_PLACES if precise.PRECISE in map(types.get, amounts) else FOUR_PLACES

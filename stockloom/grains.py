@@ -14,5 +14,8 @@ PRODUCT_HIERARCHY = ("division", "category", "subcategory")
 ENTRY = ("entry_no", "company")
 DOCUMENT = ("document_no", "company")
 TYPED_DOCUMENT = ("document_no", "company", "document_type")
+ORDER_LINE = (*TYPED_DOCUMENT, "doc_family", "line_no")
 RECEIPT = ("transaction_no", "company", "store_no", "terminal_no")
 TILL_LINE = (*RECEIPT, "line_no")
+# A till line but for its terminal: what it shares with every status row that may be matched to it.
+TILL_SLOT = ("transaction_no", "company", "store_no", "line_no")

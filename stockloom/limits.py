@@ -29,8 +29,11 @@ GROUP_PERCENT_OF_TASK = Limit("spark.stockloom.maxGroupPercentOfTask", 50)
 # The most key hashes that are broadcast to filter a scan. Each takes eight bytes.
 BROADCAST_KEYS = Limit("spark.stockloom.maxBroadcastKeys", 2_000_000)
 
-# A larger stored table is searched by key range, which takes a job to work out, not scanned whole.
-FULL_SCAN_BYTES = Limit("spark.stockloom.maxFullScanBytes", 64 * 1024**2)
+# More keys are broadcast as a Bloom filter of at most this size, which serves some 300 million.
+BLOOM_FILTER_BYTES = Limit("spark.stockloom.maxBloomFilterBytes", 128 * 1024**2)
+
+# The buckets of a new table, which it keeps. With 0 they follow from the cores and its first batch.
+BUCKETS = Limit("spark.stockloom.buckets", 0)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

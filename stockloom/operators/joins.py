@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockloom import limits
 from stockloom.functions.sql import all_of, any_of, listed, literal
+from stockloom.operators.bloom import bloom_semi_join
 from stockloom.operators.relational import aggregate, project
 
 _MAX_RANGES = 64
@@ -95,7 +96,7 @@ def join_within(
 ) -> DataFrame:
     """Left-join `details` on `key` and on the columns `matching`, partitioned by `key` alone.
 
-    `rows` have one row per key. If they were just grouped by it, they stay where they lie.
+    `rows` have few rows per key. If they are grouped or bucketed by it, they stay where they lie.
     """
     renamed = {name: f"_match_{name}" for name in [*key, *matching]}
     # Spark would partition on every plain equality, and so shuffle `rows` again.
@@ -113,12 +114,12 @@ def narrow_to_keys(
     """Cheaply discard rows whose key is not in `wanted`, ahead of an exact join.
 
     `wanted_count` is an upper bound on the rows of `wanted`. Up to the broadcast limit their
-    key hashes filter `rows` as they are scanned, so that few reach the shuffle; beyond it,
-    `rows` come back whole. Every row with a wanted key is kept either way.
+    key hashes filter `rows` as they are scanned, so that few reach a sort or shuffle; beyond it,
+    a Bloom filter of them does. Every row with a wanted key is kept either way.
     """
-    if wanted_count > limits.BROADCAST_KEYS.of(rows.sparkSession):
-        return rows
     key_hash = _key_hash(rows, wanted, on)
+    if wanted_count > limits.BROADCAST_KEYS.of(rows.sparkSession):
+        return bloom_semi_join(rows, wanted, key_hash, wanted_count)
     hashes = F.broadcast(project(wanted, _wanted_hash=key_hash))
     return rows.join(hashes, F.expr(f"{key_hash} = _wanted_hash"), "left_semi")
 

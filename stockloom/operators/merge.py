@@ -3,20 +3,29 @@
 A `MergeRule` says how rows match and what a match does. The same rule drives:
 
 - `merge_changes` and `upsert`, which apply one batch to what is stored;
+- `mirror`, which does so for a batch that holds every record of its source;
 - `replay`, which gives the outcome of all batches without storing the steps between;
 - `merge_actions`, which tells what each batch did to each key.
 
-Within a batch, the row with the greatest version stands for its key. Nothing is ever deleted.
+Within a batch, the row with the greatest version stands for its key. Only `mirror` removes rows.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DatetimeType, NumericType, StringType, StructType
-
-from stockloom.functions.sql import any_of, listed, none_null, over, quoted
+from pyspark.sql.types import (
+    AtomicType,
+    DataType,
+    DatetimeType,
+    NumericType,
+    StringType,
+    StructType,
+)
+
+from stockloom.functions.sql import any_of, listed, literal, none_null, over, quoted
 from stockloom.operators.joins import join_aligned, lookup
 from stockloom.operators.keys import assign_surrogate_keys, deal_copies
 from stockloom.operators.relational import derive, first_per_key, in_column_order, project, stack
@@ -28,6 +37,10 @@ VERSION = "row_version"
 _NEWEST_FIRST = (f"{BATCH} DESC",)
 _EARLIER_BATCHES = "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
 
+# JSON that keeps microseconds, and is the same in every session.
+_EXACT_JSON = """map('timeZone', 'UTC', 'ignoreNullFields', 'true',
+    'timestampFormat', 'y-M-d H:m:s.SSSSSS', 'timestampNTZFormat', 'y-M-d H:m:s.SSSSSS')"""
+
 
 class MatchPolicy(ABC):
     """Decides whether an incoming row replaces the stored row with its key."""
@@ -153,6 +166,34 @@ class MergeRule:
         return bool(self.on_match.watched or self.inherited)
 
 
+def with_digest(
+    rows: DataFrame, rule: MergeRule, digest: str, renamed: Mapping[str, str] | None = None
+) -> tuple[DataFrame, MergeRule]:
+    """Rows with a `digest` of their defaulted columns, and a rule that watches it in their place.
+
+    Stored with each row, the digest spares a merge reading those columns. It leaves out null and
+    blank values and ties the others to their column's name, so it still holds once the source has
+    gained or reordered columns. It has 64 bits: a change goes unnoticed once in 10**19.
+
+    `renamed` tells which watched columns have another name in `rows`. Rules other than `IfChanged`
+    need no digest, and come back as they are.
+    """
+    policy = rule.on_match
+    if not isinstance(policy, IfChanged):
+        return rows, rule
+    cells = ["0"]
+    for name in sorted(policy.defaulted):
+        field = rows.schema[(renamed or {}).get(name, name)]
+        column, blank = quoted(field.name), _blank_value(field.dataType)
+        is_filled = f"{column} IS NOT NULL" if blank == "NULL" else f"{column} != {blank}"
+        if not isinstance(field.dataType, AtomicType):
+            # The hash of a nested value would not tell where in it the nulls are.
+            column = f"to_json({column}, {_EXACT_JSON})"
+        cells.append(f"if({is_filled}, xxhash64({literal(name)}, {column}), NULL)")
+    digested = project(rows, "*", **{digest: f"xxhash64({listed(cells)})"})
+    return digested, replace(rule, on_match=IfChanged((digest,), policy.strict))
+
+
 def merge_changes(
     stored: DataFrame | None, batch: DataFrame, rule: MergeRule, last_key: int = 0
 ) -> DataFrame:
@@ -186,6 +227,33 @@ def upsert(target: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     return untouched.unionByName(changes)
 
 
+def mirror(stored: DataFrame, extract: DataFrame, rule: MergeRule) -> tuple[DataFrame, DataFrame]:
+    """The table after a full extract, and the stored rows that leave it as the extract lacks them.
+
+    Both frames have the same columns, and no nulls in their key. A preserved column is taken from
+    the extract on insertion, and kept from then on.
+    """
+    names = [name for name in stored.columns if name not in (*rule.key, *rule.preserved)]
+    values = f"struct({listed(map(quoted, names))})"
+    held = {f"_held_{name}": name for name in rule.preserved}
+    winners = _batch_winners(extract, rule, rule.key)
+    paired = join_aligned(
+        project(winners, *rule.key, *rule.preserved, _incoming=values),
+        project(stored, *rule.key, **held, _stored=values),
+        rule.key,
+    )
+    accepted = rule.on_match.accepts("_incoming", "_stored", extract.schema)
+    merged = project(
+        paired,
+        *rule.key,
+        **{name: f"if(_stored IS NULL, {name}, {kept})" for kept, name in held.items()},
+        _row=f"if(_stored IS NULL OR {accepted}, _incoming, _stored)",
+    )
+    kept = project(merged, *rule.key, *rule.preserved, "_row.*")
+    removed = join_aligned(stored, project(extract, *rule.key).distinct(), rule.key, "left_anti")
+    return in_column_order(kept, stored.columns), in_column_order(removed, stored.columns)
+
+
 def replay(staged: DataFrame, rule: MergeRule) -> DataFrame:
     """The table that merging every batch in turn would leave, surrogate keys included."""
     precedence = rule.on_match.precedence

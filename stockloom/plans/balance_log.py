@@ -1,56 +1,41 @@
 """A stock balance that is kept current batch by batch, with a log of every change."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.curated.batches import pending_batches
-from stockloom.functions.sql import literal
+from stockloom.curated.entities import ITEM_LEDGER
+from stockloom.curated.loader import Loader
+from stockloom.functions.decimals import TOTAL
+from stockloom.grains import STOCK_KEY
 from stockloom.operators.merge import BATCH
 from stockloom.operators.relational import project
-from stockloom.sources.staging import read_staged
-from stockloom.sources.stored import StoredTable
-from stockloom.streaming.state import is_behind
-from stockloom.streaming.tables import StockOnHand
+from stockloom.sources.stored import BatchLog
+from stockloom.streaming.totals import STOCK_BALANCE, RunningTotals
+
+_LOGGED = {BATCH: "int", **dict.fromkeys(STOCK_KEY, "string")} | dict.fromkeys(
+    ["qty_before", "qty_after"], TOTAL
+)
 
 
 class BalanceLog:
-    """Stored ledger entries, the balance per stock key, and the log of its changes.
+    """The loaded ledger, the balance per stock key, and the log of its changes, in one folder.
 
-    A batch goes into the entries, then the balance, then the log, each made from the changes
-    that the one before has stored. A run that stopped between them finishes those steps first.
+    Each has a partition per batch, made from the same batch of the one before it. So whichever of
+    them a stopped run left behind catches up, and none takes a batch twice.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self.balance = StockOnHand(spark, folder)
-        self.log = StoredTable(spark, f"{folder}/log")
-
-    def update(self, staging_dir: str) -> None:
-        """Apply the staged ledger batches that are new, in order."""
-        self._pass_changes_on()
-        entries = self.balance.rows
-        staged = self.balance.source(lambda table: read_staged(self._spark, staging_dir, table))
-        applied = entries.table.progress.get("batch_sizes", [])
-        for batch_no, size in pending_batches(staged, dict(applied), entries.table.key).items():
-            applied = [*applied, (batch_no, size)]
-            progress = {BATCH: batch_no, "batch_sizes": applied}
-            entries.absorb(staged.where(f"{BATCH} = {batch_no}"), progress)
-            self._pass_changes_on()
-        if not self.log.exists:
-            # There has never been a batch; readers should find empty tables all the same.
-            entries.absorb(staged.where("false"))
-            self._pass_changes_on()
-
-    def _pass_changes_on(self) -> None:
-        totals = self.balance.totals
-        totals.follow(self.balance.rows)
-        progress = totals.table.progress
-        if not is_behind(self.log.state.progress, progress):
-            return
-        changes = project(
-            totals.last_changes().where("qty_on_hand != before.qty_on_hand"),
-            f"int({literal(progress.get(BATCH))}) AS {BATCH}",
-            *totals.table.key,
-            qty_before="before.qty_on_hand",
-            qty_after="qty_on_hand",
-        )
-        self.log.append(changes, progress)
+    def __init__(self, spark: SparkSession, staging_dir: str, folder: str) -> None:
+        self._loader = Loader.open(spark, staging_dir, folder, ITEM_LEDGER)
+        self.balance = RunningTotals(spark, f"{folder}/balances", self._loader.table, STOCK_BALANCE)
+        self._log = BatchLog(spark, f"{folder}/log")
+
+    def update(self) -> DataFrame:
+        """Apply the staged ledger batches that are new, in order, and return the whole log."""
+        self._loader.load()
+        self.balance.catch_up()
+        balances = self.balance.table
+        for batch_no in sorted({*balances.batches} - {*self._log.partitions.numbers}):
+            touched = balances.through(batch_no).written_since(batch_no - 1)
+            change = {"qty_before": "before.qty_on_hand", "qty_after": "qty_on_hand"}
+            changes = project(touched, *STOCK_KEY, **change).where("qty_before != qty_after")
+            self._log.add(batch_no, changes)
+        return self._log.read(_LOGGED)

@@ -1,27 +1,23 @@
 """Keeps the ledger fact by posting month, so that a refresh restates only the months it touches."""
 
-from collections import ChainMap
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from stockloom.dimensions.conformed import Dimensions
-from stockloom.functions.dates import month_id, parse_date
+from stockloom.functions.dates import UNDATED_MONTH, filing_month
 from stockloom.functions.sql import is_in, listed, literal
 from stockloom.grains import ITEM, LOCATION, VARIANT
 from stockloom.operators.joins import lookup, narrow_to_ranges
 from stockloom.operators.keys import UNKNOWN_KEY
 from stockloom.operators.relational import derive, project, stack
-from stockloom.plans.freshness import BUILT_FROM, Origin, recorded_origin, touched_movements
-from stockloom.sources.stored import SECTION, StoredTable
+from stockloom.plans.freshness import BUILT_FROM, Changes, Origin, continues, recorded_origin
+from stockloom.sources.partitions import MONTH
+from stockloom.sources.stored import StoredTable
 from stockloom.stock.ledger_fact import item_ledger_fact
 
 _LOCATIONS = "locations"
 
-# Months are numbers like 202406. Movements without a valid date have this one.
-_UNDATED = 0
-_LEDGER_MONTH = f"coalesce({month_id(parse_date('posting_date'))}, {_UNDATED})"
-_FACT_MONTH = f"coalesce(int(left(posting_date_id, 6)), {_UNDATED})"
+_LEDGER_MONTH = filing_month("posting_date")
+_FACT_MONTH = f"coalesce(int(left(posting_date_id, 6)), {UNDATED_MONTH})"
 
 # The masters that give the fact nothing but a lasting key, with that key and their natural one.
 _KEYED_MASTERS = {
@@ -31,22 +27,20 @@ _KEYED_MASTERS = {
 }
 
 
-def store_ledger_fact(
-    table: StoredTable, warehouse_dir: str, dimensions: Dimensions, origin: Origin
-) -> None:
-    """Bring the stored fact up to date with a warehouse's curated tables, in one commit.
+def store_ledger_fact(table: StoredTable, dimensions: Dimensions, origin: Origin) -> None:
+    """Bring the stored fact up to date with a warehouse's curated tables, in one step.
 
     A month is restated if one of its movements came, went, changed or got another cost, or if a
     master now knows a code that was unknown there. A new link between a store and a location
     repeats movements, and restates all months.
     """
-    locations = _location_digest(dimensions)
+    locations, recorded = _location_digest(dimensions), recorded_origin(table)
     months = None
-    if table.state.progress.get(_LOCATIONS) == locations:
-        months = _stale_months(table, warehouse_dir, dimensions, origin)
+    if table.progress.get(_LOCATIONS) == locations and continues(recorded, origin):
+        months = _stale_months(table, dimensions, Changes(dimensions.tables, recorded))
     fact = item_ledger_fact(dimensions if months is None else _narrowed(dimensions, months))
     progress = {BUILT_FROM: origin, _LOCATIONS: locations}
-    table.replace_partitions(derive(fact, **{SECTION: _FACT_MONTH}), SECTION, months, progress)
+    table.replace_partitions(derive(fact, **{MONTH: _FACT_MONTH}), MONTH, months, progress)
 
 
 def _location_digest(dimensions: Dimensions) -> str:
@@ -56,30 +50,23 @@ def _location_digest(dimensions: Dimensions) -> str:
     return project(dimensions.location_lookup, digest=digest).first().digest
 
 
-def _stale_months(
-    table: StoredTable, warehouse_dir: str, dimensions: Dimensions, origin: Origin
-) -> list[int] | None:
-    """The months to restate; None if the ledgers can no longer tell what changed."""
-    recorded = recorded_origin(table)
-    touched = touched_movements(dimensions.spark, warehouse_dir, recorded)
-    if touched is None:
-        return None
-
+def _stale_months(table: StoredTable, dimensions: Dimensions, changes: Changes) -> list[int]:
     def newly_known(master: str) -> DataFrame:
         key, natural_key = _KEYED_MASTERS[master]
         unknown = table.read().where(f"{key} = {UNKNOWN_KEY}")
-        members = project(dimensions.tables[master], *natural_key)
+        members = project(changes.written(master), *natural_key)
         return project(lookup(unknown, members, natural_key, "left_semi"), month=_FACT_MONTH)
 
-    changed = [master for master in _KEYED_MASTERS if origin[master] != recorded[master]]
-    months = stack([project(touched, month=_LEDGER_MONTH), *map(newly_known, changed)])
-    return sorted(row.month for row in months.distinct().collect())
+    movements = [changes.touched("item_ledger"), changes.recosted_movements()]
+    months = [project(entries, month=_LEDGER_MONTH) for entries in movements]
+    months += map(newly_known, filter(changes.count, _KEYED_MASTERS))
+    return sorted(row.month for row in stack(months).distinct().collect())
 
 
 def _narrowed(dimensions: Dimensions, months: list[int]) -> Dimensions:
     """The same dimensions over the movements of some months, and at least their value entries."""
     movements = dimensions.tables["item_ledger"].where(is_in(_LEDGER_MONTH, months))
-    if months and _UNDATED not in months:
+    if months and UNDATED_MONTH not in months:
         # A plain comparison reaches the scan, which then passes over older pages.
         year, month = divmod(min(months), 100)
         movements = movements.where(f"posting_date >= {literal(f'{year:04d}-{month:02d}')}")
@@ -87,5 +74,4 @@ def _narrowed(dimensions: Dimensions, months: list[int]) -> Dimensions:
     values = narrow_to_ranges(
         dimensions.tables["value_entry"], entries, "ledger_entry_no", entries.count()
     )
-    ledgers = {"item_ledger": movements, "value_entry": values}
-    return replace(dimensions, tables=ChainMap(ledgers, dimensions.tables))
+    return dimensions.narrowed_to({"item_ledger": movements, "value_entry": values})

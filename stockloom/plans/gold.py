@@ -9,49 +9,53 @@ from pyspark.sql import DataFrame, SparkSession
 from stockloom.curated.entities import ENTITIES
 from stockloom.curated.tables import Tables
 from stockloom.dimensions.conformed import Dimensions
-from stockloom.functions.dates import one_month_after
+from stockloom.functions.dates import id_of_date, one_month_after
 from stockloom.functions.decimals import total
 from stockloom.operators.relational import aggregate
 from stockloom.parallel import in_parallel
+from stockloom.plans.closing_weeks import restate_weeks
 from stockloom.plans.fact_months import store_ledger_fact
 from stockloom.plans.freshness import (
     BUILT_FROM,
+    LEDGERS,
+    PLACES,
+    PRODUCTS,
     Origin,
-    current_origin,
-    first_stale_day,
+    first_repriced_day,
     recorded_origin,
 )
+from stockloom.plans.mart_refresh import restate_mart
 from stockloom.pricing.weekly import price_dates, weekly_item_pricing
 from stockloom.sales.credit_memos import credit_memo_fact
 from stockloom.sources.stored import StoredTable
-from stockloom.stock.history import history_weeks, weekly_closing_stock
-from stockloom.stock.mart import current_stock
+from stockloom.stock.history import history_weeks, of_weeks, weekly_closing_stock
 
+LAYER = "gold"
+
+CURRENT_STOCK = "current_stock"
 LEDGER_FACT = "item_ledger_fact"
 WEEKLY_PRICING = "weekly_item_pricing"
 WEEKLY_STOCK = "weekly_closing_stock"
 
-_PLACES = ("company", "store", "location", "store_location")
-_PRODUCTS = ("item", "item_variant")
-_LEDGERS = ("item_ledger", "value_entry")
-
 # The curated tables that each reporting table reads, the slowest to build first.
 SOURCES = {
-    WEEKLY_STOCK: (*_LEDGERS, *_PLACES, *_PRODUCTS, "sales_price"),
-    WEEKLY_PRICING: (*_PRODUCTS, "sales_price"),
-    "current_stock": tuple(ENTITIES),
-    LEDGER_FACT: (*_LEDGERS, *_PLACES, *_PRODUCTS),
-    "credit_memo_fact": ("credit_header", "credit_line", *_PLACES),
+    WEEKLY_STOCK: (*LEDGERS, *PLACES, *PRODUCTS, "sales_price"),
+    WEEKLY_PRICING: (*PRODUCTS, "sales_price"),
+    CURRENT_STOCK: tuple(ENTITIES),
+    LEDGER_FACT: (*LEDGERS, *PLACES, *PRODUCTS),
+    "credit_memo_fact": ("credit_header", "credit_line", *PLACES),
     "dim_item_variant": ("item_variant", "sales_price"),
     "dim_item": ("item",),
-    "dim_location": _PLACES,
+    "dim_location": PLACES,
     "dim_store": ("company", "store"),
     "dim_company": ("company",),
 }
 
-# How the tables that are replaced whole are made, and which of them depend on the reporting date.
+# The tables that are restated stock key by stock key.
+RESTATED = {WEEKLY_STOCK: restate_weeks, CURRENT_STOCK: restate_mart}
+
+# How the tables that are replaced whole are made.
 _WHOLE: dict[str, Callable[[Dimensions], DataFrame]] = {
-    "current_stock": current_stock,
     "credit_memo_fact": lambda dimensions: credit_memo_fact(
         dimensions.tables["credit_header"], dimensions.tables["credit_line"], *dimensions.places
     ),
@@ -61,12 +65,11 @@ _WHOLE: dict[str, Callable[[Dimensions], DataFrame]] = {
     "dim_store": attrgetter("stores"),
     "dim_company": attrgetter("companies"),
 }
-_DATED = ("current_stock", "dim_item_variant")
 
 
 def gold_table(spark: SparkSession, warehouse_dir: str, name: str) -> StoredTable:
     """The place of one reporting table in a warehouse."""
-    return StoredTable(spark, f"{warehouse_dir}/gold/{name}")
+    return StoredTable(spark, f"{warehouse_dir}/{LAYER}/{name}")
 
 
 def store_weekly_pricing(
@@ -91,12 +94,10 @@ def pricing_control_totals(stored: DataFrame) -> DataFrame:
     )
 
 
-def store_weekly_stock(
-    table: StoredTable, dimensions: Dimensions, first: date, origin: Origin | None = None
-) -> None:
+def store_weekly_stock(table: StoredTable, dimensions: Dimensions, first: date) -> None:
     """Replace the stored closing stock from the week of `first` on, and keep the rest."""
-    weeks = weekly_closing_stock(dimensions, first)
-    table.replace_partitions(weeks, "date_id", _week_ids(dimensions, first), {BUILT_FROM: origin})
+    week_ids = map(id_of_date, history_weeks(dimensions, first))
+    table.replace_partitions(weekly_closing_stock(dimensions, first), "date_id", week_ids)
 
 
 def current_weekly_stock(
@@ -105,10 +106,9 @@ def current_weekly_stock(
     """The stored closing stock, if a refresh built it for these dates from the present tables."""
     table = gold_table(dimensions.spark, warehouse_dir, WEEKLY_STOCK)
     recorded = recorded_origin(table)
-    if not recorded or recorded != _origin(WEEKLY_STOCK, warehouse_dir, dimensions, history_start):
+    if not recorded or recorded != origin_of(WEEKLY_STOCK, dimensions, history_start):
         return None
-    week_ids = _week_ids(dimensions, history_start)
-    return table.read().where(f"date_id BETWEEN {week_ids[0]} AND {week_ids[-1]}")
+    return of_weeks(table.read(), history_weeks(dimensions, history_start))
 
 
 def build_gold(
@@ -119,49 +119,45 @@ def build_gold(
 ) -> dict[str, StoredTable]:
     """Bring reporting tables up to date with a warehouse's curated ones; returns them by name.
 
-    A table whose sources and settings have not changed is left alone. A weekly history is
-    restated only from its first stale week, and the ledger fact only in its stale months. Each
-    table changes in one commit, so one whose build fails stays readable as it was.
+    A table whose sources and settings have not changed is left alone. The stock mart and the stock
+    history are worked out only for their stale stock keys, weekly prices from their first stale
+    week, and the ledger fact in its stale months. Each table changes in one step, so one whose
+    build fails stays readable as it was.
     """
-    spark = dimensions.spark
+    spark, tables = dimensions.spark, dimensions.tables
 
     def update(name: str) -> StoredTable:
         table = gold_table(spark, warehouse_dir, name)
-        recorded = recorded_origin(table)
-        origin = _origin(name, warehouse_dir, dimensions, history_start)
+        recorded, origin = recorded_origin(table), origin_of(name, dimensions, history_start)
         if recorded == origin:
             return table
-        if name == LEDGER_FACT:
-            store_ledger_fact(table, warehouse_dir, dimensions, origin)
-            return table
-        if name in _WHOLE:
-            table.replace(_WHOLE[name](dimensions), progress={BUILT_FROM: origin})
-            return table
-        first = first_stale_day(spark, warehouse_dir, recorded, origin)
-        if name == WEEKLY_STOCK:
-            store_weekly_stock(table, dimensions, first, origin)
+        if name in RESTATED:
+            restatement = RESTATED[name](table, dimensions, origin)
+            restatement.store(restatement.after)
+        elif name == LEDGER_FACT:
+            store_ledger_fact(table, dimensions, origin)
+        elif name == WEEKLY_PRICING:
+            first = first_repriced_day(tables, recorded, origin)
+            store_weekly_pricing(table, tables, first, one_month_after(dimensions.as_of), origin)
         else:
-            last = one_month_after(dimensions.as_of)
-            store_weekly_pricing(table, dimensions.tables, first, last, origin)
+            table.replace(_WHOLE[name](dimensions), progress={BUILT_FROM: origin})
         return table
 
     return dict(zip(names, in_parallel(spark, update, names), strict=True))
 
 
-def _origin(name: str, warehouse_dir: str, dimensions: Dimensions, history_start: date) -> Origin:
+def origin_of(name: str, dimensions: Dimensions, history_start: date) -> Origin:
+    """The origin of a reporting table that is built now, from a warehouse's curated tables."""
     as_of = dimensions.as_of
     dates = {
         WEEKLY_STOCK: {"first": history_start, "last": as_of},
         WEEKLY_PRICING: {"first": history_start, "last": one_month_after(as_of)},
-        **dict.fromkeys(_DATED, {"as_of": as_of}),
+        **dict.fromkeys([CURRENT_STOCK, "dim_item_variant"], {"as_of": as_of}),
     }
     return {
-        **current_origin(dimensions.spark, warehouse_dir, SOURCES[name], **dates.get(name, {})),
+        **dimensions.tables.versions(SOURCES[name]),
+        **{setting: day.isoformat() for setting, day in dates.get(name, {}).items()},
         "company_aliases": dict(dimensions.company_aliases),
         "excluded_location_keys": sorted(dimensions.excluded_location_keys),
         "first_weekday": int(dimensions.first_weekday),
     }
-
-
-def _week_ids(dimensions: Dimensions, first: date) -> list[int]:
-    return [int(f"{day:%Y%m%d}") for day in history_weeks(dimensions, first)]

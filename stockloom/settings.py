@@ -11,6 +11,9 @@ HISTORY_START = date(2023, 6, 1)
 
 FINANCIAL_YEAR_START_MONTH = 3
 
+# The database of the catalog in which stored tables are given their names.
+NAMESPACE = "retail"
+
 # The store whose daily sales feed the sales time series.
 FLAGSHIP_STORE = "5600"
 

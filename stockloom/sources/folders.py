@@ -1,5 +1,7 @@
 """Small-file access on any file system that the Spark session can reach."""
 
+import json
+from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -10,12 +12,18 @@ class Folder:
     """A folder, addressed through Hadoop with the session's own configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = str(path)
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        # In full, because the catalog would take a relative path to start in its own folder.
+        self.path = self._files.makeQualified(given).toString()
 
     def _at(self, name: str) -> JavaObject:
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._hadoop_path(self.path_of(name))
+
+    def path_of(self, name: str) -> str:
+        """The full path of a file or folder here."""
+        return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is here."""
@@ -25,14 +33,14 @@ class Folder:
         """Whether `name` is a file, and neither a folder nor missing."""
         return self._files.isFile(self._at(name))
 
-    def subfolders(self, name: str) -> list[str]:
-        """The names of the folders directly inside `name`, sorted."""
-        entries = self._files.listStatus(self._at(name))
+    def subfolders(self, name: str = "") -> list[str]:
+        """The names of the folders directly inside `name`, sorted; none if it is missing."""
+        entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def size(self, name: str = "") -> int:
-        """The bytes stored under `name`."""
-        return self._files.getContentSummary(self._at(name)).getLength()
+    def read_json(self, name: str) -> Any:
+        """The content of a small JSON file."""
+        return json.loads(self.read_text(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -42,20 +50,30 @@ class Folder:
         finally:
             stream.close()
 
+    def create_json(self, name: str, content: Any) -> None:
+        """Create a small JSON file, as `create_bytes` does."""
+        self.create_text(name, json.dumps(content))
+
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, as `create_bytes` does."""
         self.create_bytes(name, text.encode())
 
     def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all; `FileExistsError` if it is there."""
-        draft = self._at(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a file or folder its final name; `FileExistsError` if that is taken."""
+        renamed = not self.exists(name) and self._files.rename(self._at(draft), self._at(name))
+        # Hadoop moves the draft into a folder of that name, should one have appeared meanwhile.
+        if not renamed or self.exists(f"{name}/{draft.rpartition('/')[2]}"):
+            raise FileExistsError(self.path_of(name))
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends; returns its path."""
@@ -63,4 +81,4 @@ class Folder:
         created = self._at(name)
         self._files.mkdirs(created)
         self._files.deleteOnExit(created)
-        return f"{self.path}/{name}"
+        return self.path_of(name)

@@ -1,13 +1,15 @@
-"""The declared shape of the twelve staging tables. Nothing is inferred from the files.
+"""The declared shape of the twelve staging tables.
 
+The files decide only whether an amount has four decimal places or the source system's own twenty.
 Dates and flags are text, as the source systems send them. A key names a source record and is
 not unique in staging, where a record comes in several versions and may come twice.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from stockloom.functions.decimals import AMOUNT
+from stockloom.functions.precise import PRECISE
 
 # The most Unicode code points that these columns may hold, in whichever table they occur.
 MAX_LENGTHS = {
@@ -24,6 +26,9 @@ MAX_LENGTHS = {
 # Every table ends with the extract that delivered the row and the source's change markers.
 DELIVERY_COLUMNS = {"batch_no": "int", "row_version": "bigint", "modified_at": "timestamp_ntz"}
 
+# The document families that order goods, as against credit memos.
+IS_ORDER = "doc_family IN ('sales', 'purchase', 'transfer')"
+
 
 @dataclass(frozen=True)
 class StagingTable:
@@ -43,6 +48,16 @@ class StagingTable:
         """The length limits of this table's columns, in column order."""
         return {name: MAX_LENGTHS[name] for name in self.columns if name in MAX_LENGTHS}
 
+    @property
+    def amounts(self) -> list[str]:
+        """The columns that hold quantities or money."""
+        return [name for name, kind in self.columns.items() if kind in (AMOUNT, PRECISE)]
+
+    def as_precise_as(self, found: Mapping[str, str]) -> "StagingTable":
+        """This table with twenty places in each amount that has them among the types `found`."""
+        precise = {name: PRECISE for name in self.amounts if found.get(name) == PRECISE}
+        return replace(self, columns={**self.columns, **precise})
+
 
 def _text(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")

@@ -3,6 +3,7 @@
 A folder may be partitioned. With a subfolder per `batch_no`, a merge reads only its own batch.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.operators.relational import in_column_order
@@ -23,9 +24,12 @@ def staging_path(staging_dir: str, table: StagingTable) -> str:
 
 
 def read_staged(spark: SparkSession, staging_dir: str, table: StagingTable) -> DataFrame:
-    """All staged rows of a table, repeats included, in its declared schema."""
-    rows = spark.read.schema(table.ddl).parquet(staging_path(staging_dir, table))
-    return in_column_order(rows, list(table.columns))
+    """All staged rows of a table, repeats included, in its declared schema.
+
+    An amount is read with twenty decimal places if the table's first file has it so.
+    """
+    reader = spark.read.schema(_staged_schema(spark, staging_dir, table))
+    return in_column_order(reader.parquet(staging_path(staging_dir, table)), list(table.columns))
 
 
 def open_staged(
@@ -40,7 +44,7 @@ def open_staged(
     found = dict(files.dtypes)
     problems = [
         f"{name} is {found.get(name, 'missing')}, declared {declared}"
-        for name, declared in table.columns.items()
+        for name, declared in table.as_precise_as(found).columns.items()
         if found.get(name) != declared
     ]
     if problems:
@@ -57,4 +61,18 @@ def stream_staged(
         # A plain path must be a folder, but a pattern may match a single file.
         path = f"{staging_dir}/{{{table.name}}}.parquet"
     options = {"maxFilesPerTrigger": files_per_increment, "maxFileAge": _MAX_FILE_AGE}
-    return spark.readStream.schema(table.ddl).options(**options).parquet(path)
+    schema = _staged_schema(spark, staging_dir, table)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
+
+def _staged_schema(spark: SparkSession, staging_dir: str, table: StagingTable) -> str:
+    if not table.amounts:
+        return table.ddl
+    try:
+        found = spark.read.parquet(staging_path(staging_dir, table), mergeSchema=False).dtypes
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # No file has arrived yet.
+        return table.ddl
+    return table.as_precise_as(dict(found)).ddl

@@ -1,196 +1,178 @@
-"""Parquet tables whose writes are all or nothing.
+"""Reporting tables in Parquet: one that each run replaces, and a log that each batch adds to.
 
-Overwriting a Parquet folder empties it first, so a failed job loses the table. Here every write
-goes to a new folder, and a small commit file then lists the folders that make up the table:
-
-    <table>/data/written=00000002-<id>/...
-    <table>/commits/00000002.json
-
-A commit also carries the writer's progress, so rows and progress cannot disagree. Nothing is
-deleted, and a table takes one writer at a time.
+Both are written as `Partitions`, so a failed job leaves them as they were.
 """
 
-import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 from datetime import date
-from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stockloom.functions.sql import listed, literal, quoted
+from stockloom.operators.merge import BATCH
 from stockloom.operators.relational import in_column_order
-from stockloom.sources.folders import Folder
-
-# The folder level that tells writes apart. Its values sort in the order of the commits.
-WRITTEN = "written"
-# A partition column that only lays a table out, and that its readers do not see.
-SECTION = "_section"
-
-# With this many parts, the next write that adds one folds them first.
-MAX_PARTS = 16
-
-Progress = Mapping[str, Any]
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One state of a table. Number 0 stands for a table that was never written."""
-
-    number: int = 0
-    schema: dict[str, Any] = field(default_factory=dict)
-    parts: list[str] = field(default_factory=list)
-    progress: dict[str, Any] = field(default_factory=dict)
+from stockloom.sources.partitions import UPKEEP, Note, Partitions, visible
+from stockloom.sources.views import define_external, external_name, publish_query
 
-
-def _commit_file(number: int) -> str:
-    return f"commits/{number:08d}.json"
-
-
-def _part_prefix(number: int) -> str:
-    return f"{WRITTEN}={number:08d}"
+_RUN = f"{UPKEEP}run"
 
 
 class StoredTable:
-    """A table as it stood when it was opened, plus the writes made through this object."""
+    """A table that is the output of its newest run, plus any partitions which that run left alone.
+
+    An object sees the runs up to when it was opened, and its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._folder = Folder(spark, path)
-        self.state = self._newest_commit()
-
-    def _newest_commit(self) -> Commit:
-        # Commits are numbered without gaps, so a few probes replace listing them all.
-        number, step = 0, 1
-        while step:
-            if self._folder.exists(_commit_file(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if not number:
-            return Commit()
-        return Commit(**json.loads(self._folder.read_text(_commit_file(number))))
+        self._runs = Partitions(spark, path, _RUN)
+        self._folder = self._runs.folder
 
     @property
     def exists(self) -> bool:
-        """Whether anything, even an empty result, was ever committed."""
-        return self.state.number > 0
+        """Whether anything, even an empty result, was ever stored."""
+        return bool(self._runs.numbers)
+
+    @property
+    def progress(self) -> Note:
+        """What the newest run recorded with its rows."""
+        return self._note.get("progress", {})
+
+    @property
+    def partitions(self) -> dict[str, int]:
+        """The run that holds each partition filled by `replace_partitions`, by value as text."""
+        return self._note.get("partitions", {})
 
     def read(self) -> DataFrame:
-        """The table's rows. Later writes do not change the returned frame."""
-        return self.read_parts(self.state.parts).drop(WRITTEN, SECTION)
+        """The table's rows. Later runs do not change the returned frame."""
+        rows = self._runs.read(self._folders_in_use(), self._schema)
+        return in_column_order(rows, visible(self._schema.names))
 
     def replace(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
-        progress: Progress | None = None,
+        progress: Note | None = None,
     ) -> None:
         """Make `rows` the whole table, unless `check` raises on seeing them as written."""
-        part = self.write_part(rows, partition_by)
+        draft = self._write_draft(rows, partition_by)
         if check:
-            check(self._spark.read.schema(rows.schema).parquet(self._data_path(part)))
-        self.commit(rows.schema, [part], progress)
-
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add `rows` to the table. Once parts have piled up, the small ones are folded in.
-
-        A part that outweighs all later ones together stays, so a row is seldom rewritten.
-        """
-        parts = self.state.parts
-        if len(parts) >= MAX_PARTS:
-            sizes = [self.size_of([part]) for part in parts]
-            kept = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -1)
-            rows = rows.unionByName(self.read_parts(parts[kept:]).drop(WRITTEN))
-            parts = parts[:kept]
-        self.commit(rows.schema, [*parts, self.write_part(rows)], progress)
+            check(self._spark.read.schema(rows.schema).parquet(self._folder.path_of(draft)))
+        self._finish_run(draft, rows.schema, partition_by, progress=progress or {})
 
     def replace_partitions(
         self,
         rows: DataFrame,
         column: str,
         values: Iterable[int | date] | None,
-        progress: Progress | None = None,
+        progress: Note | None = None,
     ) -> None:
         """Replace the partitions of `column` that have the given values, and keep the others.
 
         A listed partition for which there are no rows becomes empty. None stands for all values.
         """
-        part = self.write_part(rows, [column])
-        filled = self._folder.subfolders(f"data/{part}")
-        kept = []
+        draft = self._write_draft(rows, [column])
+        filled = [name.partition("=")[2] for name in self._folder.subfolders(draft)]
+        partitions = dict.fromkeys(filled, self._next_run)
         if values is not None:
-            replaced = {f"{column}={value}" for value in values}
-            if strays := set(filled) - replaced:
-                raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
-            kept = [old for old in self.state.parts if old.rpartition("/")[2] not in replaced]
-        self.commit(rows.schema, [*kept, *(f"{part}/{name}" for name in filled)], progress)
-
-    def partition_values(self) -> list[str]:
-        """The sorted values, as text, of the partitions that `replace_partitions` has filled."""
-        return sorted(part.rpartition("=")[2] for part in self.state.parts)
+            replaced = set(map(str, values))
+            if strays := sorted(set(filled) - replaced):
+                raise ValueError(f"rows fall outside the replaced partitions: {column}={strays[0]}")
+            partitions |= {old: run for old, run in self.partitions.items() if old not in replaced}
+        details = {"progress": progress or {}, "partitions": partitions}
+        self._finish_run(draft, rows.schema, [column], **details)
+
+    def publish(self, namespace: str, name: str) -> None:
+        """Let SQL read the table as `namespace.name`. The name follows later runs."""
+        columns = listed(map(quoted, visible(self._schema.names)))
+        publish_query(self._spark, namespace, name, f"SELECT {columns} FROM {self._list_files()}")
 
     def unused_folders(self) -> list[str]:
-        """Paths of superseded writes and partitions, for a retention job to remove.
+        """Paths of superseded runs, partitions and drafts, for a retention job to remove.
 
-        An uncommitted write may still be running, so it is listed only once a commit has taken
-        its number. Readers that opened the table before the last commit may still need these.
+        Readers that opened the table before the newest run may still need them.
         """
+        found = self._runs.abandoned_drafts()
+        for run in self._runs.numbers[:-1]:
+            name = self._runs.name_of(run)
+            inner = self._folder.subfolders(name) if run in self.partitions.values() else []
+            found += [f"{name}/{partition}" for partition in inner] or [name]
+        return [self._folder.path_of(name) for name in sorted({*found} - {*self._folders_in_use()})]
+
+    @property
+    def _note(self) -> Note:
+        return self._runs.note_of(self._runs.numbers[-1]) if self.exists else {}
+
+    @property
+    def _schema(self) -> StructType:
         if not self.exists:
-            return []
-        used = set(self.state.parts)
-        partly_used = {part.partition("/")[0] for part in used} - used
-        paths = []
-        for name in self._folder.subfolders("data"):
-            if name in partly_used:
-                paths += [f"{name}/{inner}" for inner in self._folder.subfolders(f"data/{name}")]
-            elif name < _part_prefix(self.state.number + 1):
-                paths.append(name)
-        return [self._data_path(path) for path in paths if path not in used]
-
-    def write_part(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: int) -> str:
-        """Write rows to a new folder, unseen until a commit lists the name returned."""
-        part = f"{_part_prefix(self.state.number + 1)}-{uuid4().hex[:8]}"
+            raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
+        return StructType.fromJson(self._note["schema"])
+
+    @property
+    def _next_run(self) -> int:
+        return max(self._runs.numbers, default=0) + 1
+
+    def _folders_in_use(self) -> list[str]:
+        name_of = self._runs.name_of
+        if "partitions" not in self._note:
+            return [name_of(run) for run in self._runs.numbers[-1:]]
+        (column,) = self._note["partition_by"]
+        return [f"{name_of(run)}/{column}={value}" for value, run in self.partitions.items()]
+
+    def _write_draft(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        draft = self._runs.new_draft(self._next_run)
         if partition_by:
             # Few files per partition, while a large partition is still split among tasks.
             rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.options(**options)
-        writer.parquet(self._data_path(part), partitionBy=list(partition_by) or None)
-        return part
-
-    def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        """The rows of some committed parts, followed by the column `written`."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been committed at {self._folder.path}")
-        schema = StructType.fromJson(self.state.schema).add(WRITTEN, "string")
-        reader = self._spark.read.schema(schema).option("basePath", self._data_path(""))
-        return in_column_order(reader.parquet(*map(self._data_path, parts)), schema.names)
+        rows.write.parquet(self._folder.path_of(draft), partitionBy=list(partition_by) or None)
+        return draft
 
-    def has_parts(self, parts: Sequence[str]) -> bool:
-        """Whether some parts, which may be superseded, can still be read."""
-        return all(self._folder.exists(f"data/{part}") for part in parts)
-
-    def size_of(self, parts: Sequence[str]) -> int:
-        """The bytes that some parts take up."""
-        return sum(self._folder.size(f"data/{part}") for part in parts)
-
-    def commit(
-        self, schema: StructType, parts: Sequence[str], progress: Progress | None = None
+    def _finish_run(
+        self, draft: str, schema: StructType, partition_by: Sequence[str], **details: Note
     ) -> None:
-        """Make `parts` the table and update its progress, in one step.
-
-        Raises `FileExistsError` if someone else committed since this object was opened.
-        """
-        commit = Commit(
-            self.state.number + 1,
-            schema.jsonValue(),
-            list(parts),
-            {**self.state.progress, **(progress or {})},
-        )
-        self._folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
-        self.state = commit
-
-    def _data_path(self, part: str) -> str:
-        return f"{self._folder.path}/data/{part}"
+        layout = {"schema": schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
+        self._runs.publish(draft, self._next_run, layout | details)
+        if self._spark.catalog.tableExists(external_name(self._folder.path)):
+            self._list_files()
+
+    def _list_files(self) -> str:
+        """Point the table's entry in the catalog at the folders in use; returns its name."""
+        name, columns = external_name(self._folder.path), self._note["partition_by"]
+        partitioned = f"PARTITIONED BY ({listed(columns)})" if columns else ""
+        definition = f"({self._schema.toDDL()}) USING parquet {partitioned}"
+        location = self._folder.path_of(self._runs.name_of(self._runs.numbers[-1]))
+        define_external(self._spark, name, definition, location)
+        if self.partitions:
+            folders = map(self._folder.path_of, self._folders_in_use())
+            added = " ".join(
+                f"PARTITION ({columns[0]} = {literal(value)}) LOCATION {literal(folder)}"
+                for value, folder in zip(self.partitions, folders, strict=True)
+            )
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+        elif columns:
+            self._spark.catalog.recoverPartitions(name)
+        return name
+
+
+class BatchLog:
+    """A table with a partition per batch, to which rows are only ever added."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str = BATCH) -> None:
+        self.partitions = Partitions(spark, path, column)
+        self._spark, self._column = spark, column
+
+    def add(self, batch_no: int, rows: DataFrame, note: Note | None = None) -> None:
+        """Store the rows of a batch, unless an earlier attempt has."""
+        if batch_no not in self.partitions.numbers:
+            draft = self.partitions.new_draft(batch_no)
+            rows.drop(self._column).write.parquet(self.partitions.folder.path_of(draft))
+            self.partitions.publish(draft, batch_no, note or {})
+
+    def read(self, columns: Mapping[str, str]) -> DataFrame:
+        """The rows of all batches, in columns of the given types, which include the batch's."""
+        schema = listed(f"{quoted(name)} {kind}" for name, kind in columns.items())
+        batches = map(self.partitions.name_of, self.partitions.numbers)
+        return in_column_order(self.partitions.read(batches, schema), list(columns))

@@ -1,9 +1,60 @@
-"""Publishing results to SQL users of the session."""
+"""Publishing results and stored tables to SQL users."""
 
-from pyspark.sql import DataFrame
+import hashlib
+import re
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stockloom.functions.sql import literal, quoted
+
+# The database that lists stored files as external tables. Published names are views over those.
+FILES_DATABASE = "stockloom_files"
+
+_defining = Lock()
 
 
 def publish(rows: DataFrame, name: str) -> DataFrame:
     """Register rows as the temporary view `name`, with their columns in order, and return them."""
     rows.createOrReplaceTempView(name)
     return rows
+
+
+def publish_query(spark: SparkSession, namespace: str, name: str, query: str) -> None:
+    """Make a query the view `namespace.name` of the catalog, which all its sessions share."""
+    require_database(spark, namespace)
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace)}.{quoted(name)} AS {query}")
+
+
+def require_database(spark: SparkSession, name: str) -> None:
+    """Create a database unless it is there."""
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}")
+
+
+def external_name(path: str) -> str:
+    """The name under which the catalog lists the table at a full path, in every session."""
+    readable = re.sub("[^a-z0-9]+", "_", path.rpartition("/")[2].lower())
+    return f"{FILES_DATABASE}.{readable}_{_digest(path)}"
+
+
+def define_external(spark: SparkSession, name: str, definition: str, location: str) -> bool:
+    """List files as a table with the columns and clauses of `definition`, unless they are so.
+
+    Returns whether the entry is new. The table is external, so replacing it leaves files alone.
+    """
+    definition = f"{definition} LOCATION {literal(location)}"
+    mark = _digest(definition)
+    with _defining:
+        if not spark.catalog.tableExists(name):
+            require_database(spark, FILES_DATABASE)
+        elif spark.catalog.getTable(name).description == mark:
+            return False
+        else:
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"CREATE TABLE {name} {definition} COMMENT {literal(mark)}")
+    return True
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

@@ -10,7 +10,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from stockloom.dimensions.conformed import Dimensions
-from stockloom.functions.dates import date_id, date_of_id, start_of_week, week_start, weekly_dates
+from stockloom.functions.dates import (
+    date_id,
+    date_of_id,
+    id_of_date,
+    start_of_week,
+    week_start,
+    weekly_dates,
+)
 from stockloom.functions.decimals import as_total, to_two_places, total, total_or_zero
 from stockloom.functions.sql import ROWS_SO_FAR, literal, over
 from stockloom.grains import ENTRY, ITEM, LOCATION, STOCK_KEY, VARIANT
@@ -31,19 +38,23 @@ def history_weeks(dimensions: Dimensions, history_start: date) -> list[date]:
 
 
 def closing_runs(
-    item_ledger: DataFrame, history: Sequence[date], flows: Sequence[str] = ()
+    item_ledger: DataFrame,
+    history: Sequence[date],
+    flows: Sequence[str] = (),
+    opens_in: str | None = None,
 ) -> DataFrame:
     """Weekly closing stock without the repetition: one row per stock key and week with entries.
 
     `history` is the result of `history_weeks`, whose first week is opened by all earlier entries.
     `closing_stock` holds from the `week` that starts on that day, for a number of `weeks`. The
-    columns `flows` are summed over that week's own entries.
+    columns `flows` are summed over that week's own entries. The column `opens_in` may name a
+    later first week for each stock key.
     """
     first_week, next_week = history[0], history[-1] + timedelta(weeks=1)
     entries = dated_entries(item_ledger, last=next_week - timedelta(days=1))
     own_week = week_start("day", first_week.weekday())
     weeks = aggregate(
-        derive(entries, week=f"greatest({own_week}, {literal(first_week)})"),
+        derive(entries, week=f"greatest({own_week}, {opens_in or literal(first_week)})"),
         [*STOCK_KEY, "week"],
         change=total_or_zero("quantity"),
         **{name: total_or_zero(f"if(day >= week, {name}, 0)") for name in flows},
@@ -68,9 +79,38 @@ def weekly_closing_stock(dimensions: Dimensions, history_start: date) -> DataFra
     Weeks are keyed by their first day, and priced at the lowest weekly price of their Saturday.
     """
     tables, history = dimensions.tables, history_weeks(dimensions, history_start)
-    flows = ("quantity", "cost_total", "cost_actual")
-    costed = join_aligned(tables["item_ledger"], costs_by_entry(tables["value_entry"]), ENTRY)
-    runs = closing_runs(costed, history, flows)
+    entries = costed_entries(tables["item_ledger"], tables["value_entry"])
+    return weeks_of_entries(dimensions, entries, history)
+
+
+def of_weeks(weekly: DataFrame, weeks: Sequence[date]) -> DataFrame:
+    """The rows of `weekly_closing_stock` from the first of some weeks through the last."""
+    return weekly.where(f"date_id BETWEEN {id_of_date(weeks[0])} AND {id_of_date(weeks[-1])}")
+
+
+def costed_entries(item_ledger: DataFrame, value_entry: DataFrame) -> DataFrame:
+    """Ledger entries with their `cost_actual` and `cost_total`."""
+    return join_aligned(item_ledger, costs_by_entry(value_entry), ENTRY)
+
+
+def carried_balances(weekly: DataFrame, keys: DataFrame, earliest: date) -> DataFrame:
+    """The stored balance with which each stock key enters its week `since`, as one older entry.
+
+    No `since` is before `earliest`. A key without a row in the week before has had no entry yet.
+    """
+    stored = weekly.where(f"date_id >= {id_of_date(earliest - timedelta(weeks=1))}")
+    wanted = derive(keys, date_id=date_id("date_sub(since, 7)"))
+    closed = lookup(stored, wanted, [*STOCK_KEY, "date_id"], "inner")
+    entry = {"posting_date": "string(date_sub(since, 1))", "quantity": "closing_stock"}
+    return project(closed, *STOCK_KEY, "since", **entry)
+
+
+def weeks_of_entries(
+    dimensions: Dimensions, entries: DataFrame, history: Sequence[date], opens_in: str | None = None
+) -> DataFrame:
+    """The `weekly_closing_stock` of some `costed_entries`, opened as by `closing_runs`."""
+    tables, flows = dimensions.tables, ("quantity", "cost_total", "cost_actual")
+    runs = closing_runs(entries, history, flows, opens_in)
     first_week, last_day = history[0], history[-1] + timedelta(days=6)
     variants = lowest_weekly_prices(
         tables["item_variant"], tables["item"], tables["sales_price"], first_week, last_day

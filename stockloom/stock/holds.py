@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 
 from stockloom.functions.decimals import total
-from stockloom.functions.sql import literal
-from stockloom.grains import LOCATION, STOCK_KEY, STORE, TILL_LINE
-from stockloom.operators.joins import exclude_not_in, join_aligned, lookup
+from stockloom.functions.sql import literal, over
+from stockloom.grains import LOCATION, STOCK_KEY, STORE, TILL_LINE, TILL_SLOT
+from stockloom.operators.joins import exclude_not_in, join_within, lookup
 from stockloom.operators.relational import aggregate, derive, project, stack
 from stockloom.sales.till import POSTED
 from stockloom.stock.orders import IS_RELEASED
 
-# What the established mart matches till lines and status rows on: the item, not the terminal.
-_STATUS_MATCH = ("transaction_no", *STORE, "line_no", "item_no", "variant_code")
+# Within a slot, the established mart matches till lines and status rows on this, not the terminal.
+_SOLD = ("item_no", "variant_code")
 
 
 def quality_hold_quantity(lot: DataFrame) -> DataFrame:
@@ -51,17 +51,33 @@ def with_times_unposted(
 
     In the established mart a line counts once if no status row matches it, else once per match
     that is neither null nor posted. `by_till_line` it counts once unless its own row says posted.
+
+    Both tables are stored by slot, and everything here is partitioned by that alone, so that stored
+    rows stay where they lie. A slot has at most a row per terminal of its store.
     """
     if by_till_line:
         posted = pos_status.where(f"status = {literal(POSTED)}")
-        lines = join_aligned(pos_sale, project(posted, *TILL_LINE, pending="0"), TILL_LINE)
+        statuses, matching = project(posted, *TILL_LINE, pending="0"), ["terminal_no"]
     else:
-        pending = f"count_if(status != {literal(POSTED)})"
-        statuses = aggregate(pos_status, _STATUS_MATCH, pending=pending)
-        lines = pos_sale.join(statuses.hint("merge"), list(_STATUS_MATCH), "left")
+        statuses, matching = _pending_per_match(pos_status), _SOLD
+    lines = join_within(pos_sale, statuses, TILL_SLOT, matching)
     return derive(lines, times_unposted="coalesce(pending, 1)").drop("pending")
 
 
+def _pending_per_match(pos_status: DataFrame) -> DataFrame:
+    """The number of `pending` status rows per slot, item and variant, partitioned by slot."""
+    in_slot = over(TILL_SLOT, _SOLD)
+    peers = over(TILL_SLOT, _SOLD, "RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+    counted = project(
+        pos_status,
+        *TILL_SLOT,
+        *_SOLD,
+        pending=f"count_if(status != {literal(POSTED)}) {peers}",
+        is_first=f"rank() {in_slot} = row_number() {in_slot}",
+    )
+    return counted.where("is_first").drop("is_first")
+
+
 def at_same_code(lines: DataFrame, locations: DataFrame) -> DataFrame:
     """Till lines at each location dimension row whose code is their store's number, else null."""
     return lines.join(project(locations, *LOCATION, store_no="location_code"), list(STORE), "left")

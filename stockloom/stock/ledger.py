@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stockloom.functions.dates import dated_between, days_since, parse_date, week_start, weeks_since
-from stockloom.functions.decimals import total
+from stockloom.functions.decimals import FOUR_PLACES, Arithmetic, arithmetic_of, total
 from stockloom.functions.sql import any_of, is_in, listed, literal, none_null
 from stockloom.grains import ENTRY, STOCK_KEY
 from stockloom.operators.joins import join_within
@@ -70,13 +70,19 @@ _AGEINGS = {
 }
 _AGEING_COLUMNS = tuple(name for label in _AGEINGS for name in (label, f"{label}_rank"))
 
-_BALANCES = {
-    "qty_on_hand": total("quantity"),
-    "qty_remaining": total("remaining_quantity"),
-    "cost_actual": total("cost_actual"),
-    "cost_expected": total("cost_expected"),
-    "cost_total": total("cost_actual + cost_expected"),
-}
+_COSTS = ("cost_actual", "cost_expected")
+
+
+def _balances(arithmetic: Arithmetic) -> dict[str, str]:
+    return {
+        "qty_on_hand": arithmetic.total("quantity"),
+        "qty_remaining": arithmetic.total("remaining_quantity"),
+        **{name: arithmetic.total(name) for name in _COSTS},
+        "cost_total": arithmetic.total(*_COSTS),
+    }
+
+
+_BALANCES = _balances(FOUR_PLACES)
 _MOVEMENTS = {
     "first_receipt_date": "min(day) FILTER (WHERE quantity > 0)",
     "last_receipt_date": f"max(day) FILTER (WHERE {_DATED_RECEIPT})",
@@ -120,9 +126,12 @@ def stock_on_hand(item_ledger: DataFrame, value_entry: DataFrame) -> DataFrame:
     """Quantity and cost per stock key, over all entries whatever their date.
 
     A cost counts only if it was booked to its movement's own stock key. The total cost leaves
-    out movements that lack an actual or an expected cost.
+    out movements that lack an actual or an expected cost. If any amount has twenty decimal places,
+    so have all the sums.
     """
-    return aggregate(_with_own_costs(item_ledger, value_entry), STOCK_KEY, **_BALANCES)
+    entries = _with_own_costs(item_ledger, value_entry)
+    arithmetic = arithmetic_of(entries, "quantity", "remaining_quantity", *_COSTS)
+    return aggregate(entries, STOCK_KEY, **_balances(arithmetic))
 
 
 def movement_history(item_ledger: DataFrame, as_of: date) -> DataFrame:
@@ -195,10 +204,10 @@ def stock_ageing(item_ledger: DataFrame, as_of: date) -> DataFrame:
 
 
 def _with_own_costs(entries: DataFrame, value_entry: DataFrame) -> DataFrame:
+    arithmetic = arithmetic_of(value_entry, *_COSTS)
     costs = aggregate(
         derive(value_entry, entry_no="ledger_entry_no"),
         ["entry_no", *STOCK_KEY],
-        cost_actual="sum(cost_actual)",
-        cost_expected="sum(cost_expected)",
+        **{name: arithmetic.total(name) for name in _COSTS},
     )
     return join_within(entries, costs, ENTRY, STOCK_KEY)

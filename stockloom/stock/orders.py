@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stockloom.functions.dates import EARLIEST_REAL_DATE, days_since, parse_date
-from stockloom.functions.decimals import VALUE, to_whole_number, total
+from stockloom.functions.decimals import VALUE, arithmetic_of, to_whole_number, total
 from stockloom.functions.sql import is_in, literal
 from stockloom.grains import DOCUMENT, STOCK_KEY, TYPED_DOCUMENT
 from stockloom.operators.joins import lookup
@@ -16,6 +16,8 @@ IS_RELEASED = "status = 'Released'"
 # The retail statuses of a purchase order whose goods are still expected.
 AWAITED_STATUSES = ("New", "Part. receipt", "Sent")
 
+_VALUED = ("outstanding_quantity", "unit_cost", "unit_price")
+
 
 def transfers(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The transfer lines that have a header, with its `status` and `header_to_code`."""
@@ -110,19 +112,24 @@ def purchase_return_quantity(
 
 
 def on_order(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """What released purchase orders have yet to deliver, and its exact cost and retail value."""
+    """What released purchase orders have yet to deliver, and its exact cost and retail value.
+
+    If any amount has twenty decimal places, so have all the sums, and each line's value is rounded
+    to that many, halves away from zero.
+    """
     outstanding = lookup(
         lines.where("outstanding_quantity > 0"),
         project(_awaited(headers), *TYPED_DOCUMENT),
         TYPED_DOCUMENT,
         "left_semi",
     )
+    arithmetic = arithmetic_of(lines, *_VALUED)
     return aggregate(
-        outstanding,
+        _with_outstanding_values(outstanding),
         STOCK_KEY,
-        qty_on_order=total("outstanding_quantity"),
-        cost_on_order=_outstanding_value("unit_cost"),
-        retail_on_order=_outstanding_value("unit_price"),
+        qty_on_order=arithmetic.total("outstanding_quantity"),
+        cost_on_order=arithmetic.total_value("at_cost"),
+        retail_on_order=arithmetic.total_value("at_retail"),
     )
 
 
@@ -144,11 +151,11 @@ def overdue_purchases(headers: DataFrame, lines: DataFrame, as_of: date) -> Data
         f"due BETWEEN {literal(EARLIEST_REAL_DATE)} AND date_sub({literal(as_of)}, 1)"
     )
     return aggregate(
-        late,
+        _with_outstanding_values(late),
         ["company", "vendor_no"],
         orders="count(DISTINCT document_no)",
         qty_overdue=total("outstanding_quantity"),
-        cost_overdue=_outstanding_value("unit_cost"),
+        cost_overdue=f"CAST(sum(at_cost) AS {VALUE})",
         most_days_late=days_since("min(due)", as_of),
     )
 
@@ -159,5 +166,10 @@ def _awaited(purchase_header: DataFrame) -> DataFrame:
     )
 
 
-def _outstanding_value(unit_amount: str) -> str:
-    return f"CAST(sum(outstanding_quantity * {unit_amount}) AS {VALUE})"
+def _with_outstanding_values(lines: DataFrame) -> DataFrame:
+    product = arithmetic_of(lines, *_VALUED).product
+    return derive(
+        lines,
+        at_cost=product("outstanding_quantity", "unit_cost"),
+        at_retail=product("outstanding_quantity", "unit_price"),
+    )

@@ -1,6 +1,6 @@
 """Tables that are kept current from a stream of extract files.
 
-A correction may come at any time and no row may be dropped for being late, so there is no
-watermark that could bound Spark's own state store. The state lives in keyed tables instead,
-and each increment rewrites only the keys that it touches.
+Each key's winning row is kept by a streaming aggregation, in Spark's checkpointed state store. A
+correction may come at any time and no row may be dropped for being late, so there is no watermark.
+In update mode an increment passes on just the keys that it touched, and only those are written.
 """

@@ -1,4 +1,4 @@
-"""The frame of a streaming job: a file source, a checkpoint and a stored result."""
+"""The frame of a streaming job: a file source, a stateful aggregation and a stored result."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stockloom.sources.bucketed import BucketedTable
 from stockloom.sources.schemas import StagingTable
 from stockloom.sources.staging import read_staged, stream_staged
 
@@ -13,6 +14,8 @@ Reader = Callable[[StagingTable], DataFrame]
 
 # The most files of one table that an increment takes.
 FILES_PER_INCREMENT = 1000
+# The partition column of the tables that a stream writes.
+INCREMENT = "increment"
 
 
 class LiveTable(ABC):
@@ -27,12 +30,15 @@ class LiveTable(ABC):
         self._checkpoint = f"{state_dir}/checkpoint"
 
     @abstractmethod
-    def source(self, read: Reader) -> DataFrame:
-        """The rows to follow, from the staging tables that `read` opens."""
+    def winners(self, read: Reader) -> DataFrame:
+        """An aggregation of the staging tables that `read` opens, to one row per key."""
 
     @abstractmethod
-    def apply(self, increment: DataFrame) -> None:
-        """Take in some rows of the source. Must be safe to repeat after a failure."""
+    def apply(self, touched: DataFrame, increment: int) -> None:
+        """Store the `winners` of the keys in an increment. A failure repeats the same call.
+
+        `touched` must be computed exactly once, because that is what saves the state.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -45,12 +51,13 @@ class LiveTable(ABC):
         every: str | None = None,
     ) -> StreamingQuery:
         """Follow the staging area `every` interval, such as "1 minute", or until it is drained."""
-        stream = self.source(
+        winners = self.winners(
             lambda table: stream_staged(self._spark, staging_dir, table, files_per_increment)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda increment, _: self.apply(increment))
+            winners.writeStream.outputMode("update")
+            .foreachBatch(self.apply)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .start()
@@ -66,6 +73,14 @@ class LiveTable(ABC):
             return self.read()
         except FileNotFoundError:
             # No file has ever arrived, so the tables are still to be created.
-            staged = self.source(lambda table: read_staged(self._spark, staging_dir, table))
-            self.apply(staged.where("false"))
+            staged = self.winners(lambda table: read_staged(self._spark, staging_dir, table))
+            self.apply(staged.where("false"), -1)
             return self.read()
+
+
+def store_increment(table: BucketedTable, touched: DataFrame, increment: int) -> None:
+    """Add an increment to a table. If a failed attempt already has, only compute it."""
+    if increment == table.version:
+        touched.write.format("noop").mode("append").save()
+    else:
+        table.add(increment, touched)

@@ -1,26 +1,48 @@
 """The live tables: order lines, stock on hand, hourly sales and the posting backlog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.functions.dates import hour_start
-from stockloom.functions.sql import is_in, literal
-from stockloom.grains import ENTRY, STOCK_KEY, STORE, TILL_LINE, TYPED_DOCUMENT
+from stockloom.functions.sql import listed, literal
+from stockloom.grains import ENTRY, ORDER_LINE, STOCK_KEY, STORE, TILL_LINE
 from stockloom.operators.merge import BATCH, VERSION
-from stockloom.operators.relational import aggregate, project, stack
+from stockloom.operators.relational import aggregate, first_per_key, project, stack
 from stockloom.sales.till import POSTED
-from stockloom.sources.keyed import KeyedTable
-from stockloom.sources.schemas import DOC_LINE, ITEM_LEDGER, POS_SALE, POS_STATUS
-from stockloom.streaming.live import LiveTable, Reader
-from stockloom.streaming.state import (
-    LAST_DELIVERED,
-    NEWEST_VERSION,
-    LatestRows,
-    RunningTotals,
-    is_behind,
-)
+from stockloom.sources.bucketed import BucketedTable, Layout
+from stockloom.sources.schemas import DOC_LINE, IS_ORDER, ITEM_LEDGER, POS_SALE, POS_STATUS
+from stockloom.sources.stored import StoredTable
+from stockloom.streaming.live import INCREMENT, LiveTable, Reader, store_increment
+from stockloom.streaming.totals import STOCK_BALANCE, RunningTotals, Summary
+
+# Rankings of a key's rows, whatever their order of arrival; the greatest wins.
+_LAST_DELIVERED = f"struct({BATCH}, {VERSION})"
+_NEWEST_VERSION = f"struct({VERSION}, -bigint({BATCH}))"
 
-_ORDER_FAMILIES = ("sales", "purchase", "transfer")
 _SOLD = ("item_no", "variant_code", "quantity")
+_ORDERED = (
+    "item_no",
+    "variant_code",
+    "location_code",
+    "from_code",
+    "to_code",
+    "quantity",
+    "outstanding_quantity",
+    "quantity_shipped",
+    "quantity_received",
+    "amount",
+    BATCH,
+    VERSION,
+)
+
+
+def _winning(values: Sequence[str], ranking: str) -> str:
+    return f"max_by(struct({listed(values)}), {ranking})"
+
+
+def _winners(rows: DataFrame, key: Sequence[str], values: Sequence[str], ranking: str) -> DataFrame:
+    return project(aggregate(rows, key, winner=_winning(values, ranking)), *key, "winner.*")
 
 
 class OrderLines(LiveTable):
@@ -28,139 +50,101 @@ class OrderLines(LiveTable):
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
-        key = (*TYPED_DOCUMENT, "doc_family", "line_no")
-        self._lines = LatestRows(spark, f"{state_dir}/lines", key, NEWEST_VERSION)
-
-    def source(self, read: Reader) -> DataFrame:
-        return project(
-            read(DOC_LINE).where(is_in("doc_family", _ORDER_FAMILIES)),
-            *DOC_LINE.key,
-            "item_no",
-            "variant_code",
-            "location_code",
-            "from_code",
-            "to_code",
-            "quantity",
-            "outstanding_quantity",
-            "quantity_shipped",
-            "quantity_received",
-            "amount",
-            BATCH,
-            VERSION,
-        )
+        layout = Layout(ORDER_LINE, numbered_by=INCREMENT)
+        self.table = BucketedTable(spark, f"{state_dir}/lines", layout)
+
+    def winners(self, read: Reader) -> DataFrame:
+        return _winners(read(DOC_LINE).where(IS_ORDER), ORDER_LINE, _ORDERED, _NEWEST_VERSION)
 
-    def apply(self, increment: DataFrame) -> None:
-        self._lines.absorb(increment)
+    def apply(self, touched: DataFrame, increment: int) -> None:
+        store_increment(self.table, touched, increment)
 
     def read(self) -> DataFrame:
-        return self._lines.read()
+        return project(self.table.current(), *DOC_LINE.key, *_ORDERED)
 
 
 class _LiveTotals(LiveTable):
-    """Totals over the row last delivered for each key."""
+    """Totals over the row last delivered for each key.
 
-    rows: LatestRows
-    totals: RunningTotals
+    The aggregation tells a key's new row but not its old one, which the totals must take back. So
+    the rows are stored as well.
+    """
 
-    def apply(self, increment: DataFrame) -> None:
-        # A failed attempt may have stored rows whose totals are still owed.
-        self.totals.follow(self.rows)
-        self.rows.absorb(increment)
-        self.totals.follow(self.rows)
+    key: tuple[str, ...]
+    summary: Summary
+
+    def __init__(self, spark: SparkSession, state_dir: str) -> None:
+        super().__init__(spark, state_dir)
+        layout = Layout(self.key, numbered_by=INCREMENT)
+        self._rows = BucketedTable(spark, f"{state_dir}/rows", layout)
+        self._totals = RunningTotals(spark, f"{state_dir}/totals", self._rows, self.summary)
+
+    def apply(self, touched: DataFrame, increment: int) -> None:
+        store_increment(self._rows, touched, increment)
+        self._totals.catch_up()
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return self._totals.read()
 
 
 class StockOnHand(_LiveTotals):
     """The number of ledger entries and their balance per stock key."""
 
-    def __init__(self, spark: SparkSession, state_dir: str) -> None:
-        super().__init__(spark, state_dir)
-        self.rows = LatestRows(spark, f"{state_dir}/entries", ENTRY, LAST_DELIVERED)
-        self.totals = RunningTotals(
-            spark,
-            f"{state_dir}/balances",
-            groups=STOCK_KEY,
-            count="entries",
-            sums={"qty_on_hand": "quantity", "qty_remaining": "remaining_quantity"},
-            sorted_by="item_no",
-        )
+    key, summary = ENTRY, STOCK_BALANCE
 
-    def source(self, read: Reader) -> DataFrame:
-        amounts = ("quantity", "remaining_quantity")
-        return project(read(ITEM_LEDGER), "entry_no", *STOCK_KEY, *amounts, BATCH, VERSION)
+    def winners(self, read: Reader) -> DataFrame:
+        values = [name for name in STOCK_KEY if name not in ENTRY] + [*self.summary.sums.values()]
+        return _winners(read(ITEM_LEDGER), ENTRY, values, _LAST_DELIVERED)
 
 
 class HourlyStoreSales(_LiveTotals):
     """Lines, units and net sales per store and hour; the hour is null if it cannot be read."""
 
-    def __init__(self, spark: SparkSession, state_dir: str) -> None:
-        super().__init__(spark, state_dir)
-        self.rows = LatestRows(spark, f"{state_dir}/lines", TILL_LINE, LAST_DELIVERED)
-        self.totals = RunningTotals(
-            spark,
-            f"{state_dir}/hours",
-            groups=(*STORE, "hour_start"),
-            count="line_count",
-            sums={"qty_sold": "-quantity", "net_sales": "-net_amount"},
-            sorted_by="store_no",
-        )
+    key = TILL_LINE
+    summary = Summary(
+        (*STORE, "hour_start"), "line_count", {"qty_sold": "-quantity", "net_sales": "-net_amount"}
+    )
 
-    def source(self, read: Reader) -> DataFrame:
-        return project(
-            read(POS_SALE),
-            *TILL_LINE,
-            "quantity",
-            "net_amount",
-            BATCH,
-            VERSION,
-            hour_start=hour_start("sale_date", "sale_time"),
-        )
+    def winners(self, read: Reader) -> DataFrame:
+        lines = project(read(POS_SALE), "*", hour_start=hour_start("sale_date", "sale_time"))
+        return _winners(lines, TILL_LINE, ["hour_start", "quantity", "net_amount"], _LAST_DELIVERED)
 
 
 class UnpostedLines(LiveTable):
-    """The till lines that are not marked as posted, whichever of line and status comes first."""
+    """The till lines that are not marked as posted, whichever of line and status comes first.
+
+    The state holds both for every key. The stored backlog has only the lines that wait, and so is
+    small enough to be replaced by each increment.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
-        self._sides = LatestRows(
-            spark, f"{state_dir}/sides", (*TILL_LINE, "is_status"), LAST_DELIVERED
+        self.backlog = StoredTable(spark, f"{state_dir}/backlog")
+
+    def winners(self, read: Reader) -> DataFrame:
+        lines = project(read(POS_SALE), *TILL_LINE, *_SOLD, line_rank=_LAST_DELIVERED)
+        statuses = project(read(POS_STATUS), *TILL_LINE, "status", status_rank=_LAST_DELIVERED)
+        # A row without a rank takes no part, so each winner comes from its own stream.
+        return aggregate(
+            stack([lines, statuses]),
+            TILL_LINE,
+            line=_winning(_SOLD, "line_rank"),
+            posting=_winning(["status"], "status_rank"),
         )
-        self._backlog = KeyedTable(spark, f"{state_dir}/backlog", TILL_LINE)
 
-    def source(self, read: Reader) -> DataFrame:
-        shared = (*TILL_LINE, BATCH, VERSION)
-        lines = project(read(POS_SALE), *shared, *_SOLD, is_status="false")
-        return stack([lines, project(read(POS_STATUS), *shared, "status", is_status="true")])
-
-    def apply(self, increment: DataFrame) -> None:
-        # A failed attempt may have stored rows that the backlog does not show yet.
-        self._update_backlog()
-        self._sides.absorb(increment)
-        self._update_backlog()
-
-    def read(self) -> DataFrame:
-        return project(self._backlog.read(), *POS_SALE.key, *_SOLD, "has_status", "status")
-
-    def _update_backlog(self) -> None:
-        sides = self._sides
-        if not is_behind(self._backlog.progress, sides.table.progress):
-            return
-        touched = sides.table.read_matching(sides.gained(), sides.most_changes, on=TILL_LINE)
-        # Each value comes from one side only, and each side has one row.
-        lines = aggregate(
+    def apply(self, touched: DataFrame, increment: int) -> None:
+        lines = project(
             touched,
-            TILL_LINE,
-            item_no="max(item_no)",
-            variant_code="max(variant_code)",
-            quantity="max(quantity)",
-            has_status="any(is_status)",
-            status="max(status)",
-            has_line="any(NOT is_status)",
-        )
-        self._backlog.upsert(
-            lines,
-            lambda: sides.table.progress,
-            remove_when=f"NOT has_line OR status = {literal(POSTED)}",
+            *POS_SALE.key,
+            "line.*",
+            has_status="posting IS NOT NULL",
+            status="posting.status",
+            waits=f"line IS NOT NULL AND NOT posting.status <=> {literal(POSTED)}",
         )
+        if self.backlog.exists:
+            # A stored line has no verdict, and stays unless this increment brings one.
+            lines = first_per_key(stack([lines, self.read()]), TILL_LINE, ["waits NULLS LAST"])
+        self.backlog.replace(lines.where("waits IS NOT FALSE").drop("waits"))
+
+    def read(self) -> DataFrame:
+        return self.backlog.read()

@@ -17,12 +17,13 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 class Expected:
     """A staging area in DuckDB, where each definition becomes a table when first read."""
 
-    def __init__(self, staging_dir: str) -> None:
+    def __init__(self, staging_dir: str, through_batch: int | None = None) -> None:
+        so_far = "true" if through_batch is None else f"batch_no <= {through_batch}"
         self.database = duckdb.connect()
         for table in STAGING_TABLES:
             path = Path(staging_path(staging_dir, table))
             files = path / "*.parquet" if path.is_dir() else path
-            self.database.read_parquet(str(files)).create_view(table.name)
+            self.database.read_parquet(str(files)).filter(so_far).create_view(table.name)
 
     def query(self, sql: str) -> duckdb.DuckDBPyRelation:
         for name in definitions.prerequisites(sql):

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from stockloom.functions.decimals import AMOUNT
 from stockloom.sources.schemas import STAGING_TABLES
 from stockloom.sources.staging import staging_path
 from tests.support.frames import arrow_table
@@ -29,8 +30,9 @@ _COUNTED = ("row_version", "entry_no", "transaction_no", "line_no")
 
 
 class Extracts:
-    def __init__(self, folder: Path) -> None:
+    def __init__(self, folder: Path, amount_type: str = AMOUNT) -> None:
         self.folder = str(folder)
+        self._amount_type = amount_type
         self._waiting = defaultdict(list)
         self._serial = count(1)
 
@@ -51,7 +53,8 @@ class Extracts:
                 rows = self._waiting.pop(table.name, [])
                 # Spark ignores the file until it is whole and has lost its underscore.
                 draft = folder / f"_{file_name}"
-                pq.write_table(arrow_table(table.columns, rows), draft)
+                columns = table.columns | dict.fromkeys(table.amounts, self._amount_type)
+                pq.write_table(arrow_table(columns, rows), draft)
                 draft.rename(folder / file_name)
         return self.folder
 

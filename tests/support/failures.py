@@ -11,13 +11,13 @@ from stockloom.sources.folders import Folder
 
 @contextmanager
 def crash_before_commit(table: str, number: int) -> Iterator[None]:
-    """Expect the block to fail once a table's rows are written, just before that commit."""
-    create_text = Folder.create_text
+    """Expect the block to fail once a table's numbered batch or run is written, but not in view."""
+    rename = Folder.rename
 
-    def failing(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(f"/{table}") and name == f"commits/{number:08d}.json":
+    def failing(folder: Folder, draft: str, name: str) -> None:
+        if folder.path.endswith(f"/{table}") and name.endswith(f"={number}"):
             raise OSError("simulated crash")
-        create_text(folder, name, text)
+        rename(folder, draft, name)
 
-    with patch.object(Folder, "create_text", failing), pytest.raises(Exception, match="simulated"):
+    with patch.object(Folder, "rename", failing), pytest.raises(Exception, match="simulated"):
         yield

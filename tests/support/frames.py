@@ -1,12 +1,14 @@
 """Small DataFrames from Python values, and Python values from DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.functions.decimals import AMOUNT
+from stockloom.functions.precise import PRECISE
+from tests.support.sessions import with_settings
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -15,6 +17,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     AMOUNT: pa.decimal128(18, 4),
+    PRECISE: pa.decimal128(38, 20),
 }
 
 
@@ -23,7 +26,7 @@ def arrow_table(columns: Mapping[str, str], rows: Sequence[Mapping]) -> pa.Table
 
     def values(name: str, data_type: str) -> pa.Array:
         found = [row.get(name) for row in rows]
-        if data_type == AMOUNT:
+        if data_type in (AMOUNT, PRECISE):
             found = [None if value is None else Decimal(str(value)) for value in found]
         return pa.array(found, _ARROW_TYPES[data_type])
 
@@ -52,6 +55,22 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plans_run_by(spark: SparkSession, job: Callable[[SparkSession], DataFrame]) -> str:
+    """The final plans of a job's result and of everything that it stores on the way."""
+
+    def executions() -> dict[int, object]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 50, 0), 50)
+        return {ran.executionId(): ran for ran in map(latest.apply, range(latest.size()))}
+
+    before = max(executions(), default=-1)
+    job(with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"})).collect()
+    new = (ran for number, ran in executions().items() if number > before)
+    plans = (ran.physicalPlanDescription() for ran in new)
+    return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+
+
 def metric(result: DataFrame, node_name: str, name: str) -> list[int]:
     """Run a query, and give a metric of each plan node whose name starts with `node_name`."""
     result.collect()

@@ -6,6 +6,7 @@ agree in key, batch and version are exact copies.
 """
 
 import random
+from collections.abc import Collection
 from datetime import datetime
 from pathlib import Path
 
@@ -89,6 +90,36 @@ def messy_staging(folder: Path, seed: int) -> str:
     return extracts.deliver()
 
 
+def sparsely_changed_staging(
+    folder: Path, seed: int, tables: Collection[str] = tuple(_ROWS), repeats: int = 6
+) -> str:
+    """Unrelated copies of one messy first batch, each with a few rows of one table as a second.
+
+    So little changes in a copy that an overlooked consequence is not made up for by another.
+    """
+    chance, extracts = random.Random(seed), Extracts(folder)
+    chosen = [table for table in STAGING_TABLES if table.name in tables]
+    first = {}
+    for table in chosen:
+        rows = [row | {"batch_no": 1} for row in _rows(table, chance) if row["company"] == "North"]
+        identity = _identifying_columns(table)
+        first[table.name] = list({tuple(map(row.get, identity)): row for row in rows}.values())
+
+    def add(copy: int, table: StagingTable, row: dict) -> None:
+        own = (name for name in ("company", "document_no", "source_id") if row.get(name))
+        extracts.add(table.name, **row | {name: f"{row[name]}{copy}" for name in own})
+
+    for copy, changed in enumerate(chosen * repeats):
+        for table in chosen:
+            for row in first[table.name]:
+                add(copy, table, row)
+        for version, row in enumerate(chance.sample(_rows(changed, chance), 6), 100):
+            known = chance.choice(first[changed.name]) if version % 3 else row
+            delivery = {"company": "North", "batch_no": 2, "row_version": version}
+            add(copy, changed, row | {name: known[name] for name in changed.key} | delivery)
+    return extracts.deliver()
+
+
 def _rows(table: StagingTable, chance: random.Random) -> list[dict]:
     required = _required_columns(table)
 

@@ -80,3 +80,21 @@ def test_a_change_in_an_extra_alone_rewrites_a_row(spark, extracts, warehouse):
     assert rows_of(load(3, reason="damaged"), "batch_no", "reason") == [(2, "damaged")]
     with pytest.raises(LoadError, match="lacks the stored columns"):
         load(4, wide=False)
+
+
+def test_extras_may_be_named_like_the_columns_that_the_library_works_with(spark, extracts):
+    names = "written _removed _section _rank _stored _bucket action rows n kept other".split()
+    for batch_no in (1, 2):
+        extracts.add("item_card", batch_no=batch_no)
+        extracts.movement("2024-01-01", 1, entry_no=1, batch_no=batch_no)
+        line = {"line_no": 1, "row_version": 1, "batch_no": batch_no}
+        extracts.document("credit", "", "CM", line)
+        extras = dict.fromkeys([*names, "stockloom_month"], batch_no)
+        widen(extracts.deliver(), "item_card", extras | {"item_key": 77})
+        for table in ("item_ledger", "doc_line"):
+            widen(extracts.folder, table, extras)
+
+    totals = rows_of(carry_source_columns(spark, extracts.folder), "column_name", "value_sum")
+
+    carried = [(name, 2) for name in [*names, "source_stockloom_month"]]
+    assert totals == sorted([*carried * 3, ("source_item_key", 77)])

@@ -74,7 +74,7 @@ def test_a_batch_writes_only_its_own_rows(spark, extracts, warehouse):
     loader = Loader.open(spark, extracts.deliver(), warehouse, entities.ITEM_LEDGER)
 
     assert rows_of(loader.load(), "count(*)", "sum(quantity)") == [(50, 58)]
-    assert rows_of(loader.table.last_changes(), "item_tracking") == [("Lot No_x002E_",)]
+    assert rows_of(loader.table.written_since(1), "item_tracking") == [("Lot No_x002E_",)]
 
 
 def test_a_load_keeps_a_gross_profit_that_was_stored_by_others(spark, extracts, warehouse):
@@ -82,9 +82,9 @@ def test_a_load_keeps_a_gross_profit_that_was_stored_by_others(spark, extracts,
     loader = Loader.open(spark, extracts.deliver(), warehouse, entities.CREDIT_HEADER)
     loaded = loader.load()
     profit = derive(loaded, gross_profit="CAST(40 AS decimal(18,4))")
-    loader.table.upsert(profit.select(loaded.columns))
+    loader.table.add(2, profit.select(loaded.columns))
 
-    extracts.document("credit", "", "CM1", party_no="second", gross_profit=2, batch_no=2)
+    extracts.document("credit", "", "CM1", party_no="second", gross_profit=2, batch_no=3)
     reloaded = jobs.load_credit_header(spark, extracts.deliver(), warehouse)
 
     assert rows_of(reloaded, "party_no", "gross_profit") == [("second", 40)]

@@ -18,6 +18,7 @@ from stockloom.operators.merge import (
     merge_actions,
     replay,
     upsert,
+    with_digest,
 )
 from stockloom.sources.scratch import materialize
 from tests.support.frames import frame, in_order, rows_of
@@ -149,6 +150,35 @@ def test_a_change_in_one_of_very_many_columns_is_noticed(spark):
     assert rows_of(merged, "id", "batch_no") == [("changed", 2), ("same", 1)]
 
 
+def test_digests_differ_exactly_where_the_watched_columns_do(spark):
+    choices = {
+        "a": "NULL, '', ' ', 'x', 'xx'",
+        "b": "NULL, '', 'x'",
+        "amount": "NULL, 0.0, 0.0001",
+        "moment": "NULL, TIMESTAMP_NTZ'1900-01-01', TIMESTAMP_NTZ'1900-01-01 00:00:00.000001'",
+        "tags": "NULL, array(1, NULL), array(NULL, 1)",
+    }
+    rows = spark.range(1)
+    for name, values in choices.items():
+        rows = rows.selectExpr("*", f"explode(array({values})) AS {name}")
+    rule = MergeRule(("id",), IfChanged(tuple(choices)))
+    digested, _ = with_digest(rows, rule, "digest")
+    new, old = (digested.selectExpr(f"struct(*) AS {side}") for side in ("new", "old"))
+
+    verdicts = rule.on_match.accepts("new", "old", rows.schema), "new.digest != old.digest"
+
+    assert set(rows_of(new.crossJoin(old).selectExpr(*verdicts).distinct())) == {(0, 0), (1, 1)}
+
+
+def test_a_digest_outlasts_a_new_blank_column_and_a_new_order(spark):
+    def digest(*columns: str) -> list[tuple]:
+        rows = spark.range(1).selectExpr("id", *columns)
+        rule = MergeRule(("id",), IfChanged(tuple(rows.columns[1:])))
+        return rows_of(with_digest(rows, rule, "digest")[0], "digest")
+
+    assert digest("1 AS a", "2 AS c") == digest("2 AS c", "'' AS b", "1 AS a")
+
+
 def test_surrogate_keys_are_dense_lasting_and_the_same_by_every_route(spark):
     rule = MergeRule(("id",), null_keys=NullKeys.DISTINCT, surrogate_key="key")
     staged = frame(spark, SCHEMA, random_rows(seed=3)).where("batch_no <= 2")

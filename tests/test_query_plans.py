@@ -1,38 +1,23 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
-from collections.abc import Callable
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
 
 from stockloom import limits
 from stockloom.curated import entities
 from stockloom.curated.loader import Loader
-from stockloom.curated.tables import from_staging
-from stockloom.plans.refresh import load_curated, open_staging
+from stockloom.curated.tables import from_staging, till_lines_since
+from stockloom.operators.relational import project
 from stockloom.pricing import jobs as pricing
 from stockloom.sales import jobs as sales
+from stockloom.sources.staging import open_staged
+from stockloom.stock import holds
 from stockloom.stock import jobs as stock
-from tests.support.frames import final_plan, metric, rows_of
+from tests.support.frames import final_plan, metric, plans_run_by, rows_of
 from tests.support.sessions import with_settings
-
-
-def plans_run_by(spark: SparkSession, job: Callable[[SparkSession], DataFrame]) -> str:
-    """The final plans of a job's result and of everything that it stores on the way."""
-
-    def executions() -> dict[int, object]:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        store = spark._jsparkSession.sharedState().statusStore()
-        latest = store.executionsList(max(store.executionsCount() - 50, 0), 50)
-        return {ran.executionId(): ran for ran in map(latest.apply, range(latest.size()))}
-
-    before = max(executions(), default=-1)
-    job(with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"})).collect()
-    new = (ran for number, ran in executions().items() if number > before)
-    plans = (ran.physicalPlanDescription() for ran in new)
-    return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+from tests.support.warehouses import loaded
 
 
 @pytest.mark.parametrize("job", [stock.current_stock_detail, stock.available_stock])
@@ -69,8 +54,7 @@ def test_old_till_lines_reach_no_shuffle_yet_corrections_count(spark, extracts,
     folder = extracts.deliver()
     if source == "warehouse":
         names = ("pos_sale", "company", "store", "location", "store_location")
-        needed = [entities.ENTITIES[name] for name in names]
-        load_curated(spark, open_staging(spark, folder, entities=needed), warehouse, None, needed)
+        loaded(spark, folder, warehouse, names)
         folder = warehouse
     elif source == "staging in runs":
         spark = with_settings(spark, {limits.BROADCAST_KEYS.setting: "3"})
@@ -81,6 +65,52 @@ def test_old_till_lines_reach_no_shuffle_yet_corrections_count(spark, extracts,
     assert rows_of(weeks, "week_start", "qty_sold") == [(date(2024, 6, 10), 101)]
 
 
+def test_recent_till_lines_are_found_without_opening_old_files(spark, extracts, warehouse):
+    session = with_settings(spark, {limits.BUCKETS.setting: "1"})
+    for month in range(1, 13):
+        extracts.sale(f"2022-{month:02d}-01", 1000, transaction_no=month, line_no=0)
+        extracts.sale(f"2023-{month:02d}-01", 1000, batch_no=2)
+    extracts.sale("2024-05-01", 1, batch_no=2)
+    extracts.sale("2024-06-01", 1000, transaction_no=99, line_no=0, batch_no=2)
+    extracts.sale("2023-01-01", 1000, transaction_no=99, line_no=0, batch_no=3)
+    extracts.sale("2024-06-02", 10, transaction_no=1, line_no=0, batch_no=3)
+    tables, first = loaded(session, extracts.deliver(), warehouse, ["pos_sale"]), date(2024, 4, 15)
+
+    recent = till_lines_since(tables, first)
+
+    # Of 28 files, the three of recent months, and for its keys the two of the last batch.
+    assert sorted(metric(recent, "Scan parquet", "numFiles")) == [2, 3]
+    staged = till_lines_since(from_staging(session, extracts.folder), first)
+    assert rows_of(recent, "-quantity") == rows_of(staged, "-quantity") == [(1,), (10,)]
+    assert re.search(r"batch_no#\d+ >= 2", final_plan(staged))
+    assert till_lines_since(tables, date(2025, 1, 1)).isEmpty()
+
+
+def test_stored_ledgers_and_till_lines_are_joined_without_an_exchange(spark, data_dir, warehouse):
+    # As many buckets as shuffle partitions would hide a dependence on that.
+    session = with_settings(spark, {limits.BUCKETS.setting: "2"})
+    names = ["item_ledger", "pos_sale", "pos_status"]
+    tables = loaded(session, f"{data_dir}/sf0.001", warehouse, names, max_batches=2)
+    ledger, lines, statuses = (tables[name] for name in names)
+    joined = [holds.with_times_unposted(lines, statuses, by_line) for by_line in (False, True)]
+    for rows in (ledger, *joined):
+        assert "SortMergeJoin" in final_plan(rows)
+        assert "Exchange" not in final_plan(rows)
+
+
+def test_a_merge_of_wide_rows_reads_only_their_key_and_digest(spark, data_dir, warehouse):
+    session = with_settings(spark, {"spark.sql.maxMetadataStringLength": "9000"})
+    lines = open_staged(session, f"{data_dir}/sf0.001", entities.CREDIT_LINE.source)
+    wide = project(lines, "*", **{f"extra_{n}": f"row_version % {n}" for n in range(1, 124)})
+    loader = Loader(wide, warehouse, entities.CREDIT_LINE)
+    loader.load(through_batch=1)
+
+    plan = final_plan(loader.changes(*min(loader.pending_batches().items())))
+
+    (read,) = re.findall(r"silver/credit_line.*ReadSchema: struct<(.*?)>", plan)
+    assert read == "company:string,document_no:string,line_no:bigint,stockloom_digest:bigint"
+
+
 def test_a_small_batch_among_many_files_is_scanned_by_many_tasks(spark, extracts, warehouse):
     for _ in range(6):
         extracts.movement("2024-01-01", 1)

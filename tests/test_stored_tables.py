@@ -1,18 +1,15 @@
-"""Stored and keyed tables: what a reader sees after writes that succeed, fail or collide."""
+"""Stored tables and logs: what a reader sees after writes that succeed, fail or collide."""
 
-import random
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from stockloom.quality.constraints import DuplicateKeyError, require_unique
-from stockloom.sources import keyed
-from stockloom.sources.keyed import KeyedTable
 from stockloom.sources.scratch import materialize, shared_root
-from stockloom.sources.stored import MAX_PARTS, StoredTable
+from stockloom.sources.stored import BatchLog, StoredTable
 from tests.support.failures import crash_before_commit
-from tests.support.frames import frame, in_order, metric, rows_of
+from tests.support.frames import frame, rows_of
 
 SCHEMA = "id int, value string"
 
@@ -32,7 +29,7 @@ def test_a_table_can_be_replaced_by_rows_made_from_itself(spark, path):
     table.replace(frame(spark, SCHEMA, [(1, "a")]))
     before = table.read()
     table.replace(before.selectExpr("id + 1 AS id", "value"))
-    table.append(before)
+    table.replace(table.read().union(before))
 
     assert rows_of(StoredTable(spark, path).read()) == [(1, "a"), (2, "a")]
     assert rows_of(before) == [(1, "a")]
@@ -54,8 +51,9 @@ def test_failed_writes_leave_the_table_as_it_was(spark, path):
     assert rows_of(reopened.read()) == [(1, "kept")]
     # Until another write takes their number, they cannot be told from writes still running.
     assert reopened.unused_folders() == []
-    reopened.append(twins)
-    assert len(reopened.unused_folders()) == 3
+    reopened.replace(twins)
+    unused = [Path(folder).parent.name for folder in reopened.unused_folders()]
+    assert unused == ["_drafts", "_drafts", "_drafts", "table"]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, path):
@@ -89,48 +87,6 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, path):
     assert table.read().isEmpty()
 
 
-@pytest.mark.parametrize("base_rows", [3, 20_000], ids=["base rewritten", "base kept"])
-def test_a_keyed_table_behaves_like_a_dict_while_its_parts_are_folded(
-    large_spark, path, monkeypatch, base_rows
-):
-    monkeypatch.setattr(keyed, "MAX_PARTS", 3)
-    chance = random.Random(5)
-    table = KeyedTable(large_spark, path, ["id"])
-    expected = dict.fromkeys(range(base_rows), "base")
-    table.upsert(frame(large_spark, SCHEMA, expected.items()))
-    base_files = set(table.read().inputFiles())
-
-    for step in range(6):
-        ids = chance.sample([None, *range(6)], 3)
-        changes = {key: chance.choice([None, f"step {step}"]) for key in ids}
-        table.upsert(frame(large_spark, SCHEMA, changes.items()), remove_when="value IS NULL")
-        expected |= changes
-
-    live = in_order(row for row in expected.items() if row[1])
-    wanted = frame(large_spark, "id int", [(key,) for key in [None, *range(6)]])
-    assert rows_of(table.read()) == live
-    assert rows_of(table.read_matching(wanted, 7)) == [row for row in live if (row[0] or 0) < 6]
-    assert rows_of(table.last_changes()) == in_order(changes.items())
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
-    assert (base_files < set(table.read().inputFiles())) == (base_rows > 3)
-
-    table.compact()
-    assert rows_of(KeyedTable(large_spark, path, ["id"]).read()) == live
-    assert len(table.unused_folders()) == len(list(Path(path, "data").iterdir())) - 1
-
-
-@pytest.mark.parametrize("code", ["id", "format_string('SO-%07d', id)"], ids=["number", "text"])
-def test_a_few_scattered_keys_are_found_without_reading_the_table(large_spark, path, code):
-    rows = large_spark.range(400_000).selectExpr("'C0' AS company", f"{code} AS code", "id")
-    table = KeyedTable(large_spark, path, ["company", "code"], sorted_by="code")
-    table.upsert(rows.repartition("id"))
-
-    found = table.read_matching(rows.where("id % 20000 = 7"), 20)
-
-    assert rows_of(found, "id") == [(number,) for number in range(7, 400_000, 20_000)]
-    assert 20 <= sum(metric(found, "Scan parquet", "numOutputRows")) <= 400_000 / 10
-
-
 def test_rows_are_materialized_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert rows_of(stored) == [(0,), (1,), (2,)]
@@ -147,14 +103,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_root(session)
 
 
-def test_appended_parts_are_folded_and_a_large_first_one_is_left_alone(spark, warehouse):
-    table = StoredTable(spark, warehouse)
-    table.append(spark.range(-50_000, 0))
-    (large,) = table.state.parts
-    for number in range(MAX_PARTS):
-        table.append(spark.range(number, number + 1, numPartitions=1), {"last": number})
-
-    reopened = StoredTable(spark, warehouse)
-    assert reopened.state.parts[:-1] == [large]
-    assert reopened.state.progress == {"last": MAX_PARTS - 1}
-    assert sorted(reopened.read().toArrow()["id"].to_pylist()) == list(range(-50_000, MAX_PARTS))
+def test_a_log_takes_each_batch_once_and_has_its_columns_while_empty(spark, path):
+    columns = {"batch_no": "int", "id": "int", "value": "string"}
+    assert BatchLog(spark, path).read(columns).dtypes == list(columns.items())
+    with crash_before_commit("table", 1):
+        BatchLog(spark, path).add(1, frame(spark, SCHEMA, [(1, "lost")]))
+    for batch_no, value in [(1, "a"), (1, "again"), (3, "b")]:
+        BatchLog(spark, path).add(batch_no, frame(spark, SCHEMA, [(1, value)]))
+    assert rows_of(BatchLog(spark, path).read(columns)) == [(1, 1, "a"), (3, 1, "b")]

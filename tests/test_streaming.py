@@ -8,7 +8,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stockloom.sources.staging import read_staged
 from stockloom.streaming import jobs
 from stockloom.streaming.tables import HourlyStoreSales, OrderLines, StockOnHand, UnpostedLines
 from tests.support.compare import Collected, Expected
@@ -35,15 +34,15 @@ def shuffled(tmp_path_factory):
     ("live_table", "name", "crashing_table"),
     [
         (OrderLines, "stream_merge_order_lines", "lines"),
-        (StockOnHand, "stream_stock_on_hand", "entries"),
-        (HourlyStoreSales, "stream_hourly_store_sales", "hours"),
+        (StockOnHand, "stream_stock_on_hand", "rows"),
+        (HourlyStoreSales, "stream_hourly_store_sales", "totals"),
         (UnpostedLines, "stream_unposted_lines", "backlog"),
     ],
 )
 def test_a_crash_in_the_second_increment_changes_nothing(
     large_spark, shuffled, warehouse, live_table, name, crashing_table
 ):
-    with crash_before_commit(crashing_table, 2):
+    with crash_before_commit(crashing_table, 1):
         live_table(large_spark, warehouse).catch_up(shuffled, files_per_increment=1)
 
     result = live_table(large_spark, warehouse).catch_up(shuffled, files_per_increment=1)
@@ -93,13 +92,31 @@ def test_a_file_with_an_old_timestamp_is_taken_in(spark, extracts, warehouse):
     assert rows_of(live, "qty_on_hand") == [(7,)]
 
 
-def test_totals_that_missed_a_step_are_not_trusted(spark, extracts, warehouse):
-    live = StockOnHand(spark, warehouse)
-    entries = live.source(lambda table: read_staged(spark, extracts.deliver(), table))
-    live.rows.absorb(entries)
-    live.rows.absorb(entries)
-    with pytest.raises(RuntimeError, match="2 steps apart"):
-        live.apply(entries)
+def test_the_state_store_alone_tells_a_late_version_after_a_restart(spark, extracts, warehouse):
+    def run(*lines: dict) -> tuple[OrderLines, int, int]:
+        extracts.document("sales", "Order", "S1", *lines)
+        live = OrderLines(spark, warehouse)
+        query = live.start(extracts.deliver())
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        return live, state.numRowsTotal, state.numRowsUpdated
+
+    run(*({"line_no": line_no, "row_version": 5, "quantity": 1} for line_no in range(20)))
+    late, newer = {"line_no": 0, "row_version": 4}, {"line_no": 1, "row_version": 6}
+
+    live, kept, updated = run(late | {"quantity": 2}, newer | {"quantity": 3})
+
+    assert (kept, updated) == (20, 2)
+    assert rows_of(live.table.written_since(0), "line_no", "quantity") == [(0, 1), (1, 3)]
+    assert rows_of(live.read(), "count(*)", "sum(quantity)") == [(20, 22)]
+
+
+def test_tables_that_are_ahead_of_their_checkpoint_are_not_trusted(spark, extracts, warehouse):
+    extracts.document("sales", "Order", "S1", {"quantity": 1})
+    live = OrderLines(spark, warehouse)
+    live.apply(jobs.stream_merge_order_lines(spark, extracts.deliver()), 7)
+    with pytest.raises(Exception, match="already past batch 0"):
+        live.catch_up(extracts.folder)
 
 
 def test_a_running_stream_picks_up_new_files(spark, extracts, warehouse):
