@@ -32,6 +32,9 @@ BROADCAST_KEYS = Limit("spark.stockloom.maxBroadcastKeys", 2_000_000)
 # More keys are broadcast as a Bloom filter of at most this size, which serves some 300 million.
 BLOOM_FILTER_BYTES = Limit("spark.stockloom.maxBloomFilterBytes", 128 * 1024**2)
 
+# A larger stored table is searched by key range, which takes a job to work out, not scanned whole.
+FULL_SCAN_ROWS = Limit("spark.stockloom.maxFullScanRows", 4_000_000)
+
 # The buckets of a new table, which it keeps. With 0 they follow from the cores and its first batch.
 BUCKETS = Limit("spark.stockloom.buckets", 0)
 

@@ -8,7 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from stockloom.curated.batches import STAGED, pending_batches
-from stockloom.curated.tables import CURATED_LAYER
+from stockloom.curated.entities import PURCHASE_LINE, SALES_LINE, TRANSFER_LINE
+from stockloom.curated.tables import CURATED_LAYER, Tables
 from stockloom.grains import ORDER_LINE
 from stockloom.operators.merge import BATCH, VERSION, IfNewer, MergeRule, mirror
 from stockloom.operators.relational import derive, project, stack
@@ -26,6 +27,7 @@ class MirroredLines:
 
     In `extracts`, each `batch_no` holds every line that the source had at that time. A stored line
     takes new values only from a greater version. One that returns after its removal begins anew.
+    A column that the source has gained is null in the stored lines until they change.
     """
 
     def __init__(self, extracts: DataFrame, warehouse_dir: str) -> None:
@@ -47,10 +49,17 @@ class MirroredLines:
         for number in sorted({*self.archive.partitions.numbers[-1:], *sizes, *announced}):
             if number > self.table.progress.get(BATCH, number - 1):
                 extract = self._extracts.where(f"{BATCH} = {number}")
-                lines, removed = mirror(self.table.read(), extract, _RULE)
+                stored = stack([self.table.read(), extract.limit(0)])
+                lines, removed = mirror(stored, extract, _RULE)
                 self.archive.add(number, removed, {STAGED: sizes.get(number, 0)})
                 self.table.replace(lines, progress={BATCH: number})
 
+    def as_curated(self) -> Tables:
+        """The open lines as the three curated line tables, for marts to read in their place."""
+        lines = self.table.read()
+        entities = SALES_LINE, PURCHASE_LINE, TRANSFER_LINE
+        return {entity.name: entity.incoming(lines) for entity in entities}
+
     def history(self) -> DataFrame:
         """A row per stay of a line: the extracts that added and removed it, and its last values."""
         lines = self.table.read()

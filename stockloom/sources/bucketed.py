@@ -3,6 +3,7 @@
 A key's current row is the one that no later partition has. As all its rows share a bucket, that is
 an anti join without an exchange, and so are further joins and groupings on the bucket columns.
 Filters reach the scan of the rows themselves, and only keys are read of the later partitions.
+Files are sorted by key, so looking up a batch's keys reads only the pages near them.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from stockloom import limits
 from stockloom.functions.sql import all_of, listed, literal, none_null, quoted
-from stockloom.operators.joins import narrow_to_keys
+from stockloom.operators.joins import narrow_to_keys, narrow_to_ranges
 from stockloom.operators.merge import BATCH, NullKeys
 from stockloom.operators.relational import in_column_order, project
 from stockloom.sources import views
@@ -27,6 +28,8 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 _KEY_HASH = f"{UPKEEP}key_hash"
 _ROWS_PER_BUCKET = 4_000_000
+# A page is the least that a lookup can read.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,12 @@ class Layout:
         """The columns that choose a bucket. A null-safe join uses no buckets, so it gets a hash."""
         return (_KEY_HASH,) if self.null_keys is NullKeys.EQUAL else self.bucket_by or self.key
 
+    @property
+    def sort_columns(self) -> list[str]:
+        """The order within a file. A company has too many rows to lead it."""
+        columns = dict.fromkeys([*self.bucket_by, *self.key])
+        return sorted(columns, key=lambda name: name == "company")
+
     @property
     def same_key(self) -> str:
         """The join condition between a table `kept` and a table `other`."""
@@ -140,7 +149,8 @@ class BucketedTable:
         draft = self.partitions.new_draft(number)
         self._write(dealt, self._folder.path_of(draft), buckets)
         measured, schema = seen.get, rows.schema.toNullable().jsonValue()
-        own = {"schema": schema, "buckets": buckets, "rows": measured.pop("n")}
+        count = measured.pop("n")
+        own = {"schema": schema, "buckets": buckets, "rows": count, "total": self._total + count}
         self.partitions.publish(draft, number, {**own, **note(**measured)})
         self.batches = self.partitions.numbers
         if self._is_listed or self._spark.catalog.tableExists(self._name):
@@ -176,7 +186,10 @@ class BucketedTable:
 
         `wanted_count` bounds the rows of `wanted`.
         """
-        rows = narrow_to_keys(self._stored(), wanted, self.layout.key, wanted_count)
+        rows = self._stored()
+        if self._total > limits.FULL_SCAN_ROWS.of(self._spark):
+            rows = narrow_to_ranges(rows, wanted, self.layout.sort_columns[0], wanted_count)
+        rows = narrow_to_keys(rows, wanted, self.layout.key, wanted_count)
         return self._unsuperseded(rows, rows, self.batches)
 
     def count_since(self, version: int | None) -> int:
@@ -212,6 +225,11 @@ class BucketedTable:
             raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
         return self._folder.read_json(NOTE_FILE)
 
+    @property
+    def _total(self) -> int:
+        """The rows of all batches together."""
+        return self.partitions.note_of(self.version)["total"] if self.batches else 0
+
     def _stored(self, after: int | None = None) -> DataFrame:
         self._list_files()
         bounds = [f"<= {literal(self.version)}", *([] if after is None else [f"> {after}"])]
@@ -247,8 +265,8 @@ class BucketedTable:
         layout, name = self.layout, views.external_name(path)
         views.require_database(self._spark, views.FILES_DATABASE)
         writer = rows.drop(layout.numbered_by).write.bucketBy(buckets, *layout.bucket_columns)
-        months = [MONTH] if layout.month else None
-        writer.sortBy(*layout.bucket_columns).saveAsTable(name, "parquet", None, months, path=path)
+        writer = writer.sortBy(*layout.sort_columns).options(path=path, **_SHORT_PAGES)
+        writer.saveAsTable(name, "parquet", partitionBy=[MONTH] if layout.month else None)
         self._spark.sql(f"DROP TABLE {name}")
 
     def _list_files(self) -> None:
@@ -273,9 +291,9 @@ class BucketedTable:
             self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
 
     def _define(self) -> bool:
-        layout, bucket_by = self.layout, listed(self.layout.bucket_columns)
+        layout = self.layout
         levels = [layout.numbered_by, MONTH] if layout.month else [layout.numbered_by]
         definition = f"""({self.schema.toDDL()}) USING parquet PARTITIONED BY ({listed(levels)})
-            CLUSTERED BY ({bucket_by}) SORTED BY ({bucket_by})
+            CLUSTERED BY ({listed(layout.bucket_columns)}) SORTED BY ({listed(layout.sort_columns)})
             INTO {self._definition["buckets"]} BUCKETS"""
         return views.define_external(self._spark, self._name, definition, self._folder.path)

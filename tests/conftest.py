@@ -18,11 +18,12 @@ _JVM_OPTIONS = (
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",

@@ -9,7 +9,7 @@ from stockloom import limits
 from stockloom.operators.merge import NullKeys
 from stockloom.sources.bucketed import BucketedTable, Layout
 from tests.support.failures import crash_before_commit
-from tests.support.frames import final_plan, frame, in_order, rows_of
+from tests.support.frames import final_plan, frame, in_order, metric, rows_of
 from tests.support.sessions import with_settings
 
 SCHEMA = "id int, part string, value string"
@@ -48,6 +48,18 @@ def test_a_table_behaves_like_a_dict_and_needs_no_exchange(large_spark, path, la
     assert "Exchange" not in final_plan(reopened.current())
 
 
+@pytest.mark.parametrize("code", ["id", "format_string('SO-%07d', id)"], ids=["number", "text"])
+def test_a_few_scattered_keys_are_found_without_reading_the_table(large_spark, path, code):
+    rows = large_spark.range(400_000).selectExpr("'C0' AS company", f"{code} AS code", "id")
+    table = BucketedTable(large_spark, path, Layout(("company", "code")))
+    table.add(1, rows)
+
+    found = table.matching(rows.where("id % 20000 = 7"), 20)
+
+    assert rows_of(found, "id") == [(number,) for number in range(7, 400_000, 20_000)]
+    assert 20 <= sum(metric(found, "Scan parquet", "numOutputRows")) <= 400_000 / 10
+
+
 def test_rows_without_a_key_can_all_be_kept(spark, path):
     table = BucketedTable(spark, path, Layout(KEY, NullKeys.DISTINCT))
     for number in (1, 2):

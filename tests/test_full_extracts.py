@@ -1,9 +1,11 @@
 """Order lines that follow full extracts: removals, returns and restarts."""
 
+from stockloom.curated.tables import from_staging
 from stockloom.plans import jobs
 from stockloom.plans.full_extracts import MirroredLines
 from stockloom.sources.schemas import DOC_LINE
 from stockloom.sources.staging import open_staged
+from stockloom.stock.orders import open_sales_quantity
 from tests.support.failures import crash_before_commit
 from tests.support.frames import rows_of
 
@@ -44,3 +46,28 @@ def test_an_announced_extract_without_lines_removes_them_all(spark, extracts, wa
 
     assert rows_of(mirrored.history(), *SHOWN) == [(1, 1, 2, 10)]
     assert mirrored.table.read().columns == [*DOC_LINE.columns, "added_in"]
+
+
+def test_a_removed_line_no_longer_counts_as_on_order(spark, extracts, warehouse):
+    staying, deleted = ({"line_no": n, "outstanding_quantity": n} for n in (1, 20))
+    extracts.document("sales", "Order", "S1", staying, deleted, staying | {"batch_no": 2})
+    mirrored = MirroredLines(open_staged(spark, extracts.deliver(), DOC_LINE), warehouse)
+    mirrored.catch_up()
+    merged = from_staging(spark, extracts.folder)
+
+    for tables, on_order in ((merged, 21), (mirrored.as_curated(), 1)):
+        orders = open_sales_quantity(merged["sales_header"], tables["sales_line"])
+        assert rows_of(orders, "qty_on_sales_order") == [(on_order,)]
+
+
+def test_a_column_that_the_source_gains_is_stored(spark, extracts, warehouse):
+    extract(extracts, 1, {1: (5, 10), 2: (5, 20), 3: (5, 30)})
+    jobs.sync_removed_lines(spark, extracts.deliver(), warehouse)
+    extract(extracts, 2, {1: (5, 10), 2: (6, 20)})
+    wider = open_staged(spark, extracts.deliver(), DOC_LINE).selectExpr("*", "'rush' AS `a.note`")
+
+    mirrored = MirroredLines(wider, warehouse)
+    mirrored.catch_up()
+
+    assert rows_of(mirrored.table.read(), "line_no", "`a.note`") == [(1, None), (2, "rush")]
+    assert rows_of(mirrored.history(), "line_no", "removed_in") == [(1, None), (2, None), (3, 2)]
