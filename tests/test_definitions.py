@@ -51,6 +51,12 @@ def test_staging_may_have_a_folder_per_batch(spark, data_dir, tmp_path, name):
     Collected(JOBS[name](spark, str(tmp_path))).assert_equals(Expected(staging).of(name))
 
 
+def test_a_day_on_which_only_a_cost_is_dated_is_a_valid_one(spark, extracts):
+    extracts.cost(extracts.movement("2024-04-01", 1), 5, posting_date="2024-05-17")
+    staging, name = extracts.deliver(), "stock_roll_forward"
+    Collected(JOBS[name](spark, staging)).assert_equals(Expected(staging).of(name))
+
+
 def test_every_statement_belongs_to_a_job():
     statements = definitions.statements()
     jobs = statements.keys() & JOBS.keys()
