@@ -19,7 +19,7 @@ from stockloom.llm.language_id import LanguageIdentifier
 from stockloom.llm.language_model import LanguageModel
 from stockloom.llm.line_dedup import LineIndex
 from stockloom.llm.near_duplicates import NearDuplicates
-from stockloom.llm.neighbours import NeighbourIndex
+from stockloom.llm.neighbours import find_neighbours
 from stockloom.llm.sentence_pieces import SentencePieces
 from stockloom.llm.toxicity import ToxicityModel
 from stockloom.llm.url_filter import ALLOW, BLOCK, Rule
@@ -52,7 +52,7 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The five nearest embeddings, by cosine, of each one whose id is divisible by 50."""
     vectors = read_table(spark, corpus_dir, "embeddings")
-    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), k=5)
+    return find_neighbours(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
 def packed_pieces(

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from stockloom.llm.corpus import bounded_sample
 from stockloom.llm.learned_partitions import Router
 from stockloom.llm.tasks import Chunks, Columns, map_chunks
-from stockloom.operators.relational import derive, first_per_key, project, spread, top_per_key
+from stockloom.operators.relational import (
+    derive,
+    first_per_key,
+    project,
+    spread,
+    stack,
+    top_per_key,
+)
 from stockloom.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -36,8 +43,8 @@ class NeighbourIndex:
     """Every usable vector with its cell. Without any, there is no router.
 
     Tables of vectors have an integer `vec_id` and an array `embedding`. A row takes no part if its
-    id is null, or its vector is null, zero, holds a null or non-finite number, or has another
-    length than most of the indexed ones.
+    id is null, or its vector is null, zero, or holds a null or non-finite number. An index is for
+    vectors of one length; `find_neighbours` takes any mix.
     """
 
     rows: DataFrame
@@ -48,14 +55,15 @@ class NeighbourIndex:
         """Fit the router on at most `sample_rows` vectors, drawn by a hash, and index all of them.
 
         The cells number about the square root of the rows, as far as the sample can teach them.
+        Vectors of several lengths raise `ValueError`.
         """
         usable = _usable(vectors)
-        lengths = project(usable, length="size(vector)").groupBy("length").count()
-        commonest = lengths.orderBy(lengths["count"].desc(), "length").first()
-        if commonest is None:
+        extent = project(usable, "count(*)", "min(size(vector))", "max(size(vector))")
+        count, shortest, dimensions = extent.first()
+        if not count:
             return cls(usable)
-        dimensions, count = commonest
-        usable = usable.where(f"size(vector) = {dimensions}")
+        if shortest != dimensions:
+            raise ValueError(f"the vectors have from {shortest} to {dimensions} components")
         # Copies of one vector would otherwise fill the sample and be cut apart by the partition.
         distinct = usable.select("vector").distinct()
         sample = _matrix(bounded_sample(distinct, sample_rows, "vector").toArrow(), dimensions)
@@ -155,6 +163,21 @@ class NeighbourIndex:
         return project(materialize(routed), "vec_id", "vector", cell="explode(cells)")
 
 
+def find_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
+    """Index `vectors`, and search them as `NeighbourIndex.search` does.
+
+    Only vectors of one length have a cosine, so each length that a query has gets its own index.
+    Other columns are ignored, and an empty table on either side gives no rows.
+    """
+
+    def search(length: int) -> DataFrame:
+        return NeighbourIndex.build(vectors.where(f"size(embedding) = {length}")).search(queries, k)
+
+    # There are no more lengths than the longest vector has components.
+    lengths = project(_usable(queries), length="size(vector)").distinct().collect()
+    return stack(map(search, sorted(row.length for row in lengths) or [0]))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = project(vectors, vec_id="bigint(vec_id)", vector="CAST(embedding AS array<double>)")
     # Spark orders NaN above infinity, and a null makes the whole test null.

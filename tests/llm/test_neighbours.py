@@ -64,6 +64,14 @@ def test_odd_vectors_take_no_part_and_fewer_candidates_all_come(spark, tmp_path)
     assert rows_of(found) == [(0, 1, 2, 1), (0, 2, 3, 1), (0, 3, 1, -0.6)]
 
 
+def test_vectors_of_each_length_are_searched_among_themselves(spark, tmp_path):
+    rows = embeddings([(0, [1, 0]), (1, [3, 4]), (50, [0, 0, 1]), (2, [0, 4, 3]), (3, [0, 3, 4])])
+    found = jobs.nearest_neighbours(spark, folder_of(tmp_path, embeddings=rows))
+    assert rows_of(found) == [(0, 1, 1, 0.6), (50, 1, 3, 0.8), (50, 2, 2, 0.6)]
+    with pytest.raises(ValueError, match="from 2 to 3 components"):
+        NeighbourIndex.build(spark.createDataFrame(rows))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_no_vectors_no_candidates_or_no_queries(spark, tmp_path, rows):
     found = jobs.nearest_neighbours(spark, folder_of(tmp_path, embeddings=embeddings(rows)))
