@@ -2,12 +2,12 @@
 
 Every training word is counted exactly, in a table that stays on the cluster, and as context every
 word stands for itself. Each word whose count is broadcast is a leaf of the model's class tree. Any
-others are hashed into leaves of a few words, as many leaves as that takes, and a leaf's probability
-is divided among its words by their counts. One more leaf stands for unseen words. So the model is a
-distribution over the same words as the add-one unigram model that it starts from, and the two
-scores can be compared.
+others are hashed into leaves of a few words, and a leaf's probability is divided among its words by
+their counts. One more leaf stands for unseen words. So the model is a distribution over the same
+words as the add-one unigram model that it starts from, and the two scores can be compared.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame
 
 from stockloom.llm import maxent
 from stockloom.llm.corpus import ids_and_texts
-from stockloom.llm.tasks import Chunks, Columns, as_bytes, map_chunks
+from stockloom.llm.tasks import Chunks, Columns, map_chunks
+from stockloom.llm.weight_updates import UPDATES, apply_updates, updates_of
 from stockloom.llm.words import hash_words
 from stockloom.operators.joins import lookup
 from stockloom.operators.relational import aggregate, derive, project
 from stockloom.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 # The stand-in hash of the token that ends every text.
 _END = 0
 
@@ -34,9 +37,6 @@ _COUNTING_TOKENS = 2**22
 _WORDS_PER_BUCKET = 4
 # In a smaller table, the contexts of even a small corpus blur each other.
 _MIN_TABLE_BITS = 20
-_TOKENS_PER_TRAINER = 2**22
-_MAX_TRAINERS = 4096
-_WEIGHT_BLOCKS = 128
 
 
 @dataclass(frozen=True)
@@ -93,32 +93,38 @@ class LanguageModel:
         mixing_steps: int = 2,
         learning_rate: float = 0.06,
         max_common_words: int = 2**19,
+        max_table_bits: int = 22,
+        tokens_per_trainer: int = 2**22,
     ) -> "LanguageModel":
         """Learn from every token of every row, repeated rows included.
 
-        The corpus is read in `mixing_steps` shares. For each, many tasks descend the gradient from
-        the same 2**`table_bits` rows of weights, and their changes are averaged. By default the
-        table grows with the vocabulary, to at least a row for each leaf of the tree. The counts of
-        at most `max_common_words` words are broadcast; rarer words are looked up by a join. A
-        model of no documents gives every text the score 0.
+        The corpus is read in `mixing_steps` shares. Each is dealt by a hash to trainers of about
+        `tokens_per_trainer` tokens, which descend the gradient from the same 2**`table_bits` rows
+        of weights. Their changes are combined (see `weight_updates`) so that their number hardly
+        matters, and the cluster's size and the layout of the files not at all.
+
+        By default the table and the tree grow with the vocabulary, to a row for each leaf. Both are
+        broadcast, so they stop at 2**`max_table_bits`, which is 128 MB of weights. From there on
+        more words share a leaf and more contexts a row, and a warning is logged. The counts of at
+        most `max_common_words` words are broadcast; rarer words are looked up by a join. A model of
+        no documents gives every text the score 0.
         """
         docs = ids_and_texts(docs)
         counts = materialize(_count_tokens(docs))
         total, distinct, least_common = _count_profile(counts, max_common_words)
         rare_counts = counts.where(f"count < {least_common}")
-        vocabulary = _vocabulary(counts.where(f"count >= {least_common}"), rare_counts, distinct)
-        context = docs.sparkSession.sparkContext
-        common = context.broadcast(vocabulary)
+        common_counts = counts.where(f"count >= {least_common}")
+        vocabulary = _vocabulary(common_counts, rare_counts, distinct, 2**max_table_bits)
+        common = docs.sparkSession.sparkContext.broadcast(vocabulary)
         pa.default_memory_pool().release_unused()
 
-        by_size = math.ceil(total / mixing_steps / _TOKENS_PER_TRAINER)
-        trainers = min(max(by_size, context.defaultParallelism), _MAX_TRAINERS)
+        trainers = max(math.ceil(total / mixing_steps / tokens_per_trainer), 1)
         if table_bits is None:
             table_bits = max(vocabulary.unseen_leaf.bit_length(), _MIN_TABLE_BITS)
-        weights = np.zeros((2**table_bits, maxent.BRANCHES), np.float32)
+        weights = np.zeros((2 ** min(table_bits, max_table_bits), maxent.BRANCHES), np.float32)
         for step in range(mixing_steps):
-            share = docs.where(f"pmod(hash(doc_id), {mixing_steps}) = {step}").coalesce(trainers)
-            _add_mean_change(share, common, weights, learning_rate)
+            share = docs.where(f"pmod(hash(doc_id), {mixing_steps}) = {step}")
+            _train(share, common, weights, trainers, learning_rate)
         return cls(total, distinct, common, rare_counts, weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -241,10 +247,15 @@ def _count_profile(counts: DataFrame, max_common_words: int) -> tuple[int, int,
     return total, distinct, least_common
 
 
-def _vocabulary(common_counts: DataFrame, rare_counts: DataFrame, distinct: int) -> _Vocabulary:
+def _vocabulary(
+    common_counts: DataFrame, rare_counts: DataFrame, distinct: int, max_leaves: int
+) -> _Vocabulary:
     table = common_counts.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     counts = table["count"].to_numpy()
     buckets = max(math.ceil((distinct - len(counts)) / _WORDS_PER_BUCKET), 1)
+    if buckets > (room := max(max_leaves - len(counts) - 1, 1)):
+        _log.warning("max_table_bits leaves room for %d of %d leaves of rare words", room, buckets)
+        buckets = room
     hashed = derive(rare_counts, bucket=f"pmod(token, {buckets})")
     filled = aggregate(hashed, ["bucket"], mass="sum(count + 1)").toArrow().sort_by("bucket")
     masses = np.concatenate([counts + 1, filled["mass"].to_numpy(), [1]])
@@ -255,38 +266,25 @@ def _vocabulary(common_counts: DataFrame, rare_counts: DataFrame, distinct: int)
     return _Vocabulary(table["token"].to_numpy(), counts, bucket_leaves, tree)
 
 
-def _add_mean_change(
-    docs: DataFrame, common: Broadcast[_Vocabulary], weights: np.ndarray, rate: float
+def _train(
+    docs: DataFrame, common: Broadcast[_Vocabulary], weights: np.ndarray, trainers: int, rate: float
 ) -> None:
-    """Add to `weights` how descent on each partition changes them, averaged by their tokens."""
+    """Update `weights` by one pass over some documents, which that many trainers share."""
     start = docs.sparkSession.sparkContext.broadcast(weights)
-    blocks = min(_WEIGHT_BLOCKS, len(weights))
 
     def train(chunks: Chunks) -> Iterator[Columns]:
-        vocabulary, local, seen = common.value, start.value.copy(), 0
+        vocabulary, local = common.value, start.value.copy()
+        visits, trainer = np.zeros(len(local), np.int32), None
         for chunk in chunks:
             tokens, offsets = _tokens(chunk["text"])
             leaves = vocabulary.leaves(tokens, vocabulary.ranks(tokens))
-            maxent.descend(vocabulary.tree, local, leaves, offsets, rate, tokens)
-            seen += len(tokens)
-        if seen:
-            local -= start.value
-            for block, rows in enumerate(local.reshape(blocks, -1)):
-                yield {"block": [block], "tokens": [seen], "change": [rows.astype("<f2").tobytes()]}
-
-    def average(chunks: Chunks) -> Iterator[Columns]:
-        sums, seen = {}, {}
-        for chunk in chunks:
-            columns = chunk["block"].tolist(), chunk["tokens"].tolist(), as_bytes(chunk["change"])
-            for block, tokens, change in zip(*columns, strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(change, "<f2") * np.float64(tokens)
-                seen[block] = seen.get(block, 0) + tokens
-        means = [(sums[block] / seen[block]).astype("<f4").tobytes() for block in sums]
-        yield {"block": list(sums), "change": means}
-
-    changes = map_chunks(docs.select("text"), train, "block int, tokens bigint, change binary")
-    means = map_chunks(changes.repartition("block"), average, "block int, change binary")
-    # Blocks are averaged in parallel but fetched in turn, so the table is held only once.
-    for block, change in materialize(means).toLocalIterator():
-        weights.reshape(blocks, -1)[block] += np.frombuffer(change, "<f4")
+            maxent.descend(vocabulary.tree, local, leaves, offsets, rate, tokens, visits)
+            trainer = chunk["trainer"][0].as_py()
+        local -= start.value
+        yield from updates_of(trainer, local, visits)
+
+    drawn = derive(docs, draw="xxhash64(doc_id, text)", trainer=f"int(pmod(draw, {trainers}))")
+    dealt = drawn.repartitionById(trainers, drawn["trainer"]).sortWithinPartitions("draw")
+    updates = map_chunks(dealt.select("trainer", "text"), train, UPDATES)
+    apply_updates(weights, updates, trainers, rate)
     start.destroy()

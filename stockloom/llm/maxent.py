@@ -5,7 +5,6 @@ a few eight-way choices. A choice's logits are its frequencies in the corpus, pl
 hashed weight table for each feature of the context. With all weights zero it is the unigram model.
 """
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -143,11 +142,13 @@ def descend(
     offsets: np.ndarray,
     rate: float,
     symbols: np.ndarray | None = None,
+    visits: np.ndarray | None = None,
 ) -> None:
     """Update `weights` in place by one pass of stochastic gradient descent over some texts.
 
     As in lock-free descent, steps of one batch on the same row overwrite each other. That damps
-    the commonest features, and keeps a text that repeats one word from derailing the model.
+    the commonest features, and keeps a text that repeats one word from derailing the model. The
+    steps that each row took are added to `visits`.
     """
     table = weights.view(_WEIGHT_ROW).ravel()
     for batch in _batches(tree, weights, words, offsets, symbols):
@@ -156,3 +157,5 @@ def descend(
         steps.ravel()[batch.taken] += rate
         batch.weights += steps
         table.put(batch.rows, batch.weights.view(_WEIGHT_ROW))
+        if visits is not None:
+            visits.put(batch.rows, visits.take(batch.rows) + 1)

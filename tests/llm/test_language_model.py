@@ -10,7 +10,8 @@ import pytest
 
 from stockloom.llm import jobs, maxent
 from stockloom.llm.language_model import LanguageModel, _tokens
-from tests.llm.corpora import ODD_ROWS, corpus
+from stockloom.llm.words import GOLDEN, mix
+from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tests.support.compare import assert_rows_close
 from tests.support.frames import in_order, rows_of
 
@@ -105,6 +106,70 @@ def test_scores_of_hashed_and_unseen_words_come_from_one_distribution(spark):
     assert scored.first().score == pytest.approx(expected, abs=1e-4)
 
 
+def test_many_trainers_learn_as_much_as_one(spark, corpus_dir):
+    docs = jobs.read_table(spark, corpus_dir, "documents")
+
+    def held_out_gain(tokens_per_trainer: int) -> tuple[int, float]:
+        training = docs.where("doc_id % 7 != 2")
+        model = LanguageModel.fit(training, table_bits=17, tokens_per_trainer=tokens_per_trainer)
+        ((gain,),) = rows_of(model.score(docs.where("doc_id % 7 = 2")), "sum(score - base_score)")
+        return model.train_tokens, gain
+
+    tokens, alone = held_out_gain(10**9)
+    # Seventy trainers are combined in two levels.
+    for trainers in (32, 70):
+        assert held_out_gain(tokens // (2 * trainers) + 1)[1] == pytest.approx(alone, rel=0.1)
+
+
+def test_the_model_does_not_depend_on_how_the_rows_are_laid_out(spark, large_spark, corpus_dir):
+    one_file = jobs.read_table(spark, corpus_dir, "documents")
+    scattered = jobs.read_table(large_spark, corpus_dir, "documents").repartition(11, "n_chars")
+    first, second = (
+        LanguageModel.fit(docs, table_bits=14, tokens_per_trainer=50_000).weights
+        for docs in (one_file, scattered)
+    )
+    assert first.any()
+    np.testing.assert_array_equal(first, second)
+
+
+def test_a_vocabulary_beyond_the_broadcast_limit_shares_leaves_and_keeps_its_counts(spark, caplog):
+    rows = [(n, prose(n, 500)) for n in range(10)]
+    model = LanguageModel.fit(corpus(spark, rows), max_common_words=8, max_table_bits=6)
+
+    assert len(model.weights) == len(model.common.value.tree.word_log_shares) == 64
+    assert "max_table_bits" in caplog.text
+    shown = ("doc_id", "n_tokens", "n_known", str(model.train_tokens), "base_score")
+    found = rows_of(model.score(corpus(spark, rows)), *shown)
+    assert_rows_close(found, in_order(unigram_scores(rows, rows)))
+
+
+def test_a_score_equals_the_softmaxes_worked_out_one_by_one(spark):
+    model = LanguageModel.fit(corpus(spark, [(n, prose(n % 3, 30)) for n in range(40)]), 10)
+    vocabulary, text = model.common.value, prose(1, 12) + " unseen " + prose(2, 5)
+    known, choices = vocabulary.hashes.tolist(), vocabulary.tree.choices.tolist()
+    tokens = _tokens(pa.array([text]))[0].tolist()
+
+    def first_row(feature: int, at: int) -> int:
+        context = feature + 1
+        for back in maxent.FEATURES[feature]:
+            context = (context * int(GOLDEN) + (tokens[at - back] + 1) * (at >= back)) % 2**64
+        return int(mix(np.array([context], np.uint64))[0]) >> 34
+
+    expected = 0
+    for at, token in enumerate(tokens):
+        node = known.index(token) if token in known else len(known)
+        while choices[node] >= 0:
+            parent, branch = divmod(choices[node], maxent.BRANCHES)
+            rows = [(first_row(feature, at) + parent) % 2**10 for feature in range(3)]
+            terms = [vocabulary.tree.priors[parent], *model.weights[rows]]
+            odds = [math.exp(sum(map(float, logits))) for logits in zip(*terms, strict=True)]
+            expected += math.log10(odds[branch] / sum(odds))
+            node = len(known) + 1 + parent
+
+    scored = model.score(corpus(spark, [(1, text)]))
+    assert scored.first().score == pytest.approx(expected, abs=1e-4)
+
+
 def test_no_documents(spark):
     model = LanguageModel.fit(corpus(spark, []), table_bits=4)
     assert rows_of(model.score(corpus(spark, [(1, "new words")]))) == [(1, 3, 0, 0, 0)]
