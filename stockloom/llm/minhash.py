@@ -89,12 +89,16 @@ def is_similar(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> bo
 
 
 def plausible_stars(
-    sizes: np.ndarray, bitmaps: Sequence[bytes], classes: np.ndarray, threshold: Fraction
+    sizes: np.ndarray,
+    bitmaps: Sequence[bytes],
+    classes: np.ndarray,
+    threshold: Fraction,
+    turns: int | None = None,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each set in turn, with the later sets of other classes that may be similar to it.
 
     Sizes and bitmaps rule out nearly all dissimilar sets, and never a similar one. The caller may
-    merge `classes` in place between two stars.
+    merge `classes` in place between two stars. With `turns`, only that many first sets take one.
     """
     wanted, whole = threshold.as_integer_ratio()
     widths = np.array([8 * len(bitmap) for bitmap in bitmaps])
@@ -106,7 +110,7 @@ def plausible_stars(
         folded = [np.bitwise_xor.reduce(part.reshape(-1, bits // 64)) for part in parts]
         return np.array(folded), np.cumsum(wide) - 1
 
-    for centre, size in enumerate(sizes[:-1].tolist()):
+    for centre, size in enumerate(sizes[:-1][:turns].tolist()):
         others = centre + 1 + np.flatnonzero(classes[centre + 1 :] != classes[centre])
         least = math.ceil(size * threshold)
         others = others[(sizes[others] >= least) & (sizes[others] * wanted <= size * whole)]

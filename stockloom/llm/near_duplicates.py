@@ -6,6 +6,9 @@
 3. Each node is compared, on its full set, with the centre that it meets most often.
 4. That settles almost every star. In the others, bitmaps find the few nodes that may still
    resemble a member of another class, and those are compared on their full sets too.
+5. Pages of one template crowd into a star without resembling each other, and step 4 would pair them
+   all. Such a crowd is filed anew under each node's rarest shingles, by an exact prefix filter, and
+   step 4 runs on the far smaller stars that those make.
 
 So two similar nodes that share any bucket always end up connected, and no bucket is capped. A large
 star is cut into tiles of bounded size, and a tile returns fewer links than it has nodes.
@@ -32,6 +35,8 @@ from stockloom.sources.scratch import materialize
 _NODE = "struct<doc_id: bigint, text_hash: bigint>"
 # What a node adds to a tile besides its text. This bounds the number of short texts in one.
 _NODE_BYTES = 2048
+# Nodes that meet only a few others are dealt into blocks up to this many times smaller.
+_FINER = 64
 
 
 @dataclass(frozen=True)
@@ -40,11 +45,13 @@ class NearDuplicates:
 
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer than
     `shingle_words` words is one shingle. A text without words, a null text and a row with a null
-    id are linked with nothing. Rows that share an id are each judged by their own text.
+    id are linked with nothing. Rows that share an id are each judged by their own text. An empty
+    table gives no rows, and other columns may have any names.
 
     With the default bands, a pair just at a similarity of 0.8 shares no bucket about once in
     17,000 times, and one at 0.9 practically never. A tile holds up to two blocks of about
-    `block_bytes` of text.
+    `block_bytes` of text. A star is a crowd if more than `crowd` of its nodes are outside the
+    centre's class. Neither setting loses a link.
     """
 
     shingle_words: int = 5
@@ -52,6 +59,7 @@ class NearDuplicates:
     bands: int = 32
     rows_per_band: int = 6
     block_bytes: int = 2**24
+    crowd: int = 128
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
@@ -95,9 +103,9 @@ class NearDuplicates:
         nodes = aggregate(
             linkable, ["digest"], node="min(node)", weight="max(weight)", buckets="first(buckets)"
         )
-        stars = _stars(nodes)
+        stars = _stars(project(nodes, "node", "weight", bucket="explode(buckets)", leads="true"))
         spokes = self._confirmed(self._spoke_tiles(stars), rows)
-        open_tiles = self._open_tiles(stars, spokes)
+        open_tiles = self._open_tiles(self._without_crowds(stars, spokes, rows))
         cross_links = self._confirmed(self._plausible(open_tiles, linkable), rows)
         roots = connected_components(spokes.union(cross_links), "node", "label")
         root_of = project(nodes.join(roots, "node", "left"), "digest", root="coalesce(root, node)")
@@ -125,13 +133,11 @@ class NearDuplicates:
         )
         return derive(sketches, digest="if(size > 0 AND node.doc_id IS NOT NULL, digest, NULL)")
 
-    def _blocks(self, weight: str) -> str:
-        return f"int(ceil(sum({weight}) / {self.block_bytes}))"
-
     def _spoke_tiles(self, stars: DataFrame) -> DataFrame:
         """Each node in one tile, together with the centre that it shares the most buckets with."""
         chosen = first_per_key(stars.where("node != centre"), ["node"], ["shared DESC", "centre"])
-        sizes = aggregate(chosen, ["centre"], blocks=self._blocks("weight"))
+        blocks = f"int(least(ceil(sum(weight) * {_FINER} / {self.block_bytes}), count(*)))"
+        sizes = aggregate(chosen, ["centre"], blocks=blocks)
         members = project(
             lookup(chosen, sizes, ["centre"]), "centre", "node", block="pmod(hash(node), blocks)"
         )
@@ -144,40 +150,87 @@ class NearDuplicates:
             turn="int(node != centre)",
         )
 
-    def _open_tiles(self, stars: DataFrame, spokes: DataFrame) -> DataFrame:
-        """Tiles in which each node outside its centre's class meets every other node of the star.
-
-        The outsiders and the insiders are dealt into blocks apart, and a tile joins two blocks.
-        Two blocks of insiders never meet, so a huge group of near copies costs no pairs.
+    def _without_crowds(self, stars: DataFrame, spokes: DataFrame, rows: DataFrame) -> DataFrame:
+        """The members of the stars that are still open, with crowds broken up into other stars."""
+        members = _members(stars, spokes)
+        counts = aggregate(members.where("NOT inside"), ["centre"], outsiders="count(*)")
+        unsettled = materialize(lookup(members, counts, ["centre"], "inner"))
+        crowds = unsettled.where(f"outsiders > {self.crowd}")
+        if crowds.isEmpty():
+            return unsettled
+        texts = _attach(crowds.select("node", "weight").distinct(), rows.select("node", "text"))
+        refiled = _members(_stars(self._rare_shingles(texts)), spokes)
+        return materialize(stack([unsettled.where(f"outsiders <= {self.crowd}"), refiled]))
+
+    def _rare_shingles(self, texts: DataFrame) -> DataFrame:
+        """Each node with, as `bucket`, every shingle that may be the rarest it shares with a match.
+
+        Two sets share no more than what either has from that shingle on, which leaves a set `room`
+        for a match only up to some size. The smaller of the two has room for its own size, and
+        `leads`. A page whose own words rule out any match has that room in no common shingle.
         """
-        labelled = derive(lookup(stars, spokes, ["node"]), label="coalesce(label, node)")
-        centre_labels = project(spokes, centre="node", centre_label="label")
-        members = project(
-            lookup(labelled, centre_labels, ["centre"]),
-            "centre",
-            "node",
-            "weight",
-            "label",
-            inside="label = centre OR label <=> centre_label",
+        wanted, whole = self._exact_threshold.as_integer_ratio()
+
+        def work(chunks: Chunks) -> Iterator[Columns]:
+            for chunk in chunks:
+                sets = minhash.shingle_sets(chunk["text"], self.shingle_words)
+                shingles = [members.view(np.int64) for members in sets]
+                yield {"node": chunk["node"], "weight": chunk["weight"], "shingles": shingles}
+
+        sets = map_chunks(texts, work, f"node {_NODE}, weight bigint, shingles array<bigint>")
+        entries = project(
+            materialize(sets), "node", "weight", size="size(shingles)", bucket="explode(shingles)"
         )
-        sizes = aggregate(
+        shared = aggregate(entries, ["bucket"], holders="count(*)").where("holders > 1")
+        ranked = derive(
+            lookup(entries, materialize(shared), ["bucket"], "inner"),
+            rest="bigint(row_number() OVER (PARTITION BY node ORDER BY holders DESC, bucket))",
+            room=f"rest * {whole + wanted} div {wanted} - size",
+            leads="room >= size",
+        )
+        prefixes = materialize(ranked.where(f"rest * {whole} >= bigint(size) * {wanted}"))
+        leaders = aggregate(prefixes.where("leads"), ["bucket"], smallest="min(size)")
+        matchable = lookup(prefixes, leaders, ["bucket"], "inner").where("room >= smallest")
+        return matchable.select("node", "weight", "bucket", "leads")
+
+    def _open_tiles(self, members: DataFrame) -> DataFrame:
+        """Tiles in which all nodes of a star meet, except that two `passive` ones need not.
+
+        Passive are the nodes of the centre's class, or if they are more, those that do not lead.
+        So neither a huge group of near copies nor a template's pages cost pairs among themselves.
+        Both kinds are dealt into blocks apart, and a tile joins an active block with any other.
+        """
+        by_class = "count_if(inside) >= count_if(NOT leads)"
+        sums = aggregate(
             members,
             ["centre"],
-            outer_blocks=self._blocks("if(inside, 0, weight)"),
-            inner_blocks=self._blocks("if(inside, weight, 0)"),
+            by_class=by_class,
+            all_bytes="sum(weight)",
+            active_bytes=f"if({by_class}, sum(if(inside, 0, weight)), sum(if(leads, weight, 0)))",
         )
-        # Blocks of insiders have negative numbers.
+        # A passive block is no larger than the active one that it is paired with.
+        largest = self.block_bytes
+        passive_block = f"least(greatest(active_bytes, {largest / _FINER}), {largest})"
+        sizes = project(
+            sums.where("active_bytes > 0"),
+            "centre",
+            "by_class",
+            actives=f"int(ceil(active_bytes / {largest}))",
+            passives=f"int(ceil((all_bytes - active_bytes) / {passive_block}))",
+        )
+        # Passive blocks have negative numbers.
         dealt = derive(
-            lookup(members, sizes.where("outer_blocks > 0"), ["centre"], "inner"),
-            block="if(inside, -1 - pmod(hash(node), inner_blocks), pmod(hash(node), outer_blocks))",
+            lookup(members, sizes, ["centre"], "inner"),
+            passive="if(by_class, inside, NOT leads)",
+            block="if(passive, -1 - pmod(hash(node), passives), pmod(hash(node), actives))",
         )
-        partners = "array_remove(sequence(if(inside, 0, -inner_blocks), outer_blocks - 1), block)"
+        partners = "array_remove(sequence(if(passive, 0, -passives), actives - 1), block)"
         return project(
             derive(dealt, partner=f"explode({partners})"),
             "node",
             tile="xxhash64(centre, least(block, partner), greatest(block, partner))",
             label="if(inside, centre, label)",
-            turn="int(inside)",
+            turn="int(passive)",
         )
 
     def _plausible(self, tiles: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -189,7 +242,8 @@ class NearDuplicates:
             classes, wanted = _classes(chunk), np.zeros(len(chunk), bool)
             for tile in groups:
                 members = sizes[tile], bitmaps[tile], classes[tile]
-                for centre, others in minhash.plausible_stars(*members, threshold):
+                turns = np.count_nonzero(chunk["turn"][tile].to_numpy() == 0)
+                for centre, others in minhash.plausible_stars(*members, threshold, turns):
                     wanted[tile][[centre, *others]] = True
             return {name: chunk[name].filter(wanted) for name in ("node", "tile", "label", "turn")}
 
@@ -227,9 +281,11 @@ def _as_nodes(docs: DataFrame) -> DataFrame:
     return derive(carrying(docs), node=f"CAST(struct(doc_id, xxhash64(text)) AS {_NODE})")
 
 
-def _stars(nodes: DataFrame) -> DataFrame:
-    """Each `node` with every `centre` of its buckets, itself included, and how many they share."""
-    entries = project(nodes, "node", "weight", bucket="explode(buckets)")
+def _stars(entries: DataFrame) -> DataFrame:
+    """Each `node` with every `centre` of its buckets, itself included, and how many they share.
+
+    A node `leads` in a star if it does in one of those buckets.
+    """
     crowded = aggregate(entries, ["bucket"], mates="count(*) - 1").where("mates > 0")
     # The original of a group of edited copies meets more of them than any copy does.
     members = materialize(
@@ -240,8 +296,23 @@ def _stars(nodes: DataFrame) -> DataFrame:
     )
     centres = aggregate(members, ["bucket"], centre="max(struct(mates, node)).node")
     edges = lookup(members, centres, ["bucket"])
-    stars = aggregate(edges, ["node", "centre"], weight="max(weight)", shared="count(*)")
-    return materialize(stars)
+    merged = {"weight": "max(weight)", "leads": "any(leads)", "shared": "count(*)"}
+    return materialize(aggregate(edges, ["node", "centre"], **merged))
+
+
+def _members(stars: DataFrame, spokes: DataFrame) -> DataFrame:
+    """The nodes of each star with their class as `label`, and `inside` if it is the centre's."""
+    labelled = derive(lookup(stars, spokes, ["node"]), label="coalesce(label, node)")
+    centre_labels = project(spokes, centre="node", centre_label="label")
+    return project(
+        lookup(labelled, centre_labels, ["centre"]),
+        "centre",
+        "node",
+        "weight",
+        "leads",
+        "label",
+        inside="label = centre OR label <=> centre_label",
+    )
 
 
 def _attach(tiles: DataFrame, facts: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from stockloom.llm.components import connected_components
 from stockloom.llm.near_duplicates import NearDuplicates
 from stockloom.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
 from stockloom.llm.tasks import CHUNK_BYTES, map_groups
+from stockloom.operators.relational import aggregate
 from tests.llm.corpora import ODD_ROWS, corpus, documents, prose, stated
 from tests.support.compare import Collected
 from tests.support.frames import frame, rows_of
@@ -23,6 +26,48 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
+def groups_of_all_pairs(texts: list[str], width: int) -> list[tuple[int, int]]:
+    """Each text's position, and the least position that links lead to from it."""
+    words = [text.split() for text in texts]
+    sets = [{*zip(*(own[start:] for start in range(width)))} or {tuple(own)} for own in words]
+    groups = list(range(len(texts)))
+    for (a, first), (b, second) in combinations(enumerate(sets), 2):
+        if groups[a] != groups[b] and 5 * len(first & second) >= 4 * len(first | second):
+            lesser, greater = sorted((groups[a], groups[b]))
+            groups = [lesser if group == greater else group for group in groups]
+    return list(enumerate(groups))
+
+
+@pytest.mark.parametrize(("width", "crowd"), [(2, 0), (5, 10), (1, 3)])
+def test_no_link_is_lost_when_crowds_are_filed_by_their_rarest_shingles(spark, width, crowd):
+    chance, template = random.Random(width), prose(20, 100)
+    # Up to 12 own words leave pages alike, and up to 24 alike to the bare template.
+    texts = [f"{template} {prose(n, chance.randint(8, 30))}" for n in range(100, 300)]
+    texts += [template, *(edited(text, 1, chance) for text in texts[::10])]
+    texts += [f"{prose(21, 60)} {prose(n, chance.randint(5, 12), 'ab')}" for n in range(100)]
+    texts += [edited(prose(22, 25 * width), chance.randint(1, 4), chance) for _ in range(100)]
+    chance.shuffle(texts)
+    finder = NearDuplicates(shingle_words=width, crowd=crowd, block_bytes=100_000)
+
+    found = rows_of(finder.classify(corpus(spark, enumerate(texts))), "doc_id", "component_id")
+
+    assert found == groups_of_all_pairs(texts, width)
+    assert 20 < len({group for _, group in found}) < 350
+
+
+def test_the_pages_of_one_template_cost_fewer_pairs_than_they_are(spark):
+    template = prose(0, 300)
+    texts = [template, *(f"{template} {prose(n + 1, 60 + n % 30)}" for n in range(2000))]
+    real = NearDuplicates._plausible
+
+    with patch.object(NearDuplicates, "_plausible", autospec=True, side_effect=real) as compared:
+        NearDuplicates().classify(corpus(spark, enumerate(texts)))
+
+    _, tiles = compared.call_args.args
+    pairs = aggregate(tiles, ["tile"], pairs="count_if(turn = 0) * count(*)")
+    assert sum(count for _, count in rows_of(pairs)) < len(texts)
+
+
 def test_groups_match_comparing_all_pairs(spark, corpus_dir, sample):
     found = Collected(jobs.near_duplicate_groups(spark, corpus_dir))
     found.assert_equals(stated(NEAR_DUPLICATE_GROUPS_SQL, documents=sample))
