@@ -4,6 +4,7 @@ A language's dictionary is its commonest words, given to zstandard as raw conten
 compressed in short blocks, because a long one would soon rely on itself and not the dictionary.
 """
 
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -19,12 +20,12 @@ from stockloom.llm.corpus import OVERSAMPLING, lottery
 from stockloom.llm.tasks import Columns, as_bytes, as_text, row_function
 from stockloom.operators.relational import aggregate, project, spread, top_per_key
 
+_log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 
-# With the dictionary size, this bounds the model at 64 MB.
+# With the default dictionary size, this bounds the model at 64 MB.
 MAX_LANGUAGES = 512
-_DICTIONARY_BYTES = 2**17
-_DICTIONARY_WORDS = _DICTIONARY_BYTES // 6
 
 _BLOCK_BYTES = 2048
 _LEVEL = 6
@@ -42,11 +43,15 @@ class LanguageIdentifier:
     dictionaries: Mapping[str, bytes]
 
     @classmethod
-    def fit(cls, docs: DataFrame, documents_per_language: int = 1000) -> "LanguageIdentifier":
+    def fit(
+        cls, docs: DataFrame, documents_per_language: int = 1000, dictionary_bytes: int = 2**17
+    ) -> "LanguageIdentifier":
         """Learn from the `text` and `lang` of at most `documents_per_language` rows of each.
 
         The rows are drawn by a hash of `doc_id`. Those with a null language or text teach
         nothing, and copies of a text count once. More than `MAX_LANGUAGES` raise `ValueError`.
+        A dictionary holds as many of the commonest words as fit in `dictionary_bytes`, and it is
+        logged when that is not all of them.
         """
         labelled = project(docs.where("lang IS NOT NULL"), "doc_id", "text", lang="string(lang)")
         sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
@@ -59,17 +64,20 @@ class LanguageIdentifier:
         texts = drawn.select("lang", "text").dropna().distinct()
         sample = top_per_key(texts, ["lang"], ["xxhash64(text)"], documents_per_language, "draw")
 
-        letters = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}]{1,24}', 0)"
+        letters = r"regexp_extract_all(lower(text), r'[\p{L}\p{M}]+', 0)"
         words = project(
             spread(sample, ["lang", "draw"]), "lang", word=f"explode(array_distinct({letters}))"
         )
         counts = aggregate(words, ["lang", "word"], documents="count(*)")
         commonest_first = ["documents DESC", "word"]
-        common = top_per_key(counts, ["lang"], commonest_first, _DICTIONARY_WORDS, "rank")
+        # A word takes at least a letter and a space.
+        common = top_per_key(counts, ["lang"], commonest_first, dictionary_bytes // 2, "rank")
         # The commonest words go last, where referring to them takes the fewest bits.
         listed = "array_join(sort_array(collect_list(struct(rank, word)), false).word, ' ')"
-        content = f"substring(binary(concat(' ', {listed}, ' ')), -{_DICTIONARY_BYTES})"
+        content = f"substring(binary(concat(' ', {listed}, ' ')), -{dictionary_bytes})"
         rows = aggregate(common, ["lang"], content=content).collect()
+        if full := sorted(lang for lang, content in rows if len(content) == dictionary_bytes):
+            _log.info("%d bytes leave out the rarest words of %s", dictionary_bytes, full)
         return cls({lang: bytes(content) for lang, content in sorted(rows)})
 
     def predict(self, text: Column | str, min_margin: float = 0.01) -> Column:
@@ -114,7 +122,7 @@ def _compressors(dictionaries: tuple[bytes, ...]) -> list[zstandard.ZstdCompress
     settings = zstandard.ZstdCompressionParameters.from_level(
         _LEVEL,
         source_size=_BLOCK_BYTES,
-        dict_size=_DICTIONARY_BYTES,
+        dict_size=max(map(len, dictionaries), default=0),
         min_match=4,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,

@@ -1,6 +1,10 @@
 """Language identification: held-out accuracy, rejections and odd rows."""
 
+import logging
+from collections import Counter
+
 import pytest
+import zstandard
 
 from stockloom.llm import jobs, language_id
 from stockloom.llm.language_id import LanguageIdentifier
@@ -31,6 +35,32 @@ def test_odd_rows_and_no_learning_from_held_out_ones(spark, tmp_path):
     )
 
 
+def test_dictionaries_and_choices_match_plain_python(spark, caplog):
+    alphabets = {"aa": "aeiost", "bb": "aeiukz", "cc": "wzvpgo"}
+    rows = [(n, prose(n, 60, alphabets[lang]), lang) for n, lang in enumerate([*alphabets] * 40)]
+    rows += [(200 + n, f"{'a' * 40} {n}", "aa") for n in range(9)]
+    dictionaries = {}
+    for lang in alphabets:
+        texts = (text for _, text, own in rows if own == lang)
+        counts = Counter(word for text in texts for word in {*text.split()} if word.isalpha())
+        commonest_last = sorted(counts, key=lambda word: (-counts[word], word), reverse=True)
+        dictionaries[lang] = f" {' '.join(commonest_last)} ".encode()[-8000:]
+
+    with caplog.at_level(logging.INFO, "stockloom"):
+        identifier = LanguageIdentifier.fit(corpus(spark, rows), dictionary_bytes=8000)
+
+    def size(text: str, lang: str) -> int:
+        raw = zstandard.ZstdCompressionDict(dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(19, raw).compress(text.encode()))
+
+    assert identifier.dictionaries == dictionaries
+    assert "leave out the rarest words" in caplog.text
+    words = [content.decode().split() for content in dictionaries.values()]
+    texts = [" ".join(own[start::20]) for own in words for start in range(5)]
+    smallest = [min(alphabets, key=lambda lang: size(text, lang)) for text in texts]
+    assert [found.lang for found in predictions(spark, identifier, texts)] == smallest
+
+
 def test_a_narrow_margin_names_a_language_but_rejects(spark):
     shared, own = prose(1, 200), prose(2, 200, "uvwxyz")
     texts = {"aa": shared, "bb": shared, "cc": own}
