@@ -3,12 +3,16 @@
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns of the documents. Each stage's result is written to shared storage
 and read again, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts of any length, gives no rows for an empty table, and lets further
+columns have any names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.llm import jobs
+from stockloom.llm.corpus import WORD
 from stockloom.llm.language_id import LanguageIdentifier
 from stockloom.llm.line_dedup import LineIndex
 from stockloom.llm.near_duplicates import NearDuplicates
@@ -20,40 +24,51 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
 
     A document's own label plays no part and may be null. Texts that are null, have no letter, or
-    fit two languages about equally go; so do all if no document has a label.
+    fit two languages about equally go; so do all if no document has a label. Repeated rows all stay
+    or all go, and other columns pass unchanged.
     """
     return docs.where(LanguageIdentifier.fit(docs).predict("text")["accepted"])
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the web policy. Null and empty texts fail it."""
+    """Keep the documents that pass the web policy, with all their columns.
+
+    Null and empty texts fail it. Repeated rows all stay or all go.
+    """
     return keep_good_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents share.
 
-    Every row stays, even if no line does. A row that loses none is unchanged, a null text
-    included; in the others `n_chars` follows the new text.
+    Rows with the same id, repeated ones too, count as one document. A row goes if it has no word
+    afterwards, as does one with a null or empty text. A row that loses no line is unchanged; in the
+    others `n_chars` follows the new text.
     """
     cleaned = LineIndex.empty(spark, min_documents=10).insert(docs).deduplicate(docs)
     edited = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     row = F.when(F.col("n_dropped") > 0, edited).otherwise(F.col("original"))
-    return cleaned.select(F.inline(F.array(row)))
+    return cleaned.where(F.col("text").rlike(WORD)).select(F.inline(F.array(row)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles are at least 0.8 alike.
 
-    Texts without words resemble nothing, and stay.
+    Five words, because pairs of words would also link texts that merely share their phrases. The
+    row with the least id stays, with all its columns, and of repeated rows one. Texts without
+    words and rows without an id resemble nothing, and stay.
     """
     return NearDuplicates(shingle_words=5, threshold=0.8).deduplicate(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document in a sequence of 2,048 tokens. A null text is empty."""
+    """One row per piece of a document in a sequence of 2,048 tokens.
+
+    A null or empty text is a lone end token. Repeated rows and rows without an id are each packed,
+    and other columns are ignored.
+    """
     return jobs.packing_manifest(docs)
 
 

@@ -3,11 +3,13 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stockloom.llm import jobs
-from tests.llm.corpora import documents, folder_of, prose
+from tests.llm.corpora import ODD_ROWS, corpus, documents, folder_of, prose
+from tests.support.frames import rows_of
 
 
 def sentence(lang: str, seed: int, words: int = 150) -> str:
@@ -45,6 +47,38 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_columns(spark, tmp_path,
     assert sum(piece["length"] for piece in written["packing"]) == tokens
 
 
+@pytest.mark.parametrize(
+    ("name", "wordless_stay", "repeats_stay"),
+    [
+        ("language_id", False, 2),
+        ("quality_rules", False, 2),
+        ("line_dedup", False, 2),
+        ("near_dedup", True, 1),
+        ("packing", True, 2),
+    ],
+)
+def test_a_stage_alone_takes_odd_rows_and_a_huge_text(spark, name, wordless_stay, repeats_stay):
+    huge = "\n".join(prose(1000 + n, 500) + "." for n in range(1000))
+    repeated = [(100, sentence("aa", 100))] * 2
+    docs = corpus(spark, [*ODD_ROWS, *repeated, (101, huge)])
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+
+    rows = rows_of(result.where("start = 0") if name == "packing" else result)
+    ids = [row[0] for row in rows]
+    assert len(huge) > 3 * 2**20
+    assert [ids.count(doc_id) for doc_id in (0, 1, 2, 3)] == [wordless_stay] * 4
+    assert (ids.count(100), ids.count(101)) == (repeats_stay, 1)
+    assert name == "packing" or set(rows) <= set(rows_of(docs))
+
+
+def test_a_document_that_loses_every_word_goes(spark):
+    shared = sentence("aa", 0)
+    rows = [*((n, f"{shared}\n \n") for n in range(10)), (10, f"{shared}\nown")]
+    kept = corpus_pipeline.drop_repeated_lines(spark, corpus(spark, rows), "unused")
+    assert rows_of(kept, "doc_id", "text") == [(10, "own")]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, folder_of(tmp_path, documents=documents([])))
     assert "sequence_id" in pieces.columns
