@@ -49,7 +49,8 @@ def total(*terms: str) -> str:
 def _limbs(amount: str) -> list[str]:
     high = f"({amount}) % 1BD * {_TEN_PLACES}"
     parts = amount, high, f"{high} % 1BD * {_TEN_PLACES}"
-    return [f"CAST(CAST({part} AS bigint) AS decimal(38,0))" for part in parts]
+    # A cast to bigint would truncate too, but fails on a zero that was widened to twenty places.
+    return [f"CAST(({part}) div 1BD AS decimal(38,0))" for part in parts]
 
 
 def _amount(units: str, has_value: str) -> str:

@@ -69,6 +69,13 @@ def test_a_total_is_exact_even_if_partial_sums_would_not_fit(session):
     assert rows_of(found) == [(n, sum(terms) if terms else None) for n, terms in enumerate(sums)]
 
 
+def test_amounts_that_were_widened_from_four_places_can_be_used(session):
+    narrow = frame(session, "a decimal(18,4)", [(0,), ("-2.5",)])
+    wide = project(narrow, a=f"CAST(a AS {precise.PRECISE})")
+    assert rows_of(wide, precise.product("a", "a")) == [(0,), (6.25,)]
+    assert rows_of(wide, precise.total("a")) == [(-2.5,)]
+
+
 @pytest.mark.parametrize("result", [precise.product, precise.total])
 def test_a_nineteenth_whole_digit_fails_the_job(session, result):
     rows = frame(session, PAIRS, [(0, LARGEST, 1 + LAST_PLACE)])
