@@ -8,7 +8,6 @@ AS_IF_LARGE = {
     limits.GROUP_ROWS.setting: "3",
     limits.GROUP_PERCENT_OF_TASK.setting: "0",
     limits.FULL_SCAN_ROWS.setting: "0",
-    limits.BUCKETS.setting: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

@@ -8,6 +8,7 @@ import pytest
 from stockloom import limits
 from stockloom.operators.merge import NullKeys
 from stockloom.sources.bucketed import BucketedTable, Layout
+from stockloom.sources.views import external_name
 from tests.support.failures import crash_before_commit
 from tests.support.frames import final_plan, frame, in_order, metric, rows_of
 from tests.support.sessions import with_settings
@@ -100,6 +101,15 @@ def test_a_table_keeps_its_first_number_of_buckets_with_a_file_for_each(spark, p
     assert len(list(Path(path).glob("batch_no=2/*.parquet"))) == 3
 
 
+def test_a_large_first_batch_gets_many_buckets(spark, path):
+    session = with_settings(spark, {limits.BUCKETS.setting: "0"})
+    table = BucketedTable(session, path, Layout(("id",)))
+    table.create(session.range(0), about_rows=10**10)
+    table.publish("sized", "empty")
+    described = rows_of(session.sql(f"DESCRIBE EXTENDED {external_name(f'file:{path}')}"))
+    assert ("Num Buckets", "4096", "") in described
+
+
 def test_a_table_that_was_never_written_cannot_be_read(spark, path):
     with pytest.raises(FileNotFoundError):
         BucketedTable(spark, path, Layout(KEY)).current()

@@ -87,10 +87,8 @@ def test_recent_till_lines_are_found_without_opening_old_files(spark, extracts,
 
 
 def test_stored_ledgers_and_till_lines_are_joined_without_an_exchange(spark, data_dir, warehouse):
-    # As many buckets as shuffle partitions would hide a dependence on that.
-    session = with_settings(spark, {limits.BUCKETS.setting: "2"})
     names = ["item_ledger", "pos_sale", "pos_status"]
-    tables = loaded(session, f"{data_dir}/sf0.001", warehouse, names, max_batches=2)
+    tables = loaded(spark, f"{data_dir}/sf0.001", warehouse, names, max_batches=2)
     ledger, lines, statuses = (tables[name] for name in names)
     joined = [holds.with_times_unposted(lines, statuses, by_line) for by_line in (False, True)]
     for rows in (ledger, *joined):
