@@ -63,7 +63,7 @@ def test_the_pages_of_one_template_cost_fewer_pairs_than_they_are(spark):
     with patch.object(NearDuplicates, "_plausible", autospec=True, side_effect=real) as compared:
         NearDuplicates().classify(corpus(spark, enumerate(texts)))
 
-    _, tiles = compared.call_args.args
+    _, tiles, _ = compared.call_args.args
     pairs = aggregate(tiles, ["tile"], pairs="count_if(turn = 0) * count(*)")
     assert sum(count for _, count in rows_of(pairs)) < len(texts)
 

@@ -1,6 +1,7 @@
 """The quality ledger against its SQL statement, the labels, and cases worked out by hand."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 
@@ -9,7 +10,7 @@ from stockloom.llm.quality_ledger import BASE_POLICY, BITS
 from stockloom.llm.statements import QUALITY_VERDICTS_SQL
 from tests.llm.corpora import corpus, documents, folder_of, prose, stated, with_odd_rows
 from tests.support.compare import Collected
-from tests.support.frames import final_plan, rows_of
+from tests.support.frames import final_plan, in_order, rows_of
 
 
 def test_verdicts_match_their_statement(spark, sample, tmp_path):
@@ -19,6 +20,22 @@ def test_verdicts_match_their_statement(spark, sample, tmp_path):
     Collected(verdicts).assert_equals(stated(QUALITY_VERDICTS_SQL, documents=table))
 
 
+def test_base_measurements_match_plain_python(spark, sample):
+    def measured(text: str) -> tuple:
+        words = [word.decode() for word in text.encode().split()]
+        lines = [line for line in text.encode().split(b"\n") if line.split()]
+        windows = list(zip(words, words[1:], words[2:]))
+        counts = Counter(windows)
+        repeats = {at + n for at, own in enumerate(windows) if counts[own] > 1 for n in range(3)}
+        symbols = sum(map(text.count, "#*$%&|<>"))
+        return len(words), len("".join(words)), symbols, len(lines) - len({*lines}), len(repeats)
+
+    rows = with_odd_rows(sample[:200])
+    shown = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    found = rows_of(quality_ledger.build_ledger(corpus(spark, rows)), *shown)
+    assert found == in_order((doc_id, *measured(text or "")) for doc_id, text in rows)
+
+
 def test_measurements_by_hand(spark):
     texts = ["a b c x a b c", "a a a a", "a b a b", "é#\n \né#\n \né# ", "a b c d\nz a b c d", None]
     ledger = quality_ledger.build_ledger(corpus(spark, enumerate(texts)))

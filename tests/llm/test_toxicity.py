@@ -1,5 +1,8 @@
 """Toxicity: held-out accuracy, features and odd rows. The insults are made up for the tests."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,7 +10,7 @@ import pytest
 
 from stockloom.llm import jobs
 from stockloom.llm.toxicity import ToxicityModel
-from stockloom.llm.toxicity_features import Lexicon, dense_features
+from stockloom.llm.toxicity_features import TIERS, Lexicon, dense_features
 from tests.llm.corpora import ODD_ROWS, corpus, documents, folder_of, prose
 from tests.support.frames import frame, rows_of
 
@@ -55,6 +58,34 @@ def test_the_lexicon_is_whole_unless_a_bound_is_asked_for(spark, caplog):
     assert "max_terms=5" in caplog.text
 
 
+def test_lexicon_weights_and_densities_match_plain_python(spark):
+    labels = [(n, int(n % 3 == 0)) for n in range(90)]
+    texts = [f"{prose(n, 30, 'abc')} {prose(n, 9, 'xy' if toxic else 'yz')}" for n, toxic in labels]
+    # Tripled letters would count as a disguise.
+    texts = ["".join(c + "o" * (c != " ") for c in text) for text in texts]
+    holding = [Counter(), Counter()]
+    for text, (_, toxic) in zip(texts, labels, strict=True):
+        holding[toxic].update({term for word in text.split() for term in (word, word[:5] + "-")})
+
+    def weight(term: str, z: int = 2, base_rate: float = 1 / 3) -> float:
+        count = holding[0][term] + holding[1][term]
+        share = holding[1][term] / count
+        error = z * math.sqrt(share * (1 - share) / count + z**2 / (4 * count**2))
+        lower_bound = (share + z**2 / (2 * count) - error) / (1 + z**2 / count)
+        return (lower_bound - base_rate) / (1 - base_rate)
+
+    labelled = frame(spark, "doc_id bigint, toxic int", labels)
+    lexicon = ToxicityModel.fit(corpus(spark, enumerate(texts)), labelled, trees=1).lexicon
+
+    expected = {term: weight(term) for term in holding[1] if weight(term) >= TIERS[0]}
+    learned = zip(lexicon.terms.to_pylist(), lexicon.weights[-1], strict=True)
+    assert {term: found for term, found in learned if found} == pytest.approx(expected)
+    densities = dense_features(pa.array(texts), lexicon, np.full(90, -1))["word_density_0"]
+    shares = [sum(word in expected for word in text.split()) / 39 for text in texts]
+    assert densities.tolist() == pytest.approx(shares)
+    assert max(shares) > 0
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path, caplog):
     # Document 7 is held out.
     labels = pa.table({"doc_id": [7], "toxic": [1]})
