@@ -37,6 +37,8 @@ _COUNTING_TOKENS = 2**22
 _WORDS_PER_BUCKET = 4
 # In a smaller table, the contexts of even a small corpus blur each other.
 _MIN_TABLE_BITS = 20
+# A trainer may shuffle the whole table, so its share grows with it and its cost a token does not.
+_TOKENS_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -94,14 +96,14 @@ class LanguageModel:
         learning_rate: float = 0.06,
         max_common_words: int = 2**19,
         max_table_bits: int = 22,
-        tokens_per_trainer: int = 2**22,
+        tokens_per_trainer: int | None = None,
     ) -> "LanguageModel":
         """Learn from every token of every row, repeated rows included.
 
         The corpus is read in `mixing_steps` shares. Each is dealt by a hash to trainers of about
-        `tokens_per_trainer` tokens, which descend the gradient from the same 2**`table_bits` rows
-        of weights. Their changes are combined (see `weight_updates`) so that their number hardly
-        matters, and the cluster's size and the layout of the files not at all.
+        `tokens_per_trainer` tokens, by default four for each of the 2**`table_bits` rows of weights
+        from which they all descend. Their changes are combined (see `weight_updates`) so that their
+        number hardly matters, and the cluster's size and the layout of the files not at all.
 
         By default the table and the tree grow with the vocabulary, to a row for each leaf. Both are
         broadcast, so they stop at 2**`max_table_bits`, which is 128 MB of weights. From there on
@@ -118,10 +120,11 @@ class LanguageModel:
         common = docs.sparkSession.sparkContext.broadcast(vocabulary)
         pa.default_memory_pool().release_unused()
 
-        trainers = max(math.ceil(total / mixing_steps / tokens_per_trainer), 1)
         if table_bits is None:
             table_bits = max(vocabulary.unseen_leaf.bit_length(), _MIN_TABLE_BITS)
         weights = np.zeros((2 ** min(table_bits, max_table_bits), maxent.BRANCHES), np.float32)
+        tokens_per_trainer = tokens_per_trainer or _TOKENS_PER_ROW * len(weights)
+        trainers = max(math.ceil(total / mixing_steps / tokens_per_trainer), 1)
         for step in range(mixing_steps):
             share = docs.where(f"pmod(hash(doc_id), {mixing_steps}) = {step}")
             _train(share, common, weights, trainers, learning_rate)
