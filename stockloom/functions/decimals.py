@@ -65,25 +65,38 @@ class Arithmetic(NamedTuple):
     """Exact arithmetic in the number of places that some amounts have.
 
     Attributes:
-        total: Aggregate: the sum of some terms over the rows that have them all.
+        total: Aggregate: the sum of some terms, perhaps `less` one, over rows that have them all.
         product: A quantity times a unit cost or price.
         total_value: Aggregate: the sum of such products.
+        added: The sum of two totals.
+        magnitude: A total without its sign.
     """
 
     total: Callable[..., str]
     product: Callable[[str, str], str]
     total_value: Callable[[str], str]
+    added: Callable[[str, str], str]
+    magnitude: Callable[[str], str]
 
 
 FOUR_PLACES = Arithmetic(
-    total=lambda *terms: total(" + ".join(terms)),
+    total=lambda *terms, less=None: total(" + ".join(terms) + (f" - {less}" if less else "")),
     product=lambda quantity, unit_amount: f"{quantity} * {unit_amount}",
     total_value=lambda value: f"CAST(sum({value}) AS {VALUE})",
+    added=lambda left, right: as_total(f"{left} + {right}"),
+    magnitude=lambda amount: f"abs({amount})",
+)
+TWENTY_PLACES = Arithmetic(
+    precise.total, precise.product, precise.total, precise.added, precise.magnitude
 )
-TWENTY_PLACES = Arithmetic(precise.total, precise.product, precise.total)
 
 
 def arithmetic_of(rows: DataFrame, *amounts: str) -> Arithmetic:
     """The arithmetic that loses no place of the named columns."""
     types = dict(rows.dtypes)
     return TWENTY_PLACES if precise.PRECISE in map(types.get, amounts) else FOUR_PLACES
+
+
+def exact_total(rows: DataFrame, amount: str) -> str:
+    """Aggregate: the sum of a column, with as many places as it has."""
+    return arithmetic_of(rows, amount).total(amount)

@@ -30,13 +30,27 @@ def product(left: str, right: str) -> str:
     return _amount(units, none_null([left, right]))
 
 
-def total(*terms: str) -> str:
-    """Aggregate: the sum of the terms over the rows that have them all; null if none has.
+def added(left: str, right: str) -> str:
+    """The sum of two amounts of one row."""
+    whole, high, low = (f"({a} + {b})" for a, b in zip(_limbs(left), _limbs(right), strict=True))
+    units = f"{whole} * {_TWENTY_PLACES} + {high} * {_TEN_PLACES} + {low}"
+    return _amount(units, none_null([left, right]))
+
+
+def magnitude(amount: str) -> str:
+    """An amount without its sign. It goes through text, so that no digit is rounded."""
+    return f"CAST(trim(LEADING '-' FROM string({amount})) AS {PRECISE})"
+
+
+def total(*terms: str, less: str | None = None) -> str:
+    """Aggregate: the sum of the terms, `less` one, over the rows that have them all; else null.
 
     Whole parts and fractions are summed apart, with room to spare, so the order of the rows cannot
     make a total overflow that fits in the end.
     """
     limbs = [_limbs(term) for term in terms]
+    if less:
+        limbs.append([f"(-{limb})" for limb in _limbs(less)])
     wholes = f"sum({' + '.join(whole for whole, _, _ in limbs)})"
     fractions = f"sum({' + '.join(f'{high} * {_TEN_PLACES} + {low}' for _, high, low in limbs)})"
     whole = f"({wholes} + {fractions} div {_TWENTY_PLACES})"

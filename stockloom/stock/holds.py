@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stockloom.functions.decimals import total
+from stockloom.functions.decimals import arithmetic_of, exact_total, total
 from stockloom.functions.sql import literal, over
 from stockloom.grains import LOCATION, STOCK_KEY, STORE, TILL_LINE, TILL_SLOT
 from stockloom.operators.joins import exclude_not_in, join_within, lookup
@@ -17,7 +17,7 @@ _SOLD = ("item_no", "variant_code")
 def quality_hold_quantity(lot: DataFrame) -> DataFrame:
     """The quantity of lots that await quality control, at the location that last had them."""
     held = derive(lot.where("qc_required = 'True'"), location_code="last_location_code")
-    return aggregate(held, STOCK_KEY, qty_quality_hold=total("quantity"))
+    return aggregate(held, STOCK_KEY, qty_quality_hold=exact_total(held, "quantity"))
 
 
 def reserved_quantity(
@@ -40,8 +40,9 @@ def reserved_quantity(
         free = lookup(demand, released.distinct(), ["company", "source_id"], "left_anti")
     else:
         free = exclude_not_in(demand, released, "source_id")
-    reserved = aggregate(free, STOCK_KEY, qty_reserved=f"abs({total('quantity')})")
-    return reserved.where("qty_reserved != 0")
+    arithmetic = arithmetic_of(free, "quantity")
+    reserved = arithmetic.magnitude(arithmetic.total("quantity"))
+    return aggregate(free, STOCK_KEY, qty_reserved=reserved).where("qty_reserved != 0")
 
 
 def with_times_unposted(

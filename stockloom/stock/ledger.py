@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stockloom.functions.dates import dated_between, days_since, parse_date, week_start, weeks_since
-from stockloom.functions.decimals import FOUR_PLACES, Arithmetic, arithmetic_of, total
+from stockloom.functions.decimals import FOUR_PLACES, Arithmetic, arithmetic_of, exact_total, total
 from stockloom.functions.sql import any_of, is_in, listed, literal, none_null
 from stockloom.grains import ENTRY, STOCK_KEY
 from stockloom.operators.joins import join_within
@@ -101,7 +101,7 @@ def dated_entries(item_ledger: DataFrame, last: date | None = None) -> DataFrame
 
 def ledger_entry_costs(value_entry: DataFrame) -> DataFrame:
     """The summed quantities and costs per movement and the stock key they were booked to."""
-    sums = {name: total(name) for name in _VALUE_COLUMNS}
+    sums = {name: exact_total(value_entry, name) for name in _VALUE_COLUMNS}
     return aggregate(
         value_entry, [*STOCK_KEY, "ledger_entry_no"], **sums, expected_cost=sums["cost_expected"]
     )

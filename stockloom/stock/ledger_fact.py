@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from stockloom.curated.extras import pack_extras, packed, unpack_extras
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.functions.dates import parse_date
-from stockloom.functions.decimals import as_total
+from stockloom.functions.decimals import arithmetic_of
 from stockloom.functions.labels import position_among
 from stockloom.grains import ENTRY, ITEM, LOCATION, VARIANT
 from stockloom.operators.joins import join_within, lookup
@@ -49,6 +49,7 @@ DOCUMENT_TYPES = (
     "Inventory Shipment",
     "Direct Transfer",
 )
+_COSTS = ("cost_actual", "cost_expected")
 
 
 def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
@@ -60,11 +61,7 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
     """
     tables = dimensions.tables
     costs = project(
-        ledger_entry_costs(tables["value_entry"]),
-        *VARIANT,
-        "cost_actual",
-        "cost_expected",
-        entry_no="ledger_entry_no",
+        ledger_entry_costs(tables["value_entry"]), *VARIANT, *_COSTS, entry_no="ledger_entry_no"
     )
     entries = join_within(pack_extras(tables["item_ledger"], "entry"), costs, ENTRY, VARIANT)
     masters = {
@@ -105,6 +102,6 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
         expiration_date=parse_date("expiration_date"),
         cost_expected="cost_expected",
         cost_actual="cost_actual",
-        cost_net=as_total("cost_actual + cost_expected"),
+        cost_net=arithmetic_of(entries, *_COSTS).added(*_COSTS),
     )
     return unpack_extras(fact, "entry")

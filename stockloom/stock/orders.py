@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stockloom.functions.dates import EARLIEST_REAL_DATE, days_since, parse_date
-from stockloom.functions.decimals import VALUE, arithmetic_of, to_whole_number, total
+from stockloom.functions.decimals import VALUE, arithmetic_of, exact_total, to_whole_number, total
 from stockloom.functions.sql import is_in, literal
 from stockloom.grains import DOCUMENT, STOCK_KEY, TYPED_DOCUMENT
 from stockloom.operators.joins import lookup
@@ -28,8 +28,8 @@ def transfers(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def outbound_transfer_quantity(transfer_lines: DataFrame) -> DataFrame:
     """What released `transfers` have yet to ship, by sending location; zero sums are dropped."""
     released = derive(transfer_lines.where(IS_RELEASED), location_code="from_code")
-    outbound = aggregate(released, STOCK_KEY, qty_on_transfer=total("outstanding_quantity"))
-    return outbound.where("qty_on_transfer != 0")
+    outstanding = exact_total(released, "outstanding_quantity")
+    return aggregate(released, STOCK_KEY, qty_on_transfer=outstanding).where("qty_on_transfer != 0")
 
 
 def unshipped_inbound_lines(transfer_lines: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def unshipped_inbound_lines(transfer_lines: DataFrame) -> DataFrame:
 def in_transit_quantity(transfer_lines: DataFrame) -> DataFrame:
     """What `transfers` have shipped but not delivered, by receiving location; zero sums stay."""
     arriving = derive(transfer_lines, location_code="coalesce(header_to_code, to_code)")
-    under_way = total("quantity_shipped - quantity_received")
+    arithmetic = arithmetic_of(arriving, "quantity_shipped", "quantity_received")
+    under_way = arithmetic.total("quantity_shipped", less="quantity_received")
     return aggregate(arriving, STOCK_KEY, qty_in_transit=under_way)
 
 
@@ -106,7 +107,9 @@ def purchase_return_quantity(
     on = TYPED_DOCUMENT if whole_document_key else DOCUMENT
     returns = project(headers.where(f"{IS_RELEASED} AND document_type = 'Return Order'"), *on)
     returned = aggregate(
-        lookup(lines, returns, on, "left_semi"), STOCK_KEY, qty_purchase_return=total("quantity")
+        lookup(lines, returns, on, "left_semi"),
+        STOCK_KEY,
+        qty_purchase_return=exact_total(lines, "quantity"),
     )
     return returned.where("qty_purchase_return != 0")
 

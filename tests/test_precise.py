@@ -69,6 +69,49 @@ def test_a_total_is_exact_even_if_partial_sums_would_not_fit(session):
     assert rows_of(found) == [(n, sum(terms) if terms else None) for n, terms in enumerate(sums)]
 
 
+def test_sums_differences_and_magnitudes_keep_all_38_digits(session):
+    chance = random.Random(4)
+    pairs = [(amount(chance, n % 18), amount(chance, 17)) for n in range(1000)]
+    pairs += [(-LARGEST, Decimal(0)), (-LAST_PLACE, LAST_PLACE), (Decimal(0), LARGEST)]
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    given = frame(session, PAIRS, [(-1, None, 1), *rows])
+
+    each = project(given, "n", precise.added("a", "b"), precise.magnitude("a"))
+    net = aggregate(given, ["n"], net=precise.total("a", less="b"))
+
+    assert rows_of(each) == [(-1, None, None), *((n, a + b, abs(a)) for n, a, b in rows)]
+    assert rows_of(net) == [(-1, None), *((n, a - b) for n, a, b in rows)]
+
+
+def test_costs_transfers_holds_and_returns_keep_twenty_places(spark, tmp_path):
+    chance, extracts = random.Random(5), Extracts(tmp_path / "staging", precise.PRECISE)
+    a, b, c = (abs(amount(chance, 17)) for _ in range(3))
+    entry_no = extracts.movement("2024-01-01", a)
+    for number, quantity in enumerate((a, b)):
+        extracts.cost(entry_no, quantity, -c)
+        sent = {"outstanding_quantity": quantity, "quantity_shipped": quantity}
+        extracts.document("transfer", "", f"T{number}", sent | {"quantity_received": c})
+        extracts.document("purchase", "Return Order", f"R{number}", {"quantity": quantity})
+        extracts.add("lot_info", lot_no=f"N{number}", qc_required="True", quantity=quantity)
+        extracts.add("reservation_entry", is_positive="False", source_id="J1", quantity=-quantity)
+    staging = extracts.deliver()
+    expected = {
+        (stock.ledger_entry_costs, "cost_actual"): a + b,
+        (stock.item_ledger_fact, "cost_net"): a + b - 2 * c,
+        (stock.outbound_transfer_quantity, "qty_on_transfer"): a + b,
+        (stock.in_transit_quantity, "qty_in_transit"): a + b - 2 * c,
+        (stock.purchase_return_quantity, "qty_purchase_return"): a + b,
+        (stock.quality_hold_quantity, "qty_quality_hold"): a + b,
+        (stock.reserved_quantity, "qty_reserved"): a + b,
+    }
+
+    def figure(wanted: tuple) -> list[tuple]:
+        job, column = wanted
+        return rows_of(job(spark, staging), column)
+
+    assert in_parallel(spark, figure, expected) == [[(value,)] for value in expected.values()]
+
+
 def test_amounts_that_were_widened_from_four_places_can_be_used(session):
     narrow = frame(session, "a decimal(18,4)", [(0,), ("-2.5",)])
     wide = project(narrow, a=f"CAST(a AS {precise.PRECISE})")
@@ -76,7 +119,7 @@ def test_amounts_that_were_widened_from_four_places_can_be_used(session):
     assert rows_of(wide, precise.total("a")) == [(-2.5,)]
 
 
-@pytest.mark.parametrize("result", [precise.product, precise.total])
+@pytest.mark.parametrize("result", [precise.product, precise.total, precise.added])
 def test_a_nineteenth_whole_digit_fails_the_job(session, result):
     rows = frame(session, PAIRS, [(0, LARGEST, 1 + LAST_PLACE)])
     with pytest.raises(Exception, match="18 whole digits|NUMERIC_VALUE_OUT_OF_RANGE"):
