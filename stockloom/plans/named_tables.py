@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.curated.entities import COMPANY, ENTITIES, LOCATION
+from stockloom.curated.entities import COMPANY, ENTITIES, LOCATION, POS_SALE
 from stockloom.curated.tables import from_warehouse
 from stockloom.curated.units import units_sql
 from stockloom.functions.sql import quoted
@@ -12,6 +12,8 @@ from stockloom.quality.dictionary import data_dictionary
 from stockloom.sources.views import publish_query
 
 UNITS = "companies_and_locations"
+# The till lines again, with the month of their date as a number like 202406, by which Spark prunes.
+TILL_MONTHS, SALE_MONTH = "pos_sale_by_month", "sale_month"
 
 # The result of each load, and the weekly stock history.
 DOCUMENTED = (
@@ -26,7 +28,8 @@ def publish_names(spark: SparkSession, warehouse_dir: str, namespace: str) -> li
 
     This reads no rows and writes nothing to the warehouse, so it is also how a later application
     without a lasting catalog gets the names back. They follow the loads and refreshes that use the
-    same catalog. Columns that a source has gained show once this is called again.
+    same catalog. Columns that a source has gained show once this is called again. If the till's
+    source has a `sale_month` of its own, the one to prune by ends in an underscore.
     """
     tables = dict(from_warehouse(spark, warehouse_dir).stored)
     tables |= {name: gold_table(spark, warehouse_dir, name) for name in SOURCES}
@@ -36,6 +39,12 @@ def publish_names(spark: SparkSession, warehouse_dir: str, namespace: str) -> li
         masters = (f"{quoted(namespace)}.{master.name}" for master in (COMPANY, LOCATION))
         publish_query(spark, namespace, UNITS, units_sql(*masters))
         names.append(UNITS)
+    if POS_SALE.name in names:
+        lines, month = tables[POS_SALE.name], SALE_MONTH
+        while month in map(str.lower, lines.schema.names):
+            month += "_"
+        lines.publish(namespace, TILL_MONTHS, month)
+        names.append(TILL_MONTHS)
     return sorted(names)
 
 

@@ -207,13 +207,20 @@ class BucketedTable:
         earlier = self.through(version).matching(written, self.count_since(version))
         return self._shown(self._joined(earlier, written, self.layout.same_key, "left_semi"))
 
-    def publish(self, namespace: str, name: str) -> None:
-        """Let SQL read the current rows as `namespace.name`. The name follows later batches."""
+    def publish(self, namespace: str, name: str, month_as: str | None = None) -> None:
+        """Let SQL read the current rows as `namespace.name`. The name follows later batches.
+
+        `month_as` names a further column with the month that a row is filed under. A filter on it,
+        or a join to a few months, leaves the rows of all other months unread.
+        """
         self._list_files()
+        columns = list(map(quoted, visible(self.schema.names)))
+        if month_as:
+            columns.append(f"kept.{MONTH} AS {quoted(month_as)}")
         superseded = self.layout.is_superseded
         if self.batches:
             superseded += f" AND other.{self.layout.numbered_by} > {self.batches[0]}"
-        query = f"""SELECT /*+ MERGE(other) */ {listed(map(quoted, visible(self.schema.names)))}
+        query = f"""SELECT /*+ MERGE(other) */ {listed(columns)}
             FROM {self._name} kept LEFT ANTI JOIN {self._name} other ON {superseded}"""
         views.publish_query(self._spark, namespace, name, query)
 

@@ -12,8 +12,9 @@ from stockloom.quality.dictionary import data_dictionary
 from stockloom.sources.stored import StoredTable
 from stockloom.sources.views import FILES_DATABASE
 from tests.support.compare import Collected, Expected
-from tests.support.frames import final_plan, frame, in_order, rows_of
+from tests.support.frames import final_plan, frame, in_order, metric, rows_of
 from tests.support.sessions import with_settings
+from tests.support.warehouses import loaded
 
 
 def test_every_name_shows_its_defined_rows_and_can_be_restored(spark, data_dir, warehouse):
@@ -67,6 +68,31 @@ def test_a_session_that_read_an_empty_table_sees_all_of_its_first_batch(spark, e
     assert reader.table("early.item_ledger").groupBy("entry_no", "company").count().count() == 40
 
 
+def test_a_join_to_a_few_months_opens_only_their_till_lines(spark, extracts, warehouse, tmp_path):
+    session = with_settings(spark, {limits.BUCKETS.setting: "1"})
+    for month in range(1, 13):
+        extracts.sale(f"2023-{month:02d}-15", month, transaction_no=month, line_no=0)
+    extracts.sale("n/a", 1000)
+    # Corrections move one line out of the campaign's months, and one into them.
+    extracts.sale("2023-02-15", 11, transaction_no=11, line_no=0, batch_no=2)
+    extracts.sale("2023-11-15", 100, transaction_no=1, line_no=0, batch_no=2)
+    loaded(session, extracts.deliver(), warehouse, ["pos_sale"])
+    assert publish_names(session, warehouse, "tills") == ["pos_sale", "pos_sale_by_month"]
+    months = [("spring", 202304), ("winter", 202311), ("winter", 202312)]
+    frame(session, "campaign string, month int", months).write.parquet(f"{tmp_path}/campaigns")
+
+    sold = session.sql(f"""
+        SELECT sale_month, -quantity FROM tills.pos_sale_by_month
+        JOIN parquet.`{tmp_path}/campaigns` ON sale_month = month WHERE campaign = 'winter'""")
+
+    # Of 15 till files, the three of those months, and for its keys the two of the later batch.
+    assert sorted(metric(sold, "Scan parquet spark_catalog", "numFiles")) == [2, 3]
+    assert "dynamicpruningexpression(stockloom_month" in final_plan(sold)
+    assert rows_of(sold) == [(202311, 100), (202312, 12)]
+    everything = session.table("tills.pos_sale_by_month").drop("sale_month")
+    assert rows_of(everything) == rows_of(session.table("tills.pos_sale"))
+
+
 def test_the_name_of_a_reporting_table_follows_its_runs(spark, warehouse):
     schema, (monday, tuesday) = "day date, value string", (date(2024, 6, day) for day in (10, 11))
     table, reader = StoredTable(spark, warehouse), spark.newSession()
