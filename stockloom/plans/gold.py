@@ -16,6 +16,7 @@ from stockloom.parallel import in_parallel
 from stockloom.plans.closing_weeks import restate_weeks
 from stockloom.plans.fact_months import store_ledger_fact
 from stockloom.plans.freshness import (
+    AS_OF,
     BUILT_FROM,
     LEDGERS,
     PLACES,
@@ -152,7 +153,7 @@ def origin_of(name: str, dimensions: Dimensions, history_start: date) -> Origin:
     dates = {
         WEEKLY_STOCK: {"first": history_start, "last": as_of},
         WEEKLY_PRICING: {"first": history_start, "last": one_month_after(as_of)},
-        **dict.fromkeys([CURRENT_STOCK, "dim_item_variant"], {"as_of": as_of}),
+        **dict.fromkeys([CURRENT_STOCK, "dim_item_variant"], {AS_OF: as_of}),
     }
     return {
         **dimensions.tables.versions(SOURCES[name]),

@@ -194,7 +194,8 @@ def with_ageing(movements: DataFrame, as_of: date) -> DataFrame:
         labels = [*(f"{prefix} ({band})" for band in bands), never]
         columns[f"{name}_rank"] = f"coalesce(1 + {limits_passed}, {len(labels)})"
         columns[name] = f"elt({name}_rank, {listed(map(literal, labels))})"
-    return derive(movements, **columns)
+    # A label would read a rank that the rows already have in place of the new one.
+    return derive(movements.drop(*columns), **columns)
 
 
 def stock_ageing(item_ledger: DataFrame, as_of: date) -> DataFrame:
