@@ -58,9 +58,7 @@ def active_position(measures: SharedMeasures, from_ledger: Bundle, *attached: Bu
 def available_stock(dimensions: Dimensions) -> DataFrame:
     """The established available quantity of each active stock key, and what it is made of."""
     measures = SharedMeasures(dimensions)
-    return project(
-        active_position(measures, lambda: [measures.on_hand()]),
-        *STOCK_KEY,
+    parts = (
         "qty_on_hand",
         "qty_quality_hold",
         "qty_on_transfer",
@@ -69,6 +67,11 @@ def available_stock(dimensions: Dimensions) -> DataFrame:
         "qty_purchase_return",
         "qty_reserved",
         "qty_in_transit",
+    )
+    return project(
+        active_position(measures, lambda: [measures.on_hand()]),
+        *STOCK_KEY,
+        *(f"{as_total(name)} AS {name}" for name in parts),
         "qty_available",
         "has_stock",
     )

@@ -14,6 +14,7 @@ from stockloom.functions import precise
 from stockloom.operators.relational import aggregate, project
 from stockloom.parallel import in_parallel
 from stockloom.plans.jobs import carry_full_precision
+from stockloom.quality.jobs import stock_cost_reconciliation
 from stockloom.stock import jobs as stock
 from tests.support.compare import Collected, Expected
 from tests.support.extracts import Extracts
@@ -170,6 +171,8 @@ def test_reports_at_four_places_take_the_wider_type_too(spark, data_dir, tmp_pat
         fields = [field.with_type(wide.get(field.type, field.type)) for field in rows.schema]
         pq.write_table(rows.cast(pa.schema(fields)), tmp_path / file.name)
     reports = [stock.current_stock, stock.stock_valuation, stock.overdue_purchases]
+    reports += [stock.weeks_of_cover, stock.available_stock, stock.available_stock_corrected]
+    reports += [stock_cost_reconciliation]
     results = in_parallel(spark, lambda report: Collected(report(spark, str(tmp_path))), reports)
     for report, result in zip(reports, results, strict=True):
         result.assert_equals(Expected(sample).of(report.__name__))
