@@ -71,10 +71,9 @@ class StoredTables(_Lazy[DataFrame]):
 class _ReplayedTables(_Lazy[DataFrame]):
     """Works out each curated table from its staged rows."""
 
-    def __init__(self, spark: SparkSession, staging_dir: str) -> None:
+    def __init__(self, staged: Mapping[str, DataFrame]) -> None:
         super().__init__(lambda name: replay(self.staged(ENTITIES[name]), ENTITIES[name].rule))
-        sources = {entity.source.name: entity.source for entity in ENTITIES.values()}
-        self._staged = _Lazy(lambda name: read_staged(spark, staging_dir, sources[name]), sources)
+        self._staged = staged
 
     def staged(self, entity: Entity) -> DataFrame:
         """All versions of an entity's rows."""
@@ -93,7 +92,14 @@ def from_warehouse(spark: SparkSession, warehouse_dir: str) -> StoredTables:
 
 def from_staging(spark: SparkSession, staging_dir: str) -> Tables:
     """The curated tables as loading every staged batch would leave them, with nothing stored."""
-    return _ReplayedTables(spark, staging_dir)
+    sources = {entity.source.name: entity.source for entity in ENTITIES.values()}
+    staged = _Lazy(lambda name: read_staged(spark, staging_dir, sources[name]), sources)
+    return from_extracts(staged)
+
+
+def from_extracts(staged: Mapping[str, DataFrame]) -> Tables:
+    """As `from_staging`, for staging tables that the caller has opened, by their names."""
+    return _ReplayedTables(staged)
 
 
 def curated_tables(spark: SparkSession, source_dir: str) -> Tables:

@@ -1,6 +1,6 @@
 """Arithmetic on quantities and money. Sums and products are exact; only ratios are doubles."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -66,28 +66,56 @@ class Arithmetic(NamedTuple):
 
     Attributes:
         total: Aggregate: the sum of some terms, perhaps `less` one, over rows that have them all.
+            Each row may count a whole number of `times`.
+        mean: Aggregate: the mean of a few totals, rounded once to two places.
         product: A quantity times a unit cost or price.
         total_value: Aggregate: the sum of such products.
-        added: The sum of two totals.
+        extended: A total quantity times a unit cost or price.
+        added: The sum of some totals of one row, perhaps `less` some others.
         magnitude: A total without its sign.
     """
 
     total: Callable[..., str]
+    mean: Callable[[str], str]
     product: Callable[[str, str], str]
     total_value: Callable[[str], str]
-    added: Callable[[str, str], str]
+    extended: Callable[[str, str], str]
+    added: Callable[..., str]
     magnitude: Callable[[str], str]
 
 
+def _signed_sum(terms: Sequence[str], less: Sequence[str]) -> str:
+    return " + ".join(terms) + "".join(f" - {term}" for term in less)
+
+
+def _weighted_total(*terms: str, less: str | None = None, times: str | None = None) -> str:
+    of_row = _signed_sum(terms, [less] if less else [])
+    return total(f"({of_row}) * ({times})" if times else of_row)
+
+
+def _precise_mean(amount: str) -> str:
+    # A mean is half-way only where its total is a multiple of 0.005, so four places decide it.
+    shortened = precise.first_four_places(precise.total(amount))
+    return to_two_places(f"try_divide({shortened}, int(count({amount})))")
+
+
 FOUR_PLACES = Arithmetic(
-    total=lambda *terms, less=None: total(" + ".join(terms) + (f" - {less}" if less else "")),
+    total=_weighted_total,
+    mean=lambda amount: to_two_places(f"avg({amount})"),
     product=lambda quantity, unit_amount: f"{quantity} * {unit_amount}",
     total_value=lambda value: f"CAST(sum({value}) AS {VALUE})",
-    added=lambda left, right: as_total(f"{left} + {right}"),
+    extended=extended,
+    added=lambda *terms, less=(): as_total(_signed_sum(terms, less)),
     magnitude=lambda amount: f"abs({amount})",
 )
 TWENTY_PLACES = Arithmetic(
-    precise.total, precise.product, precise.total, precise.added, precise.magnitude
+    total=precise.total,
+    mean=_precise_mean,
+    product=precise.product,
+    total_value=precise.total,
+    extended=precise.product,
+    added=precise.added,
+    magnitude=precise.magnitude,
 )
 
 
@@ -100,3 +128,8 @@ def arithmetic_of(rows: DataFrame, *amounts: str) -> Arithmetic:
 def exact_total(rows: DataFrame, amount: str) -> str:
     """Aggregate: the sum of a column, with as many places as it has."""
     return arithmetic_of(rows, amount).total(amount)
+
+
+def negated_total(rows: DataFrame, amount: str) -> str:
+    """Aggregate: minus the `exact_total`. Spark's own minus sign would round to 34 digits."""
+    return arithmetic_of(rows, amount).total(less=amount)

@@ -7,6 +7,8 @@ first and second ten places. Those are added and multiplied exactly, and joined
 A result that needs more than 18 whole digits fails the job, with or without ANSI mode.
 """
 
+from collections.abc import Sequence
+
 from stockloom.functions.sql import literal, none_null
 
 PRECISE = "decimal(38,20)"
@@ -30,11 +32,9 @@ def product(left: str, right: str) -> str:
     return _amount(units, none_null([left, right]))
 
 
-def added(left: str, right: str) -> str:
-    """The sum of two amounts of one row."""
-    whole, high, low = (f"({a} + {b})" for a, b in zip(_limbs(left), _limbs(right), strict=True))
-    units = f"{whole} * {_TWENTY_PLACES} + {high} * {_TEN_PLACES} + {low}"
-    return _amount(units, none_null([left, right]))
+def added(*terms: str, less: Sequence[str] = ()) -> str:
+    """The sum of some amounts of one row, `less` some others; null if any of them is."""
+    return _joined(*_whole_and_fraction(terms, less))
 
 
 def magnitude(amount: str) -> str:
@@ -42,17 +42,39 @@ def magnitude(amount: str) -> str:
     return f"CAST(trim(LEADING '-' FROM string({amount})) AS {PRECISE})"
 
 
-def total(*terms: str, less: str | None = None) -> str:
+def total(*terms: str, less: str | None = None, times: str | None = None) -> str:
     """Aggregate: the sum of the terms, `less` one, over the rows that have them all; else null.
 
-    Whole parts and fractions are summed apart, with room to spare, so the order of the rows cannot
-    make a total overflow that fits in the end.
+    Each row counts a whole number of `times`, which may be negative. Whole parts and fractions are
+    summed apart, with room to spare, so the order of the rows cannot make a total overflow that
+    fits in the end.
     """
+    weight = f" * ({times})" if times else ""
+    parts = _whole_and_fraction(terms, [less] if less else [])
+    return _joined(*(f"sum({part}{weight})" for part in parts))
+
+
+def widened(number: str) -> str:
+    """A number of twenty places or fewer as an amount."""
+    return _checked(f"try_cast({number} AS {PRECISE})", f"{number} IS NOT NULL")
+
+
+def first_four_places(amount: str) -> str:
+    """An amount with its later places cut off, which leaves room to divide it."""
+    whole, high, _ = _limbs(amount)
+    return f"(CAST({whole} * 10000 + {high} div 1000000 AS decimal(22,0)) * 0.0001BD)"
+
+
+def _whole_and_fraction(terms: Sequence[str], less: Sequence[str]) -> tuple[str, str]:
+    """The signed sum of the whole parts, and that of the fractions in units of the last place."""
     limbs = [_limbs(term) for term in terms]
-    if less:
-        limbs.append([f"(-{limb})" for limb in _limbs(less)])
-    wholes = f"sum({' + '.join(whole for whole, _, _ in limbs)})"
-    fractions = f"sum({' + '.join(f'{high} * {_TEN_PLACES} + {low}' for _, high, low in limbs)})"
+    limbs += [[f"(-{limb})" for limb in _limbs(term)] for term in less]
+    wholes = " + ".join(whole for whole, _, _ in limbs)
+    fractions = " + ".join(f"{high} * {_TEN_PLACES} + {low}" for _, high, low in limbs)
+    return f"({wholes})", f"({fractions})"
+
+
+def _joined(wholes: str, fractions: str) -> str:
     whole = f"({wholes} + {fractions} div {_TWENTY_PLACES})"
     # The fraction may have the other sign, and bring a whole part of 10**18 back within range.
     lent = f"int(sign({whole}))"
@@ -69,5 +91,8 @@ def _limbs(amount: str) -> list[str]:
 
 def _amount(units: str, has_value: str) -> str:
     """The amount of that many units of the last place. Only text can shift the point unharmed."""
-    shifted = f"CAST(concat(string({units}), 'E-20') AS {PRECISE})"
-    return f"coalesce({shifted}, if({has_value}, raise_error({_TOO_LARGE}), NULL))"
+    return _checked(f"CAST(concat(string({units}), 'E-20') AS {PRECISE})", has_value)
+
+
+def _checked(amount: str, has_value: str) -> str:
+    return f"coalesce({amount}, if({has_value}, raise_error({_TOO_LARGE}), NULL))"

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from stockloom.functions.dates import end_of_week, start_of_week, week_start
-from stockloom.functions.decimals import to_two_places, total
+from stockloom.functions.decimals import arithmetic_of, negated_total
 from stockloom.functions.sql import literal
 from stockloom.grains import STOCK_KEY, STORE
 from stockloom.operators.relational import aggregate, derive, project
@@ -51,7 +51,7 @@ def trailing_net_sales(located: DataFrame, credit_memos: DataFrame, as_of: date)
             AND line_type = 'Item' AND quantity != 0 AND location_code != ''"""
     )
     both = project(sold, *STOCK_KEY, "quantity").union(project(credited, *STOCK_KEY, "quantity"))
-    return aggregate(both, STOCK_KEY, qty_sold_56_days=total("-quantity"))
+    return aggregate(both, STOCK_KEY, qty_sold_56_days=negated_total(both, "quantity"))
 
 
 def weekly_sales(
@@ -72,7 +72,7 @@ def weekly_sales(
     weeks = aggregate(
         derive(lines, week_start=week_start("day", first_weekday), sales_year=year),
         [*STOCK_KEY, "week_start", "sales_year"],
-        qty_sold=total("-quantity"),
+        qty_sold=negated_total(lines, "quantity"),
     )
     return project(
         weeks,
@@ -96,15 +96,16 @@ def weekly_sales_pivot(weekly: DataFrame, as_of: date, first_weekday: int = MOND
 
     The total, the mean and the number of selling weeks span all the weeks given, shown or not.
     """
+    arithmetic = arithmetic_of(weekly, "qty_sold")
     columns = {
-        f"sold_week_{ago}": total(f"if(week_start = {literal(week)}, qty_sold, 0)")
+        f"sold_week_{ago}": arithmetic.total(f"if(week_start = {literal(week)}, qty_sold, 0)")
         for ago, week in enumerate(recent_weeks(as_of, first_weekday))
     }
     return aggregate(
         weekly,
         STOCK_KEY,
         **columns,
-        sold_total=total("qty_sold"),
-        sold_weekly_avg=to_two_places("avg(qty_sold)"),
+        sold_total=arithmetic.total("qty_sold"),
+        sold_weekly_avg=arithmetic.mean("qty_sold"),
         weeks_with_sales="count_if(qty_sold > 0)",
     )

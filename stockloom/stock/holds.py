@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stockloom.functions.decimals import arithmetic_of, exact_total, total
+from stockloom.functions.decimals import arithmetic_of, exact_total
 from stockloom.functions.sql import literal, over
 from stockloom.grains import LOCATION, STOCK_KEY, STORE, TILL_LINE, TILL_SLOT
 from stockloom.operators.joins import exclude_not_in, join_within, lookup
@@ -87,4 +87,5 @@ def at_same_code(lines: DataFrame, locations: DataFrame) -> DataFrame:
 def unposted_quantity(located: DataFrame) -> DataFrame:
     """The signed unposted quantity of till lines that have `times_unposted` and a location."""
     unposted = located.where("times_unposted > 0")
-    return aggregate(unposted, STOCK_KEY, qty_unposted=total("quantity * times_unposted"))
+    counted = arithmetic_of(unposted, "quantity").total("quantity", times="times_unposted")
+    return aggregate(unposted, STOCK_KEY, qty_unposted=counted)

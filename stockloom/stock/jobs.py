@@ -43,6 +43,14 @@ def current_stock_corrected(
     return publish(mart.current_stock(dimensions, CORRECTED), "current_stock_corrected")
 
 
+def current_stock_precise(
+    spark: SparkSession, source_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The stock mart with all twenty decimal places of the source, for reconciling with it."""
+    dimensions = Dimensions(curated_tables(spark, source_dir), as_of)
+    return publish(mart.current_stock_precise(dimensions), "current_stock_precise")
+
+
 def current_stock_detail(
     spark: SparkSession,
     source_dir: str,

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stockloom.functions.dates import dated_between, days_since, parse_date, week_start, weeks_since
-from stockloom.functions.decimals import FOUR_PLACES, Arithmetic, arithmetic_of, exact_total, total
+from stockloom.functions.decimals import arithmetic_of, exact_total, total
 from stockloom.functions.sql import any_of, is_in, listed, literal, none_null
 from stockloom.grains import ENTRY, STOCK_KEY
 from stockloom.operators.joins import join_within
@@ -73,7 +73,8 @@ _AGEING_COLUMNS = tuple(name for label in _AGEINGS for name in (label, f"{label}
 _COSTS = ("cost_actual", "cost_expected")
 
 
-def _balances(arithmetic: Arithmetic) -> dict[str, str]:
+def _balances(entries: DataFrame) -> dict[str, str]:
+    arithmetic = arithmetic_of(entries, "quantity", "remaining_quantity", *_COSTS)
     return {
         "qty_on_hand": arithmetic.total("quantity"),
         "qty_remaining": arithmetic.total("remaining_quantity"),
@@ -82,15 +83,16 @@ def _balances(arithmetic: Arithmetic) -> dict[str, str]:
     }
 
 
-_BALANCES = _balances(FOUR_PLACES)
-_MOVEMENTS = {
-    "first_receipt_date": "min(day) FILTER (WHERE quantity > 0)",
-    "last_receipt_date": f"max(day) FILTER (WHERE {_DATED_RECEIPT})",
-    "last_sold_date": f"max(day) FILTER (WHERE {_DATED_SALE})",
-    "last_transfer_date": f"max(day) FILTER (WHERE {_TRANSFER_OUT})",
-    "qty_received": total(f"if({_COUNTED_RECEIPT}, quantity, NULL)"),
-    "qty_sold": total(f"if({IS_SALE}, -quantity, NULL)"),
-}
+def _movements(entries: DataFrame) -> dict[str, str]:
+    arithmetic = arithmetic_of(entries, "quantity")
+    return {
+        "first_receipt_date": "min(day) FILTER (WHERE quantity > 0)",
+        "last_receipt_date": f"max(day) FILTER (WHERE {_DATED_RECEIPT})",
+        "last_sold_date": f"max(day) FILTER (WHERE {_DATED_SALE})",
+        "last_transfer_date": f"max(day) FILTER (WHERE {_TRANSFER_OUT})",
+        "qty_received": arithmetic.total(f"if({_COUNTED_RECEIPT}, quantity, NULL)"),
+        "qty_sold": arithmetic.total(less=f"if({IS_SALE}, quantity, NULL)"),
+    }
 
 
 def dated_entries(item_ledger: DataFrame, last: date | None = None) -> DataFrame:
@@ -118,8 +120,8 @@ def costs_by_entry(value_entry: DataFrame) -> DataFrame:
 
 
 def quantity_on_hand(item_ledger: DataFrame) -> DataFrame:
-    """The quantity per stock key, for those who need no costs."""
-    return aggregate(item_ledger, STOCK_KEY, qty_on_hand=_BALANCES["qty_on_hand"])
+    """The quantity per stock key at four places, for those who need no costs."""
+    return aggregate(item_ledger, STOCK_KEY, qty_on_hand=total("quantity"))
 
 
 def stock_on_hand(item_ledger: DataFrame, value_entry: DataFrame) -> DataFrame:
@@ -130,20 +132,19 @@ def stock_on_hand(item_ledger: DataFrame, value_entry: DataFrame) -> DataFrame:
     so have all the sums.
     """
     entries = _with_own_costs(item_ledger, value_entry)
-    arithmetic = arithmetic_of(entries, "quantity", "remaining_quantity", *_COSTS)
-    return aggregate(entries, STOCK_KEY, **_balances(arithmetic))
+    return aggregate(entries, STOCK_KEY, **_balances(entries))
 
 
 def movement_history(item_ledger: DataFrame, as_of: date) -> DataFrame:
     """Per stock key, when it was received, sold and sent away, and its lifetime quantities."""
     entries = derive(item_ledger, day=parse_date("posting_date"))
-    return with_recency(aggregate(entries, STOCK_KEY, **_MOVEMENTS), as_of)
+    return with_recency(aggregate(entries, STOCK_KEY, **_movements(entries)), as_of)
 
 
 def ledger_summary(item_ledger: DataFrame, value_entry: DataFrame) -> DataFrame:
     """`stock_on_hand` with the dates and quantities of `movement_history`, from one scan."""
-    entries = derive(item_ledger, day=parse_date("posting_date"))
-    return aggregate(_with_own_costs(entries, value_entry), STOCK_KEY, **_BALANCES, **_MOVEMENTS)
+    entries = _with_own_costs(derive(item_ledger, day=parse_date("posting_date")), value_entry)
+    return aggregate(entries, STOCK_KEY, **_balances(entries), **_movements(entries))
 
 
 def weekly_summary(item_ledger: DataFrame, value_entry: DataFrame, first_week: date) -> DataFrame:
@@ -155,7 +156,7 @@ def weekly_summary(item_ledger: DataFrame, value_entry: DataFrame, first_week: d
     entries = derive(_with_own_costs(item_ledger, value_entry), day=parse_date("posting_date"))
     week = f"greatest({week_start('day', first_week.weekday())}, {literal(first_week)})"
     weeks = derive(entries, posting_date=f"if(day IS NULL, NULL, string({week}))")
-    summary = aggregate(weeks, [*STOCK_KEY, "posting_date"], **_BALANCES, **_MOVEMENTS)
+    summary = aggregate(weeks, [*STOCK_KEY, "posting_date"], **_balances(weeks) | _movements(weeks))
     return derive(summary, quantity="qty_on_hand")
 
 
@@ -165,9 +166,10 @@ def summary_of_weeks(weeks: DataFrame) -> DataFrame:
     def combined(name: str) -> str:
         if name.endswith("_date"):
             return f"min({name})" if name.startswith("first_") else f"max({name})"
-        return total(name)
+        return exact_total(weeks, name)
 
-    return aggregate(weeks, STOCK_KEY, **{name: combined(name) for name in _BALANCES | _MOVEMENTS})
+    measures = weeks.drop(*STOCK_KEY, "posting_date", "quantity").columns
+    return aggregate(weeks, STOCK_KEY, **{name: combined(name) for name in measures})
 
 
 def with_recency(movements: DataFrame, as_of: date, first_weekday: int = MONDAY) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stockloom.curated.tables import till_lines_since
 from stockloom.dimensions.conformed import Dimensions
 from stockloom.functions.dates import dated_between
-from stockloom.functions.decimals import total
+from stockloom.functions.decimals import exact_total
 from stockloom.grains import STORE
 from stockloom.operators.relational import aggregate, derive
 from stockloom.parallel import shared_property
@@ -163,7 +163,7 @@ class SharedMeasures(Measures):
         lines = derive(super()._counted_lines, sale_date=f"if({is_recent}, sale_date, NULL)")
         needed = lines.where("times_unposted > 0 OR sale_date IS NOT NULL")
         grain = [*STORE, "item_no", "variant_code", "sale_date", "times_unposted"]
-        return materialize(aggregate(needed, grain, quantity=total("quantity")))
+        return materialize(aggregate(needed, grain, quantity=exact_total(needed, "quantity")))
 
     @property
     def _recent_lines(self) -> DataFrame:

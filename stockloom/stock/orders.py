@@ -34,7 +34,8 @@ def outbound_transfer_quantity(transfer_lines: DataFrame) -> DataFrame:
 
 def unshipped_inbound_lines(transfer_lines: DataFrame) -> DataFrame:
     """Each original line of released `transfers` that is not shipped in full, in whole units."""
-    unshipped = "quantity - quantity_shipped"
+    arithmetic = arithmetic_of(transfer_lines, "quantity", "quantity_shipped")
+    unshipped = arithmetic.added("quantity", less=["quantity_shipped"])
     return project(
         transfer_lines.where(f"{IS_RELEASED} AND derived_from_line_no = 0 AND {unshipped} != 0"),
         "company",
@@ -85,14 +86,15 @@ def open_sales_quantity(
     items = aggregate(
         lines.where("line_type = 'Item'"),
         [*on, "item_no", "variant_code"],
-        outstanding="sum(outstanding_quantity)",
+        outstanding=exact_total(lines, "outstanding_quantity"),
     )
-    counted = derive(lookup(items, documents, on, "inner"), counted="outstanding * versions")
+    arithmetic = arithmetic_of(items, "outstanding")
+    signed_versions = "if(document_type = 'Return Order', -versions, versions)"
     open_quantity = aggregate(
-        counted,
+        lookup(items, documents, on, "inner"),
         STOCK_KEY,
-        qty_on_sales_order=total("if(document_type = 'Return Order', -counted, counted)"),
-        before_netting="sum(counted)",
+        qty_on_sales_order=arithmetic.total("outstanding", times=signed_versions),
+        before_netting=arithmetic.total("outstanding", times="versions"),
     )
     return open_quantity.where("before_netting != 0").drop("before_netting")
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stockloom.dimensions.conformed import Dimensions
-from stockloom.functions.decimals import as_total, or_zero
+from stockloom.functions.decimals import arithmetic_of, as_total, or_zero
 from stockloom.functions.sql import any_of, none_null
 from stockloom.grains import STOCK_KEY
 from stockloom.operators.relational import derive, project, side_by_side, stack
@@ -43,10 +43,12 @@ def active_position(measures: SharedMeasures, from_ledger: Bundle, *attached: Bu
     neither list a key nor make it active.
     """
     combined = side_by_side(_computed_measures(measures, from_ledger, *attached), STOCK_KEY)
+    owned = ("qty_on_hand", "qty_in_transit")
+    stock = arithmetic_of(combined, *owned).added(*map(or_zero, owned))
     position = derive(
         combined.where(none_null(STOCK_KEY)),
-        qty_available=_available_quantity(measures.corrections),
-        has_stock=f"if({or_zero('qty_on_hand')} + {or_zero('qty_in_transit')} != 0, 'YES', 'NO')",
+        qty_available=_available_quantity(combined, measures.corrections),
+        has_stock=f"if({stock} != 0, 'YES', 'NO')",
     )
     if not measures.corrections.every_key:
         balances = ("qty_available", "qty_on_hand", "qty_remaining", "cost_total")
@@ -67,12 +69,12 @@ def available_stock(dimensions: Dimensions) -> DataFrame:
         "qty_purchase_return",
         "qty_reserved",
         "qty_in_transit",
+        "qty_available",
     )
     return project(
         active_position(measures, lambda: [measures.on_hand()]),
         *STOCK_KEY,
         *(f"{as_total(name)} AS {name}" for name in parts),
-        "qty_available",
         "has_stock",
     )
 
@@ -90,11 +92,12 @@ def available_stock_corrected(dimensions: Dimensions) -> DataFrame:
         measures.reserved(),
     ]
     any_part = any_of(f"{name} != 0" for name in _AVAILABILITY_SIGNS)
+    combined = side_by_side(parts, STOCK_KEY)
     return project(
-        side_by_side(parts, STOCK_KEY).where(f"{none_null(STOCK_KEY)} AND {any_part}"),
+        combined.where(f"{none_null(STOCK_KEY)} AND {any_part}"),
         *STOCK_KEY,
         **{name: as_total(or_zero(name)) for name in _AVAILABILITY_SIGNS},
-        qty_available=_available_quantity(CORRECTED),
+        qty_available=as_total(_available_quantity(combined, CORRECTED)),
     )
 
 
@@ -139,8 +142,9 @@ def _computed_measures(
     return [*computed, held]
 
 
-def _available_quantity(corrections: Corrections) -> str:
+def _available_quantity(parts: DataFrame, corrections: Corrections) -> str:
     signs = dict(_AVAILABILITY_SIGNS)
     if corrections.subtract_purchase_returns:
         signs["qty_purchase_return"] = "-"
-    return as_total(" ".join(f"{sign} {or_zero(name)}" for name, sign in signs.items()))
+    plus, minus = ([or_zero(name) for name in signs if signs[name] == sign] for sign in "+-")
+    return arithmetic_of(parts, *signs).added(*plus, less=minus)

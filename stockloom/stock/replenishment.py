@@ -27,7 +27,7 @@ def weeks_of_cover(
     selling = project(
         measures.where(f"qty_sold_56_days > 0 AND {none_null(STOCK_KEY)}"),
         *STOCK_KEY,
-        "qty_sold_56_days",
+        qty_sold_56_days=as_total("qty_sold_56_days"),
         qty_on_hand=as_total(or_zero("qty_on_hand")),
         qty_inbound=as_total(f"{or_zero('qty_in_transit')} + {or_zero('qty_on_order')}"),
     )
