@@ -4,6 +4,7 @@ The neighbour graph of a sample is cut into equal parts that share few edges, an
 learns to tell the parts from the vectors (Dong, Indyk, Razenshteyn and Wagner, 2020).
 """
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +47,17 @@ class Router:
         router._train(units, parts[neighbours], dice)
         return router
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "Router":
+        """The router that `to_bytes` wrote."""
+        return cls(**np.load(io.BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        """The weights, to be kept in a column."""
+        stored = io.BytesIO()
+        np.savez(stored, **vars(self))
+        return stored.getvalue()
+
     @property
     def dimensions(self) -> int:
         """The length of the vectors."""

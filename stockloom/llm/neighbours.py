@@ -3,22 +3,28 @@
 A router that is fitted on a sample files every vector in one cell, and sends each query to its
 most probable cells, where candidates are ranked by their exact cosine. How many cells a query must
 visit depends on the data, so it is measured against brute force and not guessed.
+
+One sample can teach only so many cells. Where a table needs more, each cell is divided into parts
+by a router of its own. Those routers are fitted in tasks and stay in a table.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from stockloom.llm.corpus import bounded_sample
+from stockloom.llm.corpus import OVERSAMPLING, bounded_sample, broadcast_if_few, lottery
 from stockloom.llm.learned_partitions import Router
 from stockloom.llm.tasks import Chunks, Columns, map_chunks
 from stockloom.operators.relational import (
+    aggregate,
     derive,
     first_per_key,
     project,
@@ -32,7 +38,10 @@ _log = logging.getLogger(__name__)
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _NEAREST_FIRST = ["score DESC", "vec_id"]
+_PLACE = ["cell", "part"]
+_ROW = "vec_id bigint, vector array<double>, cell int"
 _SAMPLE_ROWS_PER_CELL = 16
+_SHARD_ROWS = 4096
 _QUERY_BLOCK = 128
 # Cosines from a matrix product are off by far less than this.
 _ROUNDING = 1e-12
@@ -40,7 +49,7 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Every usable vector with its cell. Without any, there is no router.
+    """Every usable vector with its cell and its part of that. Without any, there is no router.
 
     Tables of vectors have an integer `vec_id` and an array `embedding`. A row takes no part if its
     id is null, or its vector is null, zero, or holds a null or non-finite number. An index is for
@@ -49,12 +58,17 @@ class NeighbourIndex:
 
     rows: DataFrame
     router: Router | None = None
+    # Each `cell` with its own `router` and the rows of each part as `sizes`, if cells are divided.
+    cell_routers: DataFrame | None = None
 
     @classmethod
-    def build(cls, vectors: DataFrame, sample_rows: int = 16_384) -> "NeighbourIndex":
-        """Fit the router on at most `sample_rows` vectors, drawn by a hash, and index all of them.
+    def build(
+        cls, vectors: DataFrame, sample_rows: int = 16_384, parts: int | None = None
+    ) -> "NeighbourIndex":
+        """Fit each router on at most `sample_rows` vectors, drawn by a hash, and index all vectors.
 
-        The cells number about the square root of the rows, as far as the sample can teach them.
+        The index has up to `parts` parts in all, by default the square root of the rows. A router
+        tells apart one place per 16 vectors of its sample, so the two levels reach a million parts.
         Vectors of several lengths raise `ValueError`.
         """
         usable = _usable(vectors)
@@ -67,16 +81,19 @@ class NeighbourIndex:
         # Copies of one vector would otherwise fill the sample and be cut apart by the partition.
         distinct = usable.select("vector").distinct()
         sample = _matrix(bounded_sample(distinct, sample_rows, "vector").toArrow(), dimensions)
-        cells = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_CELL))
-        router = Router.fit(_units(sample), depth=cells.bit_length() - 1)
+        parts = parts or math.isqrt(count)
+        router = _fitted(sample, parts)
 
         def file(chunks: Chunks) -> Iterator[Columns]:
             for chunk in chunks:
                 cell = router.best_cells(_units(_matrix(chunk, dimensions)))
                 yield {"vec_id": chunk["vec_id"], "vector": chunk["vector"], "cell": cell}
 
-        rows = map_chunks(usable, file, "vec_id bigint, vector array<double>, cell int")
-        return cls(materialize(rows), router)
+        rows, per_cell = materialize(map_chunks(usable, file, _ROW)), parts // router.cells
+        if count <= sample_rows or per_cell < 2:
+            return cls(derive(rows, part="0"), router)
+        rows, cell_routers = _divided(rows, dimensions, per_cell, sample_rows)
+        return cls(rows, router, cell_routers)
 
     def search(
         self,
@@ -93,7 +110,7 @@ class NeighbourIndex:
         that share an id, the least vector is used.
 
         Queries visit the fewest cells with which a sample of `trial_queries` of them finds the
-        share `recall` of its true neighbours. A crowded or much visited cell is cut into tiles of
+        share `recall` of its true neighbours. A crowded or much visited part is cut into tiles of
         about `tile_rows` vectors by as many queries.
         """
         if self.router is None:
@@ -102,19 +119,16 @@ class NeighbourIndex:
         usable = _usable(queries).where(f"size(vector) = {dimensions}")
         queries = materialize(first_per_key(usable, ["vec_id"], ["vector"]))
         trial = bounded_sample(queries, trial_queries, "vec_id").toArrow()
-        cell_rows = self._rows_per_cell(self.rows)
-        visits = self._route(queries, self._probes(trial, k, recall), cell_rows, k)
+        visits = self._visits(queries, trial, k, recall)
 
         def rerank(asked: pa.Table, filed: pa.Table) -> pa.Table:
             query, row, scores = _nearest(asked, filed, dimensions, k)
             found = asked["vec_id"].take(query), filed["vec_id"].take(row), scores
             return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-        shares = {
-            "shard": np.ceil(cell_rows / tile_rows),
-            "block": np.ceil(self._rows_per_cell(visits) / tile_rows),
-        }
-        tile = ["cell", *shares]
+        shards = _shares(self.rows, _PLACE, shard=tile_rows)
+        shares = _few(shards.join(_shares(visits, _PLACE, block=tile_rows), _PLACE))
+        tile = [*_PLACE, "shard", "block"]
         asked = spread(_tiled(visits, shares, "block", "shard"), tile).groupBy(*tile)
         filed = spread(_tiled(self.rows, shares, "shard", "block"), tile).groupBy(*tile)
         found = asked.cogroup(filed).applyInArrow(
@@ -123,40 +137,52 @@ class NeighbourIndex:
         ranked = top_per_key(found, ["query_id"], _NEAREST_FIRST, k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
-    def _rows_per_cell(self, rows: DataFrame) -> np.ndarray:
-        counts = dict(rows.groupBy("cell").count().collect())
-        return np.array([counts.get(cell, 0) for cell in range(self.router.cells)])
+    def _visits(self, queries: DataFrame, trial: pa.Table, k: int, recall: float) -> DataFrame:
+        """A row per query and part to search. With two levels, each may lose half of the misses."""
+        truth, router = self._true_places(trial, k), self.router
+        if self.cell_routers is not None:
+            recall = (1 + recall) / 2
+        cells = self._route(queries, _probes(_turns(router, truth, "cell"), recall, "cells"), k)
+        if self.cell_routers is None:
+            return derive(cells, part="0")
+
+        def rank(hits: pa.Table, own: Router, sizes: np.ndarray) -> Columns:
+            return {"turn": _turns(own, hits, "part")}
+
+        hits = queries.sparkSession.createDataFrame(truth)
+        turns = _by_cell(hits, self.cell_routers, rank, "turn bigint").toArrow()["turn"]
+        probes = _probes(turns.to_numpy(), recall, "parts of a cell")
+
+        def route(asked: pa.Table, own: Router, sizes: np.ndarray) -> Columns:
+            return _columns(asked, parts=_places_to_visit(own, asked, probes, sizes, k))
+
+        routed = _by_cell(cells, self.cell_routers, route, f"{_ROW}, parts array<int>")
+        return project(materialize(routed), "vec_id", "vector", "cell", part="explode(parts)")
 
-    def _probes(self, trial: pa.Table, k: int, recall: float) -> int:
-        """How many cells the trial queries must visit, judged by brute force over all rows."""
+    def _true_places(self, trial: pa.Table, k: int) -> pa.Table:
+        """Each trial query beside the place of each true neighbour, by brute force."""
         dimensions = self.router.dimensions
 
         def scan(chunks: Chunks) -> Iterator[Columns]:
             for chunk in chunks:
                 query, row, scores = _nearest(trial, chunk, dimensions, k)
-                hits = {name: chunk[name].take(row) for name in ("vec_id", "cell")}
+                hits = {name: chunk[name].take(row) for name in ("vec_id", *_PLACE)}
                 yield {"query": query, "score": scores, **hits}
 
-        found = map_chunks(self.rows, scan, "query bigint, score double, vec_id bigint, cell int")
+        schema = "query bigint, score double, vec_id bigint, cell int, part int"
+        found = map_chunks(self.rows, scan, schema)
         truth = top_per_key(found, ["query"], _NEAREST_FIRST, k, "rank").toArrow()
-        if not truth.num_rows:
-            return 1
-        turns = self.router.ranked_cells(_units(_matrix(trial, dimensions))).argsort(axis=1) + 1
-        needed = turns[truth["query"].to_numpy(), truth["cell"].to_numpy()]
-        probes = int(np.quantile(needed, recall, method="higher"))
-        reached = (needed <= probes).mean()
-        _log.info("probing %d of %d cells gives recall %.3f", probes, self.router.cells, reached)
-        return probes
-
-    def _route(self, queries: DataFrame, probes: int, cell_rows: np.ndarray, k: int) -> DataFrame:
-        """A row per query and cell to visit: its `probes` best, and more until they hold enough."""
+        asked = trial.take(truth["query"])
+        return asked.append_column("cell", truth["cell"]).append_column("part", truth["part"])
+
+    def _route(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
+        """A row per query and cell to visit."""
         router = self.router
+        sizes = _sizes(self.rows.groupBy("cell").count().collect(), router)
 
         def work(chunks: Chunks) -> Iterator[Columns]:
             for chunk in chunks:
-                ranked = router.ranked_cells(_units(_matrix(chunk, router.dimensions)))
-                counts = np.maximum((cell_rows[ranked].cumsum(axis=1) <= k).sum(axis=1) + 1, probes)
-                cells = [order[:count] for order, count in zip(ranked, counts, strict=True)]
+                cells = _places_to_visit(router, chunk, probes, sizes, k)
                 yield {"vec_id": chunk["vec_id"], "vector": chunk["vector"], "cells": cells}
 
         routed = map_chunks(queries, work, "vec_id bigint, vector array<double>, cells array<int>")
@@ -185,14 +211,114 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
 
-def _tiled(rows: DataFrame, shares: dict[str, np.ndarray], own: str, other: str) -> DataFrame:
-    """Deal each cell's rows into its `own` shares, and repeat them for each of the `other`."""
-    count = {
-        name: f"array({', '.join(str(max(int(share), 1)) for share in by_cell)})[cell]"
-        for name, by_cell in shares.items()
-    }
-    dealt = derive(rows, **{own: f"int(pmod(xxhash64(vec_id, vector), {count[own]}))"})
-    return derive(dealt, **{other: f"explode(sequence(0, {count[other]} - 1))"})
+def _fitted(sample: np.ndarray, places: int) -> Router:
+    """A router of up to that many places, as far as the sample can teach them."""
+    taught = max(1, min(places, len(sample) // _SAMPLE_ROWS_PER_CELL))
+    return Router.fit(_units(sample), depth=taught.bit_length() - 1)
+
+
+def _divided(
+    rows: DataFrame, dimensions: int, parts: int, sample_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their part of their cell, and the table of the routers that chose it."""
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        router = _fitted(_matrix(drawn.sort_by("ticket")[:sample_rows], dimensions), parts)
+        return pa.table({"cell": drawn["cell"][:1], "router": [router.to_bytes()]})
+
+    def file(filed: pa.Table, own: Router, sizes: np.ndarray) -> Columns:
+        return _columns(filed, part=own.best_cells(_units(_matrix(filed, dimensions))))
+
+    distinct = materialize(rows.select("cell", "vector").distinct())
+    chances = aggregate(distinct, ["cell"], chance=f"{OVERSAMPLING * sample_rows}D / count(*)")
+    tickets = distinct.withColumn("ticket", lottery("vector")).join(_few(chances), "cell")
+    drawn = spread(tickets.where("ticket < chance"), ["cell"])
+    routers = materialize(drawn.groupBy("cell").applyInArrow(fit, "cell int, router binary"))
+    unfilled = derive(routers, sizes="CAST(map() AS map<int, bigint>)")
+    filed = materialize(_by_cell(rows, unfilled, file, f"{_ROW}, part int"))
+    counts = aggregate(filed, _PLACE, held="count(*)")
+    sizes = aggregate(counts, ["cell"], sizes="map_from_entries(collect_list(struct(part, held)))")
+    return filed, materialize(routers.join(sizes, "cell"))
+
+
+def _by_cell(
+    rows: DataFrame,
+    cell_routers: DataFrame,
+    work: Callable[[pa.Table, Router, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """Hand `work` each cell's rows in bounded shards, with its router and its parts' sizes."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(shard: pa.Table, stored: pa.Table) -> pa.Table:
+        if not shard.num_rows:
+            return layout.empty_table()
+        router = Router.from_bytes(stored["router"][0].as_py())
+        return pa.table(work(shard, router, _sizes(stored["sizes"][0].as_py(), router)), layout)
+
+    shares, key = _few(_shares(rows, ["cell"], shard=_SHARD_ROWS)), ["cell", "shard"]
+    dealt = spread(_dealt(rows.join(shares, "cell"), "shard"), key)
+    copies = spread(_repeated(cell_routers.join(shares, "cell"), "shard"), key)
+    return dealt.groupBy(*key).cogroup(copies.groupBy(*key)).applyInArrow(run, schema)
+
+
+def _columns(rows: pa.Table, **added: np.ndarray | list[np.ndarray]) -> Columns:
+    return {name: rows[name] for name in ("vec_id", "vector", "cell")} | added
+
+
+def _sizes(counts: list[tuple[int, int]], router: Router) -> np.ndarray:
+    held = dict(counts)
+    return np.array([held.get(place, 0) for place in range(router.cells)])
+
+
+def _turns(router: Router, hits: pa.Table, place: str) -> np.ndarray:
+    """After how many probes each query comes to the place in the named column."""
+    turns = router.ranked_cells(_units(_matrix(hits, router.dimensions))).argsort(axis=1) + 1
+    return turns[np.arange(len(hits)), hits[place].to_numpy()]
+
+
+def _probes(turns: np.ndarray, recall: float, places: str) -> int:
+    """The fewest probes that come to the share `recall` of the true neighbours."""
+    if not len(turns):
+        return 1
+    probes = int(np.quantile(turns, recall, method="higher"))
+    _log.info("probing %d %s gives recall %.3f", probes, places, (turns <= probes).mean())
+    return probes
+
+
+def _places_to_visit(
+    router: Router, queries: pa.Table | pa.RecordBatch, probes: int, sizes: np.ndarray, k: int
+) -> list[np.ndarray]:
+    """Each query's `probes` best places, and more until they hold over `k` rows."""
+    ranked = router.ranked_cells(_units(_matrix(queries, router.dimensions)))
+    counts = np.maximum((sizes[ranked].cumsum(axis=1) <= k).sum(axis=1) + 1, probes)
+    return [order[:count] for order, count in zip(ranked, counts, strict=True)]
+
+
+def _shares(rows: DataFrame, keys: list[str], **sizes: int) -> DataFrame:
+    """Per key and keyword, into how many shares of that size the key's rows must be dealt."""
+    counts = {name: f"int(ceil(count(*) / {size}))" for name, size in sizes.items()}
+    return aggregate(rows, keys, **counts)
+
+
+def _few(rows: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    return broadcast_if_few(stored, stored.count())
+
+
+def _dealt(rows: DataFrame, shares: str) -> DataFrame:
+    """Replace a number of shares by the one share that each row falls in."""
+    return derive(rows, **{shares: f"int(pmod(xxhash64(vec_id, vector), {shares}))"})
+
+
+def _repeated(rows: DataFrame, shares: str) -> DataFrame:
+    """Replace a number of shares by a row for each of them."""
+    return derive(rows, **{shares: f"explode(sequence(0, {shares} - 1))"})
+
+
+def _tiled(rows: DataFrame, shares: DataFrame, own: str, other: str) -> DataFrame:
+    """Deal each part's rows into its `own` shares, and repeat them for each of the `other`."""
+    return _repeated(_dealt(rows.join(shares, _PLACE), own), other)
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:

@@ -91,3 +91,43 @@ def test_parts_are_equal_keep_neighbours_together_and_can_be_learned():
     assert (parts[graph] == parts[:, None]).mean() > 0.75
     assert (cells[graph] == cells[:, None]).mean() > 0.7
     assert np.bincount(cells).max() < 170
+
+
+def stored_vectors(spark, tmp_path, matrix: np.ndarray):
+    table = pa.table({"vec_id": np.arange(len(matrix)), "embedding": list(matrix)})
+    return jobs.read_table(spark, folder_of(tmp_path, embeddings=table), "embeddings")
+
+
+def test_routers_per_cell_make_more_parts_than_one_sample_can_teach(spark, tmp_path, caplog):
+    dice, count = np.random.default_rng(0), 2**16
+    centres = dice.standard_normal((count // 32, 16))
+    matrix = np.repeat(centres, 32, axis=0) + 0.05 * dice.standard_normal((count, 16))
+    vectors = stored_vectors(spark, tmp_path, matrix)
+    caplog.set_level("INFO", NeighbourIndex.__module__)
+
+    index = NeighbourIndex.build(vectors, sample_rows=1024, parts=2048)
+    found = index.search(vectors.where("vec_id % 100 = 0"), trial_queries=200).collect()
+
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = {query: np.argsort(-units @ units[query])[1:6] for query in range(0, count, 100)}
+    cells, parts = (record.args[0] for record in caplog.records if "probing" in record.msg)
+    places = index.rows.groupBy("cell", "part").count().collect()
+    assert sum(place["count"] for place in places) == count
+    assert index.router.cells == 64 < 1024 < len(places)
+    assert len(found) == 5 * len(nearest)
+    assert np.mean([row.vec_id in nearest[row.query_id] for row in found]) >= 0.9
+    assert cells * parts < len(places) / 50
+
+
+def test_a_divided_index_takes_a_crowd_of_copies_and_fills_every_answer(spark, tmp_path):
+    matrix = np.random.default_rng(1).standard_normal((600, 4))
+    matrix[:200] = matrix[0]
+    vectors = stored_vectors(spark, tmp_path, matrix)
+
+    index = NeighbourIndex.build(vectors, sample_rows=64)
+    found = index.search(vectors.where("vec_id % 50 = 0"), k=40, tile_rows=64).collect()
+
+    assert index.cell_routers is not None
+    assert len({(row.query_id, row.vec_id) for row in found}) == len(found) == 12 * 40
+    assert sorted(row.vec_id for row in found if row.query_id == 0) == list(range(1, 41))
+    assert index.search(vectors.limit(0)).isEmpty()
