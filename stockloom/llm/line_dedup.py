@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 from stockloom.llm.corpus import broadcast_if_few, carrying, computed_once, ids_and_texts
 from stockloom.llm.cuckoo import CuckooFilter
 from stockloom.llm.tasks import Chunks, Columns, as_bytes, map_chunks, prepare_workers
-from stockloom.operators.joins import lookup
+from stockloom.operators.joins import lookup, narrow_to_keys
 from stockloom.operators.relational import aggregate, derive, project, stack
 from stockloom.sources.folders import Folder
 from stockloom.sources.scratch import materialize
@@ -44,7 +44,10 @@ class LineIndex:
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
     and with A-Z lower-cased. A key of at least `min_length` code points is repeated if it occurs
     in at least `min_documents` documents. Rows that share a `doc_id`, even a null one, are one
-    document, so inserting a row again changes nothing.
+    document, so inserting a row again changes nothing. Nor does an empty table.
+
+    An update scans the exact tables, but shuffles only the rows of its own documents and lines,
+    and those of any shard whose filter has to be built anew.
     """
 
     references: DataFrame
@@ -95,18 +98,20 @@ class LineIndex:
                 rows, _, high, low = _line_keys(chunk["text"], min_length)
                 yield {"doc_id": chunk["doc_id"].take(rows), "high": high, "low": low}
 
-        found = map_chunks(ids_and_texts(docs), work, _TABLES["references"])
-        added = materialize(found.subtract(self.references))
+        docs = ids_and_texts(docs)
+        found = map_chunks(docs, work, _TABLES["references"])
+        added = materialize(found.subtract(self._narrowed(self.references, docs, ["doc_id"])))
         return replace(self._counted(added, 1), references=self.references.unionByName(added))
 
     def delete(self, docs: DataFrame) -> "LineIndex":
         """Forget the documents with the given `doc_id`s. Their text is not needed."""
         ids = materialize(project(docs, doc_id="bigint(doc_id)").distinct())
+        ids = broadcast_if_few(ids, ids.count())
         removed, kept = (
             lookup(self.references, ids, ["doc_id"], how, nulls_match=True)
             for how in ("left_semi", "left_anti")
         )
-        return replace(self._counted(removed, -1), references=kept)
+        return replace(self._counted(materialize(removed), -1), references=kept)
 
     def repeated_keys(self) -> DataFrame:
         """The hash of each repeated key, with the number of `documents` that hold it."""
@@ -146,15 +151,19 @@ class LineIndex:
     def _totals(self) -> DataFrame:
         return aggregate(self.counts, _KEY, documents="sum(documents)")
 
+    def _narrowed(self, table: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+        """One of the exact tables, without most rows that match none of `wanted`."""
+        never_filled = self.shards == 0
+        return table if never_filled else narrow_to_keys(table, wanted, on, wanted.count())
+
     def _sharded(self, keys: DataFrame) -> DataFrame:
         return project(keys, "low", shard=f"pmod(high, {self.shards})")
 
     def _counted(self, references: DataFrame, sign: int) -> "LineIndex":
         """The index with its counts and filters moved by references that came or went."""
         changes = aggregate(references, _KEY, change=f"{sign} * count(*)")
-        earlier = aggregate(
-            self.counts.join(changes, _KEY, "left_semi"), _KEY, before="sum(documents)"
-        )
+        touched = self._narrowed(self.counts, references, _KEY)
+        earlier = aggregate(touched, _KEY, before="sum(documents)")
         moved = materialize(changes.join(earlier, _KEY, "left").fillna(0, "before"))
         crossing = moved.where(
             f"(before >= {self.min_documents}) != (before + change >= {self.min_documents})"
@@ -167,9 +176,10 @@ class LineIndex:
             shards=max(self.shards, needed),
             repeated=repeated,
         )
-        # More shards move every key, so that no filter is of use any longer.
-        usable = self._patched(crossing, sign) if needed <= self.shards else self.filters.limit(0)
-        return replace(index, filters=index._completed(usable))
+        if needed > self.shards:
+            # More shards move every key, so that no filter is of use any longer.
+            return replace(index, filters=index._built_filters())
+        return replace(index, filters=index._completed(self._patched(crossing, sign), crossing))
 
     def _patched(self, crossing: DataFrame, sign: int) -> DataFrame:
         """The filters with some keys inserted or deleted, without any that overflowed."""
@@ -188,16 +198,26 @@ class LineIndex:
         shards = self._sharded(crossing).groupBy("shard").cogroup(self.filters.groupBy("shard"))
         return materialize(shards.applyInArrow(patch, _TABLES["filters"]))
 
-    def _completed(self, filters: DataFrame) -> DataFrame:
-        """The given filters, and one built from the exact counts for each shard that lacks it."""
+    def _completed(self, filters: DataFrame, crossing: DataFrame) -> DataFrame:
+        """The given filters, and a new one for each shard of a crossing key that lacks it."""
+        touched = self._sharded(crossing).select("shard").distinct()
+        lacking = materialize(touched.join(filters.select("shard"), "shard", "left_anti"))
+        count = lacking.count()
+        if not count:
+            return filters
+        counts = derive(self.counts, shard=f"pmod(high, {self.shards})")
+        theirs = counts.join(broadcast_if_few(lacking, count), "shard", "left_semi")
+        return stack([filters, replace(self, counts=theirs)._built_filters()])
+
+    def _built_filters(self) -> DataFrame:
+        """A filter for each shard that has a repeated key, from the exact counts."""
 
         def build(keys: pa.Table) -> pa.Table:
             return _filter_row(keys, CuckooFilter.holding(keys["low"].to_numpy()))
 
         prepare_workers()
-        keys = self._sharded(self.repeated_keys()).join(filters, "shard", "left_anti")
-        built = keys.groupBy("shard").applyInArrow(build, _TABLES["filters"])
-        return stack([filters, materialize(built)])
+        shards = self._sharded(self.repeated_keys()).groupBy("shard")
+        return materialize(shards.applyInArrow(build, _TABLES["filters"]))
 
     def _suspects(self, rows: DataFrame, max_filter_bytes: int) -> DataFrame:
         """The lines that the filters cannot clear."""
