@@ -3,6 +3,7 @@
 Each task tokenizes its documents into a pool of a few hundred sequences' worth, packs the pool by
 multiway differencing, and goes on with the next. Pools of that size already leave little padding,
 so no token is ever shuffled, and a hot source or a group of copies is no different from the rest.
+Partitions too small to fill a pool are read by one task together.
 """
 
 import math
@@ -28,6 +29,8 @@ _PIECE_COLUMNS = {
     "offset": "bigint",
 }
 _POOL_DOCUMENTS = 50_000
+# Roughly the text that makes one token. It only sizes the tasks.
+_TOKEN_BYTES = 4
 
 
 class Piece(NamedTuple):
@@ -60,8 +63,8 @@ def pack_documents(
     order of each partition, so a task that is rerun on the same files repeats it exactly.
 
     A null text is empty and has just the end id. Repeated rows and null ids are packed like any
-    others. `tokenizer_path` names a `tokenizers` file on the submitting machine. See
-    `plan_sequences` for `max_padding`.
+    others, and an empty table gives no rows. `tokenizer_path` names a `tokenizers` file on the
+    submitting machine. See `plan_sequences` for `max_padding`. Runs a job to measure the texts.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -84,7 +87,10 @@ def pack_documents(
             made += len(sequences)
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in _PIECE_COLUMNS.items())
-    rows = derive(ids_and_texts(docs), partition="spark_partition_id()")
+    texts = ids_and_texts(docs)
+    size = aggregate(texts, [], size=f"sum(octet_length(text) + {_TOKEN_BYTES}L)").first().size
+    tasks = max((size or 0) // (pool_sequences * capacity * _TOKEN_BYTES), 1)
+    rows = derive(texts.coalesce(tasks), partition="spark_partition_id()")
     return map_chunks(rows, work, schema, BATCH_BYTES)
 
 

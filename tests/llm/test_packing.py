@@ -134,3 +134,11 @@ def test_any_lengths_are_packed_within_the_padding_bound(lengths, capacity):
     assert sorted(placed) == [(row, at) for row, size in enumerate(lengths) for at in range(size)]
     assert all(0 < sum(piece.length for piece in pieces) <= capacity for pieces in sequences)
     assert len(sequences) <= 1.01 * -(-sum(lengths) // capacity) + 1
+
+
+def test_many_small_partitions_are_padded_no_more_than_one(spark, data_dir, tokenizer_path):
+    docs = jobs.read_table(spark, f"{data_dir}/sf0.01", "documents").repartition(64, "doc_id")
+    pieces = pack_documents(docs, tokenizer_path, 1).drop("ids").collect()
+    tokens = sum(piece.length for piece in pieces)
+    assert sum(piece.start == 0 for piece in pieces) == docs.count()
+    assert len({piece.sequence_id for piece in pieces}) <= 1.01 * -(-tokens // 2048) + 1
