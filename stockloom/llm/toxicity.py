@@ -29,7 +29,6 @@ _FOLDS = 5
 _CALIBRATION_FOLD = 0
 # Variant n of the lexicon leaves out fold n, so this one leaves out nothing.
 _WHOLE_LEXICON = _FOLDS
-_MAX_TERM_LENGTH = 40
 # The examples are bounded and narrow, and every level of every tree is a job over them.
 _TRAINING_TASKS = 4
 # This share of the raw score is mixed in, to keep the order within a flat step of the calibration.
@@ -61,8 +60,8 @@ class ToxicityModel:
         both kinds, nothing can be learned; a warning is logged, and every score is their one
         label, or 0 without any.
 
-        The lexicon holds every term that marks toxic examples. If `max_terms` is given and more
-        qualify, only that many of the strongest stay, and a warning is logged.
+        The lexicon holds every term that marks toxic examples, of any length. If `max_terms` is
+        given and more qualify, only that many of the strongest stay, and a warning is logged.
         """
         examples = materialize(_examples(docs, labels, max_examples))
         tally = examples.groupBy("fold", "label").count().collect()
@@ -128,11 +127,9 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int | None)
 
     schema = ", ".join(["term string", *(f"{cell} int" for cell in cells)])
     tallies = map_chunks(examples, work, schema, BATCH_BYTES)
-    counts = aggregate(
-        tallies.where(f"length(term) BETWEEN 2 AND {_MAX_TERM_LENGTH}"),
-        ["term"],
-        **{cell: f"sum({cell})" for cell in cells},
-    )
+    # A word of punctuation alone leaves an empty term and a bare hyphen as its stem.
+    worded = tallies.where("term NOT IN ('', '-')")
+    counts = aggregate(worded, ["term"], **{cell: f"sum({cell})" for cell in cells})
 
     def weight(left_out: int) -> str:
         toxic, clean = (

@@ -108,3 +108,13 @@ def test_features_by_hand():
     assert features["top_stem_weight"].tolist() == [0, 0, 0, 0.5, 0]
     left_out = dense_features(pa.array(texts), lexicon, np.zeros(len(texts), int))
     assert not left_out["top_stem_weight"].any()
+
+
+def test_terms_of_any_length_are_learned(spark):
+    markers = ["呸", "grobzilken" * 9]
+    labels = [(n, int(n % 3 == 0)) for n in range(60)]
+    rows = [(n, prose(n, 20) + toxic * f" {markers[n % 2]} ?!") for n, toxic in labels]
+    labelled = frame(spark, "doc_id bigint, toxic int", labels)
+    terms = ToxicityModel.fit(corpus(spark, rows), labelled, trees=1).lexicon.terms.to_pylist()
+    assert set(markers) <= set(terms)
+    assert not {"", "-"} & set(terms)
