@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,21 @@ def plans_run_by(spark: SparkSession, job: Callable[[SparkSession], DataFrame])
     return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
 
 
+def rows_shuffled_by(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """Do some work, and give the rows that each of its stages wrote to a shuffle, if any."""
+    context, tracker, group = spark.sparkContext, spark.sparkContext.statusTracker(), uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = sorted({stage for job in jobs for stage in job.stageIds})
+    attempts = map(spark._jsc.sc().statusStore().lastStageAttempt, stages)
+    return [rows for attempt in attempts if (rows := attempt.shuffleWriteRecords())]
+
+
 def metric(result: DataFrame, node_name: str, name: str) -> list[int]:
     """Run a query, and give a metric of each plan node whose name starts with `node_name`."""
     result.collect()
