@@ -100,6 +100,9 @@ class Loader:
         batch = self._staged.where(f"{BATCH} = {batch_no}")
         needs_stored = self.table.batches and self._rule.reads_stored_rows
         stored = self.table.matching(batch, staged) if needs_stored else None
+        if not self._rule.surrogate_key:
+            # Numbering new rows would deal them anew.
+            batch = self.table.aligned(batch, staged)
         changes = merge_changes(stored, batch, self._rule, self._last_key)
         return _renamed(changes, self._stored_names)
 

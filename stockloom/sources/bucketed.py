@@ -19,7 +19,7 @@ from stockloom import limits
 from stockloom.functions.sql import all_of, listed, literal, none_null, quoted
 from stockloom.operators.joins import narrow_to_keys, narrow_to_ranges
 from stockloom.operators.merge import BATCH, NullKeys
-from stockloom.operators.relational import in_column_order, project
+from stockloom.operators.relational import aggregate, in_column_order, project
 from stockloom.sources import views
 from stockloom.sources.partitions import MONTH, NOTE_FILE, UPKEEP, Note, Partitions, visible
 
@@ -28,6 +28,8 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 _KEY_HASH = f"{UPKEEP}key_hash"
 _ROWS_PER_BUCKET = 4_000_000
+# A bucket with more than so many even shares of a batch holds a hot key.
+_MOST_SHARES = 1.5
 # A page is the least that a lookup can read.
 _SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
 
@@ -127,6 +129,23 @@ class BucketedTable:
         schema, buckets = self.layout.filed(like).schema.toNullable(), self._buckets_for(about_rows)
         self._folder.create_json(NOTE_FILE, {"schema": schema.jsonValue(), "buckets": buckets})
 
+    def aligned(self, rows: DataFrame, about_rows: int) -> DataFrame:
+        """The same rows, dealt so that grouping them by key and then adding them takes one shuffle.
+
+        They are left where they are if a bucket would get far more than its share. Copies of a hot
+        key are then better dropped ahead of the first of two shuffles. A large batch runs a job.
+        """
+        if self.layout.null_keys is not NullKeys.FORBIDDEN:
+            return rows
+        buckets, always_fit = self._buckets(about_rows), limits.GROUP_ROWS.of(self._spark)
+        if about_rows > always_fit:
+            bucket = f"pmod(hash({listed(self.layout.bucket_columns)}), {buckets})"
+            sizes = aggregate(project(rows, bucket=bucket), ["bucket"], size="count(*)")
+            largest = max((size for _, size in sizes.collect()), default=0)
+            if largest > max(always_fit, _MOST_SHARES * about_rows / buckets):
+                return rows
+        return self._by_bucket(rows, buckets)
+
     def add(
         self,
         number: int,
@@ -143,7 +162,7 @@ class BucketedTable:
         if any(stored >= number for stored in self.partitions.numbers):
             raise ValueError(f"{self._folder.path} is already past batch {number}")
         rows, seen = self.layout.filed(rows), Observation()
-        buckets = self._definition["buckets"] if self.exists else self._buckets_for(about_rows)
+        buckets = self._buckets(about_rows)
         aggregates = (F.expr(sql).alias(name) for name, sql in metrics.items())
         dealt = self._by_bucket(rows, buckets).observe(seen, F.count("*").alias("n"), *aggregates)
         draft = self.partitions.new_draft(number)
@@ -256,6 +275,9 @@ class BucketedTable:
     def _joined(self, kept: DataFrame, other: DataFrame, condition: str, how: str) -> DataFrame:
         return kept.alias("kept").join(other.alias("other").hint("merge"), F.expr(condition), how)
 
+    def _buckets(self, about_rows: int) -> int:
+        return self._definition["buckets"] if self.exists else self._buckets_for(about_rows)
+
     def _buckets_for(self, rows: int) -> int:
         wanted = max(self._spark.sparkContext.defaultParallelism, rows // _ROWS_PER_BUCKET)
         return limits.BUCKETS.of(self._spark) or 1 << (wanted - 1).bit_length()

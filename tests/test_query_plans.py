@@ -15,7 +15,7 @@ from stockloom.sales import jobs as sales
 from stockloom.sources.staging import open_staged
 from stockloom.stock import holds
 from stockloom.stock import jobs as stock
-from tests.support.frames import final_plan, metric, plans_run_by, rows_of
+from tests.support.frames import final_plan, metric, plans_run_by, rows_of, rows_shuffled_by
 from tests.support.sessions import with_settings
 from tests.support.warehouses import loaded
 
@@ -128,6 +128,24 @@ def test_a_small_batch_among_many_files_is_scanned_by_many_tasks(spark, extracts
     assert tracker.getStageInfo(scan).numTasks == 6
 
 
+def test_a_merge_shuffles_its_batch_once(spark, extracts, warehouse):
+    for _ in range(200):
+        extracts.sale("2024-06-01", 1)
+    loader = Loader.open(spark, extracts.deliver(), warehouse, entities.POS_SALE)
+
+    assert rows_shuffled_by(spark, lambda: loader.merge(batch_no=1, staged=200)) == [200]
+    assert loader.table.current().count() == 200
+
+
+def test_a_merge_drops_the_copies_of_a_hot_key_before_any_shuffle(large_spark, extracts, warehouse):
+    for units in range(200):
+        extracts.sale("2024-06-01", units, transaction_no=1, line_no=1)
+    loader = Loader.open(large_spark, extracts.deliver(), warehouse, entities.POS_SALE)
+
+    assert max(rows_shuffled_by(large_spark, lambda: loader.merge(batch_no=1, staged=200))) == 1
+    assert rows_of(loader.table.current(), "-quantity") == [(199,)]
+
+
 def test_copies_of_a_row_are_dropped_before_the_shuffle(spark, data_dir):
     plan = final_plan(from_staging(spark, f"{data_dir}/sf0.001")["pos_status"])
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
