@@ -4,9 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from stockloom.functions.sql import listed, literal, quoted
+from stockloom.functions.decimals import AMOUNT, TOTAL
+from stockloom.functions.sql import all_of, listed, literal, quoted
 from stockloom.operators.relational import aggregate, project, stack
 
+# A cell is held in one of these columns, and is null if they all are.
+_CELL = {"text": "string", "whole": "bigint", "amount": AMOUNT, "moment": "timestamp_ntz"}
+
 
 def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A row per `table_name` and `column_name`, also for an empty table.
@@ -15,22 +19,22 @@ def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
     `distinct_values` other than null, which are told apart by their exact text.
 
     All cells go through one narrow grouping, so each table is scanned once whatever its width, and
-    a common value is counted before the shuffle.
+    a common value is counted before the shuffle. Numbers and times are grouped as they are, which
+    tells them apart just as well and spares spelling them out.
     """
     described, cells = [], []
     for table_name, rows in tables.items():
-        texts = listed(f"string({quoted(name)})" for name in rows.columns)
-        own = project(rows, f"posexplode(array({texts})) AS (position, value)")
-        cells.append(project(own, "value", column_no=f"position + {len(described)}"))
+        cells.append(_cells(rows, len(described)))
         described += [(table_name, *column) for column in rows.dtypes]
-    values = aggregate(stack(cells), ["column_no", "value"], times="count(*)")
+    values = aggregate(stack(cells), ["column_no", *_CELL], times="count(*)")
+    is_null = all_of(f"{name} IS NULL" for name in _CELL)
     numbers = values.sparkSession.range(len(described), numPartitions=1)
     counts = aggregate(
         stack([values, project(numbers, column_no="int(id)", times="0L")]),
         ["column_no"],
         row_count="sum(times)",
-        null_rows="sum(if(value IS NULL, times, 0))",
-        distinct_values="count(value)",
+        null_rows=f"sum(if({is_null}, times, 0))",
+        distinct_values=f"count_if(NOT ({is_null}))",
     )
     headings = ("table_name", "column_name", "data_type")
     labels = {
@@ -38,3 +42,33 @@ def data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
         for heading, texts in zip(headings, zip(*described, strict=True), strict=True)
     }
     return project(project(counts, "*", **labels), *headings, *counts.columns[1:])
+
+
+def _cells(rows: DataFrame, first_no: int) -> DataFrame:
+    """A row per cell, with its `column_no` counted from `first_no`."""
+    held, branches = {}, {form: [] for form in _CELL}
+    for number, (name, data_type) in enumerate(rows.dtypes, first_no):
+        for form, value in _forms(quoted(name), data_type).items():
+            held[f"{form}_{number}"] = value
+            branches[form].append(f"WHEN {number} THEN {form}_{number}")
+    numbers = listed(map(str, range(first_no, first_no + len(rows.columns))))
+    chosen = {
+        form: f"CASE column_no {' '.join(cases)} END" if cases else f"CAST(NULL AS {_CELL[form]})"
+        for form, cases in branches.items()
+    }
+    cells = project(project(rows, **held), "*", column_no=f"explode(array({numbers}))")
+    return project(cells, "column_no", **chosen)
+
+
+def _forms(cell: str, data_type: str) -> dict[str, str]:
+    """What the columns of `_CELL` hold for a value. Different values never agree in all of them."""
+    if data_type in ("int", "bigint"):
+        return {"whole": f"bigint({cell})"}
+    if data_type == "timestamp_ntz":
+        return {"moment": cell}
+    if data_type == AMOUNT:
+        return {"amount": cell}
+    if data_type == TOTAL:
+        amount = f"try_cast({cell} AS {AMOUNT})"
+        return {"amount": amount, "text": f"if({amount} IS NULL, string({cell}), NULL)"}
+    return {"text": f"string({cell})"}
