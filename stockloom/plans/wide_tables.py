@@ -1,12 +1,14 @@
 """Takes wide extracts into the item dimension and both facts, and totals their extra columns."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.curated.entities import ENTITIES
 from stockloom.curated.extras import extra_columns
 from stockloom.curated.tables import from_warehouse
 from stockloom.dimensions.conformed import Dimensions
-from stockloom.functions.decimals import AMOUNT, total_or_zero
+from stockloom.functions.decimals import AMOUNT, as_total, total_or_zero
 from stockloom.functions.sql import listed, literal, quoted
 from stockloom.operators.relational import aggregate, project, stack
 from stockloom.plans.gold import SOURCES, build_gold
@@ -20,6 +22,9 @@ _CARRIED_FROM = {
     "credit_memo_fact": ("credit_line", "credit_header"),
 }
 
+# So many columns are totalled in one scan. A much wider aggregate would not be compiled.
+_COLUMNS_PER_SCAN = 24
+
 NEEDED = [
     entity
     for name, entity in ENTITIES.items()
@@ -45,21 +50,28 @@ def carry_source_columns(spark: SparkSession, staged: Staged, warehouse_dir: str
 
 
 def _control_totals(job_name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
-    # One narrow aggregate over a row per cell stays in generated code, whatever the width.
-    cells = f"CAST(array({listed(f'string({quoted(name)})' for name in columns)}) AS array<string>)"
-    totals = aggregate(
-        project(rows, "company", f"posexplode({cells}) AS (position, cell)"),
-        ["company", "position"],
-        row_count="count(*)",
-        filled_rows="count(cell)",
-        value_sum=total_or_zero(f"try_cast(cell AS {AMOUNT})"),
-    )
-    return project(
-        totals,
-        f"{literal(job_name)} AS job_name",
+    no_totals = project(
+        rows.limit(0),
         "company",
-        f"string(array({listed(map(literal, columns))})[position]) AS column_name",
-        "row_count",
-        "filled_rows",
-        "value_sum",
+        column_name="string(NULL)",
+        row_count="0L",
+        filled_rows="0L",
+        value_sum=as_total("0"),
     )
+    totals = [_column_totals(rows, names) for names in batched(columns, _COLUMNS_PER_SCAN)]
+    return project(stack([no_totals, *totals]), f"{literal(job_name)} AS job_name", "*")
+
+
+def _column_totals(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """A row per company and column. Only these columns are read, and only totals are unpivoted."""
+    types, measures, unpivoted = dict(rows.dtypes), {}, []
+    for n, name in enumerate(columns):
+        cell = quoted(name)
+        number = cell if types[name] == AMOUNT else f"try_cast(string({cell}) AS {AMOUNT})"
+        measures |= {f"filled_{n}": f"count({cell})", f"sum_{n}": total_or_zero(number)}
+        unpivoted.append(
+            f"""struct({literal(name)} AS column_name, row_count,
+                filled_{n} AS filled_rows, sum_{n} AS value_sum)"""
+        )
+    totals = aggregate(rows, ["company"], row_count="count(*)", **measures)
+    return project(totals, "company", f"inline(array({listed(unpivoted)}))")

@@ -10,9 +10,9 @@ from stockloom.functions.dates import parse_date
 from stockloom.functions.decimals import arithmetic_of
 from stockloom.functions.labels import position_among
 from stockloom.grains import ENTRY, ITEM, LOCATION, VARIANT
-from stockloom.operators.joins import join_within, lookup
+from stockloom.operators.joins import join_aligned, join_within, lookup
 from stockloom.operators.keys import key_or_unknown
-from stockloom.operators.relational import project
+from stockloom.operators.relational import in_column_order, project
 from stockloom.parallel import in_parallel
 from stockloom.sources.scratch import materialize
 from stockloom.stock.ledger import ledger_entry_costs
@@ -63,7 +63,9 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
     costs = project(
         ledger_entry_costs(tables["value_entry"]), *VARIANT, *_COSTS, entry_no="ledger_entry_no"
     )
-    entries = join_within(pack_extras(tables["item_ledger"], "entry"), costs, ENTRY, VARIANT)
+    ledger = pack_extras(tables["item_ledger"], "entry")
+    extras = packed(ledger, "entry")
+    entries = join_within(ledger.drop(*extras), costs, ENTRY, VARIANT)
     masters = {
         "company": dimensions.companies,
         "item": tables["item"],
@@ -81,7 +83,6 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
         entries = lookup(entries, keys, keys.columns[:-1])
     fact = project(
         entries,
-        *packed(entries, "entry"),
         *(f"{key_or_unknown(f'{master}_key')} AS {master}_key" for master in _MASTERS),
         "company",
         "entry_no",
@@ -104,4 +105,8 @@ def item_ledger_fact(dimensions: Dimensions) -> DataFrame:
         cost_actual="cost_actual",
         cost_net=arithmetic_of(entries, *_COSTS).added(*_COSTS),
     )
+    if extras:
+        # They wait where the ledger lies, and so take no part in the shuffles of the lookups.
+        wide = join_aligned(fact, project(ledger, *ENTRY, *extras), ENTRY)
+        fact = in_column_order(wide, [*fact.columns, *extras])
     return unpack_extras(fact, "entry")
