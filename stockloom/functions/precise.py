@@ -3,19 +3,23 @@
 Such an amount fills all of Spark's 38 digits, so Spark rounds a sum of two to 19 places and a
 product to 6. Here an amount is split into three whole numbers, its *limbs*: the whole part, and the
 first and second ten places. Those are added and multiplied exactly, and joined again at the end.
+Splitting is slow, so amounts of modest size are added in a narrower type, which is exact too.
 
 A result that needs more than 18 whole digits fails the job, with or without ANSI mode.
 """
 
 from collections.abc import Sequence
 
-from stockloom.functions.sql import literal, none_null
+from stockloom.functions.sql import all_of, literal, none_null
 
 PRECISE = "decimal(38,20)"
 
 _TEN_PLACES = f"{10**10}BD"
 _TWENTY_PLACES = f"{10**20}BD"
 _TOO_LARGE = literal("an amount needs more than 18 whole digits")
+_WHOLE_DIGITS = 18
+# Fewer than 10**11 amounts with so many whole digits cannot overflow a plain sum.
+_SUMMED_DIGITS = 7
 
 
 def product(left: str, right: str) -> str:
@@ -34,7 +38,15 @@ def product(left: str, right: str) -> str:
 
 def added(*terms: str, less: Sequence[str] = ()) -> str:
     """The sum of some amounts of one row, `less` some others; null if any of them is."""
-    return _joined(*_whole_and_fraction(terms, less))
+    by_limbs = _joined(*_whole_and_fraction(terms, less))
+    # Every addition widens the type by a digit.
+    digits = _WHOLE_DIGITS - len(terms) - len(less)
+    if digits < 1 or not terms:
+        return by_limbs
+    plus, minus = ([_narrowed(term, digits) for term in side] for side in (terms, less))
+    plain = " - ".join([" + ".join(plus), *minus])
+    all_fit = all_of(_fits(term, digits) for term in (*terms, *less))
+    return f"if({all_fit}, CAST({plain} AS {PRECISE}), {by_limbs})"
 
 
 def magnitude(amount: str) -> str:
@@ -47,11 +59,18 @@ def total(*terms: str, less: str | None = None, times: str | None = None) -> str
 
     Each row counts a whole number of `times`, which may be negative. Whole parts and fractions are
     summed apart, with room to spare, so the order of the rows cannot make a total overflow that
-    fits in the end.
+    fits in the end. Without `times`, only large amounts need to be parted so.
     """
-    weight = f" * ({times})" if times else ""
-    parts = _whole_and_fraction(terms, [less] if less else [])
-    return _joined(*(f"sum({part}{weight})" for part in parts))
+    subtracted = [less] if less else []
+    if times:
+        parts = _whole_and_fraction(terms, subtracted)
+        return _joined(*(f"sum({part} * ({times}))" for part in parts))
+    split = [_excess_and_rest(term) for term in terms]
+    split += [[f"(-{part})" for part in _excess_and_rest(term)] for term in subtracted]
+    excess, rest = (f"sum({' + '.join(parts)})" for parts in zip(*split, strict=True))
+    whole, fraction = _whole_and_fraction([rest], [])
+    joined = _of_parts(f"({excess} + {whole})", fraction, "true")
+    return f"if({excess} != 0, {joined}, CAST({rest} AS {PRECISE}))"
 
 
 def widened(number: str) -> str:
@@ -65,6 +84,23 @@ def first_four_places(amount: str) -> str:
     return f"(CAST({whole} * 10000 + {high} div 1000000 AS decimal(22,0)) * 0.0001BD)"
 
 
+def _fits(amount: str, digits: int) -> str:
+    # Spark's abs would round to 34 digits.
+    return f"({amount}) > -{10**digits}BD AND ({amount}) < {10**digits}BD"
+
+
+def _narrowed(amount: str, digits: int) -> str:
+    return f"CAST({amount} AS decimal({digits + 20},20))"
+
+
+def _excess_and_rest(amount: str) -> list[str]:
+    """The whole part and the fraction of a large amount; zero and the amount of any other."""
+    fits = _fits(amount, _SUMMED_DIGITS)
+    whole = f"CAST(if({fits}, 0L, ({amount}) div 1BD) AS decimal(20,0))"
+    rest = (_narrowed(part, _SUMMED_DIGITS) for part in (amount, f"({amount}) % 1BD"))
+    return [whole, f"if({fits}, {', '.join(rest)})"]
+
+
 def _whole_and_fraction(terms: Sequence[str], less: Sequence[str]) -> tuple[str, str]:
     """The signed sum of the whole parts, and that of the fractions in units of the last place."""
     limbs = [_limbs(term) for term in terms]
@@ -76,10 +112,14 @@ def _whole_and_fraction(terms: Sequence[str], less: Sequence[str]) -> tuple[str,
 
 def _joined(wholes: str, fractions: str) -> str:
     whole = f"({wholes} + {fractions} div {_TWENTY_PLACES})"
+    return _of_parts(whole, f"{fractions} % {_TWENTY_PLACES}", f"{wholes} IS NOT NULL")
+
+
+def _of_parts(whole: str, fraction: str, has_value: str) -> str:
     # The fraction may have the other sign, and bring a whole part of 10**18 back within range.
     lent = f"int(sign({whole}))"
-    fraction = f"({fractions} % {_TWENTY_PLACES} + {lent} * {_TWENTY_PLACES})"
-    return _amount(f"({whole} - {lent}) * {_TWENTY_PLACES} + {fraction}", f"{wholes} IS NOT NULL")
+    fraction = f"({fraction} + {lent} * {_TWENTY_PLACES})"
+    return _amount(f"({whole} - {lent}) * {_TWENTY_PLACES} + {fraction}", has_value)
 
 
 def _limbs(amount: str) -> list[str]:

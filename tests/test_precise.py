@@ -1,6 +1,7 @@
 """Amounts with twenty decimal places, against Python's own decimals."""
 
 import random
+import re
 from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from stockloom.quality.jobs import stock_cost_reconciliation
 from stockloom.stock import jobs as stock
 from tests.support.compare import Collected, Expected
 from tests.support.extracts import Extracts
-from tests.support.frames import frame, rows_of
+from tests.support.frames import final_plan, frame, rows_of
 from tests.support.sessions import with_settings
 
 PAIRS = f"n int, a {precise.PRECISE}, b {precise.PRECISE}"
@@ -70,6 +71,26 @@ def test_a_total_is_exact_even_if_partial_sums_would_not_fit(session):
     assert rows_of(found) == [(n, sum(terms) if terms else None) for n, terms in enumerate(sums)]
 
 
+def test_small_and_large_amounts_are_added_alike_around_their_border(session):
+    borders = [Decimal(10) ** digits for digits in (7, 16)]
+    sizes = [Decimal(0), LAST_PLACE, *borders, *(border - LAST_PLACE for border in borders)]
+    values = [sign * size for size in sizes for sign in (1, -1)]
+    rows = [(n, a, b) for n, (a, b) in enumerate((a, b) for a in values for b in values)]
+    pairs = frame(session, PAIRS, rows)
+
+    totals = aggregate(pairs.union(pairs), ["n"], net=precise.total("a", less="b"))
+    differences = project(pairs, "n", precise.added("a", less=["b"]))
+
+    assert rows_of(totals) == [(n, 2 * (a - b)) for n, a, b in rows]
+    assert rows_of(differences) == [(n, a - b) for n, a, b in rows]
+
+
+def test_an_ordinary_amount_is_summed_without_being_split(session):
+    pairs = frame(session, PAIRS, [(1, 2, 3)])
+    plan = final_plan(aggregate(pairs, ["n"], total=precise.total("a")))
+    assert re.search(r"partial_sum\(if .*? cast\(a#\d+ as decimal\(27,20\)\) else", plan)
+
+
 def test_sums_differences_and_magnitudes_keep_all_38_digits(session):
     chance = random.Random(4)
     pairs = [(amount(chance, n % 18), amount(chance, 17)) for n in range(1000)]
