@@ -8,10 +8,11 @@ from stockloom.functions.dates import EARLIEST_REAL_DATE, dated_between, days_si
 from stockloom.functions.decimals import or_zero, ratio, total_or_zero
 from stockloom.functions.sql import is_in
 from stockloom.grains import ITEM
-from stockloom.operators.joins import lookup
+from stockloom.operators.joins import KeySieve, lookup
 from stockloom.operators.relational import aggregate, derive, project, stack
 from stockloom.pricing.in_force import public_prices
 from stockloom.sales.till import dated_lines
+from stockloom.sources.scratch import materialize_lookup
 
 # The days before a markdown, and from it on, that are compared.
 _PERIOD_DAYS = 28
@@ -33,23 +34,22 @@ def markdown_results(
     Only real dates up to `as_of` count, so a recent markdown has fewer `days_after`. `uplift`
     compares units per day, and `sell_through` is the units since over the stock on the eve.
 
-    Both facts are summed per item and day first, so a best seller brings no more rows to the join
-    than the calendar has.
+    Only the facts of marked-down items reach the join, which can split a best seller's rows. They
+    are summed straight per item, as there are nearly as many days of items as there are rows.
     """
     marked_down = public_prices(sales_price).where(
         f"""item_no IS NOT NULL AND {is_in("on_markdown", _MARKDOWN_FLAGS)}
             AND {dated_between("starting_date", EARLIEST_REAL_DATE, as_of)}"""
     )
-    markdowns = aggregate(marked_down, ITEM, markdown_date="min(starts)")
+    markdowns = materialize_lookup(aggregate(marked_down, ITEM, markdown_date="min(starts)"))
     sold = project(dated_lines(pos_sale, EARLIEST_REAL_DATE, as_of), *ITEM, "day", **_TILL_AMOUNTS)
     posted = item_ledger.where(dated_between("posting_date", EARLIEST_REAL_DATE, as_of))
     moved = project(posted, *ITEM, day=parse_date("posting_date"), stock="quantity")
-    amounts = {name: f"sum({name})" for name in (*_TILL_AMOUNTS, "stock")}
-    days = aggregate(stack([sold, moved]), [*ITEM, "day"], **amounts)
+    facts = KeySieve(markdowns, ITEM, markdowns.count()).candidates(stack([sold, moved]))
 
     since = "datediff(day, markdown_date)"
     results = aggregate(
-        stack([markdowns, lookup(days, markdowns, ITEM, "inner")]),
+        stack([markdowns, lookup(facts, markdowns, ITEM, "inner")]),
         [*ITEM, "markdown_date"],
         days_after=f"least({days_since('markdown_date', as_of)} + 1, {_PERIOD_DAYS})",
         opening_stock=total_or_zero(f"if({since} < 0, stock, NULL)"),
