@@ -1,7 +1,9 @@
 """The frame of a streaming job: a file source, a stateful aggregation and a stored result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,10 @@ FILES_PER_INCREMENT = 1000
 # The partition column of the tables that a stream writes.
 INCREMENT = "increment"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
+
 
 class LiveTable(ABC):
     """A stored result that follows the files arriving in a staging area.
@@ -55,13 +61,14 @@ class LiveTable(ABC):
             lambda table: stream_staged(self._spark, staging_dir, table, files_per_increment)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            winners.writeStream.outputMode("update")
-            .foreachBatch(self.apply)
-            .option("checkpointLocation", self._checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        with _state_on_disk(self._spark):
+            return (
+                winners.writeStream.outputMode("update")
+                .foreachBatch(self.apply)
+                .option("checkpointLocation", self._checkpoint)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(
         self, staging_dir: str, files_per_increment: int = FILES_PER_INCREMENT
@@ -84,3 +91,21 @@ def store_increment(table: BucketedTable, touched: DataFrame, increment: int) ->
         touched.write.format("noop").mode("append").save()
     else:
         table.add(increment, touched)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give a new stream the RocksDB state store, unless the session names one.
+
+    Spark's default holds every key on the heap, and reads them all back at each restart. A stream
+    copies the settings as it starts, and one with a checkpoint keeps the store that it began with.
+    """
+    with _STARTING:
+        if spark.conf.get(STATE_STORE, None):
+            yield
+            return
+        spark.conf.set(STATE_STORE, _ON_DISK)
+        try:
+            yield
+        finally:
+            spark.conf.unset(STATE_STORE)

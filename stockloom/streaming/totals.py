@@ -11,6 +11,7 @@ from stockloom.grains import STOCK_KEY
 from stockloom.operators.merge import NullKeys
 from stockloom.operators.relational import aggregate, project, stack
 from stockloom.sources.bucketed import BucketedTable, Layout
+from stockloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,13 @@ class RunningTotals:
     def _adjusted(self, source: BucketedTable) -> DataFrame:
         summary, seen = self._summary, self.table.version
         gained, lost = source.written_since(seen), source.replaced_since(seen)
-        parts = [stack([self._signed(gained, "+"), self._signed(lost, "-")])]
+        changes = stack([self._signed(gained, "+"), self._signed(lost, "-")])
+        parts = [changes]
         if self.table.batches:
-            stored = self.table.matching(parts[0], 2 * source.count_since(seen))
-            parts.append(project(stored, *summary.groups, summary.count, *summary.sums))
+            # Finding the stored groups would otherwise search the source's history over again.
+            changes = materialize(changes)
+            stored = self.table.matching(changes, 2 * source.count_since(seen))
+            parts = [changes, project(stored, *summary.groups, summary.count, *summary.sums)]
         before = listed(
             f"{total_or_zero(f'if(is_change, NULL, {name})')} AS {name}" for name in summary.sums
         )
